@@ -1,8 +1,8 @@
 """Weekly session forecasts per territory: national level x territory share x the lift of booked flights.
 
 Pooling is what beats a territory's own recent average. The level comes from all territories' recent
-weeks, the shares from half a year, and the lift from every past flight, which is also taken out of the
-history so that an old campaign does not pass for normal trade.
+weeks, and each share half from those weeks and half from the whole year. The lift is learned from past
+flights and also taken out of the history, so that an old campaign does not pass for normal trade.
 """
 
 from __future__ import annotations
@@ -21,10 +21,10 @@ from regionlift.operators.territories import all_territories, mapped_territories
 from regionlift.runtime import materialize
 
 LEVEL_WEEKS = 8
-SHARE_WEEKS = 26
+SHARE_WEEKS = 52
 LIFT_WEEKS = 104
 # As if this many on-air sessions had shown no lift, which steadies the estimate on thin history.
-LIFT_PRIOR_SESSIONS = 50
+LIFT_PRIOR_SESSIONS = 200
 
 
 def weekly_forecast(
@@ -73,8 +73,6 @@ def _fit(days: DataFrame, start: date) -> DataFrame:
         total(F.when(within(LEVEL_WEEKS) & on_air, sessions)).alias("recent_aired"),
         total(F.when(within(SHARE_WEEKS), sessions)).alias("long"),
         total(F.when(within(SHARE_WEEKS) & on_air, sessions)).alias("long_aired"),
-        # A day without any session is a missing shard, not a quiet day.
-        F.count_if(within(LEVEL_WEEKS) & (F.col("national") > 0)).alias("recent_days"),
     )
 
     def nationally(value: Column | str) -> Column:
@@ -84,8 +82,8 @@ def _fit(days: DataFrame, start: date) -> DataFrame:
         return F.col(name) - F.col(f"{name}_aired") * (1 - 1 / F.col("lift"))
 
     lift = (nationally("aired") + LIFT_PRIOR_SESSIONS) / (nationally("aired_usual") + LIFT_PRIOR_SESSIONS)
-    level = quotient(nationally(unlifted("recent")), "recent_days")
-    share = quotient(unlifted("long"), nationally(unlifted("long")))
+    level = nationally(unlifted("recent")) / (7 * LEVEL_WEEKS)
+    share = sum(quotient(unlifted(name), nationally(unlifted(name))) for name in ("recent", "long")) / 2
     return sums.withColumn("lift", lift).select(
         "tv_region",
         "lift",

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,8 +21,9 @@ FEATURES = ("channel", "tv_region", "is_new_user", "device", "page_views", "item
 # Counts up to this are classes of their own; larger ones share a class per doubling, which lets the
 # model learn that hundreds of views mean a robot rather than a keen buyer.
 _EXACT_COUNTS = 3
-_HASH_SLOTS = 2**14
-# The precision of a zero-centred prior on each coefficient, which holds back rare classes.
+# The model's size: this many of the commonest traits get a coefficient. Real exports have under a hundred.
+_TRAITS = 1000
+# The precision of a zero-centred prior on each coefficient, which holds back rare traits.
 _PRIOR_PRECISION = 4.0
 
 
@@ -39,38 +41,47 @@ def session_features(events: DataFrame, territory_map: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class PropensityModel:
-    """A logistic regression, or only a smoothed `base_rate` if the history lacks buyers or non-buyers."""
+    """A logistic regression: the log-odds of buying, and what traits such as `device=mobile` add to them."""
 
-    regression: LogisticRegressionModel | None
-    base_rate: float
+    intercept: float
+    coefficients: Mapping[str, float]
 
     @classmethod
     def fit(cls, features: DataFrame) -> PropensityModel:
         """Learn from weighted counts of equal sessions, so that only the first pass reads the traffic."""
-        cells = materialize(features.groupBy(*FEATURES, "bought").agg(F.count("*").alias("weight")))
+        counts = features.groupBy(*FEATURES, "bought").agg(F.count("*").alias("weight"))
+        cells = materialize(counts.select(_traits().alias("traits"), "bought", "weight"))
         sessions, buyers = cells.agg(total("weight"), total(F.col("weight") * F.col("bought"))).first()
-        base_rate = (buyers + 0.5) / (sessions + 1)
         if buyers in (0, sessions):
-            return cls(None, base_rate)
+            return cls(math.log((buyers + 0.5) / (sessions - buyers + 0.5)), {})
+
+        seen = cells.select(F.explode("traits").alias("trait"), "weight").groupBy("trait").agg(F.sum("weight").alias("n"))
+        traits = [row.trait for row in seen.orderBy(F.desc("n"), "trait").limit(_TRAITS).collect()]
+        encoder = CountVectorizerModel.from_vocabulary(traits, inputCol="traits", outputCol="features")
         learner = LogisticRegression(
-            labelCol="bought", weightCol="weight", regParam=_PRIOR_PRECISION / sessions, standardization=False
+            labelCol="bought", weightCol="weight", regParam=_PRIOR_PRECISION / sessions, standardization=False, tol=1e-5
         )
-        return cls(learner.fit(_encoded(cells)), base_rate)
+        fitted = learner.fit(encoder.transform(cells))
+        return cls(fitted.intercept, dict(zip(traits, fitted.coefficients.toArray().tolist())))
 
     def score(self, features: DataFrame) -> DataFrame:
-        """Each session's key, outcome and predicted chance. A label never seen before adds nothing."""
-        if self.regression is None:
-            return features.select(*SESSION_KEY, "bought", F.lit(self.base_rate).alias("score"))
-        predicted = self.regression.transform(_encoded(features))
-        return predicted.select(*SESSION_KEY, "bought", vector_to_array("probability")[1].alias("score"))
+        """Each session's key, outcome and predicted chance. A trait never seen before adds nothing."""
+        log_odds = F.lit(self.intercept)
+        for name in FEATURES:
+            own = {trait: value for trait, value in self.coefficients.items() if trait.partition("=")[0] == name}
+            if own:
+                lookup = F.map_from_arrays(F.lit(list(own)), F.lit(list(own.values())))
+                log_odds += F.coalesce(F.try_element_at(lookup, _trait(name)), F.lit(0.0))
+        return features.select(*SESSION_KEY, "bought", (1 / (1 + F.exp(-log_odds))).alias("score"))
 
 
 def _count_class(count: Column) -> Column:
     return F.when(count <= _EXACT_COUNTS, count).otherwise(F.pow(2, F.floor(F.log2(count))).cast("long"))
 
 
-def _encoded(rows: DataFrame) -> DataFrame:
-    hasher = FeatureHasher(
-        inputCols=list(FEATURES), categoricalCols=list(FEATURES), outputCol="features", numFeatures=_HASH_SLOTS
-    )
-    return hasher.transform(rows)
+def _trait(name: str) -> Column:
+    return F.concat_ws("=", F.lit(name), F.col(name).cast("string"))
+
+
+def _traits() -> Column:
+    return F.array(*map(_trait, FEATURES))

@@ -6,18 +6,20 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regionlift.functions.numbers import present
 from regionlift.operators.channels import with_channel
-from regionlift.operators.measures import ALL, MEASURES, summarise
+from regionlift.operators.measures import ALL, MEASURES, measures
 from regionlift.operators.sessions import roll_up
 from regionlift.operators.territories import with_territory
 
 
 @dataclass(frozen=True)
 class Mart:
+    """The `measures` of the sessions per date and `labels`, stored in the order of `cluster_by`."""
+
     name: str
     labels: tuple[str, ...]
     measures: tuple[str, ...]
@@ -29,8 +31,11 @@ class Mart:
         figures = [f"{name} {'double' if name == 'revenue' else 'bigint'}" for name in self.measures]
         return ", ".join(["date date", *labels, *figures])
 
+    def aggregates(self) -> list[Column]:
+        return measures(*self.measures)
+
     def build(self, sessions: DataFrame) -> DataFrame:
-        return present(summarise(sessions, [F.col("dt").alias("date"), *self.labels], self.measures))
+        return present(sessions.groupBy(F.col("dt").alias("date"), *self.labels).agg(*self.aggregates()))
 
 
 LOCATION_MART = Mart("geo_daily", ("country", "region", "city", "tv_region"), MEASURES, ("tv_region", "city"))

@@ -7,33 +7,41 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from regionlift.functions.dates import buckets
+from regionlift.functions.dates import Period, buckets
 from regionlift.functions.numbers import total
 from regionlift.operators.flights import CONTROL, TEST, arm_days, in_arm
-from regionlift.operators.measures import ALL, measures
+from regionlift.operators.marts import Mart
+from regionlift.operators.measures import ALL
 
 # A sketch keeps up to 2^14 hashes (128 KB). It is exact up to that many visitors and has a standard
 # error of 0.8% beyond.
 LOG_SKETCH_SIZE = 14
-SUMMARY_SCHEMA = "date date, tv_region string, sessions bigint, visitors binary"
 
 
-def daily_summaries(sessions: DataFrame) -> DataFrame:
-    """Per date and territory: the exact sessions and a sketch of the visitors."""
-    # Sketches skip empty text, so ids are hashed to numbers first.
-    visitor = F.when(F.col("user_pseudo_id").isNotNull(), F.xxhash64("user_pseudo_id"))
-    return sessions.groupBy(F.col("dt").alias("date"), "tv_region").agg(
-        *measures("sessions"), F.theta_sketch_agg(visitor, LOG_SKETCH_SIZE).alias("visitors")
-    )
+class SketchMart(Mart):
+    """A mart that holds a sketch of each row's `visitors` beside its exact measures."""
+
+    @property
+    def schema(self) -> str:
+        return f"{super().schema}, visitors binary"
+
+    def aggregates(self) -> list[Column]:
+        # Sketches skip empty text, so ids are hashed to numbers first.
+        visitor = F.when(F.col("user_pseudo_id").isNotNull(), F.xxhash64("user_pseudo_id"))
+        return [*super().aggregates(), F.theta_sketch_agg(visitor, LOG_SKETCH_SIZE).alias("visitors")]
+
+
+VISITOR_SUMMARIES = SketchMart("visitor_summaries", ("tv_region",), ("sessions",), ("tv_region",))
+
+
+def visitors_in(summaries: DataFrame, period: Period) -> DataFrame:
+    """Sessions and estimated visitors in any range of days, for each territory and for all together."""
+    return _combined(summaries.where(period.holds("date")), [])
 
 
 def period_visitors(summaries: DataFrame, grains: Sequence[str] = ("week", "month", "quarter")) -> DataFrame:
     """Sessions and estimated visitors per bucket, for each territory and for all together."""
-    spread = summaries.select("*", buckets("date", grains))
-    scoped = spread.withColumn("tv_region", F.explode(F.array("tv_region", F.lit(ALL))))
-    return scoped.groupBy("grain", "bucket", "tv_region").agg(
-        total("sessions").alias("sessions"), _estimate(_union(F.col("visitors"))).alias("approx_users")
-    )
+    return _combined(summaries.select("*", buckets("date", grains)), ["grain", "bucket"])
 
 
 def flight_reach(summaries: DataFrame, flights: DataFrame) -> DataFrame:
@@ -54,6 +62,13 @@ def flight_reach(summaries: DataFrame, flights: DataFrame) -> DataFrame:
     )
 
 
+def _combined(summaries: DataFrame, by: Sequence[str]) -> DataFrame:
+    scoped = summaries.withColumn("tv_region", F.explode(F.array("tv_region", F.lit(ALL))))
+    return scoped.groupBy(*by, "tv_region").agg(
+        total("sessions").alias("sessions"), _estimate(_union(F.col("visitors"))).alias("approx_users")
+    )
+
+
 def _union(sketch: Column) -> Column:
     return F.theta_union_agg(sketch, LOG_SKETCH_SIZE)
 

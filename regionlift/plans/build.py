@@ -7,7 +7,7 @@ refresh rebuilds them whole. No job reads the clock: the date is a parameter.
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -27,8 +27,8 @@ HISTORY_START = date(2024, 4, 1)
 
 def run(
     warehouse: Warehouse,
-    export: DataFrame,
-    territory_map: DataFrame,
+    read_export: Callable[[], DataFrame],
+    read_map: Callable[[], DataFrame],
     today: date,
     *,
     map_only: bool = False,
@@ -38,16 +38,16 @@ def run(
 ) -> None:
     """Store the map and backfill from `since` through yesterday, or do only the map, or only a refresh.
 
-    If both are asked for, `map_only` wins.
+    If both are asked for, `map_only` wins. A mode opens only the inputs that it needs.
     """
     if map_only:
-        store_map(warehouse, territory_map)
+        store_map(warehouse, read_map())
     elif refresh_only:
-        refresh(warehouse, export, today, days)
+        refresh(warehouse, read_export(), today, days)
     else:
         history = Period(since, today - timedelta(days=1))
-        store_map(warehouse, territory_map)
-        backfill(warehouse, export, history)
+        store_map(warehouse, read_map())
+        backfill(warehouse, read_export(), history)
 
 
 def store_map(warehouse: Warehouse, territory_map: DataFrame) -> int:

@@ -10,8 +10,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from regionlift.functions.numbers import AMOUNT_TYPE
-from regionlift.operators.marts import MARTS, Mart, stack
-from regionlift.operators.sketches import SUMMARY_SCHEMA
+from regionlift.operators.marts import CHANNEL_MART, LOCATION_MART, MARTS, Mart, stack
+from regionlift.operators.sketches import VISITOR_SUMMARIES
+from regionlift.reports.mart_quality import reconcile
 from regionlift.sources import schemas
 from regionlift.sources.tables import PartitionedTable, Table
 
@@ -44,26 +45,30 @@ class Warehouse:
     def sessions(self) -> PartitionedTable:
         return PartitionedTable(self.spark, f"{self.root}/sessions", SESSIONS_SCHEMA, "dt", ("tv_region",), large=True)
 
-    @property
-    def visitor_summaries(self) -> PartitionedTable:
-        return PartitionedTable(self.spark, f"{self.root}/visitor_summaries", SUMMARY_SCHEMA, "date", ("tv_region",))
-
     def mart(self, mart: Mart) -> PartitionedTable:
         return PartitionedTable(self.spark, f"{self.root}/{mart.name}", mart.schema, "date", mart.cluster_by)
 
+    def maintained_marts(self) -> list[Mart]:
+        """The marts, and the visitor summaries once somebody has stored them here."""
+        return [*self.marts, *([VISITOR_SUMMARIES] if self.mart(VISITOR_SUMMARIES).exists() else [])]
+
     def stacked_marts(self) -> DataFrame:
         return stack({mart: self.mart(mart).read() for mart in self.marts})
 
+    def reconciliation(self) -> DataFrame:
+        """The audit of the two marts as they are stored."""
+        return reconcile(self.mart(LOCATION_MART).read(), self.mart(CHANNEL_MART).read(), self.sessions.read())
+
     def stored_days(self) -> set[date]:
         """The days that any table has a folder for."""
-        tables = [self.sessions, *map(self.mart, self.marts)]
+        tables = [self.sessions, *map(self.mart, self.maintained_marts())]
         return {date.fromisoformat(value) for table in tables for value in table.partitions()}
 
     def replace_all(self, sessions: DataFrame) -> None:
         """Make `sessions` the whole history."""
         self.sessions.replace(sessions)
         stored = self.sessions.read()
-        for mart in self.marts:
+        for mart in self.maintained_marts():
             self.mart(mart).replace(mart.build(stored))
             log.info("Built %s.", mart.name)
 
@@ -74,7 +79,7 @@ class Warehouse:
 
     def rebuild_marts(self, days: Collection[date], marts: Sequence[Mart] | None = None) -> None:
         """Bring `days` of the marts in line with the stored sessions, one mart after the other."""
-        marts = self.marts if marts is None else marts
+        marts = self.maintained_marts() if marts is None else marts
         if not (days and marts):
             return
         stored = self.sessions.read(days)

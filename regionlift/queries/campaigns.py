@@ -68,7 +68,7 @@ def campaign_uplift_interval(spark: SparkSession, data_dir: str, warehouse: str
 def approx_flight_reach(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Estimated visitors in each flight's two arms, and in both at once."""
     data = Dataset(spark, data_dir, warehouse)
-    return sketches.flight_reach(sketches.daily_summaries(data.sessions()), data.flights())
+    return sketches.flight_reach(sketches.VISITOR_SUMMARIES.build(data.sessions()), data.flights())
 
 
 def synthetic_control(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:

@@ -13,7 +13,6 @@ from regionlift.dataset import Dataset
 from regionlift.functions.dates import Period
 from regionlift.functions.numbers import present
 from regionlift.operators import sketches
-from regionlift.operators.marts import CHANNEL_MART, LOCATION_MART
 from regionlift.operators.sessions import LOCATION, SESSION_FIGURES, SESSION_KEY, TOUCH
 from regionlift.plans import build, dashboard
 from regionlift.plans.flight_exchange import FlightBook
@@ -21,7 +20,7 @@ from regionlift.plans.ingest import ExtractStore
 from regionlift.plans.restate import apply_restatements
 from regionlift.plans.warehouse import Warehouse
 from regionlift.queries.defaults import REPORTING_PERIOD, TODAY
-from regionlift.reports import cities, mart_quality
+from regionlift.reports import cities
 from regionlift.runtime import new_folder, stage
 from regionlift.sources import export
 from regionlift.sources.csv_files import read_csv, write_csv
@@ -31,14 +30,14 @@ from regionlift.sources.tables import PartitionedTable
 def full_backfill(spark: SparkSession, data_dir: str, output: str | None = None, today: date = TODAY) -> DataFrame:
     """First-time setup: store the map and build both marts from the export's history."""
     data, warehouse = Dataset(spark, data_dir), _warehouse(spark, output)
-    build.run(warehouse, data.export(), data.territory_map(), today)
+    build.run(warehouse, data.export, data.territory_map, today)
     return warehouse.stacked_marts()
 
 
 def territory_map_build(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Turn the hand-kept city list into the stored map, leaving the marts alone."""
-    warehouse = _warehouse(spark, output)
-    build.store_map(warehouse, Dataset(spark, data_dir).territory_map())
+    data, warehouse = Dataset(spark, data_dir), _warehouse(spark, output)
+    build.run(warehouse, data.export, data.territory_map, TODAY, map_only=True)
     return warehouse.territory_map.read()
 
 
@@ -55,15 +54,17 @@ def mart_reconciliation(spark: SparkSession, data_dir: str, warehouse: str | Non
     stored = _warehouse(spark, warehouse)
     if warehouse is None:
         stored.replace_all(Dataset(spark, data_dir).sessions())
-    return mart_quality.reconcile(stored.mart(LOCATION_MART).read(), stored.mart(CHANNEL_MART).read(), stored.sessions.read())
+    return stored.reconciliation()
 
 
-def approx_period_users(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None, output: str | None = None
-) -> DataFrame:
-    """Store a visitor sketch per day and territory, and answer weeks, months and quarters from those."""
-    summaries = _warehouse(spark, output).visitor_summaries
-    summaries.replace(sketches.daily_summaries(Dataset(spark, data_dir, warehouse).sessions()))
+def approx_period_users(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Visitors per week, month and quarter from a stored sketch per day and territory.
+
+    The sketches are built on first use. In a warehouse, every later job keeps them current.
+    """
+    summaries = _warehouse(spark, warehouse).mart(sketches.VISITOR_SUMMARIES)
+    if not summaries.exists():
+        summaries.replace(sketches.VISITOR_SUMMARIES.build(Dataset(spark, data_dir, warehouse).sessions()))
     return sketches.period_visitors(summaries.read())
 
 

@@ -29,6 +29,8 @@ class Table:
         return folders.exists(self.spark, self.path)
 
     def read(self) -> DataFrame:
+        if not self.exists():
+            raise FileNotFoundError(f"The table {self.path} has not been written yet.")
         return self._load([self.path])
 
     def read_or_empty(self) -> DataFrame:

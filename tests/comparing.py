@@ -19,7 +19,7 @@ def run_statement(statement: str, folder: str) -> pa.Table:
         for name in INPUT_TABLES:
             path = Path(folder, f"{name}.parquet")
             connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def sql_rows(query: str, folder: str) -> list[dict]:
