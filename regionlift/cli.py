@@ -8,22 +8,25 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from regionlift.dataset import Dataset
 from regionlift.functions.dates import Period
 from regionlift.operators.arrivals import REFRESH_DAYS
 from regionlift.operators.measures import MEASURES, RATES
+from regionlift.operators.territories import apply_edits, build_map
 from regionlift.plans import build
 from regionlift.plans.dashboard import COMPARISONS
 from regionlift.plans.relabel import relabel_history
+from regionlift.plans.repair import repair_stale_days
 from regionlift.plans.restate import apply_restatements
 from regionlift.plans.warehouse import Warehouse
 from regionlift.queries import catalogue, jobs
 from regionlift.runtime import build_session
-from regionlift.sources.csv_files import write_csv
+from regionlift.sources.csv_files import read_csv, write_csv
 from regionlift.sources.export import shard_store
+from regionlift.sources.schemas import INPUT_TABLES
 from regionlift.streaming.deduplication import DistinctExport
 from regionlift.streaming.feed import Feed
 from regionlift.streaming.intraday import HourlyResponse
@@ -59,22 +62,40 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _build(spark: SparkSession, options: argparse.Namespace) -> None:
     """Store the map and backfill the marts, or do only the map, or only a refresh."""
-    data = Dataset(spark, options.data)
+    data, warehouse = Dataset(spark, options.data), Warehouse(spark, options.warehouse)
+
+    def read_map() -> DataFrame:
+        if options.city_list:
+            listed = build_map(read_csv(spark, options.city_list, INPUT_TABLES["city_territories"]))
+        else:
+            listed = data.territory_map()
+        return apply_edits(listed, data.table("map_edits")) if options.with_edits else listed
+
     build.run(
-        Warehouse(spark, options.warehouse),
+        warehouse,
         data.export,
-        data.edited_map if options.with_edits else data.territory_map,
+        read_map,
         options.today,
         map_only=options.map_only,
         refresh_only=options.refresh,
         days=options.days,
         since=options.since,
     )
+    if options.namespace:
+        warehouse.register(options.namespace)
 
 
 def _scheduled(spark: SparkSession, options: argparse.Namespace) -> None:
     """The daily 09:00 UTC refresh, for a scheduler."""
-    build.scheduled_refresh(Warehouse(spark, options.warehouse), Dataset(spark, options.data).export(), options.run_date)
+    export = Dataset(spark, options.data).export()
+    build.scheduled_refresh(Warehouse(spark, options.warehouse), export, options.run_date)
+
+
+def _repair(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Find the days whose events have changed since they were built, and rebuild those."""
+    export = Dataset(spark, options.data).export()
+    days = repair_stale_days(Warehouse(spark, options.warehouse), export, Period(*options.period))
+    log.info("Rebuilt %d stale days: %s", len(days), " ".join(map(str, days)))
 
 
 def _rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -180,6 +201,8 @@ def _parser() -> argparse.ArgumentParser:
     option("--days", type=int, default=REFRESH_DAYS, help="days before today that a refresh covers")
     option("--today", default=today, help="default: today in UTC", **day)
     option("--since", default=build.HISTORY_START, help="first day of a backfill", **day)
+    option("--city-list", metavar="CSV", help="take the city list from this file, not from the input tables")
+    option("--namespace", help="also offer the stored tables as SQL views in this catalog namespace")
     option("--with-edits", action="store_true", help="apply the map edits to the city list")
 
     option = command("scheduled", _scheduled, ["data", "warehouse"])
@@ -190,6 +213,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--late-events", metavar="FOLDER", help="also the days for which late-routing has set events aside there")
     option("--landed-since", type=_utc_moment, metavar="TIME", help="count only late events since this UTC time")
 
+    command("repair", _repair, ["data", "warehouse"])("--period", required=True, help="days to check", **period)
     command("relabel", _relabel, ["data", "warehouse"])
     command("reconcile", _reconcile, ["warehouse"])
     command("restate", _restate, ["data", "store"])("--rows", type=int, default=50, help="shards to show")

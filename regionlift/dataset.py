@@ -10,7 +10,8 @@ from regionlift.functions.dates import Period
 from regionlift.operators.calendar import span
 from regionlift.operators.channels import with_channel
 from regionlift.operators.events import flatten
-from regionlift.operators.marts import classify
+from regionlift.operators.marts import CHANNEL_MART, classify
+from regionlift.operators.measures import add_up, daily_totals
 from regionlift.operators.sessions import roll_up
 from regionlift.operators.territories import apply_edits, build_map
 from regionlift.plans.warehouse import Warehouse
@@ -44,7 +45,7 @@ class Dataset:
 
     def history(self) -> Period | None:
         """From the first through the last day that has data."""
-        return span(self.sessions() if self.warehouse else self.events(), "dt")
+        return span(self.daily_sessions(), "date") if self.warehouse else span(self.events(), "dt")
 
     def sessions(self, period: Period | None = None, territories: bool = True) -> DataFrame:
         """Sessions with their channel and, unless the caller has no use for it, their territory."""
@@ -54,6 +55,18 @@ class Dataset:
         events = self.events(period)
         return classify(events, self.territory_map()) if territories else with_channel(roll_up(events))
 
+    def daily_totals(self) -> DataFrame:
+        """The additive measures per date and territory, from sessions because the marts round revenue."""
+        return daily_totals(self.sessions(), "tv_region")
+
+    def daily_sessions(self, by_channel: bool = False) -> DataFrame:
+        """The sessions per date and territory. With a warehouse, this reads only its small channel mart."""
+        labels = ["tv_region", "channel"] if by_channel else ["tv_region"]
+        if self.warehouse:
+            mart = Warehouse(self.spark, self.warehouse).mart(CHANNEL_MART).read()
+            return mart.groupBy("date", *labels).agg(add_up("sessions").alias("sessions"))
+        return daily_totals(self.sessions(), *labels).select("date", *labels, "sessions")
+
     def territory_map(self) -> DataFrame:
         if self.warehouse:
             return Warehouse(self.spark, self.warehouse).territory_map.read()

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from regionlift.functions.dates import Period
 from regionlift.operators.calendar import fill_calendar
 from regionlift.operators.flights import with_on_air
-from regionlift.operators.measures import daily_totals
 from regionlift.operators.territories import mapped_territories
 
 # Exposure counts as explained by the constants if less than this share of its square sum is left over.
@@ -20,7 +19,7 @@ _ERROR_DECIMALS = 9
 
 
 def fit_decay(
-    sessions: DataFrame,
+    daily: DataFrame,
     territory_map: DataFrame,
     flights: DataFrame,
     history: Period | None,
@@ -32,12 +31,12 @@ def fit_decay(
     on every day, subtracting territory and day means removes both sets of constants exactly and
     leaves a regression on one variable.
     """
-    panel = fill_calendar(daily_totals(sessions, "tv_region"), mapped_territories(territory_map), history, ["sessions"])
+    panel = fill_calendar(daily, mapped_territories(territory_map), history, ["sessions"])
     last_aired = F.max(F.when(F.col("on_air"), F.col("date"))).over(Window.partitionBy("tv_region").orderBy("date"))
     days = with_on_air(panel, flights).withColumn("days_off_air", F.datediff("date", last_aired))
-    trials = days.withColumn("decay_percent", F.explode(F.lit(list(decay_percents)))).withColumns(
-        {"y": F.log1p("sessions"), "exposure": F.coalesce(F.pow(F.col("decay_percent") / 100, "days_off_air"), F.lit(0.0))}
-    )
+    exposure = F.coalesce(F.pow(F.col("decay_percent") / 100, "days_off_air"), F.lit(0.0))
+    trials = days.withColumn("decay_percent", F.explode(F.lit(list(decay_percents))))
+    trials = trials.withColumns({"y": F.log1p("sessions"), "exposure": exposure})
 
     centred = trials.withColumn("x", F.col("exposure"))
     for constant in ("tv_region", "date"):
@@ -47,7 +46,8 @@ def fit_decay(
     def moment(first: str, second: str) -> Column:
         return F.sum(F.col(first) * F.col(second))
 
-    effect = F.when(moment("x", "x") > _NO_VARIATION * moment("exposure", "exposure"), moment("x", "y") / moment("x", "x"))
+    varies = moment("x", "x") > _NO_VARIATION * moment("exposure", "exposure")
+    effect = F.when(varies, moment("x", "y") / moment("x", "x"))
     error = F.greatest(moment("y", "y") - F.coalesce(effect * moment("x", "y"), F.lit(0.0)), F.lit(0.0))
     fits = centred.groupBy("decay_percent").agg(effect.alias("effect"), error.alias("squared_error"))
     rank = F.row_number().over(Window.orderBy(F.round("squared_error", _ERROR_DECIMALS), "decay_percent"))

@@ -16,7 +16,6 @@ from regionlift.functions.dates import Period
 from regionlift.functions.numbers import quotient, total
 from regionlift.operators.calendar import fill_calendar
 from regionlift.operators.flights import with_on_air
-from regionlift.operators.measures import daily_totals
 from regionlift.operators.territories import all_territories, mapped_territories
 from regionlift.runtime import materialize
 
@@ -25,10 +24,11 @@ SHARE_WEEKS = 52
 LIFT_WEEKS = 104
 # As if this many on-air sessions had shown no lift, which steadies the estimate on thin history.
 LIFT_PRIOR_SESSIONS = 200
+_LEVEL_PASSES = 2
 
 
 def weekly_forecast(
-    sessions: DataFrame, territory_map: DataFrame, flights: DataFrame, start: date, weeks: int = 4
+    daily: DataFrame, territory_map: DataFrame, flights: DataFrame, start: date, weeks: int = 4
 ) -> DataFrame:
     """Forecast `weeks` weeks from `start`, learning only from earlier sessions.
 
@@ -36,17 +36,15 @@ def weekly_forecast(
     """
     territories = mapped_territories(territory_map)
     calendar = Period(start - timedelta(weeks=LIFT_WEEKS), start + timedelta(weeks=weeks, days=-1))
-    days = materialize(
-        with_on_air(fill_calendar(daily_totals(sessions, "tv_region"), territories, calendar, ["sessions"]), flights)
-    )
+    days = materialize(with_on_air(fill_calendar(daily, territories, calendar, ["sessions"]), flights))
     model = _fit(days.where(F.col("date") < start), start)
 
     week = F.date_sub("date", F.datediff("date", F.lit(start)) % 7)
     ahead = days.where(F.col("date") >= start).groupBy("tv_region", week.alias("week")).agg(
         F.count_if("on_air").alias("days_on_air"), F.sum("sessions").alias("actual")
     )
-    forecast = F.col("daily_rate") * (7 + (F.col("lift") - 1) * F.col("days_on_air"))
-    return ahead.join(model, "tv_region").select("tv_region", "week", F.round(forecast, 3).alias("forecast"), "actual", "naive")
+    forecast = F.round(F.col("daily_rate") * (7 + (F.col("lift") - 1) * F.col("days_on_air")), 3)
+    return ahead.join(model, "tv_region").select("tv_region", "week", forecast.alias("forecast"), "actual", "naive")
 
 
 def _fit(days: DataFrame, start: date) -> DataFrame:
@@ -58,9 +56,12 @@ def _fit(days: DataFrame, start: date) -> DataFrame:
         return F.sum(F.when(~on_air, value)).over(window)
 
     # What a territory would have had off air: its usual share, at the day's level in off-air territories.
-    days = days.withColumn("national", F.sum(sessions).over(day))
-    days = days.withColumn("usual_share", quotient(off_air(sessions, territory), off_air(F.col("national"), territory)))
-    days = days.withColumn("usual", F.col("usual_share") * quotient(off_air(sessions, day), off_air(F.col("usual_share"), day)))
+    # The national total is only a first guess at that level, as it includes the lift of other territories.
+    days = days.withColumn("level", F.sum(sessions).over(day))
+    for _ in range(_LEVEL_PASSES):
+        days = days.withColumn("share", quotient(off_air(sessions, territory), off_air(F.col("level"), territory)))
+        days = days.withColumn("level", quotient(off_air(sessions, day), off_air(F.col("share"), day)))
+    days = days.withColumn("usual", F.col("share") * F.col("level"))
 
     def within(weeks: int) -> Column:
         return F.col("date") >= start - timedelta(weeks=weeks)

@@ -6,12 +6,12 @@ import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from regionlift.functions.numbers import total
+from regionlift.functions.numbers import quotient, total
 from regionlift.operators.events import is_named
 from regionlift.operators.marts import label
 from regionlift.operators.sessions import SESSION_KEY, identified, roll_up
@@ -49,30 +49,42 @@ class PropensityModel:
     @classmethod
     def fit(cls, features: DataFrame) -> PropensityModel:
         """Learn from weighted counts of equal sessions, so that only the first pass reads the traffic."""
-        counts = features.groupBy(*FEATURES, "bought").agg(F.count("*").alias("weight"))
-        cells = materialize(counts.select(_traits().alias("traits"), "bought", "weight"))
-        sessions, buyers = cells.agg(total("weight"), total(F.col("weight") * F.col("bought"))).first()
+        counts = features.groupBy(*FEATURES).agg(F.count("*").alias("sessions"), F.sum("bought").alias("buyers"))
+        rate = quotient("buyers", "sessions").alias("rate")
+        cells = materialize(counts.select(_traits().alias("traits"), "sessions", "buyers", rate))
+        sessions, buyers = cells.agg(total("sessions"), total("buyers")).first()
         if buyers in (0, sessions):
             return cls(math.log((buyers + 0.5) / (sessions - buyers + 0.5)), {})
 
-        seen = cells.select(F.explode("traits").alias("trait"), "weight").groupBy("trait").agg(F.sum("weight").alias("n"))
-        traits = [row.trait for row in seen.orderBy(F.desc("n"), "trait").limit(_TRAITS).collect()]
+        seen = cells.withColumn("trait", F.explode("traits")).groupBy("trait").agg(F.sum("sessions").alias("sessions"))
+        traits = [row.trait for row in seen.orderBy(F.desc("sessions"), "trait").limit(_TRAITS).collect()]
         encoder = CountVectorizerModel.from_vocabulary(traits, inputCol="traits", outputCol="features")
-        learner = LogisticRegression(
-            labelCol="bought", weightCol="weight", regParam=_PRIOR_PRECISION / sessions, standardization=False, tol=1e-5
+        # Spark weighs the penalty against the summed variance of the outcomes.
+        penalty = _PRIOR_PRECISION / (buyers * (1 - buyers / sessions))
+        learner = GeneralizedLinearRegression(
+            family="binomial", labelCol="rate", weightCol="sessions", regParam=penalty, tol=1e-4
         )
         fitted = learner.fit(encoder.transform(cells))
         return cls(fitted.intercept, dict(zip(traits, fitted.coefficients.toArray().tolist())))
 
     def score(self, features: DataFrame) -> DataFrame:
-        """Each session's key, outcome and predicted chance. A trait never seen before adds nothing."""
+        """Add each session's predicted chance as `score`. A trait never seen before adds nothing."""
         log_odds = F.lit(self.intercept)
         for name in FEATURES:
             own = {trait: value for trait, value in self.coefficients.items() if trait.partition("=")[0] == name}
             if own:
                 lookup = F.map_from_arrays(F.lit(list(own)), F.lit(list(own.values())))
                 log_odds += F.coalesce(F.try_element_at(lookup, _trait(name)), F.lit(0.0))
-        return features.select(*SESSION_KEY, "bought", (1 / (1 + F.exp(-log_odds))).alias("score"))
+        return features.withColumn("score", 1 / (1 + F.exp(-log_odds)))
+
+
+def daily_orders(features: DataFrame) -> DataFrame:
+    """Per date and territory: the buying sessions that a model fitted to all `features` predicts there.
+
+    Predictions rest on every session rather than on the few that bought, so they are far less noisy.
+    """
+    scored = PropensityModel.fit(features).score(features)
+    return scored.groupBy(F.col("dt").alias("date"), "tv_region").agg(F.sum("score").alias("predicted_orders"))
 
 
 def _count_class(count: Column) -> Column:

@@ -24,14 +24,14 @@ _RESULT = """
 _TOLERANCE = 1e-10
 
 
-def control_weights(sessions: DataFrame, flights: DataFrame) -> DataFrame:
+def control_weights(daily: DataFrame, flights: DataFrame) -> DataFrame:
     """Per flight and control territory: its weight in the blend, and the sessions gained over the blend.
 
     Flights are fitted in parallel, each on one row per territory and baseline day plus one per
     territory for the whole flight, however much traffic lies behind them.
     """
     baseline_day = F.when(F.col("phase") == BASELINE, F.datediff("start_date", "date")).otherwise(0)
-    totals = arm_traffic(sessions, flights).groupBy("flight_id", "arm", "tv_region", baseline_day.alias("days_ahead"))
+    totals = arm_traffic(daily, flights).groupBy("flight_id", "arm", "tv_region", baseline_day.alias("days_ahead"))
     return totals.agg(add_up("sessions").alias("sessions")).groupBy("flight_id").applyInPandas(_fit_flight, _RESULT)
 
 

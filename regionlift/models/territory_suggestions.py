@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from regionlift.functions.numbers import quotient
 from regionlift.operators.territories import PLACE, in_places
-from regionlift.runtime import materialize
+from regionlift.runtime import stage
 
 _VISITOR = "user_pseudo_id"
+# The visits to still open places are written out this often, which keeps the plan short and the input shrinking.
+_WAVES_PER_COPY = 2
 
 
 def suggest_territories(sessions: DataFrame, territory_map: DataFrame) -> DataFrame:
@@ -22,18 +24,18 @@ def suggest_territories(sessions: DataFrame, territory_map: DataFrame) -> DataFr
     wave, numbered in `round_no`, the places linked to labelled ones take the best-supported label,
     until a wave labels nothing. Places that no chain of visitors reaches get nulls.
     """
-    visits = materialize(in_places(sessions).select(_VISITOR, *PLACE).distinct())
+    visits = stage(in_places(sessions).select(_VISITOR, *PLACE).distinct(), "visits")
     labels = territory_map.select(*PLACE, "tv_region")
     unmapped = visits.select(*PLACE).distinct().join(labels, list(PLACE), "left_anti")
 
     waves = []
-    remaining = visits.dropna(subset=_VISITOR)
+    remaining = visits
     for number in count(1):
-        marked = remaining.join(labels, list(PLACE), "left")
-        remaining = marked.where(F.col("tv_region").isNull()).drop("tv_region")
-        if number > 1:
-            remaining = materialize(remaining)
-        wave = materialize(_best_labels(marked.dropna(subset="tv_region"), remaining).withColumn("round_no", F.lit(number)))
+        labelled = remaining.join(labels, list(PLACE))
+        remaining = remaining.join(labels, list(PLACE), "left_anti")
+        if number % _WAVES_PER_COPY == 0:
+            remaining = stage(remaining, "visits")
+        wave = stage(_best_labels(labelled, remaining).withColumn("round_no", F.lit(number)), "labels")
         waves.append(wave)
         if wave.isEmpty():
             break

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
@@ -71,11 +71,16 @@ HALO_CHANNELS = (DIRECT, "Organic Search")
 
 def with_channel(sessions: DataFrame, rules: Sequence[Rule] = STANDARD_RULES) -> DataFrame:
     """Add the `channel` of the first matching rule; failing that, Direct without a source, else Other."""
+    return _with_folded_tags(sessions).select(*sessions.columns, _channel(tuple(rules)))
+
+
+@cache
+def _channel(rules: tuple[Rule, ...]) -> Column:
     source, medium = F.col("_source"), F.col("_medium")
     untagged = F.col("src").isNull() | (F.col("src") == DIRECT_SOURCE)
     branches = [(rule.matches(source, medium), rule.channel) for rule in rules] + [(untagged, DIRECT)]
     channel = reduce(lambda earlier, branch: earlier.when(*branch), branches[1:], F.when(*branches[0]))
-    return _with_folded_tags(sessions).withColumn("channel", channel.otherwise(OTHER)).drop("_source", "_medium")
+    return channel.otherwise(OTHER).alias("channel")
 
 
 def with_rulebook_channel(sessions: DataFrame, rulebook: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -107,7 +112,4 @@ def with_rulebook_channel(sessions: DataFrame, rulebook: DataFrame, keep: Sequen
 
 
 def _with_folded_tags(sessions: DataFrame) -> DataFrame:
-    empty = F.lit("")
-    return sessions.withColumns(
-        {"_source": F.lower(F.coalesce("src", empty)), "_medium": F.lower(F.coalesce("med", empty))}
-    )
+    return sessions.selectExpr("*", "lower(coalesce(src, '')) AS _source", "lower(coalesce(med, '')) AS _medium")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regionlift.runtime import materialize
+from regionlift.runtime import stage
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -20,9 +20,9 @@ def component_roots(edges: DataFrame) -> DataFrame:
     links = edges.where(F.col("a") != F.col("b")).select(
         F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")
     )
-    links = materialize(links.distinct())
+    links = stage(links.distinct(), "links")
     while not _only_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
+        links = stage(_small_star(_large_star(links)), "links")
     return links
 
 

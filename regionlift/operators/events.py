@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +25,12 @@ def flatten(export: DataFrame) -> DataFrame:
 
     Columns that a query does not use are pruned down to single Parquet leaves.
     """
-    return export.select(
+    return export.select(*_flat_fields())
+
+
+@cache
+def _flat_fields() -> tuple[Column | str, ...]:
+    return (
         shard_day("event_date").alias("dt"),
         "user_pseudo_id",
         "event_timestamp",

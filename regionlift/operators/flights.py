@@ -34,8 +34,8 @@ def valid_flights(flights: DataFrame) -> DataFrame:
 
 def arm_members(flights: DataFrame) -> DataFrame:
     """One row per valid flight, `arm` and `tv_region` that the arm names."""
-    arms = F.create_map(F.lit(TEST), "test_arm", F.lit(CONTROL), "control_arm")
-    per_arm = valid_flights(flights).select("flight_id", "start_date", "end_date", F.explode(arms).alias("arm", "names"))
+    arms = F.explode(F.create_map(F.lit(TEST), "test_arm", F.lit(CONTROL), "control_arm"))
+    per_arm = valid_flights(flights).select("flight_id", "start_date", "end_date", arms.alias("arm", "names"))
     return per_arm.withColumn("tv_region", F.explode("names")).drop("names")
 
 

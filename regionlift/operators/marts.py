@@ -32,7 +32,7 @@ class Mart:
         return ", ".join(["date date", *labels, *figures])
 
     def aggregates(self) -> list[Column]:
-        return measures(*self.measures)
+        return list(measures(*self.measures))
 
     def build(self, sessions: DataFrame) -> DataFrame:
         return present(sessions.groupBy(F.col("dt").alias("date"), *self.labels).agg(*self.aggregates()))

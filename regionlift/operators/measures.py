@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,8 +43,9 @@ def measure(name: str, where: Column | None = None) -> Column:
     return aggregate(F.col(source) if where is None else F.when(where, F.col(source)))
 
 
-def measures(*names: str) -> list[Column]:
-    return [measure(name).alias(name) for name in names]
+@cache
+def measures(*names: str) -> tuple[Column, ...]:
+    return tuple(measure(name).alias(name) for name in names)
 
 
 def summarise(sessions: DataFrame, by: Sequence[Column | str], names: Sequence[str] = MEASURES) -> DataFrame:

@@ -7,6 +7,8 @@ the streaming job fold late events into stored sessions with the very same aggre
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,8 +26,7 @@ def in_sessions(events: DataFrame) -> DataFrame:
 
     An unknown visitor makes the id null, and such events count as one session per day.
     """
-    session_id = F.concat("user_pseudo_id", F.lit("-"), F.col("sid").cast("string"))
-    return events.where(F.col("sid").isNotNull()).withColumn("session_id", session_id)
+    return events.where("sid IS NOT NULL").selectExpr("*", "concat(user_pseudo_id, '-', sid) AS session_id")
 
 
 def known(name: str) -> Column:
@@ -39,17 +40,19 @@ def is_touch() -> Column:
 
 def roll_up(events: DataFrame, *extras: Column) -> DataFrame:
     """One row per day and session. `extras` are further aggregates over the session's events."""
-    pieces = in_sessions(events).withColumns(
-        {
-            "engaged": F.col("engaged").eqNullSafe("1").cast("int"),
-            "is_new_user": is_named("first_visit").cast("int"),
-            "transactions": is_purchase().cast("long"),
-            "revenue": purchase_amount(),
-            "n_events": F.lit(1),
-            "touched_at": F.col("event_timestamp"),
-        }
-    )
-    return merge_pieces(pieces, *extras)
+    return merge_pieces(in_sessions(events).withColumns(_event_as_piece()), *extras)
+
+
+@cache
+def _event_as_piece() -> dict[str, Column]:
+    return {
+        "engaged": F.col("engaged").eqNullSafe("1").cast("int"),
+        "is_new_user": is_named("first_visit").cast("int"),
+        "transactions": is_purchase().cast("long"),
+        "revenue": purchase_amount(),
+        "n_events": F.lit(1),
+        "touched_at": F.col("event_timestamp"),
+    }
 
 
 def merge_pieces(pieces: DataFrame, *extras: Column) -> DataFrame:
@@ -59,7 +62,14 @@ def merge_pieces(pieces: DataFrame, *extras: Column) -> DataFrame:
     with any traffic field; a missing time counts as earliest, and the fields themselves break ties.
     """
     # With the id first, the sort that feeds the aggregation decides most comparisons on its prefix.
-    sessions = pieces.groupBy("session_id", "dt").agg(
+    sessions = pieces.groupBy("session_id", "dt").agg(*_merged_figures(), *extras)
+    figures = [name for name in sessions.columns if name not in (*SESSION_KEY, "touch")]
+    return sessions.selectExpr(*SESSION_KEY, *figures, "touch.*")
+
+
+@cache
+def _merged_figures() -> tuple[Column, ...]:
+    return (
         F.max("user_pseudo_id").alias("user_pseudo_id"),
         *(F.coalesce(F.max(known(name)), F.lit(NOT_SET)).alias(name) for name in LOCATION),
         F.max("engaged").alias("engaged"),
@@ -68,10 +78,7 @@ def merge_pieces(pieces: DataFrame, *extras: Column) -> DataFrame:
         total("revenue").alias("revenue"),
         F.sum("n_events").alias("n_events"),
         F.min(F.when(is_touch(), F.struct("touched_at", *TOUCH))).alias("touch"),
-        *extras,
     )
-    figures = [name for name in sessions.columns if name not in (*SESSION_KEY, "touch")]
-    return sessions.select(*SESSION_KEY, *figures, "touch.*")
 
 
 def first_touches(events: DataFrame) -> DataFrame:

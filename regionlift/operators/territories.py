@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -39,22 +41,34 @@ def _one_per_place(lines: DataFrame, winner: Column) -> DataFrame:
 
 def with_territory(rows: DataFrame, territory_map: DataFrame, name: str = "tv_region") -> DataFrame:
     """Label rows that have a country, region and city with their territory."""
-    located = with_map_entry(rows, territory_map.select(*PLACE, F.col("tv_region").alias(name)))
-    return located.withColumn(name, territory_label(name))
+    return _with_map_entry(rows, territory_map).select(*rows.columns, _territory().alias(name))
+
+
+def with_territory_and_point(rows: DataFrame, territory_map: DataFrame) -> DataFrame:
+    """Like `with_territory`, and with the `lat` and `lng` of the rows that the map places."""
+    located = _with_map_entry(rows, territory_map)
+    return located.select(*rows.columns, _territory().alias("tv_region"), "_point.*")
+
+
+def _with_map_entry(rows: DataFrame, territory_map: DataFrame) -> DataFrame:
+    lookup = territory_map.selectExpr(
+        "region AS _region", "city AS _city", "tv_region AS _tv_region", "struct(lat, lng) AS _point"
+    )
+    return rows.join(lookup, _at_map_place(), "left")
 
 
-def territory_label(mapped: str = "tv_region") -> Column:
-    """The territory of a row to which `with_map_entry` has added the map's, in column `mapped`."""
-    return F.when(is_home(), F.coalesce(mapped, F.lit(UNMAPPED))).otherwise(ABROAD)
+@cache
+def _at_map_place() -> Column:
+    """Part of the join rather than a filter, so that a foreign namesake stays and finds nothing."""
+    return is_home() & (F.col("region") == F.col("_region")) & (F.col("city") == F.col("_city"))
 
 
-def with_map_entry(rows: DataFrame, entries: DataFrame) -> DataFrame:
-    """Add the other columns of `entries` to home rows at their place; a foreign namesake gets nulls."""
-    lookup = entries.withColumnsRenamed({"region": "_region", "city": "_city"})
-    same_place = is_home() & (F.col("region") == F.col("_region")) & (F.col("city") == F.col("_city"))
-    return rows.join(lookup, same_place, "left").drop("_region", "_city")
+@cache
+def _territory() -> Column:
+    return F.when(is_home(), F.coalesce("_tv_region", F.lit(UNMAPPED))).otherwise(ABROAD)
 
 
+@cache
 def is_home() -> Column:
     return F.col("country") == HOME_COUNTRY
 

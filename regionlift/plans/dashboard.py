@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -18,15 +17,17 @@ from pyspark.sql import functions as F
 
 from regionlift.functions.dates import Period
 from regionlift.operators.calendar import span
-from regionlift.operators.measures import ADDITIVE, MEASURES
+from regionlift.operators.measures import ADDITIVE, MEASURES, daily_totals
 from regionlift.reports import campaigns, channels, cities, maps, territories, trends
+from regionlift.runtime import side_by_side, stage
 from regionlift.sources import folders
 from regionlift.sources.csv_files import write_csv
 from regionlift.sources.tables import Table
 
 COMPARISONS = {"previous": Period.previous, "year_ago": Period.year_ago}
-_MANIFEST = "tab string, view string, period_start date, period_end date, metric string, comparison string, n_rows bigint"
-_VIEWS_AT_ONCE = 6
+_MANIFEST = """
+    tab string, view string, period_start date, period_end date, metric string, comparison string, n_rows bigint
+"""
 
 
 @dataclass(frozen=True)
@@ -62,6 +63,7 @@ def tabs(
     both = sessions.where(period.holds("dt") | earlier.holds("dt"))
     # Flights that touch the period are judged on their own baselines and aftermaths, wherever these lie.
     shown = flights.where((F.col("start_date") <= period.end) & (F.col("end_date") >= period.start))
+    daily = stage(daily_totals(sessions, "tv_region"), "daily-totals")
     lifted = [metric] if metric in ADDITIVE else ["sessions"]
     return {
         "overview": {
@@ -90,9 +92,9 @@ def tabs(
             "halo": lambda: channels.halo(both, earlier, period),
         },
         "campaign_impact": {
-            "uplift": lambda: campaigns.uplift(sessions, shown),
-            "indexed_series": lambda: campaigns.indexed_series(sessions, shown),
-            "carryover": lambda: campaigns.carryover(sessions, shown, span(sessions, "dt"), lifted),
+            "uplift": lambda: campaigns.uplift(daily, shown),
+            "indexed_series": lambda: campaigns.indexed_series(daily, shown),
+            "carryover": lambda: campaigns.carryover(daily, shown, span(daily, "date"), lifted),
         },
     }
 
@@ -107,7 +109,8 @@ class Release:
     @classmethod
     def latest(cls, spark: SparkSession, folder: str) -> Release | None:
         """The newest complete release in `folder`."""
-        newest_first = (cls(spark, f"{folder}/{name}") for name in sorted(folders.children(spark, folder), reverse=True))
+        names = sorted(folders.children(spark, folder), reverse=True)
+        newest_first = (cls(spark, f"{folder}/{name}") for name in names)
         return next((release for release in newest_first if folders.exists(spark, release.seal)), None)
 
     @property
@@ -139,10 +142,12 @@ def publish(
     """
     spark = sessions.sparkSession
     release = Release(spark, f"{folder}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}")
+    layout = tabs(sessions, territory_map, flights, households, stores, selection)
 
-    def write(tab: str, view: str, compute: Callable[[], DataFrame]) -> dict:
+    def write(name: tuple[str, str]) -> dict:
+        tab, view = name
         written = Observation()
-        counted = compute().hint("rebalance").observe(written, F.count("*").alias("n_rows"))
+        counted = layout[tab][view]().hint("rebalance").observe(written, F.count("*").alias("n_rows"))
         counted.write.parquet(f"{release.path}/{tab}/{view}")
         if with_csv:
             write_csv(release.view(tab, view), f"{release.path}/csv/{tab}", view)
@@ -156,9 +161,7 @@ def publish(
             "n_rows": written.get["n_rows"],
         }
 
-    layout = tabs(sessions, territory_map, flights, households, stores, selection)
-    with ThreadPoolExecutor(_VIEWS_AT_ONCE) as pool:
-        jobs = [pool.submit(write, tab, view, compute) for tab, views in layout.items() for view, compute in views.items()]
-    release.manifest.replace(spark.createDataFrame(pa.Table.from_pylist([job.result() for job in jobs])).coalesce(1))
+    entries = side_by_side(spark, write, [(tab, view) for tab, views in layout.items() for view in views])
+    release.manifest.replace(spark.createDataFrame(pa.Table.from_pylist(entries)).coalesce(1))
     folders.touch(spark, release.seal)
     return release

@@ -10,27 +10,42 @@ from pyspark.sql import functions as F
 from regionlift.operators.flights import VALID, with_status
 from regionlift.runtime import materialize
 from regionlift.sources import flight_files, schemas
-from regionlift.sources.tables import Table
+from regionlift.sources.tables import PartitionedTable, Table
 
 
 @dataclass(frozen=True)
 class FlightBook:
-    """The stored flights under `root`, each with the `file_id` that it last came from."""
+    """The stored flights under `root`, each with the `file_id` that it last came from.
+
+    Flights are typed in by people and cannot be derived again, so every change is stored as a new
+    revision: a stopped import loses nothing, and a bad one can be looked behind.
+    """
 
     spark: SparkSession
     root: str
 
     @property
-    def flights(self) -> Table:
-        return Table(self.spark, f"{self.root}/flights", f"{schemas.FLIGHTS}, file_id bigint")
+    def revisions(self) -> PartitionedTable:
+        schema = f"{schemas.FLIGHTS}, file_id bigint, revision int"
+        return PartitionedTable(self.spark, f"{self.root}/flights", schema, "revision", ("flight_id",), large=True)
 
     @property
     def rejects(self) -> Table:
         """The files and objects that the latest import set aside, with the reason."""
-        return Table(self.spark, f"{self.root}/flight_rejects", "file_id bigint, position int, reason string, text string")
+        schema = "file_id bigint, position int, reason string, text string"
+        return Table(self.spark, f"{self.root}/flight_rejects", schema)
+
+    def revision(self) -> int:
+        """The number of the newest revision, 0 while nothing is stored."""
+        return max(map(int, self.revisions.partitions()), default=0)
+
+    def flights(self) -> DataFrame:
+        return self.revisions.read([self.revision()]).drop("revision")
 
     def start_with(self, flights: DataFrame) -> None:
-        self.flights.replace(flights.withColumn("file_id", F.lit(None)))
+        """Store `flights` as the first revision, unless there already is one."""
+        if self.revision() == 0:
+            self._store(flights.withColumn("file_id", F.lit(None)))
 
     def merge(self, files: DataFrame) -> None:
         """Upsert the valid flights of `files`; per id the latest export wins, then the last in order."""
@@ -43,14 +58,18 @@ class FlightBook:
         judged = materialize(objects.withColumn("reason", reason))
         self.rejects.replace(judged.dropna(subset="reason"))
 
-        latest = F.max_by(F.struct(*self.flights.columns), F.struct("exported_at", "file_id", "position"))
+        stored = self.flights()
+        latest = F.max_by(F.struct(*stored.columns), F.struct("exported_at", "file_id", "position"))
         accepted = judged.where(F.col("reason").isNull())
         winners = accepted.groupBy("flight_id").agg(latest.alias("flight")).select("flight.*")
-        merged = self.flights.read_or_empty().join(winners, "flight_id", "left_anti").unionByName(winners)
-        self.flights.replace(materialize(merged))
+        self._store(stored.join(winners, "flight_id", "left_anti").unionByName(winners))
 
     def export(self) -> str:
         """Write all flights in the shared JSON format and return the folder."""
         path = f"{self.root}/flights_json"
-        flight_files.write_files(self.flights.read(), path)
+        flight_files.write_files(self.flights(), path)
         return path
+
+    def _store(self, flights: DataFrame) -> None:
+        revision = self.revision() + 1
+        self.revisions.replace_partitions(flights.withColumn("revision", F.lit(revision)), [revision])

@@ -30,5 +30,6 @@ def relabel_history(warehouse: Warehouse, territory_map: DataFrame) -> list[date
     warehouse.sessions.replace_partitions(relabelled, days)
     # The location mart is what shows a day to be outdated, so it changes last: a stopped run finds its
     # unfinished days again.
-    warehouse.rebuild_marts(days, sorted(warehouse.maintained_marts(), key=lambda mart: mart == LOCATION_MART))
+    warehouse.rebuild_marts(days, [mart for mart in warehouse.maintained_marts() if mart != LOCATION_MART])
+    warehouse.rebuild_marts(days, [LOCATION_MART])
     return days

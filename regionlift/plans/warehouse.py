@@ -13,7 +13,8 @@ from regionlift.functions.numbers import AMOUNT_TYPE
 from regionlift.operators.marts import CHANNEL_MART, LOCATION_MART, MARTS, Mart, stack
 from regionlift.operators.sketches import VISITOR_SUMMARIES
 from regionlift.reports.mart_quality import reconcile
-from regionlift.sources import schemas
+from regionlift.runtime import side_by_side
+from regionlift.sources import folders, schemas
 from regionlift.sources.tables import PartitionedTable, Table
 
 log = logging.getLogger(__name__)
@@ -50,10 +51,11 @@ class Warehouse:
 
     def maintained_marts(self) -> list[Mart]:
         """The marts, and the visitor summaries once somebody has stored them here."""
-        return [*self.marts, *([VISITOR_SUMMARIES] if self.mart(VISITOR_SUMMARIES).exists() else [])]
+        return [*self.marts, *([VISITOR_SUMMARIES] if self.mart(VISITOR_SUMMARIES).partitions() else [])]
 
     def stacked_marts(self) -> DataFrame:
-        return stack({mart: self.mart(mart).read() for mart in self.marts})
+        """The rows of all marts in one table; none while no day has been stored."""
+        return stack({mart: self.mart(mart).read_or_empty() for mart in self.marts})
 
     def reconciliation(self) -> DataFrame:
         """The audit of the two marts as they are stored."""
@@ -64,25 +66,45 @@ class Warehouse:
         tables = [self.sessions, *map(self.mart, self.maintained_marts())]
         return {date.fromisoformat(value) for table in tables for value in table.partitions()}
 
+    def register(self, namespace: str) -> None:
+        """Give the stored tables names for SQL, as views in a `namespace` that is created if absent."""
+        if not all(part.isidentifier() for part in namespace.split(".")):
+            raise ValueError(f"{namespace!r} cannot name a namespace.")
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
+        filled = [table for table in (self.sessions, *map(self.mart, self.maintained_marts())) if table.partitions()]
+        for table in (self.territory_map, *filled):
+            name, columns = table.path.rpartition("/")[2], ", ".join(table.columns)
+            files = folders.absolute(self.spark, table.path).replace("`", "``")
+            self.spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{name} AS SELECT {columns} FROM parquet.`{files}`")
+
     def replace_all(self, sessions: DataFrame) -> None:
         """Make `sessions` the whole history."""
         self.sessions.replace(sessions)
         stored = self.sessions.read()
-        for mart in self.maintained_marts():
+
+        def replace(mart: Mart) -> None:
             self.mart(mart).replace(mart.build(stored))
             log.info("Built %s.", mart.name)
 
+        side_by_side(self.spark, replace, self.maintained_marts())
+
     def replace_days(self, sessions: DataFrame, days: Collection[date]) -> None:
         """Make `sessions` the content of `days`, emptying those that have none. Other days stay."""
         self.sessions.replace_partitions(sessions, days)
         self.rebuild_marts(days)
 
     def rebuild_marts(self, days: Collection[date], marts: Sequence[Mart] | None = None) -> None:
-        """Bring `days` of the marts in line with the stored sessions, one mart after the other."""
-        marts = self.maintained_marts() if marts is None else marts
-        if not (days and marts):
-            return
-        stored = self.sessions.read(days)
-        for mart in marts:
-            self.mart(mart).replace_partitions(mart.build(stored), days)
+        """Bring `days` of the given marts, by default all, in line with the stored sessions."""
+        if days:
+            self.replace_mart_days(self.sessions.read(days), days, marts)
+
+    def replace_mart_days(
+        self, sessions: DataFrame, days: Collection[date], marts: Sequence[Mart] | None = None
+    ) -> None:
+        """Build `days` of the marts from `sessions`, which should be stored, as every mart reads them."""
+
+        def replace(mart: Mart) -> None:
+            self.mart(mart).replace_partitions(mart.build(sessions), days)
             log.info("Replaced %d days of %s.", len(days), mart.name)
+
+        side_by_side(self.spark, replace, self.maintained_marts() if marts is None else marts)

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from regionlift.dataset import Dataset
-from regionlift.models import decay
+from regionlift.models import decay, propensity
 from regionlift.models.synthetic_control import control_weights
 from regionlift.operators import sketches
-from regionlift.reports import campaigns, planning, significance
+from regionlift.reports import campaigns, planning, significance, visitors
+from regionlift.runtime import stage
 
 
 def flight_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,31 +21,31 @@ def flight_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def campaign_uplift(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Test-versus-control uplift and incremental volume of every flight, per measure."""
     data = Dataset(spark, data_dir, warehouse)
-    return campaigns.uplift(data.sessions(), data.flights())
+    return campaigns.uplift(data.daily_totals(), data.flights())
 
 
 def campaign_index(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Daily test and control series around each flight, indexed to their own baseline."""
     data = Dataset(spark, data_dir, warehouse)
-    return campaigns.indexed_series(data.sessions(), data.flights())
+    return campaigns.indexed_series(data.daily_totals(), data.flights())
 
 
 def campaign_carryover(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """The uplift left in the one, two and four weeks after each flight."""
     data = Dataset(spark, data_dir, warehouse)
-    return campaigns.carryover(data.sessions(), data.flights(), data.history())
+    return campaigns.carryover(data.daily_totals(), data.flights(), data.history())
 
 
 def campaign_channel_uplift(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """The channels through which each flight's extra sessions came."""
     data = Dataset(spark, data_dir, warehouse)
-    return campaigns.uplift_by_channel(data.sessions(), data.flights())
+    return campaigns.uplift_by_channel(data.daily_sessions(by_channel=True), data.flights())
 
 
 def campaign_territory_uplift(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Each flight's uplift by test territory, also per thousand households."""
     data = Dataset(spark, data_dir, warehouse)
-    return campaigns.uplift_by_territory(data.sessions(), data.flights(), data.households())
+    return campaigns.uplift_by_territory(data.daily_sessions(), data.flights(), data.households())
 
 
 def campaign_new_user_value(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -56,7 +57,7 @@ def campaign_new_user_value(spark: SparkSession, data_dir: str, warehouse: str |
 def campaign_placebo_test(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Whether each flight's uplift stands out among all other splits of its territories."""
     data = Dataset(spark, data_dir, warehouse)
-    return significance.placebo_test(data.sessions(), data.flights())
+    return significance.placebo_test(data.daily_sessions(), data.flights())
 
 
 def campaign_uplift_interval(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -65,6 +66,25 @@ def campaign_uplift_interval(spark: SparkSession, data_dir: str, warehouse: str
     return significance.uplift_interval(data.sessions(), data.flights())
 
 
+def campaign_backtest(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """The noise that each flight's arms showed in earlier weeks, and so the least uplift it could detect."""
+    data = Dataset(spark, data_dir, warehouse)
+    return significance.backtest(data.daily_sessions(), data.flights(), data.history())
+
+
+def campaign_robot_check(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Each flight's session uplift with and without robots and other heavy visitors."""
+    data = Dataset(spark, data_dir, warehouse)
+    return significance.without_visitors(data.sessions(), data.flights(), visitors.heavy_activity(data.events()))
+
+
+def campaign_predicted_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each flight's uplift in predicted orders, for territories where real orders are too few to count."""
+    data = Dataset(spark, data_dir)
+    features = stage(propensity.session_features(data.events(), data.territory_map()).drop("session_id"), "features")
+    return campaigns.uplift_of(propensity.daily_orders(features), data.flights(), "predicted_orders")
+
+
 def approx_flight_reach(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Estimated visitors in each flight's two arms, and in both at once."""
     data = Dataset(spark, data_dir, warehouse)
@@ -74,22 +94,22 @@ def approx_flight_reach(spark: SparkSession, data_dir: str, warehouse: str | Non
 def synthetic_control(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Each flight's incremental sessions against a blend of controls fitted to its test arm."""
     data = Dataset(spark, data_dir, warehouse)
-    return control_weights(data.sessions(), data.flights())
+    return control_weights(data.daily_sessions(), data.flights())
 
 
 def carryover_decay_fit(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """The lift of being on air and how fast it fades, learned from all flights together."""
     data = Dataset(spark, data_dir, warehouse)
-    return decay.fit_decay(data.sessions(), data.territory_map(), data.flights(), data.history())
+    return decay.fit_decay(data.daily_sessions(), data.territory_map(), data.flights(), data.history())
 
 
 def control_matching(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Candidate control territories for each flight, ranked by how they tracked its test arm."""
     data = Dataset(spark, data_dir, warehouse)
-    return planning.control_candidates(data.sessions(), data.territory_map(), data.flights())
+    return planning.control_candidates(data.daily_sessions(), data.territory_map(), data.flights())
 
 
 def flight_arm_design(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """All three-territory test arms, ranked by the steadiness of their share of traffic."""
     data = Dataset(spark, data_dir, warehouse)
-    return planning.steadiest_arms(data.sessions(), data.territory_map())
+    return planning.steadiest_arms(data.daily_sessions(), data.territory_map())

@@ -63,7 +63,7 @@ def approx_period_users(spark: SparkSession, data_dir: str, warehouse: str | Non
     The sketches are built on first use. In a warehouse, every later job keeps them current.
     """
     summaries = _warehouse(spark, warehouse).mart(sketches.VISITOR_SUMMARIES)
-    if not summaries.exists():
+    if not summaries.partitions():
         summaries.replace(sketches.VISITOR_SUMMARIES.build(Dataset(spark, data_dir, warehouse).sessions()))
     return sketches.period_visitors(summaries.read())
 
@@ -98,11 +98,10 @@ def export_json_load(spark: SparkSession, data_dir: str, output: str | None = No
 def flights_json_exchange(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge colleagues' JSON files into the stored flights, and export the result in the same format."""
     data, book = Dataset(spark, data_dir), FlightBook(spark, output or new_folder(spark, "flights"))
-    if not book.flights.exists():
-        book.start_with(data.flights())
+    book.start_with(data.flights())
     book.merge(data.table("flight_files"))
     book.export()
-    return book.flights.read()
+    return book.flights()
 
 
 def agency_csv_export(

@@ -19,7 +19,9 @@ def kpi_totals(
     return territories.headline(Dataset(spark, data_dir, warehouse).sessions(territories=False), periods)
 
 
-def territory_league(spark: SparkSession, data_dir: str, warehouse: str | None = None, metric: str = "revenue") -> DataFrame:
+def territory_league(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, metric: str = "revenue"
+) -> DataFrame:
     """Home territories ranked by a measure, with share and per-household index."""
     data = Dataset(spark, data_dir, warehouse)
     return territories.league(data.sessions(), data.territory_map(), data.households(), metric)
@@ -57,7 +59,9 @@ def top_cities(spark: SparkSession, data_dir: str, warehouse: str | None = None,
     return cities.best_places(Dataset(spark, data_dir, warehouse).sessions(), metric)
 
 
-def city_table(spark: SparkSession, data_dir: str, warehouse: str | None = None, sort_by: str = "sessions") -> DataFrame:
+def city_table(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, sort_by: str = "sessions"
+) -> DataFrame:
     """The 400 leading home cities with all measures and rates."""
     return cities.table(Dataset(spark, data_dir, warehouse).sessions(), sort_by)
 
@@ -67,7 +71,8 @@ def city_search(
 ) -> DataFrame:
     """The home cities whose name contains a text, sorted by a measure or rate."""
     hits = cities.table(Dataset(spark, data_dir, warehouse).sessions(), sort_by, search)
-    return hits.select(*PLACE, "position", "tv_region", *dict.fromkeys(["sessions", "transactions", "revenue", "aov", sort_by]))
+    figures = dict.fromkeys(["sessions", "transactions", "revenue", "aov", sort_by])
+    return hits.select(*PLACE, "position", "tv_region", *figures)
 
 
 def city_movers(

@@ -48,7 +48,8 @@ def restatement_diff(spark: SparkSession, data_dir: str, today: date = TODAY) ->
     """The location-mart rows that restatements change, and whether today's refresh reaches them."""
     data = Dataset(spark, data_dir)
     restated, notices = data.table("restated_events"), data.table("restatement_notices")
-    return mart_quality.restatement_changes(data.export(), restated, notices, data.territory_map(), refresh_window(today).start)
+    window = refresh_window(today)
+    return mart_quality.restatement_changes(data.export(), restated, notices, data.territory_map(), window.start)
 
 
 def midnight_split_sessions(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from regionlift.functions.numbers import present
 from regionlift.operators.events import SESSION_INPUTS
 from regionlift.operators.marts import CHANNEL_MART, LOCATION_MART
 from regionlift.operators.sessions import LOCATION, SESSION_FIGURES, SESSION_KEY, first_touches, roll_up
-from regionlift.operators.territories import territory_label, with_map_entry
+from regionlift.operators.territories import with_territory_and_point
 
 
 def event_projection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,8 +31,8 @@ def first_touch(spark: SparkSession, data_dir: str) -> DataFrame:
 def territory_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's TV territory and map point, unmapped and foreign traffic included."""
     data = Dataset(spark, data_dir)
-    located = with_map_entry(roll_up(data.events()), data.territory_map())
-    return located.select(*SESSION_KEY, *LOCATION, territory_label().alias("tv_region"), "lat", "lng")
+    located = with_territory_and_point(roll_up(data.events()), data.territory_map())
+    return located.select(*SESSION_KEY, *LOCATION, "tv_region", "lat", "lng")
 
 
 def channel_rules(spark: SparkSession, data_dir: str) -> DataFrame:

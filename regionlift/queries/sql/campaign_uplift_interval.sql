@@ -1,12 +1,15 @@
 WITH own AS (
     SELECT flight_id, user_pseudo_id,
-        count(*) FILTER (arm = 'test' AND dt < start_date) AS tb, count(*) FILTER (arm = 'control' AND dt < start_date) AS cb,
-        count(*) FILTER (arm = 'test' AND dt >= start_date) AS tf, count(*) FILTER (arm = 'control' AND dt >= start_date) AS cf
+        count(*) FILTER (arm = 'test' AND dt < start_date) AS tb,
+        count(*) FILTER (arm = 'control' AND dt < start_date) AS cb,
+        count(*) FILTER (arm = 'test' AND dt >= start_date) AS tf,
+        count(*) FILTER (arm = 'control' AND dt >= start_date) AS cf
     FROM members JOIN labelled USING (tv_region)
     WHERE session_id IS NOT NULL AND dt BETWEEN start_date - 28 AND end_date GROUP BY ALL
 ),
 totals AS (
-    SELECT flight_id, nullif(sum(tb), 0) AS tb, nullif(sum(cb), 0) AS cb, nullif(sum(tf), 0) AS tf, nullif(sum(cf), 0) AS cf
+    SELECT flight_id, nullif(sum(tb), 0) AS tb, nullif(sum(cb), 0) AS cb, nullif(sum(tf), 0) AS tf, nullif(sum(cf), 0)
+        AS cf
     FROM own GROUP BY ALL
 ),
 errors AS (

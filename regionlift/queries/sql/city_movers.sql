@@ -9,7 +9,8 @@ compared AS (
     FROM listed GROUP BY ALL
 )
 SELECT metric, if(later > earlier, 'gainer', 'decliner') AS direction,
-    row_number() OVER (PARTITION BY metric, later > earlier ORDER BY abs(later - earlier) DESC, region, city)::INT AS position,
+    row_number() OVER (PARTITION BY metric, later > earlier ORDER BY abs(later - earlier) DESC, region, city)::INT
+        AS position,
     region, city, tv_region, later::DOUBLE AS current_value, earlier::DOUBLE AS previous_value,
     (later - earlier)::DOUBLE AS delta, delta / nullif(earlier, 0) AS delta_ratio
 FROM compared WHERE later <> earlier QUALIFY position <= 20

@@ -1,5 +1,6 @@
 WITH dated AS (
-    SELECT strptime(event_date, '%Y%m%d')::DATE AS date, starts_with(table_suffix, 'intraday_') AS intraday FROM web_events
+    SELECT strptime(event_date, '%Y%m%d')::DATE AS date, starts_with(table_suffix, 'intraday_') AS intraday
+    FROM web_events
 ),
 counted AS (
     SELECT date, count(*) FILTER (NOT intraday) AS daily_rows, count(*) FILTER (intraday) AS intraday_rows

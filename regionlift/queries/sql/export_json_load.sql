@@ -14,7 +14,8 @@ SELECT line_id, status,
     event ->> 'event_name' AS event_name,
     event ->> 'user_pseudo_id' AS user_pseudo_id,
     try_cast(
-        list_filter(json_extract(event, '$.event_params[*]'), lambda p: (p ->> 'key') = 'ga_session_id')[1] ->> '$.value.int_value'
+        list_filter(json_extract(event, '$.event_params[*]'), lambda p: (p ->> 'key') = 'ga_session_id')[1]
+            ->> '$.value.int_value'
         AS BIGINT
     ) AS sid,
     event ->> '$.geo.city' AS city,

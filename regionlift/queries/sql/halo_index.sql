@@ -7,6 +7,7 @@ counted AS (
     FROM (SELECT DISTINCT tv_region FROM home) CROSS JOIN weeks LEFT JOIN halo USING (tv_region, week) GROUP BY ALL
 )
 SELECT *,
-    sum(if(week BETWEEN '2024-04-01' AND '2024-06-30', halo_sessions, 0)) OVER (PARTITION BY tv_region) / 13 AS baseline_mean,
+    sum(if(week BETWEEN '2024-04-01' AND '2024-06-30', halo_sessions, 0)) OVER (PARTITION BY tv_region) / 13
+        AS baseline_mean,
     100 * halo_sessions / nullif(baseline_mean, 0) AS halo_index
 FROM counted

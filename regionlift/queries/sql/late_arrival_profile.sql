@@ -5,6 +5,7 @@ WITH waits AS (
     FROM flat_events GROUP BY ALL
 )
 SELECT *,
-    sum(n_events) OVER (PARTITION BY month ORDER BY wait_days) / sum(n_events) OVER (PARTITION BY month) AS landed_share,
+    sum(n_events) OVER (PARTITION BY month ORDER BY wait_days) / sum(n_events) OVER (PARTITION BY month)
+        AS landed_share,
     wait_days > 4 AS missed
 FROM waits

@@ -1,5 +1,6 @@
 WITH reports AS (
-    SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY dt, event_timestamp NULLS FIRST, amount DESC) AS nth
+    SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY dt, event_timestamp NULLS FIRST, amount DESC)
+        AS nth
     FROM flat_events WHERE is_purchase AND sid IS NOT NULL AND transaction_id NOT IN ('', '(not set)')
 )
 SELECT transaction_id, count(*) AS purchases, count(DISTINCT user_pseudo_id) AS users,

@@ -7,5 +7,6 @@ SELECT l.dt, l.session_id,
         coalesce(e.country, '(not set)') = l.country AND coalesce(e.region, '(not set)') = l.region
         AND coalesce(e.city, '(not set)') = l.city
     ) AS seen_together
-FROM labelled l JOIN flat_events e ON e.dt = l.dt AND e.session_id IS NOT DISTINCT FROM l.session_id AND e.sid IS NOT NULL
+FROM labelled l JOIN flat_events e ON e.dt = l.dt AND e.session_id IS NOT DISTINCT FROM l.session_id
+    AND e.sid IS NOT NULL
 GROUP BY ALL HAVING greatest(n_countries, n_regions, n_cities) > 1

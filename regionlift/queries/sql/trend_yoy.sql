@@ -1,5 +1,6 @@
 WITH series AS (
-    SELECT grain, bucket, tv_region, if(grain = 'month', (bucket - INTERVAL 1 YEAR)::DATE, bucket - 364) AS prior_bucket,
+    SELECT grain, bucket, tv_region, if(grain = 'month', (bucket - INTERVAL 1 YEAR)::DATE, bucket - 364)
+        AS prior_bucket,
         {measures}
     FROM by_grain GROUP BY ALL
 )

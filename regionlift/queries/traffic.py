@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from regionlift.dataset import Dataset
 from regionlift.functions.dates import Period
 from regionlift.models import attribution, forecast, propensity
+from regionlift.operators.sessions import SESSION_KEY
 from regionlift.queries.defaults import FORECAST_START, HALO_BASELINE, REPORTING_PERIOD
 from regionlift.reports import anomalies, channels, trends, visitors
 
@@ -32,7 +33,8 @@ def trend_pop(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, period: Period = REPORTING_PERIOD
 ) -> DataFrame:
     """Each day of a period beside the matching day of the period before, with running totals."""
-    return trends.period_on_period(Dataset(spark, data_dir, warehouse).sessions(period.through(period.previous())), period)
+    sessions = Dataset(spark, data_dir, warehouse).sessions(period.through(period.previous()))
+    return trends.period_on_period(sessions, period)
 
 
 def trend_comparison(
@@ -56,7 +58,7 @@ def flight_overlay(spark: SparkSession, data_dir: str, warehouse: str | None = N
 def territory_anomaly_days(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Days on which a territory's traffic is far from usual for the weekday."""
     data = Dataset(spark, data_dir, warehouse)
-    return anomalies.unusual_days(data.sessions(), data.territory_map(), data.flights(), data.history())
+    return anomalies.unusual_days(data.daily_sessions(), data.territory_map(), data.flights(), data.history())
 
 
 def territory_forecast(
@@ -64,7 +66,7 @@ def territory_forecast(
 ) -> DataFrame:
     """Each territory's sessions forecast four weeks ahead, beside the outcome and a naive mean."""
     data = Dataset(spark, data_dir, warehouse)
-    return forecast.weekly_forecast(data.sessions(), data.territory_map(), data.flights(), start)
+    return forecast.weekly_forecast(data.daily_sessions(), data.territory_map(), data.flights(), start)
 
 
 def channel_mix_weekly(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -112,4 +114,5 @@ def purchase_propensity(spark: SparkSession, data_dir: str, start: date = REPORT
     def features(period: Period) -> DataFrame:
         return propensity.session_features(data.events(period), data.territory_map())
 
-    return propensity.PropensityModel.fit(features(Period.before(start))).score(features(Period.since(start)))
+    model = propensity.PropensityModel.fit(features(Period.before(start)))
+    return model.score(features(Period.since(start))).select(*SESSION_KEY, "bought", "score")

@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from regionlift.functions.dates import Period
 from regionlift.operators.calendar import fill_calendar
 from regionlift.operators.flights import with_on_air
-from regionlift.operators.measures import daily_totals
 from regionlift.operators.territories import mapped_territories
 
 
 def unusual_days(
-    sessions: DataFrame,
+    daily: DataFrame,
     territory_map: DataFrame,
     flights: DataFrame,
     history: Period | None,
@@ -25,7 +24,7 @@ def unusual_days(
     The score is the gap in Poisson standard deviations, so small and large territories share one
     threshold. Days of `history` without that many weeks before them have no row.
     """
-    days = fill_calendar(daily_totals(sessions, "tv_region"), mapped_territories(territory_map), history, ["sessions"])
+    days = fill_calendar(daily, mapped_territories(territory_map), history, ["sessions"])
     same_weekday = Window.partitionBy("tv_region", F.weekday("date")).orderBy("date").rowsBetween(-weeks, -1)
     earlier = days.withColumn("earlier", F.sort_array(F.collect_list("sessions").over(same_weekday)))
     usual = (F.col("earlier")[(weeks - 1) // 2] + F.col("earlier")[weeks // 2]) / 2

@@ -3,6 +3,8 @@
 Had a flight not aired, its test arm would have moved from the baseline as its control arm did. That
 gives the `expected` volume; `incremental` is what the test arm did beyond it, and `uplift` the same
 as a share. Each flight is judged alone, and days without data count as 0.
+
+`daily` is a table of additive measures with one row per `date` and `tv_region`.
 """
 
 from __future__ import annotations
@@ -30,7 +32,7 @@ from regionlift.operators.flights import (
     in_arm,
     with_status,
 )
-from regionlift.operators.measures import ADDITIVE, add_up, daily_totals
+from regionlift.operators.measures import ADDITIVE, add_up
 from regionlift.operators.sessions import identified
 from regionlift.operators.territories import mapped_territories, with_known_households
 
@@ -63,15 +65,15 @@ def check_flights(flights: DataFrame, territory_map: DataFrame) -> DataFrame:
     )
 
 
-def arm_traffic(sessions: DataFrame, flights: DataFrame, before: int = BASELINE_DAYS, after: int = 0) -> DataFrame:
+def arm_traffic(daily: DataFrame, flights: DataFrame, before: int = BASELINE_DAYS, after: int = 0) -> DataFrame:
     """`arm_days` with the territory's additive measures on each day, null where it had no sessions."""
-    return arm_days(flights, before, after).join(daily_totals(sessions, "tv_region"), ["tv_region", "date"], "left")
+    return arm_days(flights, before, after).join(daily, ["tv_region", "date"], "left")
 
 
-def member_totals(sessions: DataFrame, flights: DataFrame) -> DataFrame:
+def member_totals(daily: DataFrame, flights: DataFrame) -> DataFrame:
     """Per flight, arm and territory: the sessions in the `baseline` and during the `flight`."""
     phases = (add_up("sessions", F.col("phase") == phase).alias(phase) for phase in (BASELINE, FLIGHT))
-    return arm_traffic(sessions, flights).groupBy("flight_id", "arm", "tv_region").agg(*phases)
+    return arm_traffic(daily, flights).groupBy("flight_id", "arm", "tv_region").agg(*phases)
 
 
 def with_uplift(cells: DataFrame, test: str = "test_flight", control: str = "control_flight") -> DataFrame:
@@ -81,40 +83,47 @@ def with_uplift(cells: DataFrame, test: str = "test_flight", control: str = "con
     )
 
 
-def uplift(sessions: DataFrame, flights: DataFrame, metrics: Sequence[str] = ADDITIVE) -> DataFrame:
+def uplift_of(daily: DataFrame, flights: DataFrame, figure: str) -> DataFrame:
+    """Per valid flight: the four totals of any one column of `daily`, and the uplift that they show."""
+    cells = (total(F.when(cell, F.col(figure))).alias(name) for name, cell in comparison_cells().items())
+    return with_uplift(arm_traffic(daily, flights).groupBy("flight_id").agg(*cells))
+
+
+def uplift(daily: DataFrame, flights: DataFrame, metrics: Sequence[str] = ADDITIVE) -> DataFrame:
     """Uplift and incremental volume per valid flight and metric."""
-    values = _by_metric(arm_traffic(sessions, flights), metrics)
+    values = _by_metric(arm_traffic(daily, flights), metrics)
     cells = values.groupBy("flight_id", "metric").agg(
         *(_value_in(cell).alias(name) for name, cell in comparison_cells().items())
     )
     return present(with_uplift(cells))
 
 
-def indexed_series(sessions: DataFrame, flights: DataFrame, after: int = 14) -> DataFrame:
+def indexed_series(daily: DataFrame, flights: DataFrame, after: int = 14) -> DataFrame:
     """Each arm's daily figures around its flight, where 100 is the arm's average baseline day."""
     figures = ("sessions", "revenue")
-    daily = arm_traffic(sessions, flights, after=after).groupBy("flight_id", "arm", "date", "phase").agg(
+    arms = arm_traffic(daily, flights, after=after).groupBy("flight_id", "arm", "date", "phase").agg(
         *(add_up(name).alias(name) for name in figures)
     )
 
     def index(name: str) -> Column:
-        in_baseline = F.sum(F.when(F.col("phase") == BASELINE, F.col(name))).over(Window.partitionBy("flight_id", "arm"))
+        arm = Window.partitionBy("flight_id", "arm")
+        in_baseline = F.sum(F.when(F.col("phase") == BASELINE, F.col(name))).over(arm)
         return 100 * BASELINE_DAYS * quotient(name, in_baseline)
 
-    return present(daily.withColumns({f"{name}_index": index(name) for name in figures}))
+    return present(arms.withColumns({f"{name}_index": index(name) for name in figures}))
 
 
 def carryover(
-    sessions: DataFrame,
+    daily: DataFrame,
     flights: DataFrame,
     history: Period | None,
     metrics: Sequence[str] = ("sessions", "transactions", "revenue"),
     horizons: Sequence[int] = (7, 14, 28),
 ) -> DataFrame:
     """The uplift that remains in the days after each flight; `complete` if `history` covers them all."""
-    values = _by_metric(arm_traffic(sessions, flights, after=max(horizons)), metrics)
+    values = _by_metric(arm_traffic(daily, flights, after=max(horizons)), metrics)
     ranges = values.withColumn("days_after", F.explode(F.lit(list(horizons))))
-    ranges = ranges.withColumn("last_day", F.date_add("end_date", "days_after")).where(F.col("date") <= F.col("last_day"))
+    ranges = ranges.withColumn("last_day", F.date_add("end_date", "days_after")).where("date <= last_day")
     cells = ranges.groupBy("flight_id", "metric", "days_after", "last_day").agg(
         *(_value_in(in_arm(arm, BASELINE)).alias(f"{arm}_base") for arm in (TEST, CONTROL)),
         *(_value_in(in_arm(arm, CARRYOVER)).alias(f"{arm}_after") for arm in (TEST, CONTROL)),
@@ -124,12 +133,11 @@ def carryover(
     return present(judged.drop("last_day", "test_base", "control_base"))
 
 
-def uplift_by_channel(sessions: DataFrame, flights: DataFrame) -> DataFrame:
+def uplift_by_channel(daily_by_channel: DataFrame, flights: DataFrame) -> DataFrame:
     """Session uplift per flight in each channel, and in Direct and Organic Search together as `Halo`."""
     channel = F.col("channel")
-    daily = daily_totals(sessions, "tv_region", "channel").withColumn(
-        "channel", F.explode(F.when(channel.isin(*HALO_CHANNELS), F.array(channel, F.lit(HALO))).otherwise(F.array(channel)))
-    )
+    counts_for = F.when(channel.isin(*HALO_CHANNELS), F.array(channel, F.lit(HALO))).otherwise(F.array(channel))
+    daily = daily_by_channel.withColumn("channel", F.explode(counts_for))
     days = arm_days(flights).withColumn("channel", F.explode(F.lit([*CHANNELS, HALO])))
     cells = days.join(daily, ["tv_region", "date", "channel"], "left").groupBy("flight_id", "channel").agg(
         *(add_up("sessions", cell).alias(name) for name, cell in comparison_cells().items())
@@ -137,13 +145,13 @@ def uplift_by_channel(sessions: DataFrame, flights: DataFrame) -> DataFrame:
     return with_uplift(cells)
 
 
-def uplift_by_territory(sessions: DataFrame, flights: DataFrame, households: DataFrame) -> DataFrame:
+def uplift_by_territory(daily: DataFrame, flights: DataFrame, households: DataFrame) -> DataFrame:
     """Session uplift of each test territory against the whole control arm, also per thousand households."""
 
     def control_total(phase: str) -> Column:
         return F.sum(F.when(in_arm(CONTROL), F.col(phase))).over(Window.partitionBy("flight_id"))
 
-    cells = member_totals(sessions, flights).withColumns(
+    cells = member_totals(daily, flights).withColumns(
         {"control_base": control_total(BASELINE), "control_flight": control_total(FLIGHT)}
     )
     tested = with_uplift(cells.where(in_arm(TEST)).withColumnsRenamed({BASELINE: "test_base", FLIGHT: "test_flight"}))
@@ -161,9 +169,9 @@ def uplift_by_territory(sessions: DataFrame, flights: DataFrame, households: Dat
 
 def new_visitor_value(sessions: DataFrame, flights: DataFrame, follow_up_days: int = 60) -> DataFrame:
     """What the visitors first seen in each arm and phase went on to do, anywhere, in their first days."""
-    figures = ("acquired", "returned", "buyers")
+    figures = ("acquired", "returned", "buyers", "revenue")
     days = arm_days(flights).join(_cohorts(sessions, follow_up_days), ["tv_region", "date"], "left")
-    groups = days.groupBy("flight_id", "arm", "phase").agg(*(add_up(name).alias(name) for name in (*figures, "revenue")))
+    groups = days.groupBy("flight_id", "arm", "phase").agg(*(add_up(name).alias(name) for name in figures))
     return present(groups.withColumn("revenue_per_user", quotient("revenue", "acquired")))
 
 

@@ -53,7 +53,8 @@ def tag_audit(sessions: DataFrame) -> DataFrame:
     """The raw source and medium tags behind each channel, with each one's share of the channel's sessions."""
     tags = ["src", "med", F.col("gclid").isNotNull().alias("has_gclid"), "channel"]
     figures = ["sessions", "transactions", "revenue"]
-    measured = with_group_totals(materialize(summarise(sessions, tags, figures)), ["channel"], {"in_channel": "sessions"})
+    per_tag = materialize(summarise(sessions, tags, figures))
+    measured = with_group_totals(per_tag, ["channel"], {"in_channel": "sessions"})
     share = quotient("sessions", "in_channel").alias("channel_share")
     return present(measured, "src", "med", "has_gclid", "channel", *figures, share)
 

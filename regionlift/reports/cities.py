@@ -27,10 +27,12 @@ def place_measures(sessions: DataFrame, names: Sequence[str] = MEASURES) -> Data
 def best_places(sessions: DataFrame, metric: str = "revenue", limit: int = 10) -> DataFrame:
     """The leading places of each territory and of the whole home market, with their share of that scope."""
     figures = list(dict.fromkeys(["sessions", metric]))
-    scoped = materialize(place_measures(sessions, figures)).withColumn("scope", F.explode(F.array(F.lit(ALL), "tv_region")))
+    places = materialize(place_measures(sessions, figures))
+    scoped = places.withColumn("scope", F.explode(F.array(F.lit(ALL), "tv_region")))
     with_totals = with_group_totals(scoped, ["scope"], {"scope_total": metric})
     leaders = top_per_group(with_totals, ["scope"], _best_first(metric), limit)
-    return present(leaders, "scope", "position", *PLACE, *figures, quotient(metric, "scope_total").alias(share_name(metric)))
+    share = quotient(metric, "scope_total").alias(share_name(metric))
+    return present(leaders, "scope", "position", *PLACE, *figures, share)
 
 
 def table(sessions: DataFrame, sort_by: str = "sessions", search: str = "", limit: int = TABLE_ROWS) -> DataFrame:

@@ -27,7 +27,9 @@ def flaws_per_shard(export: DataFrame) -> DataFrame:
         "purchases_without_amount": is_purchase() & F.col("ecommerce.purchase_revenue").isNull(),
     }
     marked = export.select(
-        "table_suffix", content_fingerprint(export).alias("content"), *(flaw.alias(name) for name, flaw in flaws.items())
+        "table_suffix",
+        content_fingerprint(export).alias("content"),
+        *(flaw.alias(name) for name, flaw in flaws.items()),
     )
     return marked.groupBy("table_suffix").agg(
         F.count("*").alias("n_rows"),
@@ -59,7 +61,9 @@ def calendar_gaps(export: DataFrame) -> DataFrame:
 def arrival_delays(events: DataFrame, refresh_days: int = REFRESH_DAYS) -> DataFrame:
     """Per month: how many events wait how many days for a run that sees them, and which are missed."""
     waits = events.groupBy(bucket("month", "dt").alias("month"), wait_days("dt").alias("wait_days")).agg(
-        F.count("*").alias("n_events"), F.count_if(is_purchase()).alias("purchases"), purchase_revenue().alias("revenue")
+        F.count("*").alias("n_events"),
+        F.count_if(is_purchase()).alias("purchases"),
+        purchase_revenue().alias("revenue"),
     )
     month = Window.partitionBy("month")
     landed = quotient(F.sum("n_events").over(month.orderBy("wait_days")), F.sum("n_events").over(month))
@@ -82,7 +86,9 @@ def sessionless_events(events: DataFrame) -> DataFrame:
 def parameter_profile(export: DataFrame) -> DataFrame:
     """Per event name and parameter key: how often it occurs, and in which value field."""
     entries = export.select(
-        "event_name", F.col("event_params.key").alias("keys"), F.posexplode_outer("event_params").alias("index", "entry")
+        "event_name",
+        F.col("event_params.key").alias("keys"),
+        F.posexplode_outer("event_params").alias("index", "entry"),
     )
     key, index = F.col("entry.key"), F.coalesce("index", F.lit(0))
 

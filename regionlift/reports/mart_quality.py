@@ -29,12 +29,14 @@ def reconcile(location_mart: DataFrame, channel_mart: DataFrame, sessions: DataF
 
     def totals(mart: DataFrame, prefix: str) -> DataFrame:
         exact = mart.withColumn("revenue", F.col("revenue").cast(AMOUNT_TYPE))
-        return exact.groupBy(*key).agg(*(F.sum(name).alias(f"{prefix}_{name}") for name in (*_MUST_AGREE, "revenue", "users")))
+        sums = (F.sum(name).alias(f"{prefix}_{name}") for name in (*_MUST_AGREE, "revenue", "users"))
+        return exact.groupBy(*key).agg(*sums)
 
     visitors = sessions.groupBy(F.col("dt").alias("date"), "tv_region").agg(measure("users").alias("true_users"))
     both = totals(location_mart, "geo").join(totals(channel_mart, "channel"), key, "full").join(visitors, key, "left")
     agree = reduce(and_, (F.col(f"geo_{name}").eqNullSafe(F.col(f"channel_{name}")) for name in _MUST_AGREE))
-    shown = (f"{mart}_{name}" for name in ("sessions", "transactions", "revenue", "users") for mart in ("geo", "channel"))
+    figures = ("sessions", "transactions", "revenue", "users")
+    shown = (f"{mart}_{name}" for name in figures for mart in ("geo", "channel"))
     return present(both.fillna(0, ["true_users"]), *key, *shown, "true_users", agree.alias("agree"))
 
 

@@ -12,7 +12,7 @@ from regionlift.functions.numbers import correlation, quotient
 from regionlift.operators.calendar import fill_calendar, span
 from regionlift.operators.combinations import combinations
 from regionlift.operators.flights import aired_around, valid_flights
-from regionlift.operators.measures import add_up, daily_totals, summarise
+from regionlift.operators.measures import add_up
 from regionlift.operators.ordering import in_sequence
 from regionlift.operators.territories import mapped_territories, territory_names
 from regionlift.runtime import materialize
@@ -22,7 +22,7 @@ _SCORE_DECIMALS = 6
 
 
 def control_candidates(
-    sessions: DataFrame, territory_map: DataFrame, flights: DataFrame, look_back: int = 56
+    daily: DataFrame, territory_map: DataFrame, flights: DataFrame, look_back: int = 56
 ) -> DataFrame:
     """Rank the territories outside each flight's test arm by how closely they tracked it beforehand.
 
@@ -36,7 +36,7 @@ def control_candidates(
         F.array_contains("control_arm", F.col("tv_region")).alias("in_control"),
         each_day(F.date_sub("start_date", look_back), F.date_sub("start_date", 1)).alias("date"),
     )
-    days = territories.join(daily_totals(sessions, "tv_region"), ["tv_region", "date"], "left").fillna(0, ["sessions"])
+    days = territories.join(daily, ["tv_region", "date"], "left").fillna(0, ["sessions"])
     test_sessions = F.sum(F.when(F.col("in_test"), F.col("sessions"))).over(Window.partitionBy("flight_id", "date"))
     paired = days.withColumn("test_sessions", test_sessions).where(~F.col("in_test"))
     scored = paired.groupBy("flight_id", "tv_region", "in_control").agg(
@@ -44,24 +44,26 @@ def control_candidates(
     )
 
     aired = aired_around(flights, look_back).withColumn("clean", F.lit(False))
-    order = Window.partitionBy("flight_id").orderBy(F.round("correlation", _SCORE_DECIMALS).desc_nulls_last(), "tv_region")
+    closest_first = F.round("correlation", _SCORE_DECIMALS).desc_nulls_last()
+    order = Window.partitionBy("flight_id").orderBy(closest_first, "tv_region")
     return scored.join(aired, ["flight_id", "tv_region"], "left").fillna({"clean": True}).select(
         "flight_id", "tv_region", "correlation", "in_control", "clean", F.row_number().over(order).alias("position")
     )
 
 
-def steadiest_arms(sessions: DataFrame, territory_map: DataFrame, size: int = 3) -> DataFrame:
+def steadiest_arms(daily: DataFrame, territory_map: DataFrame, size: int = 3) -> DataFrame:
     """Rank all test arms of `size` territories by how little their weekly share of sessions varies.
 
     `noise` is the share's standard deviation over its mean; the less of it, the smaller the uplift
     that a flight there could show.
     """
     territories = mapped_territories(territory_map)
-    weekly = materialize(summarise(sessions, [bucket("week", "dt").alias("week"), "tv_region"], ["sessions"]))
+    week = bucket("week", "date").alias("week")
+    weekly = materialize(daily.groupBy(week, "tv_region").agg(add_up("sessions").alias("sessions")))
     weeks = fill_calendar(weekly, territories, span(weekly, "week"), ["sessions"], "week", 7)
     with_traffic = weeks.withColumn("in_week", F.sum("sessions").over(Window.partitionBy("week"))).where("in_week > 0")
 
-    pool = sessions.sparkSession.range(1).select(territory_names(territory_map).alias("names"), F.lit(size).alias("size"))
+    pool = daily.sparkSession.range(1).select(territory_names(territory_map).alias("names"), F.lit(size).alias("size"))
     members = combinations(pool, "names", "size").select("chosen", F.explode("chosen").alias("tv_region"))
     shares = members.join(with_traffic, "tv_region", "left").groupBy("chosen", "week").agg(
         quotient(add_up("sessions"), F.max("in_week")).alias("share")

@@ -47,7 +47,10 @@ def midnight_splits(sessions: DataFrame) -> DataFrame:
 def location_conflicts(events: DataFrame, territory_map: DataFrame) -> DataFrame:
     """Sessions seen in several places, and whether any one event showed the place they are given."""
     sightings = in_sessions(events).select(*SESSION_KEY, *(known(name).alias(name) for name in LOCATION)).distinct()
-    sessions = sightings.groupBy("session_id", "dt").agg(
+    # Nearly every session is seen in one place only, and leaves here before the costly distinct counts.
+    places = F.count("*").over(Window.partitionBy("session_id", "dt"))
+    roaming = sightings.withColumn("places", places).where(F.col("places") > 1)
+    sessions = roaming.groupBy("session_id", "dt").agg(
         *(F.count_distinct(part).cast("int").alias(name) for name, part in _VALUE_COUNTS.items()),
         *(F.max(name).alias(name) for name in LOCATION),
         F.max(F.struct(*LOCATION)).alias("last_in_order"),

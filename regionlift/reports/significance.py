@@ -5,23 +5,36 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from regionlift.functions.dates import Period
 from regionlift.functions.numbers import WHOLE_TYPE, fraction_at_least, quotient
 from regionlift.operators.combinations import combinations
-from regionlift.operators.flights import BASELINE, FLIGHT, TEST, arm_days, comparison_cells, in_arm, valid_flights
+from regionlift.operators.flights import (
+    BASELINE,
+    BASELINE_DAYS,
+    FLIGHT,
+    TEST,
+    arm_days,
+    comparison_cells,
+    in_arm,
+    valid_flights,
+)
+from regionlift.operators.measures import add_up
 from regionlift.operators.sessions import identified
-from regionlift.reports.campaigns import member_totals
+from regionlift.reports.campaigns import arm_traffic, member_totals, with_uplift
 
 # Standard errors on either side of an estimate that hold 95% of a normal distribution.
 Z_95 = 1.96
+# Further standard errors by which a true effect must exceed that bound to be found 80% of the time.
+Z_POWER_80 = 0.84
 
 
-def placebo_test(sessions: DataFrame, flights: DataFrame) -> DataFrame:
+def placebo_test(daily: DataFrame, flights: DataFrame) -> DataFrame:
     """The share of all splits of a flight's territories into two such arms that show as high an uplift.
 
     Every split is tried, and uplifts are compared as exact fractions so that ties count.
     """
     member = F.struct(BASELINE, FLIGHT)
-    pools = member_totals(sessions, flights).groupBy("flight_id").agg(
+    pools = member_totals(daily, flights).groupBy("flight_id").agg(
         F.sort_array(F.collect_list(member)).alias("pool"), F.collect_list(F.when(in_arm(TEST), member)).alias("real")
     )
     real = _with_ratio(pools.withColumn("size", F.size("real")), "real").drop("real")
@@ -90,3 +103,47 @@ def uplift_interval(sessions: DataFrame, flights: DataFrame, z: float = Z_95) ->
         (ratio * F.exp(-z * F.col("std_error")) - 1).alias("uplift_low"),
         (ratio * F.exp(z * F.col("std_error")) - 1).alias("uplift_high"),
     )
+
+
+def backtest(daily: DataFrame, flights: DataFrame, history: Period | None, weeks: int = 26) -> DataFrame:
+    """The uplift that each flight's own arms showed when the flight was not running.
+
+    The flight and its baseline are moved back by whole weeks, to each of the `weeks` latest positions
+    that end before its real start, as far as `history` covers them. `bias` and `noise` are the mean and
+    the standard deviation of those trials' uplifts, other flights' airings included. `detectable_uplift`
+    is the true uplift that this design would tell from that noise four times in five.
+    """
+    least_weeks = F.floor(F.datediff("end_date", "start_date") / 7).cast("int") + 1
+    trials = arm_days(flights).withColumn("weeks_back", F.explode(F.sequence(least_weeks, least_weeks + weeks - 1)))
+    shift = 7 * F.col("weeks_back")
+    covered = F.lit(False)
+    if history is not None:
+        first, last = F.date_sub("start_date", shift + BASELINE_DAYS), F.date_sub("end_date", shift)
+        covered = (first >= history.start) & (last <= history.end)
+
+    days = trials.where(covered).withColumn("date", F.date_sub("date", shift)).join(daily, ["tv_region", "date"])
+    cells = days.groupBy("flight_id", "weeks_back").agg(
+        *(add_up("sessions", cell).alias(name) for name, cell in comparison_cells().items())
+    )
+    spread = with_uplift(cells).groupBy("flight_id").agg(
+        F.count("uplift").alias("trials"), F.avg("uplift").alias("bias"), F.stddev_samp("uplift").alias("noise")
+    )
+    judged = valid_flights(flights).select("flight_id").join(spread, "flight_id", "left").fillna(0, ["trials"])
+    return judged.withColumn("detectable_uplift", (Z_95 + Z_POWER_80) * F.col("noise"))
+
+
+def without_visitors(sessions: DataFrame, flights: DataFrame, left_out: DataFrame) -> DataFrame:
+    """Each flight's session uplift in `all` traffic, and in the `ordinary` traffic without the `left_out` visitors.
+
+    A wide gap between the two means that the verdict hangs on a few robots or shared browsers.
+    """
+    marks = left_out.select("user_pseudo_id", F.lit(True).alias("left_out"))
+    counted = identified(sessions).join(marks, "user_pseudo_id", "left").groupBy("dt", "tv_region").agg(
+        F.count("*").alias("all"), F.count_if(F.col("left_out").isNull()).alias("ordinary")
+    )
+    days = arm_traffic(counted.withColumnRenamed("dt", "date"), flights)
+    values = days.unpivot(["flight_id", "arm", "phase"], ["all", "ordinary"], "traffic", "sessions")
+    cells = values.groupBy("flight_id", "traffic").agg(
+        *(add_up("sessions", cell).alias(name) for name, cell in comparison_cells().items())
+    )
+    return with_uplift(cells)

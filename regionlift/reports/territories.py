@@ -51,7 +51,8 @@ def league(sessions: DataFrame, territory_map: DataFrame, households: DataFrame,
 
 def household_index(sessions: DataFrame, territory_map: DataFrame, households: DataFrame) -> DataFrame:
     """Every measure of each rated territory per thousand TV households, indexed to the national 100."""
-    measured = rated_territories(territory_map, households).join(summarise(sessions, ["tv_region"]), "tv_region", "left")
+    rated = rated_territories(territory_map, households)
+    measured = rated.join(summarise(sessions, ["tv_region"]), "tv_region", "left")
     values = measured.fillna(0).unpivot(["tv_region", "households"], list(MEASURES), "metric", "value")
     nation = Window.partitionBy("metric")
     per_household = quotient("value", "households")

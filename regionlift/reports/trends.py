@@ -41,7 +41,8 @@ def year_on_year(sessions: DataFrame) -> DataFrame:
     a_year_before = F.when(F.col("grain") == "month", F.add_months("bucket", -12)).otherwise(
         F.date_sub("bucket", WEEKDAY_ALIGNED_YEAR)
     )
-    paired = current.withColumn("prior_bucket", a_year_before).join(prior, ["grain", "prior_bucket", "tv_region"], "left")
+    pointing_back = current.withColumn("prior_bucket", a_year_before)
+    paired = pointing_back.join(prior, ["grain", "prior_bucket", "tv_region"], "left")
     return present(
         paired,
         *key,
@@ -84,7 +85,8 @@ def period_on_period(sessions: DataFrame, current: Period) -> DataFrame:
     figures = [*_FIGURES, *(f"prior_{name}" for name in _FIGURES)]
     days = fill_calendar(daily, daily.select("tv_region").distinct(), current, figures)
     to_date = Window.partitionBy("tv_region").orderBy("date")
-    running = days.withColumns({f"{name}_to_date": F.sum(name).over(to_date) for name in ("sessions", "prior_sessions")})
+    counts = ("sessions", "prior_sessions")
+    running = days.withColumns({f"{name}_to_date": F.sum(name).over(to_date) for name in counts})
     return present(
         running,
         "tv_region",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regionlift.functions.dates import bucket
@@ -14,6 +14,9 @@ from regionlift.operators.marts import classify
 from regionlift.operators.measures import ALL, summarise
 from regionlift.runtime import materialize, stage
 
+# Up to this many visitors are broadcast, as hashes of 8 bytes each.
+BROADCAST_VISITORS = 2_000_000
+
 
 def per_quarter(sessions: DataFrame) -> DataFrame:
     """True visitor counts by territory and channel, beside the sum of the channel mart's daily users."""
@@ -42,7 +45,7 @@ def rolling(sessions: DataFrame, lengths: Sequence[int] = (1, 7, 28)) -> DataFra
     names = {length: f"users_{length}d" for length in lengths}
     weight = F.col("user_pseudo_id").isNotNull().cast("int")
 
-    def step(day, changes):
+    def step(day: Column, changes: dict[int, Column]) -> Column:
         return F.struct(day.alias("date"), *(changes.get(length, F.lit(0)).alias(names[length]) for length in lengths))
 
     up = step(F.col("dt"), dict.fromkeys(lengths, weight))
@@ -59,11 +62,8 @@ def rolling(sessions: DataFrame, lengths: Sequence[int] = (1, 7, 28)) -> DataFra
     return days.withColumns({name: F.sum(name).over(to_date) for name in names.values()})
 
 
-def heavy(events: DataFrame, territory_map: DataFrame, daily_events: int = 50, share: float = 0.01) -> DataFrame:
-    """Visitors with at least `daily_events` events on one day or more than `share` of all events.
-
-    The suspects are found from three narrow columns; only their events are rolled up into sessions.
-    """
+def heavy_activity(events: DataFrame, daily_events: int = 50, share: float = 0.01) -> DataFrame:
+    """Visitors with at least `daily_events` events on one day or more than `share` of all events."""
     all_events = F.lit(events.count())
     per_day = events.dropna(subset="user_pseudo_id").groupBy("user_pseudo_id", "dt").count()
     activity = per_day.groupBy("user_pseudo_id").agg(
@@ -73,12 +73,25 @@ def heavy(events: DataFrame, territory_map: DataFrame, daily_events: int = 50, s
         F.max("count").alias("peak_day_events"),
     )
     is_heavy = (F.col("peak_day_events") >= daily_events) | (F.col("event_share") > share)
-    suspects = stage(activity.where(is_heavy), "heavy-visitors")
+    return stage(activity.where(is_heavy), "heavy-visitors")
+
+
+def heavy(events: DataFrame, territory_map: DataFrame, broadcast_limit: int = BROADCAST_VISITORS) -> DataFrame:
+    """`heavy_activity` with each visitor's sessions, transactions and main territory.
+
+    A short list of suspects picks out their events during the scan. With a long one, all events are
+    rolled up first, so that raw events are never shuffled by visitor.
+    """
+    suspects = heavy_activity(events)
+    if suspects.count() <= broadcast_limit:
+        visitor = F.xxhash64("user_pseudo_id")
+        hashes = F.broadcast(suspects.select(visitor.alias("suspect")))
+        events = events.join(hashes, visitor == F.col("suspect"), "left_semi")
 
-    sessions = classify(events.join(suspects, "user_pseudo_id", "left_semi"), territory_map)
     figures = ["sessions", "transactions"]
-    busiest = F.min_by("tv_region", F.struct(-F.col("sessions"), "tv_region"))
-    habits = summarise(sessions, ["user_pseudo_id", "tv_region"], figures).groupBy("user_pseudo_id").agg(
-        *(total(name).alias(name) for name in figures), busiest.alias("main_tv_region")
+    per_territory = summarise(classify(events, territory_map), ["user_pseudo_id", "tv_region"], figures)
+    habits = per_territory.groupBy("user_pseudo_id").agg(
+        *(total(name).alias(name) for name in figures),
+        F.min_by("tv_region", F.struct(-F.col("sessions"), "tv_region")).alias("main_tv_region"),
     )
     return suspects.join(habits, "user_pseudo_id", "left").fillna(0, figures)

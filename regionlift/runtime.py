@@ -5,10 +5,16 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # Results depend on none of these settings; they only save time and disk.
@@ -18,7 +24,11 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Most queries and all micro-batches begin with the same stages; these let them share compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
 }
+_JOBS_AT_ONCE = 6
 
 
 def build_session(cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -35,6 +45,11 @@ def _single_machine_settings(cores: int) -> dict[str, str]:
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
         "spark.sql.files.openCostInBytes": "512k",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        # Parquet pages carry their own checksums, so no file needs a second one beside it.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     }
 
 
@@ -69,8 +84,19 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
     """Like `materialize`, but as Parquet.
 
     Readers can then prune columns, and Spark knows the true size when it plans a join: it broadcasts
-    a small result without first shuffling the other side.
+    a small result without first shuffling the other side. Loops need this form, because a checkpoint
+    hands on an estimated size, which every further join would multiply.
     """
     path = new_folder(rows.sparkSession, purpose)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Run independent Spark jobs at once, so that one's small last stages leave no cluster idle.
+
+    A failure is raised only after the other jobs have ended, so none is still writing by then.
+    """
+    with ThreadPoolExecutor(_JOBS_AT_ONCE) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+    return [outcome.result() for outcome in running]

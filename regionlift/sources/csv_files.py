@@ -12,7 +12,6 @@ _DIALECT = {
     "encoding": "UTF-8",
     "quote": '"',
     "escape": '"',
-    "lineSep": "\n",
     "dateFormat": "yyyy-MM-dd",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -32,11 +31,11 @@ def write_csv(view: DataFrame, folder: str, name: str) -> str:
         raise ValueError(f"{name!r} cannot name an export.")
     lists = {field.name: F.to_json(field.name) for field in view.schema if isinstance(field.dataType, ArrayType)}
     path = f"{folder}/{name}"
-    view.withColumns(lists).hint("rebalance").write.mode("overwrite").options(**_DIALECT).csv(path)
+    view.withColumns(lists).hint("rebalance").write.mode("overwrite").options(**_DIALECT).csv(path, lineSep="\n")
     return path
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read exported files, failing on a header or a value that does not fit `schema`."""
+    """Read files with any kind of line ending, failing on a header or a value that does not fit `schema`."""
     reader = spark.read.schema(schema).options(**_DIALECT)
     return reader.csv(path, multiLine=True, nullValue=_NEVER_WRITTEN, mode="FAILFAST", enforceSchema=False)

@@ -32,6 +32,10 @@ def dated_in(export: DataFrame, period: Period) -> DataFrame:
     return export.where(F.col("event_date").between(shard_name(period.start), shard_name(period.end)))
 
 
+def dated_on(export: DataFrame, days: Iterable[date]) -> DataFrame:
+    return export.where(F.col("event_date").isin([shard_name(day) for day in days]))
+
+
 def shards_in(export: DataFrame, period: Period) -> DataFrame:
     """The period's daily shards. Names compare as text, which leaves intraday shards outside."""
     return export.where(F.col("table_suffix").between(shard_name(period.start), shard_name(period.end)))

@@ -10,6 +10,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """`path` in a form that means the same from any session and working directory."""
+    files, location = _locate(spark, path)
+    return files.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     files, location = _locate(spark, path)
     return files.exists(location)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from regionlift.runtime import side_by_side
 from regionlift.sources import folders
 
 
@@ -26,7 +27,8 @@ class Table:
         return StructType.fromDDL(self.schema).names
 
     def exists(self) -> bool:
-        return folders.exists(self.spark, self.path)
+        """Whether a write has completed. A stopped one leaves only hidden files, which is not an empty table."""
+        return any(not name.startswith(("_", ".")) for name in folders.children(self.spark, self.path))
 
     def read(self) -> DataFrame:
         if not self.exists():
@@ -45,7 +47,7 @@ class Table:
         reader = self.spark.read.schema(self.schema)
         if paths:
             reader = reader.option("basePath", self.path)
-        return reader.parquet(*paths).select(*self.columns)
+        return reader.parquet(*paths).selectExpr(*self.columns)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """Match columns by name, never by position, and give them their declared types."""
@@ -57,6 +59,9 @@ class Table:
 class PartitionedTable(Table):
     """A table with one folder per day or shard, sorted by `cluster_by` inside its files.
 
+    Spark writes new files aside and swaps them in only once all tasks have succeeded, so a failed run
+    leaves the old rows in place and no partition is ever half written.
+
     `large` says that a partition grows with traffic. Adaptive execution then spreads a busy day over
     as many tasks and files as its size asks for; otherwise each partition is a single file.
     """
@@ -65,6 +70,9 @@ class PartitionedTable(Table):
     cluster_by: tuple[str, ...] = ()
     large: bool = False
 
+    def exists(self) -> bool:
+        return folders.exists(self.spark, self.path)
+
     def partitions(self) -> list[str]:
         """The partition values that have a folder, as text, from one directory listing."""
         return sorted(self._folders())
@@ -81,30 +89,30 @@ class PartitionedTable(Table):
         return self.read(value for value in self.partitions() if str(first) <= value <= str(last))
 
     def replace(self, rows: DataFrame) -> None:
-        arranged = self._sorted(self._spread(self._conform(rows)))
-        _overwriting(arranged, "static").partitionBy(self.partition_by).parquet(self.path)
+        """Make `rows` the table's whole content."""
+        self._swap_in(self._conform(rows), self._folders())
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[object]) -> None:
-        """Make `rows` the content of `partitions` and leave every other partition alone.
-
-        Spark writes the new files aside and swaps them in only once all tasks have succeeded, so a
-        failed run changes nothing and no partition is ever half written. A partition for which
-        `rows` has nothing is overwritten with an empty file.
-        """
-        wanted = sorted(map(str, partitions))
-        if not wanted:
-            return
-        value = F.col(self.partition_by).cast("string")
-        written = Observation()
-        spread = self._spread(self._conform(rows).where(value.isin(wanted)))
-        arranged = self._sorted(spread.observe(written, F.collect_set(value).alias("values")))
+        """Make `rows` the content of `partitions` and leave every other partition alone."""
+        wanted = set(map(str, partitions))
+        if wanted:
+            inside = self._conform(rows).where(F.col(self.partition_by).cast("string").isin(sorted(wanted)))
+            self._swap_in(inside, {value: path for value, path in self._folders().items() if value in wanted})
+
+    def _swap_in(self, rows: DataFrame, outdated: Mapping[str, str]) -> None:
+        """Write `rows`; each of the `outdated` partition folders that gets none is left with an empty file."""
+        spread, written = self._spread(rows), Observation()
+        if outdated:
+            spread = spread.observe(written, F.collect_set(self.partition_by).alias("values"))
+        arranged = spread.sortWithinPartitions(self.partition_by, *self.cluster_by)
         _overwriting(arranged, "dynamic").partitionBy(self.partition_by).parquet(self.path)
 
-        vanished = set(wanted) - set(written.get["values"])
-        if vanished:
-            stored = self._folders()
-            for name in sorted(vanished & stored.keys()):
-                _overwriting(self._load([]).drop(self.partition_by), "static").parquet(stored[name])
+        if outdated:
+            vanished = outdated.keys() - map(str, written.get["values"])
+            side_by_side(self.spark, self._write_empty, [outdated[value] for value in vanished])
+
+    def _write_empty(self, folder: str) -> None:
+        _overwriting(self._load([]).drop(self.partition_by), "static").parquet(folder)
 
     def _folders(self) -> dict[str, str]:
         prefix = f"{self.partition_by}="
@@ -116,9 +124,6 @@ class PartitionedTable(Table):
             return rows.hint("rebalance", self.partition_by)
         return rows.repartition(self.spark.sparkContext.defaultParallelism, self.partition_by)
 
-    def _sorted(self, rows: DataFrame) -> DataFrame:
-        return rows.sortWithinPartitions(self.partition_by, *self.cluster_by)
-
 
 @dataclass(frozen=True)
 class GrowingTable(PartitionedTable):

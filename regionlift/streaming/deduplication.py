@@ -63,4 +63,5 @@ class DistinctExport:
         )
         # A replayed batch ignores what it wrote itself, and so writes the same again.
         earlier = self.events.read(days).where(F.col("batch") < batch_id)
-        self.events.add(first_copies.join(earlier, "fingerprint", "left_anti").select("fingerprint", "copy.*"), batch_id)
+        unseen = first_copies.join(earlier, "fingerprint", "left_anti")
+        self.events.add(unseen.select("fingerprint", "copy.*"), batch_id)

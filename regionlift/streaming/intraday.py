@@ -51,7 +51,8 @@ class HourlyResponse:
             F.count_if(is_purchase()).alias("purchases"),
             purchase_revenue().cast("double").alias("revenue"),
         )
-        rows = hours.select(utc_date("hour.start").alias("date"), F.col("hour.start").alias("hour_start"), "tv_region", *_FIGURES)
+        start = F.col("hour.start")
+        rows = hours.select(utc_date(start).alias("date"), start.alias("hour_start"), "tv_region", *_FIGURES)
         progress = progress_folder(self.root, "intraday")
 
         def replace_changed(stored: DataFrame, changed: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -42,19 +42,17 @@ class RoutedExport:
     def follow(self, feed: Feed) -> list[StreamingQuery]:
         rows = daily_shards(feed.read(self.spark, schemas.EXPORT))
         late = is_late(shard_day("event_date"), self.refresh_days)
-        routes = {"on_time": (self.on_time, ~late), "late": (self.late, late)}
-        return [
-            feed.start(
-                rows.where(condition).writeStream.format("parquet").partitionBy("event_date").option("path", table.path),
-                progress_folder(self.root, name),
-            )
-            for name, (table, condition) in routes.items()
-        ]
+
+        def route(name: str, table: Table, condition: Column) -> StreamingQuery:
+            writer = rows.where(condition).writeStream.format("parquet").partitionBy("event_date")
+            return feed.start(writer.option("path", table.path), progress_folder(self.root, name))
+
+        return [route("on_time", self.on_time, ~late), route("late", self.late, late)]
 
     def daily_report(self) -> DataFrame:
         """Per day: its on-time and late rows, and whether the late ones would change the marts."""
-        on_time = flatten(self.on_time.read()).groupBy("dt").agg(F.count("*").alias("on_time_rows"))
-        late = flatten(self.late.read()).groupBy("dt").agg(
+        on_time = flatten(self.on_time.read_or_empty()).groupBy("dt").agg(F.count("*").alias("on_time_rows"))
+        late = flatten(self.late.read_or_empty()).groupBy("dt").agg(
             F.count("*").alias("late_rows"),
             purchase_revenue().alias("late_revenue"),
             F.max("landed_at").alias("last_late_at"),
@@ -65,5 +63,7 @@ class RoutedExport:
 
     def days_to_rebuild(self, landed_since: datetime | None = None) -> list[date]:
         """The days with late session events; with `landed_since`, only those that got some since then."""
-        events = flatten(self.late.read()).dropna(subset="sid")
-        return distinct_values(events if landed_since is None else events.where(F.col("landed_at") >= landed_since), "dt")
+        events = flatten(self.late.read_or_empty()).dropna(subset="sid")
+        if landed_since is not None:
+            events = events.where(F.col("landed_at") >= landed_since)
+        return distinct_values(events, "dt")

@@ -25,7 +25,10 @@ def upsert(
     """
     pending = Table(table.spark, f"{progress}/pending", table.schema)
     mark = f"{pending.path}/_BATCH_{batch_id}"
-    if not folders.exists(table.spark, mark):
+    if folders.exists(table.spark, mark):
+        # A query with streaming state commits that state only while its batch is being read.
+        changes.write.format("noop").mode("append").save()
+    else:
         changes.persist()
         try:
             pending.replace(merge(table.read(distinct_values(changes, table.partition_by)), changes))

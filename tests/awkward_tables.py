@@ -49,12 +49,15 @@ def build() -> dict[str, list]:
     events += [event(day=date(2025, 6, 1), user="robot", sid=5, at=second) for second in range(60)]
     events += [event(day=date(2025, 6, 2), user="lurker", sid=None, at=second) for second in range(50)]
     events += [event(day=date(2025, 7, 2), sid=None)]
-    events += dice.sample(events, 30) + [{**row, "landed_at": moment(date(2025, 7, 20))} for row in dice.sample(events, 30)]
+    repeats, resent = dice.sample(events, 30), dice.sample(events, 30)
+    events += repeats + [{**row, "landed_at": moment(date(2025, 7, 20))} for row in resent]
     for day in (date(2025, 6, 28), date(2025, 6, 30)):
         intraday = [row for _ in range(8) for row in _visit(dice, day)]
         events += [{**row, "table_suffix": f"intraday_{row['event_date']}"} for row in intraday]
 
-    restated = {1: date(2024, 6, 24), 2: date(2025, 6, 26), 3: date(2025, 6, 26), 4: date(2025, 6, 27), 6: date(2025, 6, 28)}
+    restated = {
+        1: date(2024, 6, 24), 2: date(2025, 6, 26), 3: date(2025, 6, 26), 4: date(2025, 6, 27), 6: date(2025, 6, 28),
+    }
     notices = {**restated, 5: date(2025, 6, 27), 7: date(2025, 1, 1)}
     return {
         "web_events": events,
@@ -66,13 +69,16 @@ def build() -> dict[str, list]:
         ],
         "restatement_notices": [(notice, f"{day:%Y%m%d}", moment(day), None) for notice, day in notices.items()],
         "export_lines": [(number, f"part-{number % 2}.json", line) for number, line in enumerate(_lines())],
-        "flight_files": [(number, moment(date(2025, 5, 1 + number // 2)), body) for number, body in enumerate(_bodies())],
+        "flight_files": [
+            (number, moment(date(2025, 5, 1 + number // 2)), body) for number, body in enumerate(_bodies())
+        ],
         **_lists(),
     }
 
 
 def _visit(dice: random.Random, day: date) -> list[dict]:
-    user, sid = dice.choice(["ann", "bo", "cy", "dee", "eve", "flo", "robot", "robot", "", None]), dice.choice([1, 2, 9, 10])
+    user = dice.choice(["ann", "bo", "cy", "dee", "eve", "flo", "robot", "robot", "", None])
+    sid = dice.choice([1, 2, 9, 10])
     place = dice.choice(_PLACES[:6] if dice.random() < 0.5 else _PLACES)
     rows = []
     for _ in range(dice.randint(1, 3)):
@@ -108,14 +114,16 @@ def _lines() -> list[str | None]:
     }
     dates = ["20240229", "20250229", "2025-06-20", "2025062", "", None]
     changes = [{"event_timestamp": "soon"}, {"geo": "nowhere"}, {"event_params": []}, {"ecommerce": None}]
-    lines = [json.dumps({**whole, **change}) for change in [{}, {}, *changes, *({"event_date": text} for text in dates)]]
-    return [*lines, lines[0][:-1], lines[0] + " trailing", lines[0] * 2, f"[{lines[0]}]", "{}", "null", "text", "", None]
+    changes += [{"event_date": text} for text in dates]
+    lines = [json.dumps({**whole, **change}) for change in [{}, {}, *changes]]
+    broken = [lines[0][:-1], lines[0] + " trailing", lines[0] * 2, f"[{lines[0]}]", "{}", "null", "text", "", None]
+    return lines + broken
 
 
 def _bodies() -> list[str | None]:
     def flight(number: int | None, name: str, **changes: object) -> dict:
-        usual = {"id": number, "name": name, "start": "2025-05-01", "end": "2025-05-09", "test": ["A"], "control": ["B"]}
-        return {**usual, **changes}
+        usual = {"start": "2025-05-01", "end": "2025-05-09", "test": ["A"], "control": ["B"]}
+        return {"id": number, "name": name, **usual, **changes}
 
     files = [
         [flight(1, "older"), flight(50, "first", test=["A", None, "A"], colour="red")],
@@ -130,10 +138,17 @@ def _bodies() -> list[str | None]:
 
 def _lists() -> dict[str, list]:
     cities = [
-        ("North", '"Ashford"', "A", 51.0, 0.0), ("North", "Ashford", "B", 52.0, 0.0), ("North", "Ashford", "A", 51.0, 0.0),
-        ("South", "Ashford", "B", 51.07, 0.0), ("North", "Burford", "C", 51.14, 0.0), ("North", "Twin", "A", 51.0, 0.0),
-        ("South", "Dale", "D", 52.0, 0.0), ("South", "Eastby", "C", 0.0, 179.99), ("South", "Westby", "E", 0.0, -179.99),
-        ("North", "Pole", "E", 89.99, 10.0), ("North", "Pole Too", "E", 89.99, -170.0),
+        ("North", '"Ashford"', "A", 51.0, 0.0),
+        ("North", "Ashford", "B", 52.0, 0.0),
+        ("North", "Ashford", "A", 51.0, 0.0),
+        ("South", "Ashford", "B", 51.07, 0.0),
+        ("North", "Burford", "C", 51.14, 0.0),
+        ("North", "Twin", "A", 51.0, 0.0),
+        ("South", "Dale", "D", 52.0, 0.0),
+        ("South", "Eastby", "C", 0.0, 179.99),
+        ("South", "Westby", "E", 0.0, -179.99),
+        ("North", "Pole", "E", 89.99, 10.0),
+        ("North", "Pole Too", "E", 89.99, -170.0),
     ]
     flights = [
         (date(2025, 6, 1), date(2025, 6, 26), ["A", "A", None], ["B", "C"]),
@@ -149,8 +164,12 @@ def _lists() -> dict[str, list]:
         (date(2025, 6, 1), date(2025, 6, 9), ["A", "B"], ["B", "Nowhere"]),
     ]
     edits = [
-        ("North", '"Burford"', "D", 51.14, 0.0), ("North", "Burford", "F", None, None), ("South", "Dale", None, None, None),
-        ("North", "Évrenford", "A", 50.0, 0.0), ("North", "Unlisted", None, None, None), ("North", "Twin", "A", 1.0, 1.0),
+        ("North", '"Burford"', "D", 51.14, 0.0),
+        ("North", "Burford", "F", None, None),
+        ("South", "Dale", None, None, None),
+        ("North", "Évrenford", "A", 50.0, 0.0),
+        ("North", "Unlisted", None, None, None),
+        ("North", "Twin", "A", 1.0, 1.0),
     ]
     rules = [
         ("Never", [], None, False), ("Never", [None], None, False), ("Clicks", None, None, True),

@@ -12,10 +12,20 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from regionlift.functions.dates import shard_name
-from regionlift.sources.schemas import INPUT_TABLES
+from regionlift.operators.events import flatten
+from regionlift.operators.marts import classify
+from regionlift.sources.schemas import INPUT_TABLES, TERRITORY_MAP
 
 HOME = "United Kingdom"
 DAY = date(2025, 6, 10)
+ASHFORD, BURFORD, DALE = (HOME, "North", "Ashford"), (HOME, "North", "Burford"), (HOME, "South", "Dale")
+CITY_MAP = [("North", "Ashford", "A", 51.0, 0.0), ("North", "Burford", "B", 52.0, 0.0)]
+DAILY_SESSIONS = "date date, tv_region string, sessions bigint"
+
+
+def days_on(days: int) -> date:
+    """So many days after `DAY`, or before it if negative."""
+    return DAY + timedelta(days=days)
 
 
 def moment(day: date, hour: int = 0, minute: int = 0) -> datetime:
@@ -32,7 +42,7 @@ def event(
     user: str | None = "ann",
     sid: int | None = 1,
     at: int | None = 0,
-    place: tuple | None = (HOME, "North", "Ashford"),
+    place: tuple | None = ASHFORD,
     touch: tuple | None = None,
     amount: float | None = None,
     order: str | None = None,
@@ -45,6 +55,7 @@ def event(
         params.append(entry("ga_session_id", int_value=sid))
     if engaged is not None:
         params.append(entry("session_engaged", string_value=engaged))
+    sale = {"purchase_revenue": amount, "transaction_id": order}
     return {
         "table_suffix": shard_name(day),
         "event_date": shard_name(day),
@@ -54,7 +65,7 @@ def event(
         "user_pseudo_id": user,
         "device": {"category": "mobile"},
         "geo": place and dict(zip(("country", "region", "city"), place)),
-        "ecommerce": None if amount is None and order is None else {"purchase_revenue": amount, "transaction_id": order},
+        "ecommerce": None if amount is None and order is None else sale,
         "collected_traffic_source": touch and dict(zip(("manual_source", "manual_medium", "gclid"), touch)),
         "landed_at": moment(day + timedelta(days=1), 6),
         **overrides,
@@ -64,13 +75,27 @@ def event(
 def arrow_table(schema: str, rows: list) -> pa.Table:
     """Rows, as tuples or as dicts that may leave columns out, under a schema or an input table's name."""
     fields = to_arrow_schema(StructType.fromDDL(INPUT_TABLES.get(schema, schema)))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    records = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, fields)
 
 
 def frame(spark: SparkSession, schema: str, rows: list) -> DataFrame:
     return spark.createDataFrame(arrow_table(schema, rows))
 
 
+def export(spark: SparkSession, rows: list[dict]) -> DataFrame:
+    return frame(spark, "web_events", rows)
+
+
+def city_map(spark: SparkSession, entries: list[tuple] = CITY_MAP) -> DataFrame:
+    return frame(spark, TERRITORY_MAP, entries)
+
+
+def sessions_of(spark: SparkSession, rows: list[dict], entries: list[tuple] = CITY_MAP) -> DataFrame:
+    """Exported rows as labelled sessions."""
+    return classify(flatten(export(spark, rows)), city_map(spark, entries))
+
+
 def write_tables(folder: Path, **tables: list) -> str:
     """A folder of input tables; those not given are empty."""
     folder.mkdir(exist_ok=True)

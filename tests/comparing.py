@@ -1,8 +1,10 @@
-"""Comparing a DataFrame with the result of a DuckDB statement."""
+"""Comparing results with each other, with stored tables and with DuckDB statements."""
 
 from __future__ import annotations
 
+import io
 import math
+from contextlib import redirect_stdout
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -10,8 +12,11 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from regionlift.operators.marts import stack
+from regionlift.plans.warehouse import Warehouse
 from regionlift.queries.definitions import complete
 from regionlift.sources.schemas import INPUT_TABLES
+from tests.builders import CITY_MAP, sessions_of
 
 
 def run_statement(statement: str, folder: str) -> pa.Table:
@@ -35,6 +40,23 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:
     assert_same_table(actual.toArrow(), expected.toArrow())
 
 
+def assert_marts_of(warehouse: Warehouse, rows: list[dict], entries: list[tuple] = CITY_MAP) -> None:
+    """The stored marts equal those built in one go from these exported rows and map entries."""
+    sessions = sessions_of(warehouse.spark, rows, entries)
+    assert_same_rows(warehouse.stacked_marts(), stack({mart: mart.build(sessions) for mart in warehouse.marts}))
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
+def data_files(folder: str) -> set[str]:
+    """The Parquet files below a folder. Every write names its files anew, so equal names mean untouched data."""
+    return set(map(str, Path(folder).rglob("*.parquet")))
+
+
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Same columns and the same rows in any order; floats may differ by rounding noise."""
     assert actual.column_names == expected.column_names

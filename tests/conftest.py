@@ -4,14 +4,21 @@ import os
 
 import pytest
 
-from regionlift.runtime import build_session
+from regionlift.runtime import SHARED_FOLDER_SETTING, build_session
 from tests import awkward_tables
 from tests.builders import write_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session(8, {"spark.driver.memory": "6g"})
+def spark(tmp_path_factory):
+    settings = {
+        SHARED_FOLDER_SETTING: str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        "spark.driver.memory": "4g",
+        # On inputs this small, the optimising JIT compiler costs more than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1",
+    }
+    session = build_session(4, settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -22,12 +29,25 @@ def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_sample_dir():
+    """Ten times the visitors, for tests of a model's accuracy."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(spark, tmp_path_factory):
     """A few hundred rows that hold every oddity the tables allow."""
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables.build())
 
 
+@pytest.fixture(scope="session")
+def no_traffic_dir(spark, tmp_path_factory):
+    """The hand-kept lists of `awkward_dir`, on a site that has exported nothing yet."""
+    nothing = dict.fromkeys(("web_events", "restated_events", "export_lines", "flight_files"), [])
+    return write_tables(tmp_path_factory.mktemp("no-traffic"), **(awkward_tables.build() | nothing))
+
+
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)

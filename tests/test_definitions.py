@@ -1,13 +1,27 @@
 """Every query that SQL can state returns what its statement returns."""
 
+import re
+
 import pytest
 
 from regionlift.queries import catalogue, definitions
-from tests.comparing import assert_matches_statement
+from tests.comparing import assert_matches_statement, physical_plan
 
 STATEMENTS = definitions.statements()
+ALL_PAIRS_OR_ROW_BY_ROW = "CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_query_matches_its_statement(spark, data_dir, name):
-    assert_matches_statement(catalogue()[name](spark, data_dir), STATEMENTS[name], data_dir)
+    result = catalogue()[name](spark, data_dir)
+    assert not re.search(ALL_PAIRS_OR_ROW_BY_ROW, physical_plan(result))
+    assert_matches_statement(result, STATEMENTS[name], data_dir)
+
+
+@pytest.mark.parametrize("name", catalogue())
+def test_query_copes_without_any_traffic(spark, no_traffic_dir, name):
+    result = catalogue()[name](spark, no_traffic_dir)
+    if name in STATEMENTS:
+        assert_matches_statement(result, STATEMENTS[name], no_traffic_dir)
+    else:
+        result.collect()
