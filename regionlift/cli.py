@@ -7,12 +7,14 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
+from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from regionlift.dataset import Dataset
-from regionlift.functions.dates import Period
+from regionlift.functions.dates import Period, shard_name
 from regionlift.operators.arrivals import REFRESH_DAYS
 from regionlift.operators.measures import MEASURES, RATES
 from regionlift.operators.territories import apply_edits, build_map
@@ -25,7 +27,7 @@ from regionlift.plans.warehouse import Warehouse
 from regionlift.queries import catalogue, jobs
 from regionlift.runtime import build_session
 from regionlift.sources.csv_files import read_csv, write_csv
-from regionlift.sources.export import shard_store
+from regionlift.sources.export import open_shards, shard_store
 from regionlift.sources.schemas import INPUT_TABLES
 from regionlift.streaming.deduplication import DistinctExport
 from regionlift.streaming.feed import Feed
@@ -58,6 +60,16 @@ def main(argv: Sequence[str] | None = None) -> int:
         return options.handler(build_session(options.cores), options) or 0
     except (ValueError, FileNotFoundError) as problem:
         parser.error(str(problem))
+    except AnalysisException as problem:
+        if problem.getCondition() != "PATH_NOT_FOUND":
+            raise
+        parser.error(f"{problem.getMessageParameters()['path']} does not exist.")
+
+
+def _shards(spark: SparkSession, options: argparse.Namespace, period: Period) -> DataFrame:
+    if options.store:
+        return open_shards(spark, shard_store(spark, options.store).path, period)
+    return Dataset(spark, options.data).shards(period)
 
 
 def _build(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -73,7 +85,7 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> None:
 
     build.run(
         warehouse,
-        data.export,
+        partial(_shards, spark, options),
         read_map,
         options.today,
         map_only=options.map_only,
@@ -87,14 +99,14 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _scheduled(spark: SparkSession, options: argparse.Namespace) -> None:
     """The daily 09:00 UTC refresh, for a scheduler."""
-    export = Dataset(spark, options.data).export()
+    export = _shards(spark, options, build.refresh_window(options.run_date))
     build.scheduled_refresh(Warehouse(spark, options.warehouse), export, options.run_date)
 
 
 def _repair(spark: SparkSession, options: argparse.Namespace) -> None:
     """Find the days whose events have changed since they were built, and rebuild those."""
-    export = Dataset(spark, options.data).export()
-    days = repair_stale_days(Warehouse(spark, options.warehouse), export, Period(*options.period))
+    period = Period(*options.period)
+    days = repair_stale_days(Warehouse(spark, options.warehouse), _shards(spark, options, period), period)
     log.info("Rebuilt %d stale days: %s", len(days), " ".join(map(str, days)))
 
 
@@ -103,7 +115,9 @@ def _rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
     days = set(options.days)
     if options.late_events:
         days.update(RoutedExport(spark, options.late_events).days_to_rebuild(options.landed_since))
-    build.rebuild_days(Warehouse(spark, options.warehouse), Dataset(spark, options.data).export(), days)
+    if days:
+        export = _shards(spark, options, Period(min(days), max(days)))
+        build.rebuild_days(Warehouse(spark, options.warehouse), export, days)
 
 
 def _relabel(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -122,6 +136,13 @@ def _reconcile(spark: SparkSession, options: argparse.Namespace) -> int:
     return int(count > 0)
 
 
+def _copy(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Copy daily shards of the export into a store with one folder per shard."""
+    period = Period(*options.period)
+    shards = Dataset(spark, options.data).shards(period)
+    shard_store(spark, options.store).replace_partitions(shards, [shard_name(day) for day in period.dates()])
+
+
 def _restate(spark: SparkSession, options: argparse.Namespace) -> None:
     """Apply the restatement notices to a stored copy of the export."""
     data, store = Dataset(spark, options.data), shard_store(spark, options.store)
@@ -195,7 +216,7 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument(f"--{folder}", required=folder in required, metavar="FOLDER", help=folders[folder])
         return sub.add_argument
 
-    option = command("build", _build, ["data", "warehouse"])
+    option = command("build", _build, ["data", "warehouse"], ["store"])
     option("--map-only", action="store_true", help="only replace the stored map; wins over --refresh")
     option("--refresh", action="store_true", help="only rebuild today and the --days before it")
     option("--days", type=int, default=REFRESH_DAYS, help="days before today that a refresh covers")
@@ -205,18 +226,25 @@ def _parser() -> argparse.ArgumentParser:
     option("--namespace", help="also offer the stored tables as SQL views in this catalog namespace")
     option("--with-edits", action="store_true", help="apply the map edits to the city list")
 
-    option = command("scheduled", _scheduled, ["data", "warehouse"])
+    option = command("scheduled", _scheduled, ["data", "warehouse"], ["store"])
     option("--run-date", default=today, help="default: today in UTC", **day)
 
-    option = command("rebuild", _rebuild, ["data", "warehouse"])
+    option = command("rebuild", _rebuild, ["data", "warehouse"], ["store"])
     option("days", nargs="*", **day)
     option("--late-events", metavar="FOLDER", help="also the days for which late-routing has set events aside there")
     option("--landed-since", type=_utc_moment, metavar="TIME", help="count only late events since this UTC time")
 
-    command("repair", _repair, ["data", "warehouse"])("--period", required=True, help="days to check", **period)
+    option = command("repair", _repair, ["data", "warehouse"], ["store"])
+    option("--period", required=True, help="days to check", **period)
+
     command("relabel", _relabel, ["data", "warehouse"])
     command("reconcile", _reconcile, ["warehouse"])
-    command("restate", _restate, ["data", "store"])("--rows", type=int, default=50, help="shards to show")
+
+    option = command("copy", _copy, ["data", "store"])
+    option("--period", required=True, help="days to copy", **period)
+
+    option = command("restate", _restate, ["data", "store"])
+    option("--rows", type=int, default=50, help="shards to show")
 
     option = command("publish", _publish, ["data", "output"], ["warehouse"])
     option("--period", required=True, **period)

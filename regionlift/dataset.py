@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,10 +13,12 @@ from regionlift.operators.events import flatten
 from regionlift.operators.marts import CHANNEL_MART, classify
 from regionlift.operators.measures import add_up, daily_totals
 from regionlift.operators.sessions import roll_up
+from regionlift.operators.sketches import VISITOR_SUMMARIES
 from regionlift.operators.territories import apply_edits, build_map
 from regionlift.plans.warehouse import Warehouse
-from regionlift.sources.export import daily_shards, dated_in
+from regionlift.sources.export import daily_shards, dated_in, open_shards
 from regionlift.sources.schemas import INPUT_TABLES
+from regionlift.sources.tables import PartitionedTable
 
 
 @dataclass(frozen=True)
@@ -24,36 +26,40 @@ class Dataset:
     """The tables `<folder>/<name>.parquet`, each a file or a folder of files.
 
     With a `warehouse`, sessions and the map come from the tables stored there, which spares a report
-    the scan of the export.
+    the scan of the export. With a `period`, only those days' traffic is read.
     """
 
     spark: SparkSession
     folder: str
     warehouse: str | None = None
+    period: Period | None = None
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.schema(INPUT_TABLES[name]).parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(INPUT_TABLES[name]).parquet(self._path(name))
 
     def export(self) -> DataFrame:
         """The nested rows of all shards, intraday ones included."""
-        return self.table("web_events")
+        rows = self.table("web_events")
+        return rows if self.period is None else dated_in(rows, self.period)
 
-    def events(self, period: Period | None = None) -> DataFrame:
+    def shards(self, period: Period) -> DataFrame:
+        """The nested rows of a range of daily shards, for the jobs that store days."""
+        return open_shards(self.spark, self._path("web_events"), period)
+
+    def events(self) -> DataFrame:
         """The flat events of the daily shards."""
-        rows = daily_shards(self.export())
-        return flatten(rows if period is None else dated_in(rows, period))
+        return flatten(daily_shards(self.export()))
 
     def history(self) -> Period | None:
-        """From the first through the last day that has data."""
-        return span(self.daily_sessions(), "date") if self.warehouse else span(self.events(), "dt")
+        """From the first through the last day that has data, whatever the `period`."""
+        whole = replace(self, period=None)
+        return span(whole.daily_sessions(), "date") if self.warehouse else span(whole.events(), "dt")
 
-    def sessions(self, period: Period | None = None, territories: bool = True) -> DataFrame:
+    def sessions(self, territories: bool = True) -> DataFrame:
         """Sessions with their channel and, unless the caller has no use for it, their territory."""
         if self.warehouse:
-            stored = Warehouse(self.spark, self.warehouse).sessions
-            return stored.read() if period is None else stored.read_range(period.start, period.end)
-        events = self.events(period)
-        return classify(events, self.territory_map()) if territories else with_channel(roll_up(events))
+            return self._read(self._stored.sessions)
+        return classify(self.events(), self.territory_map()) if territories else with_channel(roll_up(self.events()))
 
     def daily_totals(self) -> DataFrame:
         """The additive measures per date and territory, from sessions because the marts round revenue."""
@@ -63,14 +69,18 @@ class Dataset:
         """The sessions per date and territory. With a warehouse, this reads only its small channel mart."""
         labels = ["tv_region", "channel"] if by_channel else ["tv_region"]
         if self.warehouse:
-            mart = Warehouse(self.spark, self.warehouse).mart(CHANNEL_MART).read()
+            mart = self._read(self._stored.mart(CHANNEL_MART))
             return mart.groupBy("date", *labels).agg(add_up("sessions").alias("sessions"))
         return daily_totals(self.sessions(), *labels).select("date", *labels, "sessions")
 
+    def visitor_summaries(self) -> DataFrame:
+        """A sketch of the visitors per date and territory: the stored ones, if the warehouse keeps any."""
+        if self.warehouse and VISITOR_SUMMARIES in self._stored.maintained_marts():
+            return self._read(self._stored.mart(VISITOR_SUMMARIES))
+        return VISITOR_SUMMARIES.build(self.sessions())
+
     def territory_map(self) -> DataFrame:
-        if self.warehouse:
-            return Warehouse(self.spark, self.warehouse).territory_map.read()
-        return build_map(self.table("city_territories"))
+        return self._stored.territory_map.read() if self.warehouse else build_map(self.table("city_territories"))
 
     def edited_map(self) -> DataFrame:
         return apply_edits(build_map(self.table("city_territories")), self.table("map_edits"))
@@ -80,3 +90,13 @@ class Dataset:
 
     def households(self) -> DataFrame:
         return self.table("tv_households")
+
+    def _path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
+
+    @property
+    def _stored(self) -> Warehouse:
+        return Warehouse(self.spark, self.warehouse)
+
+    def _read(self, table: PartitionedTable) -> DataFrame:
+        return table.read() if self.period is None else table.read_range(self.period.start, self.period.end)

@@ -44,13 +44,8 @@ def removal_effects(sessions: DataFrame, channels: Sequence[str] = CHANNELS) ->
 def _step_counts(sessions: DataFrame, channels: Sequence[str]) -> DataFrame:
     """Per channel: its sessions, purchases and paths, and the steps into it from the start and each channel."""
     visitor = F.col("user_pseudo_id")
-    visits = identified(sessions).select(
-        visitor,
-        "dt",
-        F.substr("session_id", F.length(visitor) + 2).cast("long").alias("sid"),
-        "channel",
-        (F.col("transactions") > 0).cast("int").alias("bought"),
-    )
+    bought = (F.col("transactions") > 0).cast("int").alias("bought")
+    visits = identified(sessions).select(visitor, "dt", "sid", "channel", bought)
     ordered = in_sequence(
         visits, ["user_pseudo_id", "dt", "sid"], sums=["bought"], lags=["user_pseudo_id", "channel", "bought"]
     )

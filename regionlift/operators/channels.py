@@ -10,9 +10,12 @@ from operator import and_, or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from regionlift.functions.numbers import total
 from regionlift.operators.sessions import SESSION_KEY
 
 DIRECT, OTHER, UNASSIGNED = "Direct", "Other", "Unassigned"
+# A rulebook is short if its rules and their list entries are at most this many together.
+INLINE_TERMS = 200
 
 
 @dataclass(frozen=True)
@@ -76,39 +79,57 @@ def with_channel(sessions: DataFrame, rules: Sequence[Rule] = STANDARD_RULES) ->
 
 @cache
 def _channel(rules: tuple[Rule, ...]) -> Column:
-    source, medium = F.col("_source"), F.col("_medium")
     untagged = F.col("src").isNull() | (F.col("src") == DIRECT_SOURCE)
-    branches = [(rule.matches(source, medium), rule.channel) for rule in rules] + [(untagged, DIRECT)]
-    channel = reduce(lambda earlier, branch: earlier.when(*branch), branches[1:], F.when(*branches[0]))
-    return channel.otherwise(OTHER).alias("channel")
+    return _first_match(rules, F.when(untagged, DIRECT).otherwise(OTHER)).alias("channel")
+
+
+def _first_match(rules: Sequence[Rule], otherwise: Column) -> Column:
+    source, medium = F.col("_source"), F.col("_medium")
+    return F.coalesce(*(F.when(rule.matches(source, medium), rule.channel) for rule in rules), otherwise)
 
 
 def with_rulebook_channel(sessions: DataFrame, rulebook: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Each session's key and `keep` columns, with the `new_channel` that a table of rules gives it.
+    """Each session's `keep` columns, with the `new_channel` that a table of rules gives it.
 
-    A null list in a rule accepts anything and an empty one nothing. Rules are looked up by medium, so a
-    session meets only those that name its medium or name none, however long the rulebook is.
+    A null list in a rule accepts anything and an empty one nothing. A short rulebook becomes one
+    expression, like the standard rules; a longer one is joined, which costs a shuffle.
     """
 
     def folded(entries: str) -> Column:
         return F.array_distinct(F.transform(F.array_compact(entries), lambda entry: F.lower(entry)))
 
+    lists = ("mediums", "source_words")
+    can_match = reduce(and_, (~F.array_size(name).eqNullSafe(0) for name in lists))
+    rules = rulebook.withColumns({name: folded(name) for name in lists}).where(can_match)
+    terms = 1 + sum(F.zeroifnull(F.array_size(name)) for name in lists)
+    if rules.agg(total(terms)).first()[0] > INLINE_TERMS:
+        return _with_joined_rule(_with_folded_tags(sessions), rules, keep)
+
+    in_order = [
+        Rule(row.channel, tuple(row.mediums or ()), (), tuple(row.source_words or ()), row.needs_gclid)
+        for row in sorted(rules.collect(), key=lambda row: row.rule_no)
+    ]
+    return _with_folded_tags(sessions).select(*keep, _first_match(in_order, F.lit(UNASSIGNED)).alias("new_channel"))
+
+
+def _with_joined_rule(tagged: DataFrame, rules: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Rules are looked up by medium, so a session meets only those that name its medium or name none."""
     any_medium = F.lit(None).cast("string")
-    rules = rulebook.select(
-        "rule_no",
+    by_medium = rules.select(
+        F.struct("rule_no", "channel").alias("rule"),
         "needs_gclid",
-        folded("source_words").alias("words"),
-        F.explode(F.coalesce(folded("mediums"), F.array(any_medium))).alias("rule_medium"),
+        "source_words",
+        F.explode(F.coalesce("mediums", F.array(any_medium))).alias("rule_medium"),
     )
-    lookups = _with_folded_tags(sessions).withColumn("lookup", F.explode(F.array("_medium", any_medium)))
+    lookups = tagged.withColumn("lookup", F.explode(F.array("_medium", any_medium)))
     matches = (
         F.col("lookup").eqNullSafe(F.col("rule_medium"))
-        & (F.col("words").isNull() | F.exists("words", lambda word: F.col("_source").contains(word)))
+        & (F.col("source_words").isNull() | F.exists("source_words", lambda word: F.col("_source").contains(word)))
         & (~F.col("needs_gclid") | F.col("gclid").isNotNull())
     )
-    first = lookups.join(rules, matches, "left").groupBy(*SESSION_KEY, *keep).agg(F.min("rule_no").alias("rule_no"))
-    names = rulebook.select("rule_no", F.col("channel").alias("new_channel"))
-    return first.join(names, "rule_no", "left").fillna({"new_channel": UNASSIGNED}).drop("rule_no")
+    new_channel = F.coalesce(F.min("rule")["channel"], F.lit(UNASSIGNED)).alias("new_channel")
+    matched = lookups.join(by_medium, matches, "left").groupBy(*SESSION_KEY, *keep).agg(new_channel)
+    return matched.select(*keep, "new_channel")
 
 
 def _with_folded_tags(sessions: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from regionlift.functions.dates import each_day
+from regionlift.functions.dates import Period, each_day
 
 BASELINE_DAYS = 28
 VALID = "valid"
@@ -32,6 +32,10 @@ def valid_flights(flights: DataFrame) -> DataFrame:
     return with_status(flights).where(F.col("status") == VALID)
 
 
+def running_in(flights: DataFrame, period: Period) -> DataFrame:
+    return flights.where((F.col("start_date") <= period.end) & (F.col("end_date") >= period.start))
+
+
 def arm_members(flights: DataFrame) -> DataFrame:
     """One row per valid flight, `arm` and `tv_region` that the arm names."""
     arms = F.explode(F.create_map(F.lit(TEST), "test_arm", F.lit(CONTROL), "control_arm"))

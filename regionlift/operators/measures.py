@@ -13,10 +13,10 @@ from regionlift.functions.numbers import quotient, rounded_total, total
 # The label of a row that covers every value of a column.
 ALL = "(all)"
 
-# Each measure's aggregate and the session column it reads. Sessions are unique per day and id, so
-# they need a plain count; `new_users` counts sessions with a first visit, not people.
+# Each measure's aggregate and the session column it reads. Sessions are unique and have an id exactly
+# if they have a visitor, so they need a plain count; `new_users` counts sessions with a first visit, not people.
 _DEFINITIONS = {
-    "sessions": (F.count, "session_id"),
+    "sessions": (F.count, "user_pseudo_id"),
     "users": (F.count_distinct, "user_pseudo_id"),
     "new_users": (total, "is_new_user"),
     "engaged_sessions": (total, "engaged"),

@@ -40,7 +40,7 @@ def is_touch() -> Column:
 
 def roll_up(events: DataFrame, *extras: Column) -> DataFrame:
     """One row per day and session. `extras` are further aggregates over the session's events."""
-    return merge_pieces(in_sessions(events).withColumns(_event_as_piece()), *extras)
+    return merge_pieces(events.withColumns(_event_as_piece()), *extras)
 
 
 @cache
@@ -61,16 +61,32 @@ def merge_pieces(pieces: DataFrame, *extras: Column) -> DataFrame:
     Country, region and city are each the greatest known value. The first touch is the earliest piece
     with any traffic field; a missing time counts as earliest, and the fields themselves break ties.
     """
-    # With the id first, the sort that feeds the aggregation decides most comparisons on its prefix.
-    sessions = pieces.groupBy("session_id", "dt").agg(*_merged_figures(), *extras)
-    figures = [name for name in sessions.columns if name not in (*SESSION_KEY, "touch")]
-    return sessions.selectExpr(*SESSION_KEY, *figures, "touch.*")
+    groups = pieces.groupBy(*_id_parts(), "dt").agg(*_merged_figures(), *extras)
+    visitor = "if(sid < 0, left(_stem, length(_stem) - 1), _stem)"
+    figures = [name for name in groups.columns if name not in ("_digits", "_stem", "dt", "touch")]
+    # Events without a session number have fallen into one group a day. Filtering them out any earlier
+    # would make Spark search each event's parameters a second time.
+    return groups.where("sid IS NOT NULL").selectExpr(
+        "dt", f"concat({visitor}, '-', sid) AS session_id", f"{visitor} AS user_pseudo_id", *figures, "touch.*"
+    )
+
+
+@cache
+def _id_parts() -> tuple[Column, Column]:
+    """Two values that are equal exactly when session ids are, but much cheaper to make and to sort by.
+
+    The number's sign goes with the text, as visitor `a` with -1 and visitor `a-` with 1 spell the same id.
+    """
+    visitor, sid = F.col("user_pseudo_id"), F.col("sid")
+    digits = F.when(visitor.isNull() & sid.isNotNull(), 0).when(sid > 0, -sid).otherwise(sid)
+    stem = F.when(sid >= 0, visitor).when(sid < 0, F.concat(visitor, F.lit("-")))
+    return digits.alias("_digits"), stem.alias("_stem")
 
 
 @cache
 def _merged_figures() -> tuple[Column, ...]:
     return (
-        F.max("user_pseudo_id").alias("user_pseudo_id"),
+        F.max("sid").alias("sid"),
         *(F.coalesce(F.max(known(name)), F.lit(NOT_SET)).alias(name) for name in LOCATION),
         F.max("engaged").alias("engaged"),
         F.max("is_new_user").alias("is_new_user"),
@@ -88,4 +104,4 @@ def first_touches(events: DataFrame) -> DataFrame:
 
 def identified(sessions: DataFrame) -> DataFrame:
     """The sessions of known visitors."""
-    return sessions.where(F.col("session_id").isNotNull())
+    return sessions.where("user_pseudo_id IS NOT NULL")

@@ -27,7 +27,7 @@ HISTORY_START = date(2024, 4, 1)
 
 def run(
     warehouse: Warehouse,
-    read_export: Callable[[], DataFrame],
+    read_shards: Callable[[Period], DataFrame],
     read_map: Callable[[], DataFrame],
     today: date,
     *,
@@ -43,11 +43,12 @@ def run(
     if map_only:
         store_map(warehouse, read_map())
     elif refresh_only:
-        refresh(warehouse, read_export(), today, days)
+        refresh(warehouse, read_shards(refresh_window(today, days)), today, days)
     else:
         history = Period(since, today - timedelta(days=1))
+        shards = read_shards(history)
         store_map(warehouse, read_map())
-        backfill(warehouse, read_export(), history)
+        backfill(warehouse, shards, history)
 
 
 def store_map(warehouse: Warehouse, territory_map: DataFrame) -> int:

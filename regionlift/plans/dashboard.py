@@ -12,11 +12,11 @@ from dataclasses import dataclass
 from datetime import datetime, timezone
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from regionlift.functions.dates import Period
 from regionlift.operators.calendar import span
+from regionlift.operators.flights import running_in
 from regionlift.operators.measures import ADDITIVE, MEASURES, daily_totals
 from regionlift.reports import campaigns, channels, cities, maps, territories, trends
 from regionlift.runtime import side_by_side, stage
@@ -62,7 +62,7 @@ def tabs(
     now = sessions.where(period.holds("dt"))
     both = sessions.where(period.holds("dt") | earlier.holds("dt"))
     # Flights that touch the period are judged on their own baselines and aftermaths, wherever these lie.
-    shown = flights.where((F.col("start_date") <= period.end) & (F.col("end_date") >= period.start))
+    shown = running_in(flights, period)
     daily = stage(daily_totals(sessions, "tv_region"), "daily-totals")
     lifted = [metric] if metric in ADDITIVE else ["sessions"]
     return {
@@ -146,11 +146,11 @@ def publish(
 
     def write(name: tuple[str, str]) -> dict:
         tab, view = name
-        written = Observation()
-        counted = layout[tab][view]().hint("rebalance").observe(written, F.count("*").alias("n_rows"))
-        counted.write.parquet(f"{release.path}/{tab}/{view}")
+        rows, path = layout[tab][view](), f"{release.path}/{tab}/{view}"
+        rows.hint("rebalance").write.parquet(path)
+        written = spark.read.schema(rows.schema).parquet(path)
         if with_csv:
-            write_csv(release.view(tab, view), f"{release.path}/csv/{tab}", view)
+            write_csv(written, f"{release.path}/csv/{tab}", view)
         return {
             "tab": tab,
             "view": view,
@@ -158,7 +158,7 @@ def publish(
             "period_end": selection.period.end,
             "metric": selection.metric,
             "comparison": selection.comparison,
-            "n_rows": written.get["n_rows"],
+            "n_rows": written.count(),
         }
 
     entries = side_by_side(spark, write, [(tab, view) for tab, views in layout.items() for view in views])

@@ -14,6 +14,7 @@ from regionlift.sources.tables import PartitionedTable
 
 def apply_restatements(store: PartitionedTable, restated: DataFrame, notices: DataFrame) -> DataFrame:
     """Replace, add or empty each announced shard, and return every shard's figures before and after."""
+    store.require()
     shards = announced_shards(notices)
     before = materialize(store.read(shards).groupBy("table_suffix").agg(F.count("*").alias("rows_before")))
     store.replace_partitions(replacement_rows(restated, notices), shards)

@@ -20,7 +20,7 @@ from regionlift.sources.tables import PartitionedTable, Table
 log = logging.getLogger(__name__)
 
 SESSIONS_SCHEMA = f"""
-    dt date, session_id string, user_pseudo_id string, country string, region string, city string,
+    dt date, session_id string, user_pseudo_id string, sid bigint, country string, region string, city string,
     engaged int, is_new_user int, transactions bigint, revenue {AMOUNT_TYPE}, n_events bigint,
     touched_at bigint, src string, med string, gclid string, tv_region string, channel string
 """

@@ -1,6 +1,7 @@
 """Ready-made queries. Each takes a session and a folder of input tables, and returns a DataFrame.
 
 Those with a `warehouse` parameter can start from the sessions stored there instead of the export.
+A `period` that defaults to None narrows a query from all history to those days, and only they are read.
 """
 
 from __future__ import annotations

@@ -1,13 +1,18 @@
-"""Judging and planning campaign flights."""
+"""Judging and planning campaign flights. Here a `period` picks the flights that air in it."""
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from regionlift.dataset import Dataset
+from regionlift.functions.dates import Period
 from regionlift.models import decay, propensity
 from regionlift.models.synthetic_control import control_weights
 from regionlift.operators import sketches
+from regionlift.operators.calendar import span
+from regionlift.operators.flights import arm_days, running_in
 from regionlift.reports import campaigns, planning, significance, visitors
 from regionlift.runtime import stage
 
@@ -18,34 +23,44 @@ def flight_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaigns.check_flights(data.flights(), data.territory_map())
 
 
-def campaign_uplift(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def campaign_uplift(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, period: Period | None = None
+) -> DataFrame:
     """Test-versus-control uplift and incremental volume of every flight, per measure."""
-    data = Dataset(spark, data_dir, warehouse)
-    return campaigns.uplift(data.daily_totals(), data.flights())
+    data, flights = _flights_in(period, Dataset(spark, data_dir, warehouse))
+    return campaigns.uplift(data.daily_totals(), flights)
 
 
-def campaign_index(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def campaign_index(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, period: Period | None = None
+) -> DataFrame:
     """Daily test and control series around each flight, indexed to their own baseline."""
-    data = Dataset(spark, data_dir, warehouse)
-    return campaigns.indexed_series(data.daily_totals(), data.flights())
+    data, flights = _flights_in(period, Dataset(spark, data_dir, warehouse))
+    return campaigns.indexed_series(data.daily_totals(), flights)
 
 
-def campaign_carryover(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def campaign_carryover(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, period: Period | None = None
+) -> DataFrame:
     """The uplift left in the one, two and four weeks after each flight."""
-    data = Dataset(spark, data_dir, warehouse)
-    return campaigns.carryover(data.daily_totals(), data.flights(), data.history())
+    data, flights = _flights_in(period, Dataset(spark, data_dir, warehouse))
+    return campaigns.carryover(data.daily_totals(), flights, data.history())
 
 
-def campaign_channel_uplift(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def campaign_channel_uplift(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, period: Period | None = None
+) -> DataFrame:
     """The channels through which each flight's extra sessions came."""
-    data = Dataset(spark, data_dir, warehouse)
-    return campaigns.uplift_by_channel(data.daily_sessions(by_channel=True), data.flights())
+    data, flights = _flights_in(period, Dataset(spark, data_dir, warehouse))
+    return campaigns.uplift_by_channel(data.daily_sessions(by_channel=True), flights)
 
 
-def campaign_territory_uplift(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def campaign_territory_uplift(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, period: Period | None = None
+) -> DataFrame:
     """Each flight's uplift by test territory, also per thousand households."""
-    data = Dataset(spark, data_dir, warehouse)
-    return campaigns.uplift_by_territory(data.daily_sessions(), data.flights(), data.households())
+    data, flights = _flights_in(period, Dataset(spark, data_dir, warehouse))
+    return campaigns.uplift_by_territory(data.daily_sessions(), flights, data.households())
 
 
 def campaign_new_user_value(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -54,16 +69,20 @@ def campaign_new_user_value(spark: SparkSession, data_dir: str, warehouse: str |
     return campaigns.new_visitor_value(data.sessions(), data.flights())
 
 
-def campaign_placebo_test(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def campaign_placebo_test(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, period: Period | None = None
+) -> DataFrame:
     """Whether each flight's uplift stands out among all other splits of its territories."""
-    data = Dataset(spark, data_dir, warehouse)
-    return significance.placebo_test(data.daily_sessions(), data.flights())
+    data, flights = _flights_in(period, Dataset(spark, data_dir, warehouse))
+    return significance.placebo_test(data.daily_sessions(), flights)
 
 
-def campaign_uplift_interval(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def campaign_uplift_interval(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, period: Period | None = None
+) -> DataFrame:
     """A 95% interval for each flight's session uplift that allows for returning visitors."""
-    data = Dataset(spark, data_dir, warehouse)
-    return significance.uplift_interval(data.sessions(), data.flights())
+    data, flights = _flights_in(period, Dataset(spark, data_dir, warehouse))
+    return significance.uplift_interval(data.sessions(), flights)
 
 
 def campaign_backtest(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -85,16 +104,20 @@ def campaign_predicted_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaigns.uplift_of(propensity.daily_orders(features), data.flights(), "predicted_orders")
 
 
-def approx_flight_reach(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def approx_flight_reach(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, period: Period | None = None
+) -> DataFrame:
     """Estimated visitors in each flight's two arms, and in both at once."""
-    data = Dataset(spark, data_dir, warehouse)
-    return sketches.flight_reach(sketches.VISITOR_SUMMARIES.build(data.sessions()), data.flights())
+    data, flights = _flights_in(period, Dataset(spark, data_dir, warehouse))
+    return sketches.flight_reach(data.visitor_summaries(), flights)
 
 
-def synthetic_control(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def synthetic_control(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, period: Period | None = None
+) -> DataFrame:
     """Each flight's incremental sessions against a blend of controls fitted to its test arm."""
-    data = Dataset(spark, data_dir, warehouse)
-    return control_weights(data.daily_sessions(), data.flights())
+    data, flights = _flights_in(period, Dataset(spark, data_dir, warehouse))
+    return control_weights(data.daily_sessions(), flights)
 
 
 def carryover_decay_fit(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -113,3 +136,12 @@ def flight_arm_design(spark: SparkSession, data_dir: str, warehouse: str | None
     """All three-territory test arms, ranked by the steadiness of their share of traffic."""
     data = Dataset(spark, data_dir, warehouse)
     return planning.steadiest_arms(data.daily_sessions(), data.territory_map())
+
+
+def _flights_in(period: Period | None, data: Dataset) -> tuple[Dataset, DataFrame]:
+    """The flights that air in `period`, and the data narrowed to their baselines, days and aftermaths."""
+    if period is None:
+        return data, data.flights()
+    flights = running_in(data.flights(), period)
+    needed = span(arm_days(flights, after=max(campaigns.CARRYOVER_DAYS)), "date")
+    return replace(data, period=needed or period), flights

@@ -30,14 +30,14 @@ from regionlift.sources.tables import PartitionedTable
 def full_backfill(spark: SparkSession, data_dir: str, output: str | None = None, today: date = TODAY) -> DataFrame:
     """First-time setup: store the map and build both marts from the export's history."""
     data, warehouse = Dataset(spark, data_dir), _warehouse(spark, output)
-    build.run(warehouse, data.export, data.territory_map, today)
+    build.run(warehouse, data.shards, data.territory_map, today)
     return warehouse.stacked_marts()
 
 
 def territory_map_build(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Turn the hand-kept city list into the stored map, leaving the marts alone."""
     data, warehouse = Dataset(spark, data_dir), _warehouse(spark, output)
-    build.run(warehouse, data.export, data.territory_map, TODAY, map_only=True)
+    build.run(warehouse, data.shards, data.territory_map, TODAY, map_only=True)
     return warehouse.territory_map.read()
 
 
@@ -105,10 +105,14 @@ def flights_json_exchange(spark: SparkSession, data_dir: str, output: str | None
 
 
 def agency_csv_export(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str | None = None,
+    output: str | None = None,
+    period: Period | None = None,
 ) -> DataFrame:
     """Export cities by month as CSV for a media agency, and read the files back."""
-    view = cities.by_month(Dataset(spark, data_dir, warehouse).sessions())
+    view = cities.by_month(Dataset(spark, data_dir, warehouse, period).sessions())
     return read_csv(spark, write_csv(view, output or new_folder(spark, "csv"), "cities_by_month"), view.schema)
 
 

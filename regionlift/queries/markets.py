@@ -20,57 +20,86 @@ def kpi_totals(
 
 
 def territory_league(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None, metric: str = "revenue"
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str | None = None,
+    period: Period | None = None,
+    metric: str = "revenue",
 ) -> DataFrame:
     """Home territories ranked by a measure, with share and per-household index."""
-    data = Dataset(spark, data_dir, warehouse)
+    data = Dataset(spark, data_dir, warehouse, period)
     return territories.league(data.sessions(), data.territory_map(), data.households(), metric)
 
 
-def household_index(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def household_index(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, period: Period | None = None
+) -> DataFrame:
     """Every measure per thousand TV households, indexed to the national level."""
-    data = Dataset(spark, data_dir, warehouse)
+    data = Dataset(spark, data_dir, warehouse, period)
     return territories.household_index(data.sessions(), data.territory_map(), data.households())
 
 
-def territory_share(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def territory_share(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, period: Period | None = None
+) -> DataFrame:
     """Each territory's monthly share of home sessions and revenue."""
-    return territories.monthly_share(Dataset(spark, data_dir, warehouse).sessions())
+    return territories.monthly_share(Dataset(spark, data_dir, warehouse, period).sessions())
 
 
-def territory_metrics(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def territory_metrics(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, period: Period | None = None
+) -> DataFrame:
     """All measures and rates per territory."""
-    return territories.metrics_table(Dataset(spark, data_dir, warehouse).sessions())
+    return territories.metrics_table(Dataset(spark, data_dir, warehouse, period).sessions())
 
 
-def geo_drilldown(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def geo_drilldown(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, period: Period | None = None
+) -> DataFrame:
     """Monthly measures at world, country, region and city level."""
-    return territories.drilldown(Dataset(spark, data_dir, warehouse).sessions(territories=False))
+    return territories.drilldown(Dataset(spark, data_dir, warehouse, period).sessions(territories=False))
 
 
-def approx_order_value_quantiles(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def approx_order_value_quantiles(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, period: Period | None = None
+) -> DataFrame:
     """Median and high order values per territory and channel."""
-    data = Dataset(spark, data_dir, warehouse)
+    data = Dataset(spark, data_dir, warehouse, period)
     return orders.value_quantiles(data.events(), data.sessions())
 
 
-def top_cities(spark: SparkSession, data_dir: str, warehouse: str | None = None, metric: str = "revenue") -> DataFrame:
+def top_cities(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str | None = None,
+    period: Period | None = None,
+    metric: str = "revenue",
+) -> DataFrame:
     """The ten leading cities of each territory and of the home market."""
-    return cities.best_places(Dataset(spark, data_dir, warehouse).sessions(), metric)
+    return cities.best_places(Dataset(spark, data_dir, warehouse, period).sessions(), metric)
 
 
 def city_table(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None, sort_by: str = "sessions"
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str | None = None,
+    period: Period | None = None,
+    sort_by: str = "sessions",
 ) -> DataFrame:
     """The 400 leading home cities with all measures and rates."""
-    return cities.table(Dataset(spark, data_dir, warehouse).sessions(), sort_by)
+    return cities.table(Dataset(spark, data_dir, warehouse, period).sessions(), sort_by)
 
 
 def city_search(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None, search: str = "FORD", sort_by: str = "aov"
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str | None = None,
+    period: Period | None = None,
+    search: str = "FORD",
+    sort_by: str = "aov",
 ) -> DataFrame:
     """The home cities whose name contains a text, sorted by a measure or rate."""
-    hits = cities.table(Dataset(spark, data_dir, warehouse).sessions(), sort_by, search)
+    hits = cities.table(Dataset(spark, data_dir, warehouse, period).sessions(), sort_by, search)
     figures = dict.fromkeys(["sessions", "transactions", "revenue", "aov", sort_by])
     return hits.select(*PLACE, "position", "tv_region", *figures)
 
@@ -79,23 +108,29 @@ def city_movers(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, period: Period = REPORTING_PERIOD
 ) -> DataFrame:
     """The cities that gained and lost most against the previous period."""
-    sessions = Dataset(spark, data_dir, warehouse).sessions(period.through(period.previous()))
+    sessions = Dataset(spark, data_dir, warehouse, period.through(period.previous())).sessions()
     return cities.movers(sessions, period, period.previous())
 
 
-def map_points(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def map_points(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, period: Period | None = None
+) -> DataFrame:
     """City bubbles and store markers for the map."""
-    data = Dataset(spark, data_dir, warehouse)
+    data = Dataset(spark, data_dir, warehouse, period)
     return maps.points(data.sessions(), data.territory_map(), data.table("stores"))
 
 
-def map_bubble_clusters(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def map_bubble_clusters(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, period: Period | None = None
+) -> DataFrame:
     """Neighbouring map cities merged into one bubble per conurbation."""
-    data = Dataset(spark, data_dir, warehouse)
+    data = Dataset(spark, data_dir, warehouse, period)
     return maps.bubbles(data.sessions(territories=False), data.territory_map())
 
 
-def store_catchment(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def store_catchment(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, period: Period | None = None
+) -> DataFrame:
     """Online traffic and sales in the cities nearest to each store."""
-    data = Dataset(spark, data_dir, warehouse)
+    data = Dataset(spark, data_dir, warehouse, period)
     return maps.catchments(data.sessions(territories=False), data.territory_map(), data.table("stores"))

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from regionlift.dataset import Dataset
+from regionlift.functions.dates import Period
 from regionlift.models.territory_suggestions import suggest_territories
 from regionlift.plans.build import refresh_window
 from regionlift.queries.defaults import TODAY
@@ -14,9 +15,9 @@ from regionlift.reports import export_quality, map_upkeep, mart_quality, orders,
 from regionlift.sources.export import daily_shards
 
 
-def export_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_quality_report(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
     """Per shard, the rows with each flaw that distorts the session build."""
-    return export_quality.flaws_per_shard(Dataset(spark, data_dir).export())
+    return export_quality.flaws_per_shard(Dataset(spark, data_dir, period=period).export())
 
 
 def export_calendar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,24 +25,24 @@ def export_calendar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_quality.calendar_gaps(Dataset(spark, data_dir).export())
 
 
-def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_arrival_profile(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
     """How many days events take to land, to judge the length of the refresh window."""
-    return export_quality.arrival_delays(Dataset(spark, data_dir).events())
+    return export_quality.arrival_delays(Dataset(spark, data_dir, period=period).events())
 
 
-def event_param_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_param_profile(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
     """The parameter keys that each event carries, and their value fields."""
-    return export_quality.parameter_profile(daily_shards(Dataset(spark, data_dir).export()))
+    return export_quality.parameter_profile(daily_shards(Dataset(spark, data_dir, period=period).export()))
 
 
-def session_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_filter(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
     """The events, purchases and revenue that miss the marts for lack of a session id."""
-    return export_quality.sessionless_events(Dataset(spark, data_dir).events())
+    return export_quality.sessionless_events(Dataset(spark, data_dir, period=period).events())
 
 
-def repeated_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeated_purchases(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
     """Orders reported more than once, and the revenue by which they inflate the marts."""
-    return orders.repeated(Dataset(spark, data_dir).events())
+    return orders.repeated(Dataset(spark, data_dir, period=period).events())
 
 
 def restatement_diff(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
@@ -57,15 +58,15 @@ def midnight_split_sessions(spark: SparkSession, data_dir: str, warehouse: str |
     return session_quality.midnight_splits(Dataset(spark, data_dir, warehouse).sessions(territories=False))
 
 
-def session_geo_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_geo_conflicts(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
     """Sessions seen in several places."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, data_dir, period=period)
     return session_quality.location_conflicts(data.events(), data.territory_map())
 
 
-def heavy_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+def heavy_visitors(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
     """Robots and shared browsers that could distort a territory's figures."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, data_dir, period=period)
     return visitors.heavy(data.events(), data.territory_map())
 
 
@@ -75,9 +76,11 @@ def map_validation(spark: SparkSession, data_dir: str, warehouse: str | None = N
     return map_upkeep.check_lines(data.table("city_territories"), data.households(), data.sessions(territories=False))
 
 
-def unmapped_cities(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def unmapped_cities(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, period: Period | None = None
+) -> DataFrame:
     """The work list for extending the map, busiest city first."""
-    data = Dataset(spark, data_dir, warehouse)
+    data = Dataset(spark, data_dir, warehouse, period)
     return map_upkeep.missing_cities(data.sessions(), data.territory_map())
 
 

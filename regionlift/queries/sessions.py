@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from regionlift.dataset import Dataset
+from regionlift.functions.dates import Period
 from regionlift.functions.numbers import present
 from regionlift.operators.events import SESSION_INPUTS
 from regionlift.operators.marts import CHANNEL_MART, LOCATION_MART
@@ -40,11 +41,15 @@ def channel_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return Dataset(spark, data_dir).sessions(territories=False).select(*SESSION_KEY, "channel")
 
 
-def geo_daily(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def geo_daily(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, period: Period | None = None
+) -> DataFrame:
     """The location mart: the measures per day, country, region, city and territory."""
-    return LOCATION_MART.build(Dataset(spark, data_dir, warehouse).sessions())
+    return LOCATION_MART.build(Dataset(spark, data_dir, warehouse, period).sessions())
 
 
-def geo_channel_daily(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def geo_channel_daily(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, period: Period | None = None
+) -> DataFrame:
     """The channel mart: the measures per day, territory and marketing channel."""
-    return CHANNEL_MART.build(Dataset(spark, data_dir, warehouse).sessions())
+    return CHANNEL_MART.build(Dataset(spark, data_dir, warehouse, period).sessions())

@@ -14,14 +14,18 @@ from regionlift.queries.defaults import FORECAST_START, HALO_BASELINE, REPORTING
 from regionlift.reports import anomalies, channels, trends, visitors
 
 
-def trend_by_territory(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def trend_by_territory(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, period: Period | None = None
+) -> DataFrame:
     """Daily, weekly and monthly series of every measure per territory."""
-    return trends.by_territory(Dataset(spark, data_dir, warehouse).sessions())
+    return trends.by_territory(Dataset(spark, data_dir, warehouse, period).sessions())
 
 
-def trend_by_nation(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def trend_by_nation(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, period: Period | None = None
+) -> DataFrame:
     """Daily, weekly and monthly series of every measure and rate per home nation."""
-    return trends.by_nation(Dataset(spark, data_dir, warehouse).sessions(territories=False))
+    return trends.by_nation(Dataset(spark, data_dir, warehouse, period).sessions(territories=False))
 
 
 def trend_yoy(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -33,7 +37,7 @@ def trend_pop(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, period: Period = REPORTING_PERIOD
 ) -> DataFrame:
     """Each day of a period beside the matching day of the period before, with running totals."""
-    sessions = Dataset(spark, data_dir, warehouse).sessions(period.through(period.previous()))
+    sessions = Dataset(spark, data_dir, warehouse, period.through(period.previous())).sessions()
     return trends.period_on_period(sessions, period)
 
 
@@ -45,13 +49,15 @@ def trend_comparison(
     metric: str = "users",
 ) -> DataFrame:
     """Any one measure, distinct users too, by day, week and month against the same days a year before."""
-    sessions = Dataset(spark, data_dir, warehouse).sessions(period.through(period.year_ago()))
+    sessions = Dataset(spark, data_dir, warehouse, period.through(period.year_ago())).sessions()
     return trends.compared_series(sessions, period, period.year_ago(), metric)
 
 
-def flight_overlay(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def flight_overlay(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, period: Period | None = None
+) -> DataFrame:
     """Each territory's daily figures, marked on air or not."""
-    data = Dataset(spark, data_dir, warehouse)
+    data = Dataset(spark, data_dir, warehouse, period)
     return trends.with_flights(data.sessions(), data.flights())
 
 
@@ -69,9 +75,11 @@ def territory_forecast(
     return forecast.weekly_forecast(data.daily_sessions(), data.territory_map(), data.flights(), start)
 
 
-def channel_mix_weekly(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def channel_mix_weekly(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, period: Period | None = None
+) -> DataFrame:
     """The weekly split of each territory's sessions and revenue over the channels."""
-    return channels.weekly_mix(Dataset(spark, data_dir, warehouse).sessions())
+    return channels.weekly_mix(Dataset(spark, data_dir, warehouse, period).sessions())
 
 
 def halo_index(
@@ -81,25 +89,33 @@ def halo_index(
     return channels.halo(Dataset(spark, data_dir, warehouse).sessions(), baseline)
 
 
-def source_medium_audit(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def source_medium_audit(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, period: Period | None = None
+) -> DataFrame:
     """The raw source and medium tags that feed each channel."""
-    return channels.tag_audit(Dataset(spark, data_dir, warehouse).sessions(territories=False))
+    return channels.tag_audit(Dataset(spark, data_dir, warehouse, period).sessions(territories=False))
 
 
-def rulebook_reclassification(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def rulebook_reclassification(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, period: Period | None = None
+) -> DataFrame:
     """The standard channels against those of an analyst's own rule table."""
-    data = Dataset(spark, data_dir, warehouse)
+    data = Dataset(spark, data_dir, warehouse, period)
     return channels.reclassification(data.sessions(territories=False), data.table("channel_rulebook"))
 
 
-def channel_removal_effects(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def channel_removal_effects(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, period: Period | None = None
+) -> DataFrame:
     """Purchases credited to channels across each visitor's whole run of sessions."""
-    return attribution.removal_effects(Dataset(spark, data_dir, warehouse).sessions(territories=False))
+    return attribution.removal_effects(Dataset(spark, data_dir, warehouse, period).sessions(territories=False))
 
 
-def period_users(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def period_users(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, period: Period | None = None
+) -> DataFrame:
     """True visitors per quarter, beside the overcount from adding up daily users."""
-    return visitors.per_quarter(Dataset(spark, data_dir, warehouse).sessions())
+    return visitors.per_quarter(Dataset(spark, data_dir, warehouse, period).sessions())
 
 
 def rolling_users(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -109,10 +125,10 @@ def rolling_users(spark: SparkSession, data_dir: str, warehouse: str | None = No
 
 def purchase_propensity(spark: SparkSession, data_dir: str, start: date = REPORTING_PERIOD.start) -> DataFrame:
     """The chance of buying of each session from `start` on, learned from the sessions before."""
-    data = Dataset(spark, data_dir)
 
     def features(period: Period) -> DataFrame:
-        return propensity.session_features(data.events(period), data.territory_map())
+        data = Dataset(spark, data_dir, period=period)
+        return propensity.session_features(data.events(), data.territory_map())
 
     model = propensity.PropensityModel.fit(features(Period.before(start)))
     return model.score(features(Period.since(start))).select(*SESSION_KEY, "bought", "score")

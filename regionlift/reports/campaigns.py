@@ -37,6 +37,7 @@ from regionlift.operators.sessions import identified
 from regionlift.operators.territories import mapped_territories, with_known_households
 
 HALO = "Halo"
+CARRYOVER_DAYS = (7, 14, 28)
 
 
 def check_flights(flights: DataFrame, territory_map: DataFrame) -> DataFrame:
@@ -118,7 +119,7 @@ def carryover(
     flights: DataFrame,
     history: Period | None,
     metrics: Sequence[str] = ("sessions", "transactions", "revenue"),
-    horizons: Sequence[int] = (7, 14, 28),
+    horizons: Sequence[int] = CARRYOVER_DAYS,
 ) -> DataFrame:
     """The uplift that remains in the days after each flight; `complete` if `history` covers them all."""
     values = _by_metric(arm_traffic(daily, flights, after=max(horizons)), metrics)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regionlift.functions.dates import Period, shard_day, shard_name
-from regionlift.sources import schemas
+from regionlift.sources import folders, schemas
 from regionlift.sources.tables import PartitionedTable
 
 INTRADAY_PREFIX = "intraday_"
@@ -52,9 +52,20 @@ def landed_before(export: DataFrame, moment: datetime) -> DataFrame:
     return export.where(F.col("landed_at") < moment)
 
 
+def open_shards(spark: SparkSession, path: str, period: Period) -> DataFrame:
+    """The period's daily shards of the export at `path`. If each has a folder, the others are not even listed."""
+    if next(folders.children(spark, path), "").startswith("table_suffix="):
+        return read_window(_by_shard(spark, path), period)
+    return shards_in(spark.read.schema(schemas.EXPORT).parquet(path), period)
+
+
 def shard_store(spark: SparkSession, root: str) -> PartitionedTable:
     """A copy of the export under `root`, with one folder per shard."""
-    return PartitionedTable(spark, f"{root}/export_shards", schemas.EXPORT, "table_suffix", large=True)
+    return _by_shard(spark, f"{root}/export_shards")
+
+
+def _by_shard(spark: SparkSession, path: str) -> PartitionedTable:
+    return PartitionedTable(spark, path, schemas.EXPORT, "table_suffix", large=True)
 
 
 def read_window(store: PartitionedTable, period: Period) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Collection, Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -21,14 +23,28 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
-def children(spark: SparkSession, path: str) -> list[str]:
-    """The names directly inside a folder, none if it is absent."""
+def children(spark: SparkSession, path: str) -> Iterator[str]:
+    """The names directly inside a folder, none if it is absent. Those that Spark treats as hidden are left out."""
     files, location = _locate(spark, path)
-    if not files.exists(location):
-        return []
-    return [status.getPath().getName() for status in files.listStatus(location)]
+    if files.exists(location):
+        names = (status.getPath().getName() for status in files.listStatus(location))
+        yield from (name for name in names if not name.startswith(("_", ".")))
 
 
 def touch(spark: SparkSession, path: str) -> None:
     files, location = _locate(spark, path)
     files.create(location).close()
+
+
+def watch(spark: SparkSession, paths: Collection[str]) -> Callable[[], list[str]]:
+    """Note one file in each folder, and return a function that names the folders which still hold theirs.
+
+    Every Spark write gives its files new names, so this tells which folders a write has passed over.
+    """
+    if not paths:
+        return lambda: []
+    files, _ = _locate(spark, next(iter(paths)))
+    location_of = spark._jvm.org.apache.hadoop.fs.Path
+    listings = {path: files.listStatus(location_of(path)) for path in paths}
+    witnesses = {path: listing[0].getPath() for path, listing in listings.items() if len(listing)}
+    return lambda: [path for path, witness in witnesses.items() if files.exists(witness)]

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,11 +28,14 @@ class Table:
 
     def exists(self) -> bool:
         """Whether a write has completed. A stopped one leaves only hidden files, which is not an empty table."""
-        return any(not name.startswith(("_", ".")) for name in folders.children(self.spark, self.path))
+        return any(folders.children(self.spark, self.path))
 
-    def read(self) -> DataFrame:
+    def require(self) -> None:
         if not self.exists():
             raise FileNotFoundError(f"The table {self.path} has not been written yet.")
+
+    def read(self) -> DataFrame:
+        self.require()
         return self._load([self.path])
 
     def read_or_empty(self) -> DataFrame:
@@ -86,30 +89,26 @@ class PartitionedTable(Table):
 
     def read_range(self, first: object, last: object) -> DataFrame:
         """The partitions whose value, as text, lies from `first` through `last`."""
+        self.require()
         return self.read(value for value in self.partitions() if str(first) <= value <= str(last))
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the table's whole content."""
-        self._swap_in(self._conform(rows), self._folders())
+        self._swap_in(self._conform(rows), self._folders().values())
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[object]) -> None:
         """Make `rows` the content of `partitions` and leave every other partition alone."""
         wanted = set(map(str, partitions))
         if wanted:
             inside = self._conform(rows).where(F.col(self.partition_by).cast("string").isin(sorted(wanted)))
-            self._swap_in(inside, {value: path for value, path in self._folders().items() if value in wanted})
+            self._swap_in(inside, [path for value, path in self._folders().items() if value in wanted])
 
-    def _swap_in(self, rows: DataFrame, outdated: Mapping[str, str]) -> None:
+    def _swap_in(self, rows: DataFrame, outdated: Collection[str]) -> None:
         """Write `rows`; each of the `outdated` partition folders that gets none is left with an empty file."""
-        spread, written = self._spread(rows), Observation()
-        if outdated:
-            spread = spread.observe(written, F.collect_set(self.partition_by).alias("values"))
-        arranged = spread.sortWithinPartitions(self.partition_by, *self.cluster_by)
+        passed_over = folders.watch(self.spark, outdated)
+        arranged = self._spread(rows).sortWithinPartitions(self.partition_by, *self.cluster_by)
         _overwriting(arranged, "dynamic").partitionBy(self.partition_by).parquet(self.path)
-
-        if outdated:
-            vanished = outdated.keys() - map(str, written.get["values"])
-            side_by_side(self.spark, self._write_empty, [outdated[value] for value in vanished])
+        side_by_side(self.spark, self._write_empty, passed_over())
 
     def _write_empty(self, folder: str) -> None:
         _overwriting(self._load([]).drop(self.partition_by), "static").parquet(folder)

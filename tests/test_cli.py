@@ -48,6 +48,37 @@ def test_a_warehouse_is_set_up_maintained_audited_and_queried(spark, tmp_path):
     assert run("reconcile", warehouse=warehouse.root) == 1
 
 
+def test_a_restated_copy_of_the_export_feeds_the_marts(spark, tmp_path):
+    restated = [event("purchase", days_on(-8), amount=6, notice_id=1)]
+    notices = [(1, restated[0]["table_suffix"], moment(DAY), None)]
+    tables = {"web_events": ROWS, "restated_events": restated, "restatement_notices": notices, **LISTS}
+    folders = {"data": write_tables(tmp_path / "data", **tables), "store": tmp_path / "store"}
+    with pytest.raises(SystemExit):
+        run("restate", **folders)
+
+    run("copy", "--period", days_on(-9), DAY, **folders)
+    run("restate", **folders)
+    run("build", today=DAY, warehouse=tmp_path / "warehouse", **folders)
+    assert_marts_of(Warehouse(spark, str(tmp_path / "warehouse")), restated + ROWS[1:])
+
+
+def test_days_with_late_events_are_found_by_the_stream_and_rebuilt(spark, tmp_path):
+    too_late = event(day=days_on(-8), user="bo", landed_at=moment(DAY))
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    run("build", today=DAY, data=write_tables(tmp_path / "early", web_events=ROWS, **LISTS), warehouse=warehouse.root)
+
+    later = write_tables(tmp_path / "later", web_events=[*ROWS, too_late])
+    run("stream", "late-routing", feed=f"{later}/web_events*", output=tmp_path / "routed")
+    run("rebuild", data=later, warehouse=warehouse.root, late_events=tmp_path / "routed")
+    assert_marts_of(warehouse, [*ROWS, too_late])
+
+
+def test_a_missing_input_table_is_named_without_a_traceback(spark, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        run("query", "first_touch", data=tmp_path)
+    assert "web_events.parquet does not exist." in capsys.readouterr().err
+
+
 def test_the_map_can_come_from_a_hand_edited_csv_file(spark, tmp_path):
     cities = tmp_path / "cities.csv"
     cities.write_text('line_no,region,city,tv_region,lat,lng\r\n1,North,"Bay, Old",A,51.5,-0.1\r\n')

@@ -13,7 +13,7 @@ from regionlift.plans.ingest import ExtractStore
 from regionlift.plans.restate import apply_restatements
 from regionlift.sources import flight_files
 from regionlift.sources.csv_files import read_csv, write_csv
-from regionlift.sources.export import read_window, shard_store
+from regionlift.sources.export import open_shards, shard_store
 from regionlift.sources.tables import PartitionedTable, Table
 from tests.builders import DAY, days_on, event, export, frame, moment, tuples
 from tests.comparing import assert_same_rows, data_files
@@ -61,7 +61,7 @@ def test_a_window_opens_only_its_daily_shards(spark, tmp_path):
     store = shard_store(spark, str(tmp_path))
     rows = [*(event(day=days_on(offset)) for offset in (-1, 0, 2, 3)), event(table_suffix="intraday_20250610")]
     store.replace(export(spark, rows))
-    window = read_window(store, Period(DAY, days_on(2)))
+    window = open_shards(spark, store.path, Period(DAY, days_on(2)))
     assert {Path(file).parent.name[-8:] for file in window.inputFiles()} == {"20250610", "20250612"}
     assert_same_rows(window, export(spark, rows[1:3]))
 

@@ -7,6 +7,7 @@ import pytest
 
 from regionlift.dataset import Dataset
 from regionlift.functions.dates import Period
+from regionlift.operators import channels
 from regionlift.queries import catalogue, definitions, markets, sessions
 from regionlift.reports import visitors
 from regionlift.runtime import SHARED_FOLDER_SETTING, materialize, side_by_side, stage
@@ -39,7 +40,8 @@ def test_rankings_are_cut_before_they_are_shuffled(spark, sample_dir):
 
 
 @pytest.mark.parametrize("name", ["geo_daily", "rulebook_reclassification", "campaign_uplift_interval"])
-def test_lookup_tables_too_large_to_broadcast_are_shuffled_instead(spark, awkward_dir, configure, name):
+def test_lookup_tables_too_large_to_broadcast_are_shuffled_instead(spark, awkward_dir, configure, monkeypatch, name):
+    monkeypatch.setattr(channels, "INLINE_TERMS", 0)
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     result = catalogue()[name](spark, awkward_dir)
     assert "Broadcast" not in physical_plan(result)

@@ -63,6 +63,20 @@ def test_midnight_cuts_a_visit_and_the_second_piece_has_its_own_touch(spark):
     ]
 
 
+def test_events_share_a_session_exactly_when_their_ids_are_spelled_alike(spark):
+    least = -(2**63)
+    visits = [("a", -1), ("a-", 1), ("a", 1), ("a-", -1), ("", 0), ("", least), (None, 0), (None, -7)]
+    rows = [event(user=user, sid=sid) for user, sid in [*visits, ("a", None), (None, None)]]
+    assert set(tuples(sessions_of(spark, rows), "session_id", "user_pseudo_id", "n_events")) == {
+        ("a--1", "a-", 2),
+        ("a-1", "a", 1),
+        ("a---1", "a-", 1),
+        ("-0", "", 1),
+        (f"-{least}", "", 1),
+        (None, None, 2),
+    }
+
+
 def test_territories_come_from_exact_home_places(spark):
     places = {
         "mapped": [BURFORD],

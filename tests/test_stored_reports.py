@@ -9,7 +9,7 @@ from regionlift.functions.dates import Period
 from regionlift.plans.build import store_map
 from regionlift.plans.dashboard import Release, Selection
 from regionlift.plans.warehouse import Warehouse
-from regionlift.queries import catalogue, definitions, jobs
+from regionlift.queries import campaigns, catalogue, definitions, jobs, markets
 from regionlift.sources.csv_files import read_csv
 from tests.builders import tuples
 from tests.comparing import assert_matches_statement, assert_same_rows, sql_rows
@@ -45,6 +45,26 @@ def test_a_report_on_the_warehouse_is_the_same_without_reading_the_export(spark,
     assert_matches_statement(result, definitions.statements()[name], awkward_dir)
 
 
+def test_a_period_narrows_a_report_and_the_days_that_it_opens(spark, awkward_dir, warehouse):
+    june = "FROM (SELECT tv_region, {measures} FROM labelled WHERE dt BETWEEN '2025-06-01' AND '2025-06-30' GROUP BY 1)"
+    for source in (None, warehouse):
+        result = markets.territory_metrics(spark, awkward_dir, source, JUNE)
+        assert_matches_statement(result, definitions.complete("SELECT *, {rates} " + june), awkward_dir)
+    assert all("/dt=2025-06-" in file for file in result.inputFiles())
+
+
+def test_a_period_picks_flights_without_changing_their_results(spark, awkward_dir, warehouse):
+    april = Period(date(2025, 4, 10), date(2025, 4, 11))
+    picked = campaigns.campaign_carryover(spark, awkward_dir, warehouse, april)
+    assert not any("/dt=2024-" in file for file in picked.inputFiles())
+    assert_same_rows(picked, campaigns.campaign_carryover(spark, awkward_dir, warehouse).where("flight_id = 4"))
+
+
+def test_a_mistyped_warehouse_is_an_error_and_not_an_empty_report(spark, awkward_dir, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        markets.territory_metrics(spark, awkward_dir, str(tmp_path), JUNE)
+
+
 def test_a_release_holds_all_tabs_for_one_selection(spark, awkward_dir, warehouse, tmp_path):
     folder = str(tmp_path)
     manifest = jobs.dashboard_extracts(spark, awkward_dir, warehouse, folder, JUNE, "users", "year_ago", True).collect()

@@ -26,13 +26,13 @@ HISTORY = [
 BURFORD_MOVED = [CITY_MAP[0], ("North", "Burford", "A", 52.0, 0.0)]
 
 
-def unused():
+def unused(*_):
     raise AssertionError("This mode must not open that input.")
 
 
 def set_up(warehouse, rows, since=days_on(-7)):
     spark = warehouse.spark
-    build.run(warehouse, lambda: export(spark, rows), lambda: city_map(spark), DAY, since=since)
+    build.run(warehouse, lambda _: export(spark, rows), lambda: city_map(spark), DAY, since=since)
 
 
 def files_of(warehouse, *days):
@@ -74,7 +74,7 @@ def test_map_only_wins_and_the_next_refresh_relabels_only_its_window(spark, ware
     assert tuples(warehouse.territory_map.read()) == BURFORD_MOVED
     assert files_of(warehouse, *warehouse.stored_days()) == before
 
-    build.run(warehouse, lambda: export(spark, HISTORY), unused, DAY, refresh_only=True)
+    build.run(warehouse, lambda _: export(spark, HISTORY), unused, DAY, refresh_only=True)
     burford = warehouse.mart(LOCATION_MART).read().where("city = 'Burford'")
     assert tuples(burford, "date", "tv_region") == [(days_on(-6), "B"), (days_on(-2), "A")]
 
