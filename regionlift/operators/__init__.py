@@ -1,8 +1,5 @@
 """DataFrame building blocks: from nested events to labelled sessions and marts, and what reports share.
 
-No operator carries a broadcast hint. Spark broadcasts a lookup table only while its size is under
+No lookup table carries a broadcast hint. Spark broadcasts one only while its size is under
 `spark.sql.autoBroadcastJoinThreshold`; beyond that it shuffles, and adaptive execution splits hot keys.
-
-The expressions that every query and micro-batch shares are built once per process, with `@cache`: each
-Column operation is a call into the JVM, and together they would take a second every time.
 """

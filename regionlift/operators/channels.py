@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cache, reduce
+from functools import reduce
 from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regionlift.functions.numbers import total
+from regionlift.functions.reuse import built_once
 from regionlift.operators.sessions import SESSION_KEY
 
 DIRECT, OTHER, UNASSIGNED = "Direct", "Other", "Unassigned"
@@ -77,7 +78,7 @@ def with_channel(sessions: DataFrame, rules: Sequence[Rule] = STANDARD_RULES) ->
     return _with_folded_tags(sessions).select(*sessions.columns, _channel(tuple(rules)))
 
 
-@cache
+@built_once
 def _channel(rules: tuple[Rule, ...]) -> Column:
     untagged = F.col("src").isNull() | (F.col("src") == DIRECT_SOURCE)
     return _first_match(rules, F.when(untagged, DIRECT).otherwise(OTHER)).alias("channel")

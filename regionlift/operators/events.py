@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regionlift.functions.dates import shard_day
 from regionlift.functions.numbers import AMOUNT_TYPE, rounded_total
 from regionlift.functions.params import ENGAGED_KEY, SESSION_ID_KEY, param
+from regionlift.functions.reuse import built_once
 
 # What the export writes where it does not know a location or an order number.
 NOT_SET = "(not set)"
@@ -28,7 +27,7 @@ def flatten(export: DataFrame) -> DataFrame:
     return export.select(*_flat_fields())
 
 
-@cache
+@built_once
 def _flat_fields() -> tuple[Column | str, ...]:
     return (
         shard_day("event_date").alias("dt"),

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regionlift.functions.numbers import quotient, rounded_total, total
+from regionlift.functions.reuse import built_once
 
 # The label of a row that covers every value of a column.
 ALL = "(all)"
@@ -43,7 +43,7 @@ def measure(name: str, where: Column | None = None) -> Column:
     return aggregate(F.col(source) if where is None else F.when(where, F.col(source)))
 
 
-@cache
+@built_once
 def measures(*names: str) -> tuple[Column, ...]:
     return tuple(measure(name).alias(name) for name in names)
 

@@ -65,4 +65,6 @@ def in_sequence(
             for name in lags
         },
     }
-    return blocks.join(carried, "_block").withColumns(shifted).drop("_block", "_offset")
+    # Hashing the block numbers would put several blocks in one task. `carried` has one row per task.
+    one_per_task = blocks.repartitionById(max(blocks.rdd.getNumPartitions(), 1), "_block")
+    return one_per_task.join(F.broadcast(carried), "_block").withColumns(shifted).drop("_block", "_offset")

@@ -7,12 +7,11 @@ the streaming job fold late events into stored sessions with the very same aggre
 
 from __future__ import annotations
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regionlift.functions.numbers import total
+from regionlift.functions.reuse import built_once
 from regionlift.operators.events import NOT_SET, is_named, is_purchase, purchase_amount
 
 SESSION_KEY = ("dt", "session_id")
@@ -43,7 +42,7 @@ def roll_up(events: DataFrame, *extras: Column) -> DataFrame:
     return merge_pieces(events.withColumns(_event_as_piece()), *extras)
 
 
-@cache
+@built_once
 def _event_as_piece() -> dict[str, Column]:
     return {
         "engaged": F.col("engaged").eqNullSafe("1").cast("int"),
@@ -71,7 +70,7 @@ def merge_pieces(pieces: DataFrame, *extras: Column) -> DataFrame:
     )
 
 
-@cache
+@built_once
 def _id_parts() -> tuple[Column, Column]:
     """Two values that are equal exactly when session ids are, but much cheaper to make and to sort by.
 
@@ -83,7 +82,7 @@ def _id_parts() -> tuple[Column, Column]:
     return digits.alias("_digits"), stem.alias("_stem")
 
 
-@cache
+@built_once
 def _merged_figures() -> tuple[Column, ...]:
     return (
         F.max("sid").alias("sid"),

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from regionlift.functions.reuse import built_once
 from regionlift.operators.events import NOT_SET
 
 # The home market, and the territories of traffic that the map cannot place.
@@ -57,18 +56,18 @@ def _with_map_entry(rows: DataFrame, territory_map: DataFrame) -> DataFrame:
     return rows.join(lookup, _at_map_place(), "left")
 
 
-@cache
+@built_once
 def _at_map_place() -> Column:
     """Part of the join rather than a filter, so that a foreign namesake stays and finds nothing."""
     return is_home() & (F.col("region") == F.col("_region")) & (F.col("city") == F.col("_city"))
 
 
-@cache
+@built_once
 def _territory() -> Column:
     return F.when(is_home(), F.coalesce("_tv_region", F.lit(UNMAPPED))).otherwise(ABROAD)
 
 
-@cache
+@built_once
 def is_home() -> Column:
     return F.col("country") == HOME_COUNTRY
 

@@ -13,6 +13,7 @@ from regionlift.models.synthetic_control import control_weights
 from regionlift.operators import sketches
 from regionlift.operators.calendar import span
 from regionlift.operators.flights import arm_days, running_in
+from regionlift.operators.segments import daily_segment_sessions
 from regionlift.reports import campaigns, planning, significance, visitors
 from regionlift.runtime import stage
 
@@ -55,6 +56,12 @@ def campaign_channel_uplift(
     return campaigns.uplift_by_channel(data.daily_sessions(by_channel=True), flights)
 
 
+def campaign_segment_uplift(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
+    """Each flight's session uplift by part of the day, by device, and among new and returning visitors."""
+    data, flights = _flights_in(period, Dataset(spark, data_dir))
+    return campaigns.uplift_by_segment(daily_segment_sessions(data.events(), data.territory_map()), flights)
+
+
 def campaign_territory_uplift(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, period: Period | None = None
 ) -> DataFrame:
@@ -101,7 +108,8 @@ def campaign_predicted_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each flight's uplift in predicted orders, for territories where real orders are too few to count."""
     data = Dataset(spark, data_dir)
     features = stage(propensity.session_features(data.events(), data.territory_map()).drop("session_id"), "features")
-    return campaigns.uplift_of(propensity.daily_orders(features), data.flights(), "predicted_orders")
+    days = campaigns.arm_traffic(propensity.daily_orders(features), data.flights())
+    return campaigns.compare_arms(days, figure="predicted_orders")
 
 
 def approx_flight_reach(

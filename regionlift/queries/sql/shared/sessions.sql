@@ -14,7 +14,7 @@ flat_events AS (
         user_pseudo_id || '-' || sid AS session_id,
         event_name = 'purchase' AS is_purchase,
         if(event_name = 'purchase', coalesce(ecommerce.purchase_revenue, 0), 0)::DECIMAL(38, 6) AS amount,
-        ecommerce.transaction_id, landed_at, table_suffix
+        ecommerce.transaction_id, device.category AS device, landed_at, table_suffix
     FROM source_rows
 ),
 rolled_up AS (

@@ -84,10 +84,10 @@ def with_uplift(cells: DataFrame, test: str = "test_flight", control: str = "con
     )
 
 
-def uplift_of(daily: DataFrame, flights: DataFrame, figure: str) -> DataFrame:
-    """Per valid flight: the four totals of any one column of `daily`, and the uplift that they show."""
+def compare_arms(days: DataFrame, by: Sequence[str] = (), figure: str = "sessions") -> DataFrame:
+    """Per flight and `by`: the four totals of a `figure` that rows of `arm_days` carry, and their uplift."""
     cells = (total(F.when(cell, F.col(figure))).alias(name) for name, cell in comparison_cells().items())
-    return with_uplift(arm_traffic(daily, flights).groupBy("flight_id").agg(*cells))
+    return with_uplift(days.groupBy("flight_id", *by).agg(*cells))
 
 
 def uplift(daily: DataFrame, flights: DataFrame, metrics: Sequence[str] = ADDITIVE) -> DataFrame:
@@ -140,10 +140,12 @@ def uplift_by_channel(daily_by_channel: DataFrame, flights: DataFrame) -> DataFr
     counts_for = F.when(channel.isin(*HALO_CHANNELS), F.array(channel, F.lit(HALO))).otherwise(F.array(channel))
     daily = daily_by_channel.withColumn("channel", F.explode(counts_for))
     days = arm_days(flights).withColumn("channel", F.explode(F.lit([*CHANNELS, HALO])))
-    cells = days.join(daily, ["tv_region", "date", "channel"], "left").groupBy("flight_id", "channel").agg(
-        *(add_up("sessions", cell).alias(name) for name, cell in comparison_cells().items())
-    )
-    return with_uplift(cells)
+    return compare_arms(days.join(daily, ["tv_region", "date", "channel"], "left"), ["channel"])
+
+
+def uplift_by_segment(daily_by_segment: DataFrame, flights: DataFrame) -> DataFrame:
+    """Session uplift per flight in each `dimension` and `segment` that either arm has sessions in."""
+    return compare_arms(arm_days(flights).join(daily_by_segment, ["tv_region", "date"]), ["dimension", "segment"])
 
 
 def uplift_by_territory(daily: DataFrame, flights: DataFrame, households: DataFrame) -> DataFrame:

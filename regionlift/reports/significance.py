@@ -18,9 +18,8 @@ from regionlift.operators.flights import (
     in_arm,
     valid_flights,
 )
-from regionlift.operators.measures import add_up
 from regionlift.operators.sessions import identified
-from regionlift.reports.campaigns import arm_traffic, member_totals, with_uplift
+from regionlift.reports.campaigns import arm_traffic, compare_arms, member_totals
 
 # Standard errors on either side of an estimate that hold 95% of a normal distribution.
 Z_95 = 1.96
@@ -122,10 +121,7 @@ def backtest(daily: DataFrame, flights: DataFrame, history: Period | None, weeks
         covered = (first >= history.start) & (last <= history.end)
 
     days = trials.where(covered).withColumn("date", F.date_sub("date", shift)).join(daily, ["tv_region", "date"])
-    cells = days.groupBy("flight_id", "weeks_back").agg(
-        *(add_up("sessions", cell).alias(name) for name, cell in comparison_cells().items())
-    )
-    spread = with_uplift(cells).groupBy("flight_id").agg(
+    spread = compare_arms(days, ["weeks_back"]).groupBy("flight_id").agg(
         F.count("uplift").alias("trials"), F.avg("uplift").alias("bias"), F.stddev_samp("uplift").alias("noise")
     )
     judged = valid_flights(flights).select("flight_id").join(spread, "flight_id", "left").fillna(0, ["trials"])
@@ -143,7 +139,4 @@ def without_visitors(sessions: DataFrame, flights: DataFrame, left_out: DataFram
     )
     days = arm_traffic(counted.withColumnRenamed("dt", "date"), flights)
     values = days.unpivot(["flight_id", "arm", "phase"], ["all", "ordinary"], "traffic", "sessions")
-    cells = values.groupBy("flight_id", "traffic").agg(
-        *(add_up("sessions", cell).alias(name) for name, cell in comparison_cells().items())
-    )
-    return with_uplift(cells)
+    return compare_arms(values, ["traffic"])

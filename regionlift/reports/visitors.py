@@ -21,15 +21,17 @@ BROADCAST_VISITORS = 2_000_000
 def per_quarter(sessions: DataFrame) -> DataFrame:
     """True visitor counts by territory and channel, beside the sum of the channel mart's daily users."""
     labels = ["tv_region", "channel"]
-    visitor_days = summarise(sessions, ["dt", *labels, "user_pseudo_id"], ["sessions"])
-    quarterly = visitor_days.withColumn("quarter", bucket("quarter", "dt"))
-    groupings = [["quarter", *labels], ["quarter", "tv_region"], ["quarter", "channel"], ["quarter"]]
-    counted = quarterly.groupingSets(groupings, "quarter", *labels).agg(
+    # A visitor has at most one row per channel-mart row here. With these in one partition, all four
+    # groupings count distinct users without a further shuffle, which grouping sets would need.
+    groups = summarise(sessions, ["dt", *labels, "user_pseudo_id"], ["sessions"]).repartition("user_pseudo_id")
+    for label in labels:
+        groups = groups.withColumn(label, F.explode(F.array(label, F.lit(ALL))))
+    counted = groups.groupBy(bucket("quarter", "dt").alias("quarter"), *labels).agg(
         F.sum("sessions").alias("sessions"),
         F.count_distinct("user_pseudo_id").alias("users"),
         F.count("user_pseudo_id").alias("summed_daily_users"),
     )
-    return counted.fillna(ALL, labels).withColumn("overcount", quotient("summed_daily_users", "users"))
+    return counted.withColumn("overcount", quotient("summed_daily_users", "users"))
 
 
 def rolling(sessions: DataFrame, lengths: Sequence[int] = (1, 7, 28)) -> DataFrame:

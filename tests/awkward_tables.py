@@ -43,8 +43,8 @@ _NAMES = ["page_view", "page_view", "view_item", "first_visit", "session_start",
 _AMOUNTS = [None, 0.0, 0.1, 1.005, -1.005, 0.004999, 19.99, -19.99, 250.0, 4_000_000_000.125]
 
 
-def build() -> dict[str, list]:
-    dice = random.Random(7)
+def build(seed: int = 7) -> dict[str, list]:
+    dice = random.Random(seed)
     events = [row for _ in range(260) for row in _visit(dice, dice.choice(_DAYS))]
     events += [event(day=date(2025, 6, 1), user="robot", sid=5, at=second) for second in range(60)]
     events += [event(day=date(2025, 6, 2), user="lurker", sid=None, at=second) for second in range(50)]

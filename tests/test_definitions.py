@@ -1,4 +1,4 @@
-"""Every query that SQL can state returns what its statement returns."""
+"""Every query that SQL can state returns what its statement returns, and no query minds an empty export."""
 
 import re
 
@@ -6,22 +6,32 @@ import pytest
 
 from regionlift.queries import catalogue, definitions
 from tests.comparing import assert_matches_statement, physical_plan
+from tests.overlapping import started_together
 
 STATEMENTS = definitions.statements()
 ALL_PAIRS_OR_ROW_BY_ROW = "CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
 
 
+@pytest.fixture(scope="module")
+def checks(request, spark):
+    def check(name, data_dir):
+        result = catalogue()[name](spark, data_dir)
+        assert not re.search(ALL_PAIRS_OR_ROW_BY_ROW, physical_plan(result))
+        if name in STATEMENTS:
+            assert_matches_statement(result, STATEMENTS[name], data_dir)
+        else:
+            result.collect()
+
+    yield from started_together(request, check)
+
+
+@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_statement(spark, data_dir, name):
-    result = catalogue()[name](spark, data_dir)
-    assert not re.search(ALL_PAIRS_OR_ROW_BY_ROW, physical_plan(result))
-    assert_matches_statement(result, STATEMENTS[name], data_dir)
+def test_query_matches_its_statement(checks, name, folder):
+    checks[name, folder].result()
 
 
+@pytest.mark.parametrize("folder", ["no_traffic_dir"])
 @pytest.mark.parametrize("name", catalogue())
-def test_query_copes_without_any_traffic(spark, no_traffic_dir, name):
-    result = catalogue()[name](spark, no_traffic_dir)
-    if name in STATEMENTS:
-        assert_matches_statement(result, STATEMENTS[name], no_traffic_dir)
-    else:
-        result.collect()
+def test_query_copes_without_any_traffic(checks, name, folder):
+    checks[name, folder].result()

@@ -8,7 +8,7 @@ import pytest
 from regionlift.dataset import Dataset
 from regionlift.functions.dates import Period
 from regionlift.operators import channels
-from regionlift.queries import catalogue, definitions, markets, sessions
+from regionlift.queries import catalogue, definitions, markets, sessions, traffic
 from regionlift.reports import visitors
 from regionlift.runtime import SHARED_FOLDER_SETTING, materialize, side_by_side, stage
 from regionlift.sources.export import shards_in
@@ -28,6 +28,12 @@ def test_sessions_are_combined_before_their_only_shuffle(spark, sample_dir):
     assert "partial_min" in before_shuffle
 
 
+def test_visitors_are_not_shuffled_again_for_every_grouping(spark, sample_dir):
+    above_the_groupings = physical_plan(traffic.period_users(spark, sample_dir)).partition("Generate")[0]
+    (shuffle,) = re.findall("Exchange.*", above_the_groupings)
+    assert "user_pseudo_id" not in shuffle
+
+
 def test_a_window_of_shards_reaches_the_scan(spark, sample_dir, configure):
     configure({"spark.sql.maxMetadataStringLength": "2000"})
     plan = physical_plan(shards_in(Dataset(spark, sample_dir).export(), Period(DAY, days_on(4))))
