@@ -20,12 +20,14 @@ from regionlift.operators.measures import MEASURES, RATES
 from regionlift.operators.territories import apply_edits, build_map
 from regionlift.plans import build
 from regionlift.plans.dashboard import COMPARISONS
+from regionlift.plans.flight_exchange import FlightBook
 from regionlift.plans.relabel import relabel_history
 from regionlift.plans.repair import repair_stale_days
 from regionlift.plans.restate import apply_restatements
 from regionlift.plans.warehouse import Warehouse
 from regionlift.queries import catalogue, jobs
 from regionlift.runtime import build_session
+from regionlift.sources import flight_files
 from regionlift.sources.csv_files import read_csv, write_csv
 from regionlift.sources.export import open_shards, shard_store
 from regionlift.sources.schemas import INPUT_TABLES
@@ -150,6 +152,16 @@ def _restate(spark: SparkSession, options: argparse.Namespace) -> None:
     shards.dropna(subset="notice_id").orderBy("table_suffix").show(options.rows)
 
 
+def _flights(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Import colleagues' JSON files of flights into the warehouse, and export all flights for sharing."""
+    book = FlightBook(spark, options.warehouse)
+    if options.data:
+        book.start_with(Dataset(spark, options.data).flights())
+    book.merge(flight_files.read_files(spark, options.files))
+    log.info("Set aside %d files and objects in %s.", book.rejects.read().count(), book.rejects.path)
+    log.info("Exported revision %d to %s.", book.revision(), book.export())
+
+
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
     """Publish the data behind the dashboard as a new release."""
     chosen = (Period(*options.period), options.metric, options.comparison, options.csv)
@@ -206,6 +218,7 @@ def _parser() -> argparse.ArgumentParser:
         "warehouse": "folder of the stored map, sessions and marts",
         "output": "folder to write into",
         "store": "folder that holds the stored copy of the export",
+        "files": "folder of JSON files of flights",
         "feed": "folder into which files arrive",
     }
 
@@ -246,6 +259,8 @@ def _parser() -> argparse.ArgumentParser:
     option = command("restate", _restate, ["data", "store"])
     option("--rows", type=int, default=50, help="shards to show")
 
+    command("flights", _flights, ["files", "warehouse"], ["data"])
+
     option = command("publish", _publish, ["data", "output"], ["warehouse"])
     option("--period", required=True, **period)
     option("--metric", choices=MEASURES, default="revenue")

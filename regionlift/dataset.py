@@ -15,6 +15,7 @@ from regionlift.operators.measures import add_up, daily_totals
 from regionlift.operators.sessions import roll_up
 from regionlift.operators.sketches import VISITOR_SUMMARIES
 from regionlift.operators.territories import apply_edits, build_map
+from regionlift.plans.flight_exchange import FlightBook
 from regionlift.plans.warehouse import Warehouse
 from regionlift.sources.export import daily_shards, dated_in, open_shards
 from regionlift.sources.schemas import INPUT_TABLES
@@ -86,6 +87,9 @@ class Dataset:
         return apply_edits(build_map(self.table("city_territories")), self.table("map_edits"))
 
     def flights(self) -> DataFrame:
+        """The flights imported into the warehouse, if any have been; otherwise those of the input table."""
+        if self.warehouse and (book := FlightBook(self.spark, self.warehouse)).revision():
+            return book.flights().drop("file_id")
         return self.table("flights")
 
     def households(self) -> DataFrame:

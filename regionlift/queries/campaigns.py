@@ -18,9 +18,9 @@ from regionlift.reports import campaigns, planning, significance, visitors
 from regionlift.runtime import stage
 
 
-def flight_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def flight_validation(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Unusable dates or arms, unknown territories, and controls that another flight put on air."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, data_dir, warehouse)
     return campaigns.check_flights(data.flights(), data.territory_map())
 
 

@@ -12,6 +12,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from regionlift.sources import folders
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -56,12 +58,13 @@ def _single_machine_settings(cores: int) -> dict[str, str]:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any one of them."""
     context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    in_use = context.getCheckpointDir()
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
     if folder is None:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that the whole cluster shares.")
         folder = tempfile.mkdtemp(prefix="regionlift-")
-    if context.getCheckpointDir() is None:
+    if not f"{in_use}/".startswith(f"{folders.absolute(spark, folder)}/"):
         context.setCheckpointDir(folder)
     return folder
 

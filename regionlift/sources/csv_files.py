@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from regionlift.sources import folders
+
 # RFC 4180 quoting. Blanks are kept, empty text is written as "" and null as nothing at all.
 _DIALECT = {
     "header": "true",
@@ -30,7 +32,7 @@ def write_csv(view: DataFrame, folder: str, name: str) -> str:
     if not name.isidentifier():
         raise ValueError(f"{name!r} cannot name an export.")
     lists = {field.name: F.to_json(field.name) for field in view.schema if isinstance(field.dataType, ArrayType)}
-    path = f"{folder}/{name}"
+    path = folders.replaceable(view.sparkSession, f"{folder}/{name}", ".csv")
     view.withColumns(lists).hint("rebalance").write.mode("overwrite").options(**_DIALECT).csv(path, lineSep="\n")
     return path
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from regionlift.functions import json_values
 from regionlift.functions.dates import strict_date
+from regionlift.sources import folders
 
 # Column names of a flight, and the names that the files give them.
 _FILE_NAMES = {
@@ -56,7 +57,8 @@ def write_files(flights: DataFrame, path: str) -> None:
     entry = F.struct(*(F.col(column).alias(name) for column, name in _FILE_NAMES.items()))
     body = F.to_json(F.sort_array(F.collect_list(entry)), {"dateFormat": _DATE_PATTERN})
     bodies = flights.groupBy(F.floor(F.col("flight_id") / _IDS_PER_FILE)).agg(body.alias("body"))
-    bodies.select("body").write.mode("overwrite").option("maxRecordsPerFile", 1).text(path)
+    writer = bodies.select("body").write.mode("overwrite").option("maxRecordsPerFile", 1)
+    writer.text(folders.replaceable(flights.sparkSession, path, ".txt"))
 
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:

@@ -31,6 +31,14 @@ def children(spark: SparkSession, path: str) -> Iterator[str]:
         yield from (name for name in names if not name.startswith(("_", ".")))
 
 
+def replaceable(spark: SparkSession, path: str, extension: str) -> str:
+    """`path`, after making sure that it holds nothing but the files of an earlier write of the same kind."""
+    for name in children(spark, path):
+        if not (name.startswith("part-") and name.endswith(extension)):
+            raise ValueError(f"Will not replace {path}: it holds {name}, which is no earlier output of this kind.")
+    return path
+
+
 def touch(spark: SparkSession, path: str) -> None:
     files, location = _locate(spark, path)
     files.create(location).close()

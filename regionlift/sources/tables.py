@@ -44,7 +44,7 @@ class Table:
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the table's whole content. They must not be read from the table itself."""
-        _overwriting(self._conform(rows), "static").parquet(self.path)
+        _overwriting(self._conform(rows), "static").parquet(folders.replaceable(self.spark, self.path, ".parquet"))
 
     def _load(self, paths: list[str]) -> DataFrame:
         reader = self.spark.read.schema(self.schema)

@@ -18,6 +18,7 @@ from regionlift.sources.tables import PartitionedTable
 from regionlift.streaming.feed import Feed, progress_folder
 from regionlift.streaming.upsert import upsert
 
+_STATE_PARTITIONS = 4
 _KEY = ["hour_start", "tv_region"]
 _FIGURES = ["n_events", "session_starts", "purchases", "revenue"]
 _SCHEMA = """
@@ -41,9 +42,12 @@ class HourlyResponse:
         """Count in streaming state and store the hours that each batch changes.
 
         The state is one row per hour and territory whatever the traffic, so it is kept without a
-        watermark and no row is ever too late.
+        watermark and no row is ever too late. Every batch writes a file per partition of the state,
+        so the stream runs in a session of its own, with few partitions.
         """
-        events = flatten(feed.read(self.spark, schemas.EXPORT).where(is_intraday())).dropna(subset="event_timestamp")
+        session = self.spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", _STATE_PARTITIONS)
+        events = flatten(feed.read(session, schemas.EXPORT).where(is_intraday())).dropna(subset="event_timestamp")
         hour = F.window(F.timestamp_micros("event_timestamp"), "1 hour").alias("hour")
         hours = with_territory(events, territory_map).groupBy(hour, "tv_region").agg(
             F.count("*").alias("n_events"),

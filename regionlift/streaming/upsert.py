@@ -23,17 +23,15 @@ def upsert(
     merged rows are first written aside and marked with the batch. A replay that finds the mark only
     copies them into the table again.
     """
+    # The batch is read even on a replay, as a query with streaming state commits that state only then.
+    arrived = Table(table.spark, f"{progress}/arrived", changes.schema.toDDL())
+    arrived.replace(changes)
+
     pending = Table(table.spark, f"{progress}/pending", table.schema)
     mark = f"{pending.path}/_BATCH_{batch_id}"
-    if folders.exists(table.spark, mark):
-        # A query with streaming state commits that state only while its batch is being read.
-        changes.write.format("noop").mode("append").save()
-    else:
-        changes.persist()
-        try:
-            pending.replace(merge(table.read(distinct_values(changes, table.partition_by)), changes))
-        finally:
-            changes.unpersist()
+    if not folders.exists(table.spark, mark):
+        rows = arrived.read()
+        pending.replace(merge(table.read(distinct_values(rows, table.partition_by)), rows))
         folders.touch(table.spark, mark)
 
     merged = pending.read()

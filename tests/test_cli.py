@@ -1,6 +1,7 @@
 """The command line, from first setup to an exported report."""
 
 import csv
+import json
 
 import pytest
 
@@ -73,6 +74,19 @@ def test_days_with_late_events_are_found_by_the_stream_and_rebuilt(spark, tmp_pa
     assert_marts_of(warehouse, [*ROWS, too_late])
 
 
+def test_reports_use_the_flights_imported_into_the_warehouse(spark, tmp_path):
+    data = write_tables(tmp_path / "data", flights=[(1, "undated", None, None, ["A"], ["B"])], **LISTS)
+    shared = [{"id": 2, "start": "2025-06-09", "end": "2025-06-10", "test": ["B"], "control": ["A"]}]
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "june.json").write_text(json.dumps(shared, indent=2))
+
+    warehouse = str(tmp_path / "warehouse")
+    run("build", "--map-only", data=data, warehouse=warehouse)
+    run("flights", files=tmp_path / "inbox", data=data, warehouse=warehouse)
+    checked = catalogue()["flight_validation"](spark, data, warehouse)
+    assert tuples(checked, "flight_id", "status") == [(1, "bad_dates"), (2, "valid")]
+
+
 def test_a_missing_input_table_is_named_without_a_traceback(spark, tmp_path, capsys):
     with pytest.raises(SystemExit):
         run("query", "first_touch", data=tmp_path)

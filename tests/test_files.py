@@ -102,6 +102,12 @@ def test_an_export_name_cannot_point_outside_its_folder(spark, tmp_path):
         write_csv(spark.range(1), str(tmp_path), "..")
 
 
+def test_an_export_never_replaces_a_stored_table_of_its_name(spark, tmp_path, table):
+    with pytest.raises(ValueError, match="Will not replace"):
+        write_csv(spark.range(1), str(tmp_path), "counts")
+    assert table.read().count() == 3
+
+
 def test_loading_extracts_again_adds_only_new_lines(spark, tmp_path):
     good = json.dumps({"event_date": "20250610", "event_timestamp": "12", "event_name": 5, "geo": {"city": "É"}})
     lines = [(1, "a", good), (2, "a", good), (3, "a", good[:-1]), (4, "a", '{"event_date": 20250610}'), (5, "b", None)]

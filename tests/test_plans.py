@@ -2,6 +2,8 @@
 
 import re
 from pathlib import Path
+from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
@@ -10,7 +12,7 @@ from regionlift.functions.dates import Period
 from regionlift.operators import channels
 from regionlift.queries import catalogue, definitions, markets, sessions, traffic
 from regionlift.reports import visitors
-from regionlift.runtime import SHARED_FOLDER_SETTING, materialize, side_by_side, stage
+from regionlift.runtime import SHARED_FOLDER_SETTING, materialize, shared_folder, side_by_side, stage
 from regionlift.sources.export import shards_in
 from tests.builders import DAY, days_on
 from tests.comparing import assert_matches_statement, physical_plan
@@ -61,14 +63,21 @@ def test_more_heavy_visitors_than_can_be_broadcast_give_the_same_report(spark, a
     assert_matches_statement(result, definitions.statements()["heavy_visitors"], awkward_dir)
 
 
-def test_intermediate_results_lie_in_the_shared_folder(spark):
-    shared = spark.conf.get(SHARED_FOLDER_SETTING)
-    before = set(Path(shared).glob("*/rdd-*"))
+def test_intermediate_results_lie_in_the_folder_that_the_session_names(spark, tmp_path):
+    spark.sparkContext.setCheckpointDir(str(tmp_path))
+    shared = urlparse(spark.conf.get(SHARED_FOLDER_SETTING, None) or str(tmp_path)).path
     checkpointed = materialize(spark.range(3))
-    assert set(Path(shared).glob("*/rdd-*")) - before
+    in_use = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    assert in_use.is_relative_to(shared) and list(in_use.glob("rdd-*"))
     assert all(shared in file for file in stage(checkpointed, "numbers").inputFiles())
 
 
+def test_a_cluster_never_falls_back_to_a_folder_on_one_machine():
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
+        shared_folder(cluster)
+
+
 def test_a_failing_job_lets_those_beside_it_finish(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):

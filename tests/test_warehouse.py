@@ -12,7 +12,7 @@ from regionlift.plans import build
 from regionlift.plans.relabel import relabel_history
 from regionlift.plans.repair import repair_stale_days, stale_days
 from regionlift.plans.warehouse import Warehouse
-from tests.builders import BURFORD, CITY_MAP, DALE, DAY, city_map, days_on, event, export, moment, tuples
+from tests.builders import BURFORD, CITY_MAP, DALE, DAY, city_map, days_on, event, export, moment, sessions_of, tuples
 from tests.comparing import assert_marts_of, data_files
 from tests.stopping import stopped_before_writing
 
@@ -125,6 +125,14 @@ def test_relabelling_rewrites_only_affected_days_and_survives_a_stop(spark, ware
     assert files_of(warehouse, days_on(-7), days_on(-1)) == unaffected
 
 
+def test_relabelling_does_not_empty_days_whose_sessions_are_not_stored(spark, tmp_path):
+    marts_only = Warehouse(spark, str(tmp_path))
+    marts_only.replace_mart_days(sessions_of(spark, HISTORY), Period(days_on(-7), DAY).dates())
+    with pytest.raises(FileNotFoundError, match="2025-06-04, 2025-06-08"):
+        relabel_history(marts_only, city_map(spark, BURFORD_MOVED))
+    assert_marts_of(marts_only, HISTORY)
+
+
 @pytest.mark.parametrize("table", ["sessions", CHANNEL_MART.name])
 def test_repair_finds_late_corrected_and_withdrawn_days_and_survives_a_stop(spark, warehouse, table):
     corrected = event("purchase", days_on(-6), sid=2, place=BURFORD, amount=10.000001)
