@@ -49,6 +49,7 @@ _QUERY_OPTIONS = (
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status."""
     parser = _parser()
     options = parser.parse_args(argv)
     if options.command == "list":
@@ -74,26 +75,28 @@ def _shards(spark: SparkSession, options: argparse.Namespace, period: Period) ->
     return Dataset(spark, options.data).shards(period)
 
 
-def _build(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Store the map and backfill the marts, or do only the map, or only a refresh."""
-    data, warehouse = Dataset(spark, options.data), Warehouse(spark, options.warehouse)
+def _map(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    data = Dataset(spark, options.data)
+    if options.city_list:
+        listed = build_map(read_csv(spark, options.city_list, INPUT_TABLES["city_territories"]))
+    else:
+        listed = data.territory_map()
+    return apply_edits(listed, data.table("map_edits")) if options.with_edits else listed
 
-    def read_map() -> DataFrame:
-        if options.city_list:
-            listed = build_map(read_csv(spark, options.city_list, INPUT_TABLES["city_territories"]))
-        else:
-            listed = data.territory_map()
-        return apply_edits(listed, data.table("map_edits")) if options.with_edits else listed
 
+def _build(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Store the map and backfill the marts, or do only the map, or only a refresh."""
+    warehouse = Warehouse(spark, options.warehouse)
     build.run(
         warehouse,
         partial(_shards, spark, options),
-        read_map,
+        partial(_map, spark, options),
         options.today,
         map_only=options.map_only,
         refresh_only=options.refresh,
         days=options.days,
         since=options.since,
+        keep_sessions=not options.marts_only,
     )
     if options.namespace:
         warehouse.register(options.namespace)
@@ -123,8 +126,8 @@ def _rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _relabel(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Carry the edited map through all stored history."""
-    days = relabel_history(Warehouse(spark, options.warehouse), Dataset(spark, options.data).edited_map())
+    """Store a changed map and carry it through all stored history."""
+    days = relabel_history(Warehouse(spark, options.warehouse), _map(spark, options))
     log.info("Relabelled %d days.", len(days))
 
 
@@ -229,15 +232,19 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument(f"--{folder}", required=folder in required, metavar="FOLDER", help=folders[folder])
         return sub.add_argument
 
+    def map_options(option: Callable) -> None:
+        option("--city-list", metavar="CSV", help="take the city list from this file, not from the input tables")
+        option("--with-edits", action="store_true", help="apply the map edits to the city list")
+
     option = command("build", _build, ["data", "warehouse"], ["store"])
     option("--map-only", action="store_true", help="only replace the stored map; wins over --refresh")
     option("--refresh", action="store_true", help="only rebuild today and the --days before it")
     option("--days", type=int, default=REFRESH_DAYS, help="days before today that a refresh covers")
     option("--today", default=today, help="default: today in UTC", **day)
     option("--since", default=build.HISTORY_START, help="first day of a backfill", **day)
-    option("--city-list", metavar="CSV", help="take the city list from this file, not from the input tables")
+    option("--marts-only", action="store_true", help="set up a new warehouse without the session table")
     option("--namespace", help="also offer the stored tables as SQL views in this catalog namespace")
-    option("--with-edits", action="store_true", help="apply the map edits to the city list")
+    map_options(option)
 
     option = command("scheduled", _scheduled, ["data", "warehouse"], ["store"])
     option("--run-date", default=today, help="default: today in UTC", **day)
@@ -250,7 +257,7 @@ def _parser() -> argparse.ArgumentParser:
     option = command("repair", _repair, ["data", "warehouse"], ["store"])
     option("--period", required=True, help="days to check", **period)
 
-    command("relabel", _relabel, ["data", "warehouse"])
+    map_options(command("relabel", _relabel, ["data", "warehouse"]))
     command("reconcile", _reconcile, ["warehouse"])
 
     option = command("copy", _copy, ["data", "store"])

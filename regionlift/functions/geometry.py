@@ -17,6 +17,7 @@ def on_globe(lat: str = "lat", lng: str = "lng") -> Column:
 
 
 def distance_km(lat: str, lng: str, other_lat: str, other_lng: str) -> Column:
+    """The great-circle distance between two points given in degrees."""
     def haversine(first: str, second: str) -> Column:
         return F.pow(F.sin(F.radians(F.col(second) - F.col(first)) / 2), 2)
 

@@ -32,6 +32,7 @@ def quotient(dividend: Column | str, divisor: Column | str) -> Column:
 
 
 def growth(value: Column | str, before: Column | str) -> Column:
+    """The change from `before` as a share of it: 0.1 for a tenth more."""
     return quotient(value, before) - 1
 
 

@@ -21,6 +21,7 @@ def param(key: str, field: str) -> Column:
 
 
 def param_is_repeated(key: str) -> Column:
+    """Whether the first and the last entry with `key` are different entries."""
     keys = F.col("event_params.key")
     first, last_from_end = F.array_position(keys, key), F.array_position(F.reverse(keys), key)
     return (first > 0) & (first + last_from_end <= F.size(keys))

@@ -33,6 +33,7 @@ def valid_flights(flights: DataFrame) -> DataFrame:
 
 
 def running_in(flights: DataFrame, period: Period) -> DataFrame:
+    """The flights that have at least one day in `period`."""
     return flights.where((F.col("start_date") <= period.end) & (F.col("end_date") >= period.start))
 
 
@@ -80,6 +81,7 @@ def aired_around(flights: DataFrame, before: int) -> DataFrame:
 
 
 def in_arm(arm: str, phase: str | None = None) -> Column:
+    """The rows of `arm_days` that belong to an arm and, if one is given, a phase."""
     chosen = F.col("arm") == arm
     return chosen if phase is None else chosen & (F.col("phase") == phase)
 

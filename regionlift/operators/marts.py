@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from regionlift.operators.channels import with_channel
 from regionlift.operators.measures import ALL, MEASURES, measures
 from regionlift.operators.sessions import roll_up
 from regionlift.operators.territories import with_territory
+from regionlift.runtime import materialize
 
 
 @dataclass(frozen=True)
@@ -35,6 +37,7 @@ class Mart:
         return list(measures(*self.measures))
 
     def build(self, sessions: DataFrame) -> DataFrame:
+        """The mart's rows, from labelled sessions."""
         return present(sessions.groupBy(F.col("dt").alias("date"), *self.labels).agg(*self.aggregates()))
 
 
@@ -49,6 +52,7 @@ MARTS = (LOCATION_MART, CHANNEL_MART)
 
 
 def label(sessions: DataFrame, territory_map: DataFrame) -> DataFrame:
+    """Add each session's `tv_region` and `channel`."""
     return with_channel(with_territory(sessions, territory_map))
 
 
@@ -57,9 +61,33 @@ def classify(events: DataFrame, territory_map: DataFrame) -> DataFrame:
     return label(roll_up(events), territory_map)
 
 
+def build_each(sessions: DataFrame, marts: Sequence[Mart]) -> dict[Mart, DataFrame]:
+    """The rows of several marts. Each reads `sessions` for itself, so these should be stored."""
+    return {mart: mart.build(sessions) for mart in marts}
+
+
+def build_together(sessions: DataFrame, marts: Sequence[Mart]) -> dict[Mart, DataFrame]:
+    """The rows of several marts of plain measures, from a single pass over `sessions`."""
+    labels = _labels_of(marts)
+    groupings = [["date", *mart.labels] for mart in marts]
+    groups = sessions.withColumnRenamed("dt", "date").groupingSets(groupings, "date", *labels)
+    rows = materialize(present(groups.agg(*measures(*MEASURES))))
+
+    def own_rows(mart: Mart) -> DataFrame:
+        # Sessions have no null labels, so a null marks a label that the row was not grouped by.
+        is_own = reduce(and_, (F.col(name).isNotNull() == (name in mart.labels) for name in labels))
+        return rows.where(is_own).selectExpr("date", *mart.labels, *mart.measures)
+
+    return {mart: own_rows(mart) for mart in marts}
+
+
+def _labels_of(marts: Sequence[Mart]) -> list[str]:
+    return list(dict.fromkeys(name for mart in marts for name in mart.labels))
+
+
 def stack(contents: Mapping[Mart, DataFrame]) -> DataFrame:
     """The rows of several marts in one table; labels that a mart lacks read `(all)`, measures null."""
-    labels = list(dict.fromkeys(name for mart in MARTS for name in mart.labels))
+    labels = _labels_of(MARTS)
 
     def widened(mart: Mart, rows: DataFrame) -> DataFrame:
         return rows.select(

@@ -49,10 +49,12 @@ def measures(*names: str) -> tuple[Column, ...]:
 
 
 def summarise(sessions: DataFrame, by: Sequence[Column | str], names: Sequence[str] = MEASURES) -> DataFrame:
+    """One row per group that has a session, with the named measures."""
     return sessions.groupBy(*by).agg(*measures(*names))
 
 
 def with_rates(measured: DataFrame, names: Sequence[str] = tuple(RATES)) -> DataFrame:
+    """Add rates to rows that have the measures. They come from totals, never from averaging other rates."""
     return measured.withColumns({name: quotient(*RATES[name]) for name in names})
 
 

@@ -1 +1 @@
-"""Batch jobs that write tables. Each can be stopped at any point and simply run again."""
+"""Batch jobs that write tables. One that was stopped can simply be run again."""

@@ -35,6 +35,7 @@ def run(
     refresh_only: bool = False,
     days: int = REFRESH_DAYS,
     since: date = HISTORY_START,
+    keep_sessions: bool = True,
 ) -> None:
     """Store the map and backfill from `since` through yesterday, or do only the map, or only a refresh.
 
@@ -48,7 +49,7 @@ def run(
         history = Period(since, today - timedelta(days=1))
         shards = read_shards(history)
         store_map(warehouse, read_map())
-        backfill(warehouse, shards, history)
+        backfill(warehouse, shards, history, keep_sessions)
 
 
 def store_map(warehouse: Warehouse, territory_map: DataFrame) -> int:
@@ -59,10 +60,10 @@ def store_map(warehouse: Warehouse, territory_map: DataFrame) -> int:
     return mappings
 
 
-def backfill(warehouse: Warehouse, export: DataFrame, period: Period) -> None:
-    """Replace the sessions and the marts with those of the period's shards."""
+def backfill(warehouse: Warehouse, export: DataFrame, period: Period, keep_sessions: bool = True) -> None:
+    """Replace the marts, and the sessions where they are kept, with those of the period's shards."""
     log.info("Backfilling %s to %s.", period.start, period.end)
-    warehouse.replace_all(_sessions(warehouse, dated_in(shards_in(export, period), period)))
+    warehouse.replace_all(_sessions(warehouse, dated_in(shards_in(export, period), period)), keep_sessions)
 
 
 def refresh_window(today: date, days: int = REFRESH_DAYS) -> Period:

@@ -27,7 +27,7 @@ def relabel_history(warehouse: Warehouse, territory_map: DataFrame) -> list[date
     days = distinct_values(located.where(F.col("new_tv_region") != F.col("tv_region")), "date")
     missing = sorted(set(map(str, days)) - set(warehouse.sessions.partitions()))
     if missing:
-        raise FileNotFoundError(f"No sessions are stored for {', '.join(missing)}. Rebuild those days first.")
+        raise FileNotFoundError(f"No sessions are stored for {', '.join(missing)}. Build them first.")
 
     relabelled = with_territory(warehouse.sessions.read(days).drop("tv_region"), stored_map)
     warehouse.sessions.replace_partitions(relabelled, days)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from regionlift.functions.dates import Period
 from regionlift.functions.numbers import total
 from regionlift.operators.events import flatten, is_purchase, purchase_amount
-from regionlift.operators.marts import classify
+from regionlift.operators.marts import build_each, classify
 from regionlift.operators.sessions import in_sessions
 from regionlift.plans.warehouse import Warehouse
 from regionlift.runtime import stage
@@ -46,6 +46,6 @@ def repair_stale_days(warehouse: Warehouse, export: DataFrame, period: Period) -
         sessions = stage(classify(events, warehouse.territory_map.read()), "sessions")
         # The stored sessions are what shows a day to be stale, so they change last: a stopped run finds
         # its unfinished days again.
-        warehouse.replace_mart_days(sessions, days)
+        warehouse.write_marts(build_each(sessions, warehouse.maintained_marts()), days)
         warehouse.sessions.replace_partitions(sessions, days)
     return days

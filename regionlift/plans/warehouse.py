@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from regionlift.functions.numbers import AMOUNT_TYPE
-from regionlift.operators.marts import CHANNEL_MART, LOCATION_MART, MARTS, Mart, stack
+from regionlift.operators.marts import CHANNEL_MART, LOCATION_MART, MARTS, Mart, build_each, build_together, stack
 from regionlift.operators.sketches import VISITOR_SUMMARIES
 from regionlift.reports.mart_quality import reconcile
 from regionlift.runtime import side_by_side
@@ -30,8 +30,9 @@ SESSIONS_SCHEMA = f"""
 class Warehouse:
     """The tables under `root`, which is created with the first write.
 
-    Sessions are written first and the marts are built from the stored copy. So the export is read
-    once for all marts, they cannot disagree, and nothing depends on an executor's cache.
+    The export is read once for all marts, so they cannot disagree. Where sessions are kept, they are
+    written first and the marts are built from the stored copy. A warehouse without them is cheaper and
+    holds nothing about single visitors, but can only be backfilled, refreshed and restated.
     """
 
     spark: SparkSession
@@ -77,34 +78,36 @@ class Warehouse:
             files = folders.absolute(self.spark, table.path).replace("`", "``")
             self.spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{name} AS SELECT {columns} FROM parquet.`{files}`")
 
-    def replace_all(self, sessions: DataFrame) -> None:
-        """Make `sessions` the whole history."""
-        self.sessions.replace(sessions)
-        stored = self.sessions.read()
-
-        def replace(mart: Mart) -> None:
-            self.mart(mart).replace(mart.build(stored))
-            log.info("Built %s.", mart.name)
-
-        side_by_side(self.spark, replace, self.maintained_marts())
+    def replace_all(self, sessions: DataFrame, keep_sessions: bool = True) -> None:
+        """Make `sessions` the whole history. A warehouse that already keeps sessions goes on keeping them."""
+        if keep_sessions or self.sessions.exists():
+            self.sessions.replace(sessions)
+            self.write_marts(build_each(self.sessions.read(), self.maintained_marts()))
+        else:
+            self.write_marts(build_together(sessions, self.marts))
 
     def replace_days(self, sessions: DataFrame, days: Collection[date]) -> None:
         """Make `sessions` the content of `days`, emptying those that have none. Other days stay."""
-        self.sessions.replace_partitions(sessions, days)
-        self.rebuild_marts(days)
+        if self.sessions.exists():
+            self.sessions.replace_partitions(sessions, days)
+            self.rebuild_marts(days)
+        elif days:
+            self.write_marts(build_together(sessions, self.marts), days)
 
     def rebuild_marts(self, days: Collection[date], marts: Sequence[Mart] | None = None) -> None:
         """Bring `days` of the given marts, by default all, in line with the stored sessions."""
-        if days:
-            self.replace_mart_days(self.sessions.read(days), days, marts)
+        marts = self.maintained_marts() if marts is None else marts
+        if days and marts:
+            self.write_marts(build_each(self.sessions.read(days), marts), days)
 
-    def replace_mart_days(
-        self, sessions: DataFrame, days: Collection[date], marts: Sequence[Mart] | None = None
-    ) -> None:
-        """Build `days` of the marts from `sessions`, which should be stored, as every mart reads them."""
+    def write_marts(self, contents: Mapping[Mart, DataFrame], days: Collection[date] | None = None) -> None:
+        """Replace `days`, by default everything, in each of the given marts."""
 
-        def replace(mart: Mart) -> None:
-            self.mart(mart).replace_partitions(mart.build(sessions), days)
-            log.info("Replaced %d days of %s.", len(days), mart.name)
+        def write(mart: Mart) -> None:
+            if days is None:
+                self.mart(mart).replace(contents[mart])
+            else:
+                self.mart(mart).replace_partitions(contents[mart], days)
+            log.info("Replaced %s days of %s.", "all" if days is None else len(days), mart.name)
 
-        side_by_side(self.spark, replace, self.maintained_marts() if marts is None else marts)
+        side_by_side(self.spark, write, contents)

@@ -30,7 +30,7 @@ from regionlift.sources.tables import PartitionedTable
 def full_backfill(spark: SparkSession, data_dir: str, output: str | None = None, today: date = TODAY) -> DataFrame:
     """First-time setup: store the map and build both marts from the export's history."""
     data, warehouse = Dataset(spark, data_dir), _warehouse(spark, output)
-    build.run(warehouse, data.shards, data.territory_map, today)
+    build.run(warehouse, data.shards, data.territory_map, today, keep_sessions=False)
     return warehouse.stacked_marts()
 
 

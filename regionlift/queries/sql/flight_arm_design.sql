@@ -9,8 +9,8 @@ shares AS (
     LEFT JOIN weekly w ON true GROUP BY ALL
 ),
 arms AS (
-    SELECT territory_a, territory_b, territory_c, avg(share) AS mean_share, stddev_samp(share) / nullif(avg(share), 0)
-        AS noise
+    SELECT territory_a, territory_b, territory_c, avg(share) AS mean_share,
+        stddev_samp(share) / nullif(avg(share), 0) AS noise
     FROM shares GROUP BY ALL
 )
 SELECT *, row_number() OVER (ORDER BY round(noise, 6) NULLS LAST, territory_a, territory_b, territory_c)::INT

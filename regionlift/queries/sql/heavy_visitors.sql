@@ -5,7 +5,7 @@ WITH activity AS (
     GROUP BY user_pseudo_id HAVING peak_day_events >= 50 OR event_share > 0.01
 ),
 habits AS (SELECT user_pseudo_id, tv_region, {measures} FROM labelled GROUP BY ALL)
-SELECT activity.*, coalesce(sum(sessions), 0)::BIGINT AS sessions, coalesce(sum(transactions), 0)::BIGINT
-    AS transactions,
+SELECT activity.*, coalesce(sum(sessions), 0)::BIGINT AS sessions,
+    coalesce(sum(transactions), 0)::BIGINT AS transactions,
     first(tv_region ORDER BY sessions DESC, tv_region) AS main_tv_region
 FROM activity LEFT JOIN habits USING (user_pseudo_id) GROUP BY ALL

@@ -1,5 +1,6 @@
-WITH measured AS (SELECT tv_region, households, {measures} FROM rated LEFT JOIN labelled USING (tv_region)
-    GROUP BY ALL),
+WITH measured AS (
+    SELECT tv_region, households, {measures} FROM rated LEFT JOIN labelled USING (tv_region) GROUP BY ALL
+),
 listed AS (
     SELECT tv_region, households,
         unnest(['sessions', 'users', 'new_users', 'engaged_sessions', 'transactions', 'revenue']) AS metric,

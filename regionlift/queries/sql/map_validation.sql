@@ -1,5 +1,6 @@
-WITH lines AS (SELECT * REPLACE (replace(city, '"', '') AS city), contains(city, '"') AS had_quotes
-    FROM city_territories)
+WITH lines AS (
+    SELECT * REPLACE (replace(city, '"', '') AS city), contains(city, '"') AS had_quotes FROM city_territories
+)
 SELECT line_no, city, had_quotes,
     CASE
         WHEN line_no = min(line_no) OVER (PARTITION BY region, city) THEN 'used'

@@ -66,8 +66,9 @@ labelled AS (
     LEFT JOIN used_map c ON country = 'United Kingdom' AND c.region = r.region AND c.city = r.city
 ),
 location_mart AS (SELECT dt AS date, country, region, city, tv_region, {measures} FROM labelled GROUP BY ALL),
-channel_mart AS (SELECT * EXCLUDE (new_users)
-    FROM (SELECT dt AS date, tv_region, channel, {measures} FROM labelled GROUP BY ALL)),
+channel_mart AS (
+    SELECT * EXCLUDE (new_users) FROM (SELECT dt AS date, tv_region, channel, {measures} FROM labelled GROUP BY ALL)
+),
 stacked_marts AS (
     SELECT 'geo_daily' AS mart, date, country, region, city, tv_region, '(all)' AS channel,
         sessions, users, new_users, engaged_sessions, transactions, revenue

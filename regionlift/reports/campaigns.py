@@ -78,6 +78,7 @@ def member_totals(daily: DataFrame, flights: DataFrame) -> DataFrame:
 
 
 def with_uplift(cells: DataFrame, test: str = "test_flight", control: str = "control_flight") -> DataFrame:
+    """Add `expected`, `incremental` and `uplift` to rows with both arms' baseline and later totals."""
     expected = quotient(F.col("test_base").cast("double") * F.col(control), "control_base")
     return cells.withColumn("expected", expected).withColumns(
         {"incremental": F.col(test) - F.col("expected"), "uplift": growth(test, "expected")}

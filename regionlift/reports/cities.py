@@ -21,6 +21,7 @@ _RATE_DECIMALS = 6
 
 
 def place_measures(sessions: DataFrame, names: Sequence[str] = MEASURES) -> DataFrame:
+    """The named measures per place, with its territory."""
     return summarise(in_places(sessions), [*PLACE, "tv_region"], names)
 
 

@@ -48,6 +48,7 @@ def location_conflicts(events: DataFrame, territory_map: DataFrame) -> DataFrame
     """Sessions seen in several places, and whether any one event showed the place they are given."""
     sightings = in_sessions(events).select(*SESSION_KEY, *(known(name).alias(name) for name in LOCATION)).distinct()
     # Nearly every session is seen in one place only, and leaves here before the costly distinct counts.
+    # Even a robot's session has at most one row per place by now.
     places = F.count("*").over(Window.partitionBy("session_id", "dt"))
     roaming = sightings.withColumn("places", places).where(F.col("places") > 1)
     sessions = roaming.groupBy("session_id", "dt").agg(

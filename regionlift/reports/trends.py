@@ -24,6 +24,7 @@ def series(sessions: DataFrame, by: str, grains: Sequence[str] = GRAINS) -> Data
 
 
 def by_territory(sessions: DataFrame, grains: Sequence[str] = GRAINS) -> DataFrame:
+    """Series per territory, foreign and unmapped traffic included."""
     return present(series(sessions, "tv_region", grains))
 
 

@@ -40,6 +40,7 @@ class DistinctExport:
         return PartitionedTable(self.spark, f"{self.root}/received_rows", schema, "batch")
 
     def follow(self, feed: Feed) -> StreamingQuery:
+        """Start storing each arriving event of the daily shards that is not stored yet."""
         rows = daily_shards(feed.read(self.spark, schemas.EXPORT))
         return feed.start(rows.writeStream.foreachBatch(self._add), progress_folder(self.root, "deduplication"))
 

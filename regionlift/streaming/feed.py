@@ -28,6 +28,7 @@ class Feed:
         return reader.parquet(self.folder)
 
     def start(self, writer: DataStreamWriter, progress: str) -> StreamingQuery:
+        """Start a stream, or resume it from what its `progress` folder remembers."""
         trigger = {"availableNow": True} if self.interval is None else {"processingTime": self.interval}
         return writer.option("checkpointLocation", f"{progress}/checkpoint").trigger(**trigger).start()
 

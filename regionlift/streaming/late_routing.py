@@ -40,6 +40,7 @@ class RoutedExport:
         return Table(self.spark, f"{self.root}/late_events", schemas.EXPORT)
 
     def follow(self, feed: Feed) -> list[StreamingQuery]:
+        """Start one stream for each of the two tables."""
         rows = daily_shards(feed.read(self.spark, schemas.EXPORT))
         late = is_late(shard_day("event_date"), self.refresh_days)
 

@@ -23,6 +23,8 @@ def maintain_warehouse(feed: Feed, warehouse: Warehouse) -> StreamingQuery:
     rewrites only the days it has events for. The warehouse needs its map, and the feed must hold
     only rows that are not in its sessions yet.
     """
+    if not warehouse.sessions.exists() and warehouse.stored_days():
+        raise ValueError(f"{warehouse.root} has marts but no sessions to add to. Backfill it with its sessions first.")
     progress = progress_folder(warehouse.root, "sessions")
 
     def merge(stored: DataFrame, arrived: DataFrame) -> DataFrame:

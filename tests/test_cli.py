@@ -35,7 +35,7 @@ def test_a_warehouse_is_set_up_maintained_audited_and_queried(spark, tmp_path):
     run("rebuild", days_on(-7), **later)
     assert_marts_of(warehouse, ROWS + LATE[1:])
     run("repair", "--period", days_on(-30), DAY, **later)
-    run("relabel", **later)
+    run("relabel", "--with-edits", **later)
     assert_marts_of(warehouse, ROWS + LATE, CITY_MAP[:1])
 
     run("query", "city_search", search="ASH", sort_by="users", csv=tmp_path / "out", **later)

@@ -12,7 +12,9 @@ from regionlift.plans import build
 from regionlift.plans.relabel import relabel_history
 from regionlift.plans.repair import repair_stale_days, stale_days
 from regionlift.plans.warehouse import Warehouse
-from tests.builders import BURFORD, CITY_MAP, DALE, DAY, city_map, days_on, event, export, moment, sessions_of, tuples
+from regionlift.streaming.feed import Feed
+from regionlift.streaming.sessions import maintain_warehouse
+from tests.builders import BURFORD, CITY_MAP, DALE, DAY, city_map, days_on, event, export, moment, tuples
 from tests.comparing import assert_marts_of, data_files
 from tests.stopping import stopped_before_writing
 
@@ -30,9 +32,9 @@ def unused(*_):
     raise AssertionError("This mode must not open that input.")
 
 
-def set_up(warehouse, rows, since=days_on(-7)):
-    spark = warehouse.spark
-    build.run(warehouse, lambda _: export(spark, rows), lambda: city_map(spark), DAY, since=since)
+def set_up(warehouse, rows, since=days_on(-7), keep_sessions=False):
+    source, cities = export(warehouse.spark, rows), city_map(warehouse.spark)
+    build.run(warehouse, lambda _: source, lambda: cities, DAY, since=since, keep_sessions=keep_sessions)
 
 
 def files_of(warehouse, *days):
@@ -40,13 +42,19 @@ def files_of(warehouse, *days):
 
 
 @pytest.fixture
-def warehouse(spark, tmp_path):
+def keep_sessions():
+    return True
+
+
+@pytest.fixture
+def warehouse(spark, tmp_path, keep_sessions):
     stored = Warehouse(spark, str(tmp_path / "new" / "warehouse"))
-    set_up(stored, HISTORY)
+    set_up(stored, HISTORY, keep_sessions=keep_sessions)
     return stored
 
 
-def test_a_backfill_ends_yesterday_and_leaves_nothing_of_the_old_marts(warehouse):
+@pytest.mark.parametrize("keep_sessions", [True, False])
+def test_a_backfill_ends_yesterday_and_leaves_nothing_of_the_old_marts(warehouse, keep_sessions):
     inside = [event(day=days_on(-3), user="dee"), event(day=days_on(-1), user="dee")]
     outside = [event(day=days_on(-4)), event(), event(day=days_on(-1), table_suffix="intraday_20250609")]
     with stopped_before_writing(CHANNEL_MART.name):
@@ -54,6 +62,7 @@ def test_a_backfill_ends_yesterday_and_leaves_nothing_of_the_old_marts(warehouse
     assert warehouse.mart(CHANNEL_MART).read().count() == len(HISTORY)
     set_up(warehouse, inside + outside, since=days_on(-3))
     assert_marts_of(warehouse, inside)
+    assert warehouse.sessions.read_or_empty().count() == (len(inside) if keep_sessions else 0)
 
 
 def test_marts_are_stored_as_one_clustered_file_per_date_and_can_be_named_for_sql(spark, warehouse):
@@ -79,6 +88,7 @@ def test_map_only_wins_and_the_next_refresh_relabels_only_its_window(spark, ware
     assert tuples(burford, "date", "tv_region") == [(days_on(-6), "B"), (days_on(-2), "A")]
 
 
+@pytest.mark.parametrize("keep_sessions", [True, False])
 def test_a_refresh_replaces_five_days_and_all_later_ones(spark, warehouse):
     build.rebuild_days(warehouse, export(spark, [event(day=days_on(3))]), [days_on(3)])
     earlier = files_of(warehouse, days_on(-7), days_on(-6), days_on(-5))
@@ -125,12 +135,16 @@ def test_relabelling_rewrites_only_affected_days_and_survives_a_stop(spark, ware
     assert files_of(warehouse, days_on(-7), days_on(-1)) == unaffected
 
 
-def test_relabelling_does_not_empty_days_whose_sessions_are_not_stored(spark, tmp_path):
-    marts_only = Warehouse(spark, str(tmp_path))
-    marts_only.replace_mart_days(sessions_of(spark, HISTORY), Period(days_on(-7), DAY).dates())
+@pytest.mark.parametrize("keep_sessions", [False])
+def test_jobs_that_need_stored_sessions_refuse_to_work_without_them(spark, warehouse, tmp_path):
+    build.refresh(warehouse, export(spark, HISTORY), DAY)
     with pytest.raises(FileNotFoundError, match="2025-06-04, 2025-06-08"):
-        relabel_history(marts_only, city_map(spark, BURFORD_MOVED))
-    assert_marts_of(marts_only, HISTORY)
+        relabel_history(warehouse, city_map(spark, BURFORD_MOVED))
+    with pytest.raises(FileNotFoundError, match="sessions"):
+        repair_stale_days(warehouse, export(spark, []), Period(days_on(-7), DAY))
+    with pytest.raises(ValueError, match="no sessions"):
+        maintain_warehouse(Feed(str(tmp_path)), warehouse)
+    assert_marts_of(warehouse, HISTORY)
 
 
 @pytest.mark.parametrize("table", ["sessions", CHANNEL_MART.name])
