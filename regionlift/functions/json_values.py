@@ -7,9 +7,31 @@ null without spoiling its neighbours.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+_REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+_SETTING_IN_USE = threading.RLock()
+
+
+@contextmanager
+def repeated_keys_allowed(spark: SparkSession) -> Iterator[None]:
+    """Let jobs that run inside the block read objects with a repeated key. Its last value counts.
+
+    Spark offers this only as a session setting, which is put back afterwards. Threads take turns at it.
+    """
+    with _SETTING_IN_USE:
+        before = spark.conf.get(_REPEATED_KEYS)
+        spark.conf.set(_REPEATED_KEYS, "true")
+        try:
+            yield
+        finally:
+            spark.conf.set(_REPEATED_KEYS, before)
+
 
 def enclosed(text: Column) -> Column:
     """Parse `text` as the first element of an array that ends in the text's own checksum.

@@ -6,23 +6,25 @@ with the logarithm of a chain's length, and no step needs a whole component in o
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regionlift.runtime import stage
+from regionlift.runtime import Stager, stage
 
 
-def component_roots(edges: DataFrame) -> DataFrame:
+def component_roots(edges: DataFrame, keep: Stager = partial(stage, purpose="links")) -> DataFrame:
     """For edges between nodes `a` and `b`: each `node` with the least node that it can reach, as `root`.
 
-    A node that is itself the least of its component has no row.
+    A node that is itself the least of its component has no row. `keep` writes the result of each step.
     """
     links = edges.where(F.col("a") != F.col("b")).select(
         F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")
     )
-    links = stage(links.distinct(), "links")
+    links = keep(links.distinct())
     while not _only_stars(links):
-        links = stage(_small_star(_large_star(links)), "links")
+        links = keep(_small_star(_large_star(links)))
     return links
 
 

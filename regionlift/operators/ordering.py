@@ -66,5 +66,5 @@ def in_sequence(
         },
     }
     # Hashing the block numbers would put several blocks in one task. `carried` has one row per task.
-    one_per_task = blocks.repartitionById(max(blocks.rdd.getNumPartitions(), 1), "_block")
+    one_per_task = blocks.repartitionById(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "_block")
     return one_per_task.join(F.broadcast(carried), "_block").withColumns(shifted).drop("_block", "_offset")

@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,6 +17,7 @@ from regionlift.sources import folders
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
+Stager = Callable[[DataFrame], DataFrame]
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -90,11 +92,29 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
     a small result without first shuffling the other side. Loops need this form, because a checkpoint
     hands on an estimated size, which every further join would multiply.
     """
-    path = new_folder(rows.sparkSession, purpose)
+    return _written(rows, new_folder(rows.sparkSession, purpose))
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch(spark: SparkSession, purpose: str) -> Iterator[Stager]:
+    """Gives a function like `stage`, for results that are needed only until the block ends.
+
+    They lie in a folder made for this block, which is then removed. Whatever is to outlive the block
+    must be written elsewhere inside it.
+    """
+    own_folder = new_folder(spark, purpose)
+    try:
+        yield lambda rows: _written(rows, os.path.join(own_folder, uuid.uuid4().hex))
+    finally:
+        files, location = folders.locate(spark, own_folder)
+        files.delete(location, True)
+
+
 def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run independent Spark jobs at once, so that one's small last stages leave no cluster idle.
 

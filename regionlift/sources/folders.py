@@ -7,25 +7,31 @@ from collections.abc import Callable, Collection, Iterator
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system for `path`, and its form of the path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
 def absolute(spark: SparkSession, path: str) -> str:
     """`path` in a form that means the same from any session and working directory."""
-    files, location = _locate(spark, path)
+    files, location = locate(spark, path)
     return files.makeQualified(location).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    files, location = _locate(spark, path)
+    files, location = locate(spark, path)
     return files.exists(location)
 
 
+def file_size(spark: SparkSession, path: str) -> int:
+    files, location = locate(spark, path)
+    return files.getContentSummary(location).getLength()
+
+
 def children(spark: SparkSession, path: str) -> Iterator[str]:
     """The names directly inside a folder, none if it is absent. Those that Spark treats as hidden are left out."""
-    files, location = _locate(spark, path)
+    files, location = locate(spark, path)
     if files.exists(location):
         names = (status.getPath().getName() for status in files.listStatus(location))
         yield from (name for name in names if not name.startswith(("_", ".")))
@@ -40,7 +46,7 @@ def replaceable(spark: SparkSession, path: str, extension: str) -> str:
 
 
 def touch(spark: SparkSession, path: str) -> None:
-    files, location = _locate(spark, path)
+    files, location = locate(spark, path)
     files.create(location).close()
 
 
@@ -51,7 +57,7 @@ def watch(spark: SparkSession, paths: Collection[str]) -> Callable[[], list[str]
     """
     if not paths:
         return lambda: []
-    files, _ = _locate(spark, next(iter(paths)))
+    files, _ = locate(spark, next(iter(paths)))
     location_of = spark._jvm.org.apache.hadoop.fs.Path
     listings = {path: files.listStatus(location_of(path)) for path in paths}
     witnesses = {path: listing[0].getPath() for path, listing in listings.items() if len(listing)}
