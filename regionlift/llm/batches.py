@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Hashable, Iterator
+from collections.abc import Callable, Hashable, Iterable, Iterator
+from itertools import pairwise
 from typing import Any
 
 import numpy as np
@@ -13,31 +14,44 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+BatchFunction = Callable[[pa.Array], Iterable[pa.Array]]
+
 SLICE_BYTES = 1 << 20
 
 
-def slices(batch: pa.Array) -> Iterator[list]:
-    """The values of a text or binary array, in lists of about `SLICE_BYTES`. No value is ever cut."""
+def slices(batch: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    """A text or binary array in parts of about `size` bytes. No value is ever cut."""
     ends = np.cumsum(pc.binary_length(batch).fill_null(0).to_numpy())
-    cuts = [0, *(np.flatnonzero(np.diff(ends // SLICE_BYTES)) + 1), len(batch)]
-    for first, last in zip(cuts, cuts[1:]):
-        yield batch[first:last].to_pylist()
+    cuts = [0, *(np.flatnonzero(np.diff(ends // size)) + 1), len(batch)]
+    return (batch[first:last] for first, last in pairwise(cuts))
 
 
-def per_value(values: Column | str, prepare: Callable[[], Callable[[Any], Any]], returns: str) -> Column:
-    """Apply a function to each text or binary value. Every task calls `prepare` once to get that function."""
-    arrow_type = to_arrow_type(DataType.fromDDL(returns))
+def per_batch(values: Column | str, prepare: Callable[[], BatchFunction], returns: str) -> Column:
+    """Apply a function to each Arrow batch of a column. Every task calls `prepare` once to get that function.
+
+    It gives the batch's results in any number of parts, so that it need not hold them all at once.
+    """
 
     @F.arrow_udf(returns)
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = prepare()
         for batch in batches:
-            for part in slices(batch):
-                yield pa.array([function(value) for value in part], arrow_type)
+            yield from function(batch)
 
     return apply(values)
 
 
+def per_value(values: Column | str, prepare: Callable[[], Callable[[Any], Any]], returns: str) -> Column:
+    """Like `per_batch`, with a function of one text or binary value."""
+    arrow_type = to_arrow_type(DataType.fromDDL(returns))
+
+    def for_batches() -> BatchFunction:
+        function = prepare()
+        return lambda batch: (pa.array(list(map(function, part.to_pylist())), arrow_type) for part in slices(batch))
+
+    return per_batch(values, for_batches, returns)
+
+
 class Memo(dict):
     """The results of a function by argument. It starts afresh when full, so its memory is bounded.
 

@@ -23,10 +23,10 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from regionlift.llm.batches import Memo, per_value
 from regionlift.llm.expressions import or_empty
-from regionlift.llm.vocabularies import ID_TYPE, REMEMBERED_CHARACTERS, byte_symbols, packed
+from regionlift.llm.vocabularies import ID_TYPE, byte_symbols, packed
 
 _BYTES = 256
-_REMEMBERED_PAIRS = 500_000
+_REMEMBERED_CHARACTERS, _REMEMBERED_PAIRS = 5_000_000, 500_000
 # A blank before anything but white space always starts a new word, so the text between two can be remembered.
 _CERTAIN_CUT = re.compile(r" (?=\S)")
 
@@ -73,7 +73,7 @@ class Encoder:
         self._compatible = Memo(lambda pair: rules.compatible(*divmod(pair, count)), _REMEMBERED_PAIRS)
 
     def text_encoder(self) -> Callable[[str], bytes]:
-        after_blank = Memo(lambda stretch: self._encode_stretch(" " + stretch), REMEMBERED_CHARACTERS, len)
+        after_blank = Memo(lambda stretch: self._encode_stretch(" " + stretch), _REMEMBERED_CHARACTERS, len)
 
         def encode(text: str) -> bytes:
             parts = []

@@ -60,7 +60,7 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     table, counts = symbol_table(), np.zeros(CONTEXTS * SYMBOLS, np.int64)
     for batch in batches:
         for texts in slices(batch.column(0)):
-            symbols = table.take(code_points(" " * ORDER + " ".join(map(fold, texts)) + " "))
+            symbols = table.take(code_points(" " * ORDER + " ".join(map(fold, texts.to_pylist())) + " "))
             window = [symbols[lag : len(symbols) - ORDER + 1 + lag] for lag in range(ORDER)]
             counts += np.bincount(grams(window), minlength=len(counts))
     # A boundary after a boundary is no event.

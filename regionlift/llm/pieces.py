@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from regionlift.llm.batches import Memo, per_value
+from regionlift.llm.batches import BatchFunction, per_batch, slices
 from regionlift.llm.expressions import or_empty
-from regionlift.llm.vocabularies import ID_BYTES, REMEMBERED_CHARACTERS, byte_symbols, packed
+from regionlift.llm.vocabularies import ID_BYTES, byte_symbols, packed
 
 # The steps of a tokenizer that lower-cases the text, drops its white space and encodes word by word.
 _WORD_BY_WORD = {
@@ -39,38 +41,52 @@ _WORD_BY_WORD = {
     },
 }
 # Those steps only lower-case such letters, and part them from the punctuation that follows.
-_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:;?]*)")
+_PLAIN_WORD = "^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[!-/:;?]*)$"
+# The more text is looked at together, the fewer of its words are new.
+_BYTES_AT_ONCE = 32 << 20
+_TEXTS_AT_ONCE = 256
 
 
-def text_encoder(definition: str) -> Callable[[str], bytes]:
-    """A function from a text to its packed ids, for the JSON of any tokenizer of the tokenizers library.
+def batch_encoder(definition: str) -> BatchFunction:
+    """A function from texts to their packed ids, for the JSON of any tokenizer of the tokenizers library.
 
-    Where the tokenizer is known to work word by word, each word is encoded once and then remembered.
+    Where the tokenizer is known to work word by word, each distinct word of a batch is encoded only once.
     """
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    merge, symbols = tokenizer.model.tokenize, byte_symbols()
 
     def by_library(text: str) -> bytes:
         return packed(tokenizer.encode(text, add_special_tokens=False).ids)
 
-    if not _works_word_by_word(json.loads(definition)):
-        return by_library
-    merge, symbols = tokenizer.model.tokenize, byte_symbols()
-
     def of_letters(letters: str) -> bytes:
         spelling = letters if letters.isascii() else letters.encode().decode("latin-1").translate(symbols)
         return packed([token.id for token in merge(spelling)])
 
-    stems = Memo(of_letters, REMEMBERED_CHARACTERS, len)
-    marks = Memo(by_library, REMEMBERED_CHARACTERS // 100, len)
+    def of_words(words: pa.Array) -> pa.Array:
+        letters, marks = pc.extract_regex(words, _PLAIN_WORD).flatten()
+        stems = _each_once(of_letters, pc.utf8_lower(letters.fill_null("")))
+        return pc.binary_join_element_wise(stems, _each_once(by_library, pc.coalesce(marks, words)), b"")
+
+    def word_by_word(batch: pa.Array) -> Iterator[pa.Array]:
+        for texts in slices(batch, _BYTES_AT_ONCE):
+            split = pc.ascii_split_whitespace(texts)
+            words = split.values.dictionary_encode()
+            split, ids = pa.ListArray.from_arrays(split.offsets, words.indices), of_words(words.dictionary)
+            for first in range(0, len(texts), _TEXTS_AT_ONCE):
+                part = pa.concat_arrays([split[first : first + _TEXTS_AT_ONCE]])
+                yield pc.binary_join(pa.ListArray.from_arrays(part.offsets, ids.take(part.values)), b"")
+
+    if _works_word_by_word(json.loads(definition)):
+        return word_by_word
+    return lambda batch: (_each_once(by_library, texts) for texts in slices(batch))
 
-    def of_word(word: str) -> bytes:
-        plain = _PLAIN_WORD.fullmatch(word)
-        return stems[plain[1].lower()] + marks[plain[2]] if plain else by_library(word)
 
-    words = Memo(of_word, REMEMBERED_CHARACTERS, len)
-    return lambda text: b"".join(map(words.__getitem__, text.replace("\n", " ").split(" ")))
+def _each_once(encode: Callable[[str], bytes], texts: pa.Array) -> pa.Array:
+    distinct = texts.dictionary_encode()
+    parts = [pa.array(list(map(encode, part.to_pylist())), pa.binary()) for part in slices(distinct.dictionary)]
+    return pa.concat_arrays(parts).take(distinct.indices)
 
 
 def _works_word_by_word(definition: dict) -> bool:
@@ -89,21 +105,12 @@ def cut_into_pieces(
     if it is repeated or has no id, and other columns are ignored.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
-    end, step = packed([end_id]), capacity * ID_BYTES
-
-    def cutter() -> Callable[[str], list[bytes]]:
-        encode = text_encoder(definition.value)
-
-        def cut(whole: str) -> list[bytes]:
-            ids = encode(whole) + end
-            return [ids[first : first + step] for first in range(0, len(ids), step)]
-
-        return cut
-
-    pieces = per_value(or_empty(text), cutter, "array<binary>")
-    encoded = docs.select(F.col(doc_id).alias("doc_id"), pieces.alias("all"))
-    # The outer form keeps Spark from tokenising a second time, only to test that the array is not empty.
-    return encoded.select("doc_id", F.posexplode_outer("all").alias("piece", "ids")).select(
+    encoded = per_batch(or_empty(text), lambda: batch_encoder(definition.value), "binary")
+    whole = docs.select(F.col(doc_id).alias("doc_id"), F.concat(encoded, F.lit(packed([end_id]))).alias("whole"))
+    step = capacity * ID_BYTES
+    firsts = F.sequence(F.lit(1), F.length("whole"), F.lit(step))
+    pieces = F.transform(firsts, lambda first: F.substring("whole", first, step))
+    return whole.select("doc_id", F.posexplode(pieces).alias("piece", "ids")).select(
         "doc_id",
         "piece",
         (F.col("piece").cast("long") * capacity).alias("start"),

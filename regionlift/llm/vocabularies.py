@@ -12,8 +12,6 @@ from collections.abc import Sequence
 
 ID_TYPE = "<u4"
 ID_BYTES = 4
-# How many characters of words a task remembers the ids of.
-REMEMBERED_CHARACTERS = 5_000_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

@@ -6,12 +6,13 @@ import zlib
 from collections import Counter, defaultdict
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from regionlift.llm import queries
 from regionlift.llm.packing import build_sequences, pack
-from regionlift.llm.pieces import cut_into_pieces, text_encoder
+from regionlift.llm.pieces import batch_encoder, cut_into_pieces
 from regionlift.llm.vocabularies import packed, tokenizer_file
 from tests.llm.corpora import ODD_TEXTS, documents, stored_texts, table, with_clashing_columns
 
@@ -48,13 +49,13 @@ def pieces_of(spark, lengths):
 
 
 @pytest.mark.parametrize("name", [queries.WORD_TOKENIZER, queries.BYTE_TOKENIZER])
-def test_remembering_words_changes_no_id(name):
+def test_encoding_each_word_once_changes_no_id(name):
     definition = Path(tokenizer_file(name)).read_text(encoding="utf-8")
-    encode, tokenizer, draw = text_encoder(definition), Tokenizer.from_str(definition), random.Random(5)
+    tokenizer, draw = Tokenizer.from_str(definition), random.Random(5)
     parts = ["<|endoftext|>", "<|ENDOFTEXT|>", "'S", "'ll", "The", "ÉTÉ", "e\u0301", "ΟΣ", *"   \n\t\x1c\xa0.,!'-9ßİÿ😀"]
-    for _ in range(5000):
-        text = "".join(draw.choices([*parts, chr(draw.randrange(256))], k=draw.randint(0, 12)))
-        assert encode(text) == packed(tokenizer.encode(text, add_special_tokens=False).ids), repr(text)
+    texts = ["".join(draw.choices([*parts, chr(draw.randrange(256))], k=draw.randint(0, 12))) for _ in range(5000)]
+    found = pa.chunked_array(batch_encoder(definition)(pa.array(texts))).to_pylist()
+    assert found == [packed(tokenizer.encode(text, add_special_tokens=False).ids) for text in texts]
 
 
 def test_the_sample_documents_are_packed_whole_and_tightly(spark, sample_dir, library):
