@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Hashable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from typing import Any
 
@@ -17,6 +17,9 @@ from pyspark.sql.types import DataType
 BatchFunction = Callable[[pa.Array], Iterable[pa.Array]]
 
 SLICE_BYTES = 1 << 20
+# The more text is looked at together, the fewer of its words are new.
+WORD_BATCH_BYTES = 32 << 20
+_ROWS_AT_ONCE = 256
 
 
 def slices(batch: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
@@ -52,21 +55,31 @@ def per_value(values: Column | str, prepare: Callable[[], Callable[[Any], Any]],
     return per_batch(values, for_batches, returns)
 
 
-class Memo(dict):
-    """The results of a function by argument. It starts afresh when full, so its memory is bounded.
-
-    `weigh` gives an argument's share of `capacity`. A hit costs one dictionary lookup and no Python call.
-    """
-
-    def __init__(self, function: Callable[[Any], Any], capacity: int, weigh: Callable[[Any], int] = lambda _: 1):
-        super().__init__()
-        self._function, self._capacity, self._weigh = function, capacity, weigh
-        self._load = 0
-
-    def __missing__(self, argument: Hashable) -> Any:
-        if self._load >= self._capacity:
-            self.clear()
-            self._load = 0
-        self._load += self._weigh(argument)
-        result = self[argument] = self._function(argument)
-        return result
+def by_distinct_word(words: pa.ListArray, encode: Callable[[pa.Array], pa.Array]) -> Iterator[pa.Array]:
+    """Each row's words as one binary value, a few rows at a time. `encode` gets every distinct word once."""
+    coded = words.values.dictionary_encode()
+    codes = pa.concat_arrays([encode(part) for part in slices(coded.dictionary)])
+    words = pa.ListArray.from_arrays(words.offsets, coded.indices)
+    for first in range(0, len(words), _ROWS_AT_ONCE):
+        rows = pa.concat_arrays([words[first : first + _ROWS_AT_ONCE]])
+        yield pc.binary_join(pa.ListArray.from_arrays(rows.offsets, codes.take(rows.values)), b"")
+
+
+class PairMemo:
+    """Applies a function of two small integers to arrays of them, through a cache of fixed size."""
+
+    def __init__(self, function: Callable[[int, int], int], slots: int = 1_048_573):
+        self._function = function
+        self._keys, self._results = np.full(slots, -1), np.zeros(slots, np.int32)
+
+    def __call__(self, firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
+        keys = firsts.astype(np.int64) << 32 | seconds
+        slots = keys % len(self._keys)
+        results, missing = self._results[slots], np.flatnonzero(self._keys[slots] != keys)
+        if len(missing):
+            new, places = np.unique(keys[missing], return_inverse=True)
+            results[missing] = np.array([self._function(*divmod(key, 1 << 32)) for key in new.tolist()])[places]
+            self._keys[slots[missing]] = keys[missing]
+            stored = missing[self._keys[slots[missing]] == keys[missing]]
+            self._results[slots[stored]] = results[stored]
+        return results

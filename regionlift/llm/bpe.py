@@ -12,23 +12,33 @@ from __future__ import annotations
 import json
 import math
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from itertools import compress
 from pathlib import Path
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, SparkSession
-from tokenizers.pre_tokenizers import ByteLevel
 
-from regionlift.llm.batches import Memo, per_value
+from regionlift.llm.batches import (
+    WORD_BATCH_BYTES,
+    BatchFunction,
+    PairMemo,
+    by_distinct_word,
+    per_batch,
+    per_value,
+    slices,
+)
 from regionlift.llm.expressions import or_empty
-from regionlift.llm.vocabularies import ID_TYPE, byte_symbols, packed
+from regionlift.llm.vocabularies import ID_BYTES, ID_TYPE, byte_symbols, packed
+from regionlift.llm.word_splitting import character_classes, word_lengths
 
 _BYTES = 256
-_REMEMBERED_CHARACTERS, _REMEMBERED_PAIRS = 5_000_000, 500_000
-# A blank before anything but white space always starts a new word, so the text between two can be remembered.
-_CERTAIN_CUT = re.compile(r" (?=\S)")
+# With fewer words than this left, array operations cost more than they save.
+_FEW_WORDS = 16
 
 
 class MergeRules:
@@ -61,71 +71,135 @@ class MergeRules:
         return flags
 
 
+class SuffixAutomaton:
+    """Reads bytes and knows which tokens the text so far ends with (Aho and Corasick, 1975).
+
+    `longest[state]` is the longest of those tokens, and `shorter[token]` the next one.
+    """
+
+    def __init__(self, tokens: dict[bytes, int], count: int):
+        beginnings = {spelling[:end] for spelling in tokens for end in range(len(spelling) + 1)}
+        states = {text: state for state, text in enumerate(sorted(beginnings, key=len))}
+        self._edges = {states[text[:-1]] * _BYTES + text[-1]: state for text, state in states.items() if text}
+        self._links = [0] * len(states)
+        self.longest, self.shorter = np.zeros(len(states), np.int32), np.zeros(count, np.int32)
+        for text, state in states.items():
+            suffix = text[1:]
+            while suffix not in states:
+                suffix = suffix[1:]
+            link = self._links[state] = states[suffix]
+            self.longest[state] = tokens.get(text, self.longest[link])
+            if text in tokens:
+                self.shorter[tokens[text]] = self.longest[link]
+
+    def advance(self, state: int, byte: int) -> int:
+        while state * _BYTES + byte not in self._edges:
+            state = self._links[state]
+        return self._edges[state * _BYTES + byte]
+
+
+@dataclass(frozen=True)
+class Vocabulary:
+    """The tables that encoding needs. `lengths` and `ids` go by a token's number in the `rules`."""
+
+    rules: MergeRules
+    automaton: SuffixAutomaton
+    lengths: np.ndarray
+    ids: np.ndarray
+    special: dict[str, int]
+    classes: np.ndarray
+
+    @classmethod
+    def of(cls, definition: dict) -> Vocabulary:
+        """From the content of a tokenizer file."""
+        _require_plain_byte_level(definition)
+        model = definition["model"]
+        pairs = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
+        spellings = byte_symbols() + [left + right for left, right in pairs]
+        numbers = {spelling: token for token, spelling in enumerate(spellings)}
+        merges = [(numbers[left], numbers[right]) for left, right in pairs]
+        if len(numbers) < len(spellings) or any(max(pair) >= token for token, pair in enumerate(merges, _BYTES)):
+            raise ValueError("Every merge must make a new token out of two earlier ones.")
+
+        rules, ids = MergeRules(merges), np.array([model["vocab"][spelling] for spelling in spellings], ID_TYPE)
+        tokens = zip(_token_bytes(definition).take(ids).to_pylist(), range(len(ids)))
+        automaton = SuffixAutomaton(dict(compress(tokens, rules.reachable())), len(ids))
+        special = {token["content"]: token["id"] for token in definition["added_tokens"]}
+        return cls(rules, automaton, np.array(list(map(len, spellings))), ids, special, character_classes())
+
+
 class Encoder:
-    """One task's encoder, which remembers the words and the pairs of tokens that it has met."""
+    """One task's encoder. The distinct words of a batch advance through their prefixes side by side."""
 
-    def __init__(self, merges: list, suffixes: ahocorasick.Automaton, ids: list[bytes], special: dict[str, bytes]):
-        rules, count = MergeRules(merges), len(ids)
-        self._suffixes, self._ids, self._special = suffixes, ids, special
-        longest_first = "|".join(map(re.escape, sorted(special, key=len, reverse=True)))
+    def __init__(self, vocabulary: Vocabulary):
+        self._vocabulary = vocabulary
+        self._advance, self._compatible = PairMemo(vocabulary.automaton.advance), PairMemo(vocabulary.rules.compatible)
+        longest_first = "|".join(map(re.escape, sorted(vocabulary.special, key=len, reverse=True)))
         self._special_cut = re.compile(f"({longest_first or '(?!)'})")
-        self._words_of = ByteLevel(add_prefix_space=False).pre_tokenize_str
-        self._compatible = Memo(lambda pair: rules.compatible(*divmod(pair, count)), _REMEMBERED_PAIRS)
-
-    def text_encoder(self) -> Callable[[str], bytes]:
-        after_blank = Memo(lambda stretch: self._encode_stretch(" " + stretch), _REMEMBERED_CHARACTERS, len)
-
-        def encode(text: str) -> bytes:
-            parts = []
-            for segment in self._special_cut.split(text):
-                if segment in self._special:
-                    parts.append(self._special[segment])
-                else:
-                    first, *others = _CERTAIN_CUT.split(segment)
-                    parts.append(self._encode_stretch(first))
-                    parts.extend(map(after_blank.__getitem__, others))
-            return b"".join(parts)
-
-        return encode
-
-    def _encode_stretch(self, stretch: str) -> bytes:
-        return b"".join([self._encode_word(word) for word, _ in self._words_of(stretch)])
-
-    def _encode_word(self, word: str) -> bytes:
-        compatible, ids, count = self._compatible, self._ids, len(self._ids)
-        last: list = [None] * len(word)
-        for end, match in self._suffixes.iter(word):
-            if last[end] is None:
-                token, length = match
-                if length > end or compatible[last[end - length][0] * count + token]:
-                    last[end] = match
-
-        backwards, end = [], len(word) - 1
-        while end >= 0:
-            token, length = last[end]
-            backwards.append(ids[token])
-            end -= length
-        return b"".join(reversed(backwards))
-
-
-def encoder_tables(definition: dict) -> tuple:
-    """The arguments of `Encoder` for the content of a tokenizer file."""
-    _require_plain_byte_level(definition)
-    model = definition["model"]
-    pairs = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
-    spellings = byte_symbols() + [left + right for left, right in pairs]
-    numbers = {spelling: token for token, spelling in enumerate(spellings)}
-    merges = [(numbers[left], numbers[right]) for left, right in pairs]
-    if len(numbers) < len(spellings) or any(max(pair) >= token for token, pair in enumerate(merges, _BYTES)):
-        raise ValueError("Every merge must make a new token out of two earlier ones.")
-
-    suffixes = ahocorasick.Automaton()
-    for token, (spelling, reachable) in enumerate(zip(spellings, MergeRules(merges).reachable())):
-        if reachable:
-            suffixes.add_word(spelling, (token, len(spelling)))
-    suffixes.make_automaton()
-    special = {token["content"]: packed([token["id"]]) for token in definition["added_tokens"]}
-    return merges, suffixes, [packed([model["vocab"][spelling]]) for spelling in spellings], special
+
+    def __call__(self, batch: pa.Array) -> Iterator[pa.Array]:
+        for texts in slices(batch, WORD_BATCH_BYTES):
+            yield from by_distinct_word(pa.concat_arrays(list(map(self._split, slices(texts)))), self._encode_words)
+
+    def _split(self, texts: pa.Array) -> pa.ListArray:
+        special, classes = self._vocabulary.special, self._vocabulary.classes
+
+        def of_segment(segment: str) -> np.ndarray:
+            return np.array([len(segment.encode())]) if segment in special else word_lengths(segment, classes)
+
+        plain = texts.to_pylist()
+        lengths = [np.concatenate(list(map(of_segment, self._special_cut.split(text)))) for text in plain]
+        words = _binary_array("".join(plain).encode(), np.cumsum(np.concatenate(lengths)))
+        return pa.ListArray.from_arrays(np.cumsum([0, *map(len, lengths)]), words)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        vocabulary, sizes = self._vocabulary, pc.binary_length(words).to_numpy()
+        starts = np.cumsum(sizes) - sizes
+        last = self._last_tokens(np.frombuffer(b"".join(words.to_pylist()), np.uint8), starts, sizes)
+
+        chosen, firsts, places = np.zeros(len(last), bool), starts, starts + sizes - 1
+        while len(places):
+            chosen[places] = True
+            places = places - vocabulary.lengths[last[places]]
+            firsts, places = firsts[places >= firsts], places[places >= firsts]
+        ids = _binary_array(vocabulary.ids[last[chosen]], ID_BYTES * np.cumsum(chosen)[starts + sizes - 1])
+
+        special = pa.array([packed([id_]) for id_ in vocabulary.special.values()], pa.binary())
+        return pc.coalesce(special.take(pc.index_in(words, pa.array(list(vocabulary.special), pa.binary()))), ids)
+
+    def _last_tokens(self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """For every byte, the last token in the encoding of its word's prefix that ends with it."""
+        automaton, lengths = self._vocabulary.automaton, self._vocabulary.lengths
+        last, states, depth = np.zeros(len(data), np.int32), np.zeros(len(starts), np.int32), 0
+        while len(starts) >= _FEW_WORDS:
+            places = starts + depth
+            states = self._advance(states, data[places])
+            last[places] = automaton.longest[states]
+            while len(places := places[lengths[last[places]] <= depth]):
+                tokens = last[places]
+                places = places[self._compatible(last[places - lengths[tokens]], tokens) == 0]
+                last[places] = automaton.shorter[last[places]]
+            depth += 1
+            starts, sizes, states = (values[sizes > depth] for values in (starts, sizes, states))
+
+        for start, size, state in zip(starts.tolist(), sizes.tolist(), states.tolist()):
+            self._finish_alone(data[start : start + size], last[start : start + size], depth, state)
+        return last
+
+    def _finish_alone(self, word: np.ndarray, last: np.ndarray, depth: int, state: int) -> None:
+        """The same recurrence for the rest of a single word."""
+        automaton, lengths, rules = self._vocabulary.automaton, self._vocabulary.lengths, self._vocabulary.rules
+        for place in range(depth, len(word)):
+            state = automaton.advance(state, word.item(place))
+            token = automaton.longest.item(state)
+            while (before := place - lengths.item(token)) >= 0 and not rules.compatible(last.item(before), token):
+                token = automaton.shorter.item(token)
+            last[place] = token
+
+
+def _binary_array(content: bytes | np.ndarray, ends: np.ndarray) -> pa.Array:
+    offsets = np.append(0, ends).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(content)])
 
 
 def _require_plain_byte_level(definition: dict) -> None:
@@ -166,7 +240,8 @@ class BytePairCodec:
 
     def __init__(self, spark: SparkSession, tokenizer_file: str):
         definition = json.loads(Path(tokenizer_file).read_text(encoding="utf-8"))
-        self._tables = spark.sparkContext.broadcast(encoder_tables(definition))
+        # Unlike a broadcast's own pickling, this form brings its classes along.
+        self._vocabulary = spark.sparkContext.broadcast(cloudpickle.dumps(Vocabulary.of(definition)))
         self._token_bytes = spark.sparkContext.broadcast(_token_bytes(definition))
 
     def encode(self, text: Column | str) -> Column:
@@ -174,10 +249,25 @@ class BytePairCodec:
 
         The strings of special tokens become their ids, but no special token is added.
         """
-        tables = self._tables
-        return per_value(or_empty(text), lambda: Encoder(*tables.value).text_encoder(), "binary")
+        vocabulary = self._vocabulary
+        return per_batch(or_empty(text), lambda: Encoder(cloudpickle.loads(vocabulary.value)), "binary")
 
     def decode(self, ids: Column | str) -> Column:
         """The text of packed ids; empty for null. Unknown ids are skipped, and broken UTF-8 becomes U+FFFD."""
         token_bytes = self._token_bytes
         return per_value(ids, lambda: _decoder(token_bytes.value), "string")
+
+    def round_trip(self, text: Column | str) -> Column:
+        """Both the `ids` and the text `decoded` from them, in one Python worker where two calls would take two."""
+        vocabulary, token_bytes = self._vocabulary, self._token_bytes
+
+        def prepare() -> BatchFunction:
+            encode, decode = Encoder(cloudpickle.loads(vocabulary.value)), _decoder(token_bytes.value)
+
+            def with_text(ids: pa.Array) -> pa.Array:
+                decoded = pa.array(list(map(decode, ids.to_pylist())), pa.string())
+                return pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
+
+            return lambda batch: map(with_text, encode(batch))
+
+        return per_batch(or_empty(text), prepare, "struct<ids binary, decoded string>")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from regionlift.llm.batches import BatchFunction, per_batch, slices
+from regionlift.llm.batches import WORD_BATCH_BYTES, BatchFunction, by_distinct_word, per_batch, slices
 from regionlift.llm.expressions import or_empty
 from regionlift.llm.vocabularies import ID_BYTES, byte_symbols, packed
 
@@ -42,9 +42,6 @@ _WORD_BY_WORD = {
 }
 # Those steps only lower-case such letters, and part them from the punctuation that follows.
 _PLAIN_WORD = "^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[!-/:;?]*)$"
-# The more text is looked at together, the fewer of its words are new.
-_BYTES_AT_ONCE = 32 << 20
-_TEXTS_AT_ONCE = 256
 
 
 def batch_encoder(definition: str) -> BatchFunction:
@@ -70,13 +67,8 @@ def batch_encoder(definition: str) -> BatchFunction:
         return pc.binary_join_element_wise(stems, _each_once(by_library, pc.coalesce(marks, words)), b"")
 
     def word_by_word(batch: pa.Array) -> Iterator[pa.Array]:
-        for texts in slices(batch, _BYTES_AT_ONCE):
-            split = pc.ascii_split_whitespace(texts)
-            words = split.values.dictionary_encode()
-            split, ids = pa.ListArray.from_arrays(split.offsets, words.indices), of_words(words.dictionary)
-            for first in range(0, len(texts), _TEXTS_AT_ONCE):
-                part = pa.concat_arrays([split[first : first + _TEXTS_AT_ONCE]])
-                yield pc.binary_join(pa.ListArray.from_arrays(part.offsets, ids.take(part.values)), b"")
+        for texts in slices(batch, WORD_BATCH_BYTES):
+            yield from by_distinct_word(pc.ascii_split_whitespace(texts), of_words)
 
     if _works_word_by_word(json.loads(definition)):
         return word_by_word
@@ -85,8 +77,7 @@ def batch_encoder(definition: str) -> BatchFunction:
 
 def _each_once(encode: Callable[[str], bytes], texts: pa.Array) -> pa.Array:
     distinct = texts.dictionary_encode()
-    parts = [pa.array(list(map(encode, part.to_pylist())), pa.binary()) for part in slices(distinct.dictionary)]
-    return pa.concat_arrays(parts).take(distinct.indices)
+    return pa.array(list(map(encode, distinct.dictionary.to_pylist())), pa.binary()).take(distinct.indices)
 
 
 def _works_word_by_word(definition: dict) -> bool:

@@ -45,12 +45,12 @@ def nearest_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document: its number of tokens, a digest of their ids, and a digest of the text that they decode to."""
     codec = BytePairCodec(spark, tokenizer_file(BYTE_TOKENIZER, tokenizer_dir))
-    encoded = read_documents(spark, sf_dir).select("doc_id", codec.encode("text").alias("ids"))
+    encoded = read_documents(spark, sf_dir).select("doc_id", codec.round_trip("text").alias("trip"))
     return encoded.select(
         "doc_id",
-        (F.length("ids") / ID_BYTES).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        (F.length("trip.ids") / ID_BYTES).cast("long").alias("n_tokens"),
+        F.sha2("trip.ids", 256).alias("ids_sha256"),
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -6,12 +6,14 @@ import json
 import random
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from regionlift.llm import queries
-from regionlift.llm.batches import Memo
-from regionlift.llm.bpe import BytePairCodec, Encoder, encoder_tables
+from regionlift.llm.batches import PairMemo
+from regionlift.llm.bpe import BytePairCodec, Encoder, Vocabulary
 from regionlift.llm.vocabularies import byte_symbols, packed, tokenizer_file
 from tests.llm.corpora import ODD_TEXTS, documents, stored_texts, table, values, with_clashing_columns
 
@@ -35,12 +37,18 @@ def library_ids(tokenizer, text):
     return packed(tokenizer.encode(text or "", add_special_tokens=False).ids)
 
 
-def test_ids_equal_the_library_on_tangled_texts(definition, library):
+def assert_encodes_like_the_library(definition, texts):
+    tokenizer, encode = Tokenizer.from_str(json.dumps(definition)), Encoder(Vocabulary.of(definition))
+    # Many words advance side by side, and a few go one at a time.
+    for batch in (texts, *([text] for text in texts[::10])):
+        assert pa.chunked_array(encode(pa.array(batch))).to_pylist() == [library_ids(tokenizer, text) for text in batch]
+
+
+def test_ids_equal_the_library_on_tangled_texts(definition):
     parts = ["<|endoftext|>", "<|end", "'s", "'ll", " the", "ing", "aaaa", "===", "0123", *" \n\t\r\x1c\x85\xa0\0.é😀日ß"]
-    draw, encode = random.Random(3), Encoder(*encoder_tables(definition)).text_encoder()
-    for _ in range(5000):
-        text = "".join(draw.choices([*parts, " ", chr(draw.randrange(0xD800))], k=draw.randint(0, 20)))
-        assert encode(text) == library_ids(library, text), repr(text)
+    draw = random.Random(3)
+    texts = ["".join(draw.choices([*parts, " ", chr(draw.randrange(0xD800))], k=n % 20)) for n in range(8000)]
+    assert_encodes_like_the_library(definition, texts)
 
 
 @pytest.mark.parametrize("seed", range(12))
@@ -54,9 +62,7 @@ def test_every_short_word_under_arbitrary_merges(definition, seed):
             tokens.append("".join(pair))
     vocab = {spelling: i for i, spelling in enumerate(tokens[2:] + byte_symbols())}
     small = definition | {"added_tokens": [], "model": definition["model"] | {"vocab": vocab, "merges": merges}}
-    encode, tokenizer = Encoder(*encoder_tables(small)).text_encoder(), Tokenizer.from_str(json.dumps(small))
-    for word in map("".join, itertools.product("ab", repeat=9)):
-        assert encode(word) == library_ids(tokenizer, word), word
+    assert_encodes_like_the_library(small, list(map("".join, itertools.product("ab", repeat=9))))
 
 
 def test_the_round_trip_of_the_sample_documents(spark, sample_dir, library):
@@ -88,7 +94,7 @@ def test_other_kinds_of_tokenizer_are_refused(spark):
         BytePairCodec(spark, tokenizer_file(queries.WORD_TOKENIZER))
 
 
-def test_a_memo_stays_within_its_capacity():
-    memo = Memo(str.upper, 10, len)
-    assert [memo[word] for word in ["abcd", "efgh", "ijkl", "mnop", "abcd"]] == ["ABCD", "EFGH", "IJKL", "MNOP", "ABCD"]
-    assert list(memo) == ["mnop", "abcd"]
+def test_a_memo_is_right_when_pairs_share_a_slot():
+    memo = PairMemo(lambda a, b: 100 * a + b, slots=7)
+    for firsts, seconds in np.random.default_rng(0).integers(9, size=(20, 2, 30)):
+        assert (memo(firsts, seconds) == 100 * firsts + seconds).all()
