@@ -1,7 +1,8 @@
 """Boilerplate: lines that stand on too large a share of one site's pages.
 
-Only hashes of lines are counted, and they are summed in each task before the shuffle, so neither a huge
-site nor a ubiquitous line meets in one task. The pages themselves move at most once, spread by page.
+Only hashes of lines are counted, and they are summed in each task before the shuffle, so neither a huge site
+nor a ubiquitous line meets in one task. A site has at most 1 / ratio times as many frequent lines as its average
+page has lines, however many pages it has. So they fit one row, which is joined to each of its pages.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from regionlift.llm.expressions import let
+from regionlift.llm.expressions import last_not_above, let
 from regionlift.runtime import Stager, scratch, stage
 
 MAX_RATIO = 0.02
@@ -21,25 +22,26 @@ def host_of(url: Column | str) -> Column:
     return F.regexp_replace(F.lower(F.try_parse_url(url, F.lit("HOST"))), r"^www\.", "")
 
 
-def _line_hashes(text: Column) -> Column:
-    """A hash of each line without its outer blanks, and null for a blank line."""
-    trimmed = F.transform(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(" \t\r")))
-    return F.transform(trimmed, lambda line: F.when(line != "", F.xxhash64(line)))
+def _line_hash(line: Column) -> Column:
+    """A hash of the line without its outer blanks, and null for a blank line."""
+    trimmed = F.btrim(line, F.lit(" \t\r"))
+    return F.when(trimmed != "", F.xxhash64(trimmed))
 
 
 def _frequent_lines(pages: DataFrame, max_ratio: float, min_pages: int, keep: Stager) -> DataFrame:
-    present = pages.select("site", F.explode(F.array_distinct(_line_hashes(F.col("text")))).alias("line"))
-    counts = present.dropna().groupBy("site", "line").agg(F.count("*").alias("pages"))
-    repeated = counts.where(F.col("pages") >= min_pages)
+    """Per `site` that has any: the sorted hashes of its `frequent` lines."""
+    hashes = F.array_distinct(F.transform(F.split("text", "\n"), _line_hash))
+    present = pages.select("site", F.explode(hashes).alias("line")).dropna()
+    repeated = present.groupBy("site", "line").agg(F.count("*").alias("pages")).where(F.col("pages") >= min_pages)
     totals = keep(pages.groupBy("site").agg(F.count("*").alias("site_pages")).where(F.col("site_pages") >= min_pages))
-    return repeated.join(totals, "site").where(F.col("pages") / F.col("site_pages") > max_ratio).select("site", "line")
+    frequent = repeated.join(totals, "site").where(F.col("pages") / F.col("site_pages") > max_ratio)
+    return keep(frequent).groupBy("site").agg(F.sort_array(F.collect_list("line")).alias("frequent"))
 
 
 def drop_boilerplate(
     pages: DataFrame,
     host: Column | str = "source",
     text: str = "text",
-    page_id: str = "doc_id",
     max_ratio: float = MAX_RATIO,
     min_pages: int = MIN_PAGES,
 ) -> DataFrame:
@@ -49,26 +51,27 @@ def drop_boilerplate(
     page, is compared without outer blanks, and stays if it is exactly at the ratio. Blank lines always stay.
 
     Every row and column is kept. `lines_dropped` is added, in place of any column of that name. Each row
-    counts as a page, also if it is repeated or its id or text is null. A null text stays null, a page of
-    nothing but boilerplate becomes empty, and pages without a host are left alone.
+    counts as a page, also if it is repeated or its text is null. A null text stays null, a page of nothing
+    but boilerplate becomes empty, and pages without a host are left alone.
     """
-    # The id spreads copies of a page over tasks, and the content tells apart pages that share an id.
-    page_key = [F.xxhash64(page_id).alias("id_hash"), F.xxhash64(host, text).alias("content_hash")]
-    hosted = pages.where(F.isnotnull(host)).select(*page_key, F.xxhash64(host).alias("site"), F.col(text).alias("text"))
+    site = F.xxhash64(host).alias("site")
+    hosted = pages.where(F.isnotnull(host)).select(site, F.col(text).alias("text"))
+    # Written sides have a known size: Spark broadcasts them if they are small, and else splits a huge site's pages.
+    with scratch(pages.sparkSession, "line-counts") as keep:
+        frequent = stage(_frequent_lines(hosted, max_ratio, min_pages, keep), "frequent-lines")
 
-    # Written sides have a known size: Spark broadcasts them if they are small, and else splits skewed keys.
-    with scratch(pages.sparkSession, "boilerplate") as keep:
-        frequent = keep(_frequent_lines(hosted, max_ratio, min_pages, keep))
-        lines = hosted.select("*", F.posexplode(_line_hashes(F.col("text"))).alias("number", "line"))
-        hits = lines.join(frequent, ["site", "line"], "left_semi")
-        cuts = stage(hits.groupBy("id_hash", "content_hash").agg(F.collect_set("number").alias("cut")), "line-cuts")
+    def is_own(line: Column) -> Column:
+        known = F.col("frequent")
+        return let(_line_hash(line), lambda hashed: ~known[last_not_above(known, hashed)].eqNullSafe(hashed))
 
-    def without_cut(all_lines: Column) -> Column:
-        kept = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), "cut")
-        return F.array_join(F.transform(kept, lambda number: all_lines[number]), "\n")
+    def page_with(new_text: Column, dropped: Column) -> Column:
+        return F.col("page").withField(text, new_text).withField("lines_dropped", dropped)
+
+    def cleaned(lines: Column) -> Column:
+        own = F.filter(lines, is_own)
+        return let(own, lambda kept: page_with(F.array_join(kept, "\n"), F.size(lines) - F.size(kept)))
 
     original = F.col("page")[text]
-    cleaned = F.when(F.isnull("cut"), original).otherwise(let(F.split(original, "\n"), without_cut))
-    page = F.col("page").withField(text, cleaned).withField("lines_dropped", F.coalesce(F.array_size("cut"), F.lit(0)))
-    joined = pages.select(F.struct("*").alias("page"), *page_key).join(cuts, ["id_hash", "content_hash"], "left")
-    return joined.select(page.alias("page")).select("page.*")
+    untouched = F.when(F.isnull("frequent") | F.isnull(original), page_with(original, F.lit(0)))
+    joined = pages.select(F.struct("*").alias("page"), site).join(frequent, "site", "left")
+    return joined.select(untouched.otherwise(let(F.split(original, "\n"), cleaned)).alias("page")).select("page.*")

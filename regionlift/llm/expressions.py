@@ -43,6 +43,16 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     return let(let(values, in_blocks), chained)
 
 
+def last_not_above(ordered: Column, value: Column) -> Column:
+    """Binary search in a sorted, non-empty array: the index of the last element up to `value`, or else 0."""
+
+    def halve(index: Column, power: Column) -> Column:
+        further = index + F.call_function("shiftleft", F.lit(1), power)
+        return F.when(F.get(ordered, further) <= value, further).otherwise(index)
+
+    return F.aggregate(F.sequence(F.log2(F.size(ordered)).cast("int"), F.lit(0)), F.lit(0), halve)
+
+
 def lookup_table(numbers: Iterable[int]) -> Column:
     """A constant array of integers, sent to the JVM in one call rather than one per entry."""
     return F.split(F.lit(",".join(map(str, numbers))), ",").cast("array<bigint>")

@@ -35,10 +35,10 @@ def test_hosts_can_come_from_addresses(spark):
 
 def test_repeated_and_missing_ids_and_clashing_columns(spark):
     rows = [(1, "s", "menu\na"), (1, "s", "menu\na"), (1, "s", "b\nmenu"), (None, "s", "c\nd\nmenu"), (2, None, "menu")]
-    pages = with_clashing_columns(table(spark, rows, PAGES), "cut", "page", "site", "id_hash", "lines_dropped")
+    pages = with_clashing_columns(table(spark, rows, PAGES), "frequent", "page", "site", "lines_dropped")
     result = drop_boilerplate(pages, min_pages=3)
     assert result.columns == pages.columns
-    found = sorted((row.text, row.lines_dropped, row.cut) for row in result.collect())
+    found = sorted((row.text, row.lines_dropped, row.frequent) for row in result.collect())
     assert found == [("a", 1, "kept"), ("a", 1, "kept"), ("b", 1, "kept"), ("c\nd", 1, "kept"), ("menu", 0, "kept")]
 
 
