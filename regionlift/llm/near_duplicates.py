@@ -26,6 +26,8 @@ from regionlift.llm.minhash import Banding, jaccard, set_digest, shingle_set
 from regionlift.operators.components import component_roots
 from regionlift.runtime import Stager, scratch, stage
 
+_FILTER_WORDS = 1 << 21
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -89,6 +91,17 @@ def _tiles(shared: DataFrame, blocks: DataFrame) -> DataFrame:
     return tiles.withColumn("block", F.explode(F.array_distinct(F.array("low", "high"))))
 
 
+def _probably_among(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The documents whose id is in `wanted`, and by chance some more, so that the other texts are never shuffled.
+
+    The test is a bitmap of at most `_FILTER_WORDS` words. The fuller it gets, the more it merely lets through.
+    """
+    word = F.pmod(F.xxhash64("id"), F.lit(_FILTER_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash("id"), F.lit(64)))
+    bitmap = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    return docs.join(F.broadcast(bitmap), (word == F.col("word")) & (bit.bitwiseAND(F.col("bits")) != 0), "left_semi")
+
+
 def _tile_verifier(similarity: Similarity) -> Callable[[pa.Table], pa.Table]:
     banding = similarity.banding()
 
@@ -140,7 +153,8 @@ def near_duplicate_classes(
         sets = keep(_distinct_sets(signatures))
         shared = keep(_shared_buckets(sets, keep))
         blocks = keep(_blocks(sets, shared, similarity, keep))
-        tiles = docs.join(blocks, "id").join(_tiles(shared, blocks), "block").groupBy("low", "high")
+        texts = _probably_among(docs, blocks).join(blocks, "id")
+        tiles = texts.join(_tiles(shared, blocks), "block").groupBy("low", "high")
         found = keep(tiles.applyInArrow(_tile_verifier(similarity), f"key long, a {id_type}, b {id_type}, links long"))
 
         links = found.groupBy("key").agg(F.sum("links").alias("links"))
