@@ -40,6 +40,8 @@ def per_batch(values: Column | str, prepare: Callable[[], BatchFunction], return
         function = prepare()
         for batch in batches:
             yield from function(batch)
+        # The worker lives on, and its next task may need the memory for something other than Arrow.
+        pa.default_memory_pool().release_unused()
 
     return apply(values)
 
