@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from regionlift.functions.numbers import quotient, total
+from regionlift.functions.numbers import total
 from regionlift.operators.events import is_named
 from regionlift.operators.marts import label
 from regionlift.operators.sessions import SESSION_KEY, identified, roll_up
@@ -21,8 +21,8 @@ FEATURES = ("channel", "tv_region", "is_new_user", "device", "page_views", "item
 # Counts up to this are classes of their own; larger ones share a class per doubling, which lets the
 # model learn that hundreds of views mean a robot rather than a keen buyer.
 _EXACT_COUNTS = 3
-# The model's size: this many of the commonest traits get a coefficient. Real exports have under a hundred.
-_TRAITS = 1000
+# Every trait is hashed to one of so many coefficients. Real exports have under a hundred traits.
+COEFFICIENTS = 1 << 16
 # The precision of a zero-centred prior on each coefficient, which holds back rare traits.
 _PRIOR_PRECISION = 4.0
 
@@ -43,39 +43,30 @@ def session_features(events: DataFrame, territory_map: DataFrame) -> DataFrame:
 class PropensityModel:
     """A logistic regression: the log-odds of buying, and what traits such as `device=mobile` add to them."""
 
-    intercept: float
-    coefficients: Mapping[str, float]
+    base_rate: float
+    regression: PipelineModel | None
 
     @classmethod
-    def fit(cls, features: DataFrame) -> PropensityModel:
+    def fit(cls, features: DataFrame, coefficients: int = COEFFICIENTS) -> PropensityModel:
         """Learn from weighted counts of equal sessions, so that only the first pass reads the traffic."""
-        counts = features.groupBy(*FEATURES).agg(F.count("*").alias("sessions"), F.sum("bought").alias("buyers"))
-        rate = quotient("buyers", "sessions").alias("rate")
-        cells = materialize(counts.select(_traits().alias("traits"), "sessions", "buyers", rate))
-        sessions, buyers = cells.agg(total("sessions"), total("buyers")).first()
+        cells = materialize(features.groupBy(*FEATURES, "bought").count().withColumn("traits", _traits()))
+        sessions, buyers = cells.agg(total("count"), total(F.col("count") * F.col("bought"))).first()
+        base_rate = (buyers + 0.5) / (sessions + 1)
         if buyers in (0, sessions):
-            return cls(math.log((buyers + 0.5) / (sessions - buyers + 0.5)), {})
-
-        seen = cells.withColumn("trait", F.explode("traits")).groupBy("trait").agg(F.sum("sessions").alias("sessions"))
-        traits = [row.trait for row in seen.orderBy(F.desc("sessions"), "trait").limit(_TRAITS).collect()]
-        encoder = CountVectorizerModel.from_vocabulary(traits, inputCol="traits", outputCol="features")
-        # Spark weighs the penalty against the summed variance of the outcomes.
-        penalty = _PRIOR_PRECISION / (buyers * (1 - buyers / sessions))
-        learner = GeneralizedLinearRegression(
-            family="binomial", labelCol="rate", weightCol="sessions", regParam=penalty, tol=1e-4
+            return cls(base_rate, None)
+
+        hasher = HashingTF(inputCol="traits", outputCol="features", numFeatures=coefficients)
+        learner = LogisticRegression(
+            labelCol="bought", weightCol="count", regParam=_PRIOR_PRECISION / sessions, standardization=False, tol=1e-4
         )
-        fitted = learner.fit(encoder.transform(cells))
-        return cls(fitted.intercept, dict(zip(traits, fitted.coefficients.toArray().tolist())))
+        return cls(base_rate, Pipeline(stages=[hasher, learner]).fit(cells))
 
     def score(self, features: DataFrame) -> DataFrame:
         """Add each session's predicted chance as `score`. A trait never seen before adds nothing."""
-        log_odds = F.lit(self.intercept)
-        for name in FEATURES:
-            own = {trait: value for trait, value in self.coefficients.items() if trait.partition("=")[0] == name}
-            if own:
-                lookup = F.map_from_arrays(F.lit(list(own)), F.lit(list(own.values())))
-                log_odds += F.coalesce(F.try_element_at(lookup, _trait(name)), F.lit(0.0))
-        return features.withColumn("score", 1 / (1 + F.exp(-log_odds)))
+        if self.regression is None:
+            return features.withColumn("score", F.lit(self.base_rate))
+        predicted = self.regression.transform(features.withColumn("traits", _traits()))
+        return predicted.select(*features.columns, vector_to_array(F.col("probability"))[1].alias("score"))
 
 
 def daily_orders(features: DataFrame) -> DataFrame:

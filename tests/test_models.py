@@ -250,6 +250,14 @@ def test_propensity_handles_unseen_traits_and_a_history_without_buyers(spark):
     assert all(0 < score < 0.01 for score in scores(history[400:]))
 
 
+def test_a_rare_keen_trait_counts_among_thousands(spark):
+    common = [("Email", "A", 0, f"phone {n % 1500}", 1, 1, int(n % 31 == 0)) for n in range(45_000)]
+    rare = ("Email", "A", 0, "kiosk", 1, 1, 1)
+    model = PropensityModel.fit(frame(spark, FEATURES, [*common, *[rare] * 25]))
+    scores = dict(model.score(frame(spark, FEATURES, [rare, common[1]])).select("device", "score").collect())
+    assert scores["kiosk"] > 5 * scores["phone 1"]
+
+
 def test_predicted_orders_rise_when_a_flight_brings_keener_visitors_but_no_more(spark, tmp_path):
     dice, rows = random.Random(1), []
     for place, day in itertools.product((ASHFORD, BURFORD), (days_on(-1), DAY)):
