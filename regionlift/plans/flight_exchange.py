@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from regionlift.functions.json_values import repeated_keys_allowed
 from regionlift.operators.flights import VALID, with_status
 from regionlift.runtime import materialize
 from regionlift.sources import flight_files, schemas
@@ -48,14 +49,17 @@ class FlightBook:
             self._store(flights.withColumn("file_id", F.lit(None)))
 
     def merge(self, files: DataFrame) -> None:
-        """Upsert the valid flights of `files`; per id the latest export wins, then the last in order."""
-        objects = with_status(flight_files.parse_files(files))
+        """Upsert the valid flights of `files`; per id the latest export wins, then the last in order.
+
+        Where an object repeats a key, its last value counts.
+        """
         reason = (
             F.when(~F.col("readable"), "unreadable_file")
             .when(F.col("flight_id").isNull(), "no_id")
             .when(F.col("status") != VALID, F.col("status"))
         )
-        judged = materialize(objects.withColumn("reason", reason))
+        with repeated_keys_allowed(self.spark):
+            judged = materialize(with_status(flight_files.parse_files(files)).withColumn("reason", reason))
         self.rejects.replace(judged.dropna(subset="reason"))
 
         stored = self.flights()

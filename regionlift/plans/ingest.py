@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regionlift.functions.dates import shard_day
+from regionlift.functions.json_values import repeated_keys_allowed
 from regionlift.operators.events import session_number
-from regionlift.runtime import stage
+from regionlift.runtime import scratch
 from regionlift.sources import schemas
 from regionlift.sources.event_lines import LOADED, parse_lines
 from regionlift.sources.tables import GrowingTable, distinct_values
@@ -37,13 +38,17 @@ class ExtractStore:
         return GrowingTable(self.spark, f"{self.root}/quarantine", schema, "status", large=True)
 
     def load(self, lines: DataFrame) -> None:
-        """Store the lines that are not stored yet; a line is known by its file and id."""
-        is_loaded = F.col("status") == LOADED
-        parsed = stage(parse_lines(lines).withColumn("line", F.when(~is_loaded, F.col("line"))), "parsed-lines")
-        batch = uuid.uuid4().hex
-        for table, rows in ((self.events, parsed.where(is_loaded)), (self.quarantine, parsed.where(~is_loaded))):
-            stored = table.read(distinct_values(rows, table.partition_by))
-            table.add(rows.join(stored, _LINE, "left_anti"), batch)
+        """Store the lines that are not stored yet; a line is known by its file and id.
+
+        Where an object repeats a key, its last value counts.
+        """
+        loaded, batch = F.col("status") == LOADED, uuid.uuid4().hex
+        with scratch(self.spark, "parsed-lines") as keep:
+            with repeated_keys_allowed(self.spark):
+                parsed = keep(parse_lines(lines).withColumn("line", F.when(~loaded, F.col("line"))))
+            for table, rows in ((self.events, parsed.where(loaded)), (self.quarantine, parsed.where(~loaded))):
+                stored = table.read(distinct_values(rows, table.partition_by))
+                table.add(rows.join(stored, _LINE, "left_anti"), batch)
 
     def outcomes(self) -> DataFrame:
         """Every stored line's status and, if it was loaded, its main fields."""

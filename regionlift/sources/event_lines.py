@@ -22,9 +22,9 @@ _LEAF_READERS = {
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the export's nested event fields and a `status` to each `line`.
 
-    A line is malformed unless it is exactly one JSON object with distinct keys, and has a bad date
-    unless its event_date is a real `yyyyMMdd` day. Any other field that is missing or ill-formed
-    becomes null.
+    A line is malformed unless it is exactly one JSON object, and has a bad date unless its event_date
+    is a real `yyyyMMdd` day. Any other field that is missing or ill-formed becomes null. Compute the
+    result inside `repeated_keys_allowed`, or an object that repeats a key counts as malformed.
     """
     event, line = StructType.fromDDL(schemas.EVENT_FIELDS), F.col("line")
     parsed = lines.withColumn("document", json_values.enclosed(line)).withColumn(

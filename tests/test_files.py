@@ -11,9 +11,11 @@ from regionlift.functions.dates import Period
 from regionlift.plans.flight_exchange import FlightBook
 from regionlift.plans.ingest import ExtractStore
 from regionlift.plans.restate import apply_restatements
+from regionlift.runtime import shared_folder
 from regionlift.sources import flight_files
 from regionlift.sources.csv_files import read_csv, write_csv
 from regionlift.sources.export import open_shards, shard_store
+from regionlift.sources.folders import children
 from regionlift.sources.tables import PartitionedTable, Table
 from tests.builders import DAY, days_on, event, export, frame, moment, tuples
 from tests.comparing import assert_same_rows, data_files
@@ -154,3 +156,22 @@ def test_flights_merge_repeatably_and_round_trip_through_json(spark, tmp_path):
     stored = book.flights().drop("file_id")
     shared = flight_files.parse_files(flight_files.read_files(spark, book.export()))
     assert tuples(shared, *stored.columns) == tuples(stored)
+
+
+def test_lines_that_repeat_a_key_load_with_its_last_value(spark, tmp_path):
+    head = '{"event_date":"20250601","event_name":"a"'
+    lines = [f'{head},"event_name":"b"}}', f'{head},"x":1,"x":2}}', f'{head},"x":{{"y":1,"y":2}}}}', f"{head}}} junk"]
+    staged, store = set(children(spark, shared_folder(spark))), ExtractStore(spark, str(tmp_path))
+    store.load(frame(spark, "export_lines", [(number, "file", line) for number, line in enumerate(lines)]))
+    expected = [(0, "loaded", "b"), (1, "loaded", "a"), (2, "loaded", "a"), (3, "malformed", None)]
+    assert tuples(store.outcomes(), "line_id", "status", "event_name") == expected
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+    assert set(children(spark, shared_folder(spark))) == staged
+
+
+def test_a_repeated_key_does_not_spoil_a_file_of_flights(spark, tmp_path):
+    rest = '"start":"2025-06-01","end":"2025-06-02","test":["A"],"control":["B"]'
+    body = f'[{{"id":1,{rest}}},{{"id":2,"name":"old","name":"new","note":"a","note":"b",{rest}}}]'
+    book = FlightBook(spark, str(tmp_path))
+    book.merge(frame(spark, "flight_files", [(1, moment(DAY), body)]))
+    assert tuples(book.flights(), "flight_id", "flight_name") == [(1, None), (2, "new")]
