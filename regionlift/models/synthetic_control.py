@@ -10,9 +10,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regionlift.operators.flights import BASELINE, CONTROL, TEST
+from regionlift.operators.flights import BASELINE, CONTROL, TEST, arm_phases, during
 from regionlift.operators.measures import add_up
-from regionlift.reports.campaigns import arm_traffic
 
 # The fit travels with its tasks, so executors need numpy and pandas but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -30,8 +29,11 @@ def control_weights(daily: DataFrame, flights: DataFrame) -> DataFrame:
     Flights are fitted in parallel, each on one row per territory and baseline day plus one per
     territory for the whole flight, however much traffic lies behind them.
     """
-    baseline_day = F.when(F.col("phase") == BASELINE, F.datediff("start_date", "date")).otherwise(0)
-    totals = arm_traffic(daily, flights).groupBy("flight_id", "arm", "tv_region", baseline_day.alias("days_ahead"))
+    baseline_days = F.when(F.col("phase") == BASELINE, F.sequence(F.lit(1), F.datediff("start_date", "first_day")))
+    cells = arm_phases(flights).withColumn("days_ahead", F.explode(baseline_days.otherwise(F.lit([0]))))
+    own_day = F.when(F.col("days_ahead") > 0, F.date_sub("start_date", "days_ahead"))
+    cells = cells.withColumns({bound: F.coalesce(own_day, bound) for bound in ("first_day", "last_day")})
+    totals = during(cells, daily).groupBy("flight_id", "arm", "tv_region", "days_ahead")
     return totals.agg(add_up("sessions").alias("sessions")).groupBy("flight_id").applyInPandas(_fit_flight, _RESULT)
 
 

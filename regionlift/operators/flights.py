@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regionlift.functions.dates import Period, each_day
+from regionlift.operators.calendar import span
 
 BASELINE_DAYS = 28
 VALID = "valid"
@@ -44,50 +48,82 @@ def arm_members(flights: DataFrame) -> DataFrame:
     return per_arm.withColumn("tv_region", F.explode("names")).drop("names")
 
 
-def arm_days(flights: DataFrame, before: int = BASELINE_DAYS, after: int = 0) -> DataFrame:
-    """`arm_members` for each `date` from `before` days ahead of a flight to `after` days past it.
+def arm_phases(flights: DataFrame, before: int = BASELINE_DAYS, after: int = 0) -> DataFrame:
+    """`arm_members` once for each `phase`, with its `first_day` and `last_day`.
 
-    Spelling the days out turns "falls in the flight" into an equality on territory and date, and
-    overlapping flights simply get rows of their own.
+    The phases are the `before` days ahead of the flight, its own days, and the `after` days past it.
     """
-    days = arm_members(flights).withColumn(
-        "date", each_day(F.date_sub("start_date", before), F.date_add("end_date", after))
-    )
-    phase = F.when(F.col("date") < F.col("start_date"), BASELINE).when(F.col("date") <= F.col("end_date"), FLIGHT)
-    return days.withColumn("phase", phase.otherwise(CARRYOVER))
+    start, end = F.col("start_date"), F.col("end_date")
+    ranges = {
+        BASELINE: (F.date_sub(start, before), F.date_sub(start, 1)),
+        FLIGHT: (start, end),
+        CARRYOVER: (F.date_add(end, 1), F.date_add(end, after)),
+    }
+    phases = [
+        F.struct(F.lit(phase).alias("phase"), first.alias("first_day"), last.alias("last_day"))
+        for phase, (first, last) in ranges.items()
+    ]
+    return arm_members(flights).select("*", F.inline(F.array(*phases))).where("first_day <= last_day")
+
+
+def during(phases: DataFrame, rows: DataFrame, how: str = "left", on: Sequence[str] = ("tv_region",)) -> DataFrame:
+    """Join each phase to the `rows` of its territory whose `date` lies in it.
+
+    The join is keyed, and no day is spelled out, so a flight costs what its traffic does however long it runs.
+    """
+    others = rows.withColumnsRenamed({name: f"_{name}" for name in on})
+    same = [F.col(name) == F.col(f"_{name}") for name in on]
+    inside = F.col("date").between(F.col("first_day"), F.col("last_day"))
+    return phases.join(others, [*same, inside], how).drop(*(f"_{name}" for name in on))
+
+
+def day_by_day(phases: DataFrame) -> DataFrame:
+    """One row for each `date` of each phase. A long phase is first dealt out to tasks, a year at a time."""
+    stride = 366
+    starts = F.explode(F.sequence("first_day", "last_day", F.make_dt_interval(F.lit(stride))))
+    parts = phases.withColumn("first_day", starts).repartition(phases.sparkSession.sparkContext.defaultParallelism)
+    days = each_day("first_day", F.least(F.date_add("first_day", stride - 1), "last_day"))
+    return parts.withColumn("date", days).drop("first_day", "last_day")
 
 
-def airings(flights: DataFrame) -> DataFrame:
-    """One row per flight, territory and day on which the flight airs there."""
-    return arm_days(flights, before=0).where(in_arm(TEST)).select("flight_id", "start_date", "tv_region", "date")
+def days_needed(flights: DataFrame, after: int) -> Period | None:
+    """From the earliest baseline of the valid flights to `after` days past the latest one's end."""
+    first = F.greatest(F.date_sub("start_date", BASELINE_DAYS), F.lit(date.min))
+    last = F.least(F.date_add("end_date", after), F.lit(date.max))
+    return span(valid_flights(flights).select(F.explode(F.array(first, last)).alias("date")), "date")
 
 
-def on_air_days(flights: DataFrame) -> DataFrame:
-    return airings(flights).select("tv_region", "date").distinct()
+def by_year(flights: DataFrame, before: int = 0) -> DataFrame:
+    """Each valid flight once per `year` that it, or the `before` days ahead, touch: a key for joins by date."""
+    years = F.sequence(F.year(F.date_sub("start_date", before)), F.year("end_date"))
+    return valid_flights(flights).withColumn("year", F.explode(years))
 
 
 def with_on_air(rows: DataFrame, flights: DataFrame) -> DataFrame:
     """Add `on_air` to rows that have a `tv_region` and a `date`."""
-    marked = on_air_days(flights).withColumn("on_air", F.lit(True))
-    return rows.join(marked, ["tv_region", "date"], "left").fillna({"on_air": False})
+    airings = arm_members(flights).where(in_arm(TEST)).groupBy("tv_region")
+    booked = airings.agg(F.collect_set(F.struct("start_date", "end_date")).alias("_booked"))
+    on_air = F.exists("_booked", lambda airing: F.col("date").between(airing["start_date"], airing["end_date"]))
+    return rows.join(booked, "tv_region", "left").withColumn("on_air", on_air.eqNullSafe(True)).drop("_booked")
 
 
 def aired_around(flights: DataFrame, before: int) -> DataFrame:
     """Per valid flight, the territories that any flight puts on air from `before` days ahead to its end."""
-    days = valid_flights(flights).select(
-        "flight_id", each_day(F.date_sub("start_date", before), "end_date").alias("date")
+    others = by_year(flights).select("year", F.struct("start_date", "end_date", "test_arm").alias("other"))
+    overlapping = by_year(flights, before).join(others, "year").where(
+        (F.col("other.start_date") <= F.col("end_date")) & (F.col("other.end_date") >= F.date_sub("start_date", before))
     )
-    return days.join(on_air_days(flights), "date").select("flight_id", "tv_region").distinct()
+    return overlapping.select("flight_id", F.explode("other.test_arm").alias("tv_region")).distinct()
 
 
 def in_arm(arm: str, phase: str | None = None) -> Column:
-    """The rows of `arm_days` that belong to an arm and, if one is given, a phase."""
+    """The rows of `arm_phases` that belong to an arm and, if one is given, a phase."""
     chosen = F.col("arm") == arm
     return chosen if phase is None else chosen & (F.col("phase") == phase)
 
 
 def comparison_cells() -> dict[str, Column]:
-    """The four cells of a test against control, as conditions on rows of `arm_days`."""
+    """The four cells of a test against control, as conditions on rows of `arm_phases`."""
     return {
         "test_base": in_arm(TEST, BASELINE),
         "control_base": in_arm(CONTROL, BASELINE),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from regionlift.functions.dates import Period, buckets
 from regionlift.functions.numbers import total
-from regionlift.operators.flights import CONTROL, TEST, arm_days, in_arm
+from regionlift.operators.flights import CONTROL, TEST, arm_phases, during, in_arm
 from regionlift.operators.marts import Mart
 from regionlift.operators.measures import ALL
 
@@ -46,7 +46,7 @@ def period_visitors(summaries: DataFrame, grains: Sequence[str] = ("week", "mont
 
 def flight_reach(summaries: DataFrame, flights: DataFrame) -> DataFrame:
     """Per valid flight: each arm's sessions and estimated visitors, and the visitors seen in both."""
-    days = arm_days(flights, before=0).join(summaries, ["tv_region", "date"], "left")
+    days = during(arm_phases(flights, before=0), summaries)
     arms = days.groupBy("flight_id").agg(
         *(total(F.when(in_arm(arm), F.col("sessions"))).alias(f"{arm}_sessions") for arm in (TEST, CONTROL)),
         *(_union(F.when(in_arm(arm), F.col("visitors"))).alias(arm) for arm in (TEST, CONTROL)),

@@ -11,8 +11,7 @@ from regionlift.functions.dates import Period
 from regionlift.models import decay, propensity
 from regionlift.models.synthetic_control import control_weights
 from regionlift.operators import sketches
-from regionlift.operators.calendar import span
-from regionlift.operators.flights import arm_days, running_in
+from regionlift.operators.flights import days_needed, running_in
 from regionlift.operators.segments import daily_segment_sessions
 from regionlift.reports import campaigns, planning, significance, visitors
 from regionlift.runtime import stage
@@ -151,5 +150,4 @@ def _flights_in(period: Period | None, data: Dataset) -> tuple[Dataset, DataFram
     if period is None:
         return data, data.flights()
     flights = running_in(data.flights(), period)
-    needed = span(arm_days(flights, after=max(campaigns.CARRYOVER_DAYS)), "date")
-    return replace(data, period=needed or period), flights
+    return replace(data, period=days_needed(flights, max(campaigns.CARRYOVER_DAYS)) or period), flights

@@ -26,9 +26,11 @@ from regionlift.operators.flights import (
     TEST,
     VALID,
     aired_around,
-    arm_days,
     arm_members,
+    arm_phases,
     comparison_cells,
+    day_by_day,
+    during,
     in_arm,
     with_status,
 )
@@ -67,8 +69,8 @@ def check_flights(flights: DataFrame, territory_map: DataFrame) -> DataFrame:
 
 
 def arm_traffic(daily: DataFrame, flights: DataFrame, before: int = BASELINE_DAYS, after: int = 0) -> DataFrame:
-    """`arm_days` with the territory's additive measures on each day, null where it had no sessions."""
-    return arm_days(flights, before, after).join(daily, ["tv_region", "date"], "left")
+    """`arm_phases` with the territory's additive measures on each day. A phase without any has a row of nulls."""
+    return during(arm_phases(flights, before, after), daily)
 
 
 def member_totals(daily: DataFrame, flights: DataFrame) -> DataFrame:
@@ -86,7 +88,7 @@ def with_uplift(cells: DataFrame, test: str = "test_flight", control: str = "con
 
 
 def compare_arms(days: DataFrame, by: Sequence[str] = (), figure: str = "sessions") -> DataFrame:
-    """Per flight and `by`: the four totals of a `figure` that rows of `arm_days` carry, and their uplift."""
+    """Per flight and `by`: the four totals of a `figure` that rows of `arm_traffic` carry, and their uplift."""
     cells = (total(F.when(cell, F.col(figure))).alias(name) for name, cell in comparison_cells().items())
     return with_uplift(days.groupBy("flight_id", *by).agg(*cells))
 
@@ -100,12 +102,12 @@ def uplift(daily: DataFrame, flights: DataFrame, metrics: Sequence[str] = ADDITI
     return present(with_uplift(cells))
 
 
-def indexed_series(daily: DataFrame, flights: DataFrame, after: int = 14) -> DataFrame:
+def indexed_series(
+    daily: DataFrame, flights: DataFrame, figures: Sequence[str] = ("sessions", "revenue"), after: int = 14
+) -> DataFrame:
     """Each arm's daily figures around its flight, where 100 is the arm's average baseline day."""
-    figures = ("sessions", "revenue")
-    arms = arm_traffic(daily, flights, after=after).groupBy("flight_id", "arm", "date", "phase").agg(
-        *(add_up(name).alias(name) for name in figures)
-    )
+    days = day_by_day(arm_phases(flights, after=after)).join(daily, ["tv_region", "date"], "left")
+    arms = days.groupBy("flight_id", "arm", "date", "phase").agg(*(add_up(name).alias(name) for name in figures))
 
     def index(name: str) -> Column:
         arm = Window.partitionBy("flight_id", "arm")
@@ -125,10 +127,11 @@ def carryover(
     """The uplift that remains in the days after each flight; `complete` if `history` covers them all."""
     values = _by_metric(arm_traffic(daily, flights, after=max(horizons)), metrics)
     ranges = values.withColumn("days_after", F.explode(F.lit(list(horizons))))
-    ranges = ranges.withColumn("last_day", F.date_add("end_date", "days_after")).where("date <= last_day")
+    ranges = ranges.withColumn("last_day", F.date_add("end_date", "days_after"))
+    in_time = F.col("date") <= F.col("last_day")
     cells = ranges.groupBy("flight_id", "metric", "days_after", "last_day").agg(
         *(_value_in(in_arm(arm, BASELINE)).alias(f"{arm}_base") for arm in (TEST, CONTROL)),
-        *(_value_in(in_arm(arm, CARRYOVER)).alias(f"{arm}_after") for arm in (TEST, CONTROL)),
+        *(_value_in(in_arm(arm, CARRYOVER) & in_time).alias(f"{arm}_after") for arm in (TEST, CONTROL)),
     )
     complete = F.lit(False) if history is None else F.col("last_day") <= history.end
     judged = with_uplift(cells, "test_after", "control_after").withColumn("complete", complete)
@@ -140,13 +143,13 @@ def uplift_by_channel(daily_by_channel: DataFrame, flights: DataFrame) -> DataFr
     channel = F.col("channel")
     counts_for = F.when(channel.isin(*HALO_CHANNELS), F.array(channel, F.lit(HALO))).otherwise(F.array(channel))
     daily = daily_by_channel.withColumn("channel", F.explode(counts_for))
-    days = arm_days(flights).withColumn("channel", F.explode(F.lit([*CHANNELS, HALO])))
-    return compare_arms(days.join(daily, ["tv_region", "date", "channel"], "left"), ["channel"])
+    phases = arm_phases(flights).withColumn("channel", F.explode(F.lit([*CHANNELS, HALO])))
+    return compare_arms(during(phases, daily, on=["tv_region", "channel"]), ["channel"])
 
 
 def uplift_by_segment(daily_by_segment: DataFrame, flights: DataFrame) -> DataFrame:
     """Session uplift per flight in each `dimension` and `segment` that either arm has sessions in."""
-    return compare_arms(arm_days(flights).join(daily_by_segment, ["tv_region", "date"]), ["dimension", "segment"])
+    return compare_arms(during(arm_phases(flights), daily_by_segment, "inner"), ["dimension", "segment"])
 
 
 def uplift_by_territory(daily: DataFrame, flights: DataFrame, households: DataFrame) -> DataFrame:
@@ -174,7 +177,7 @@ def uplift_by_territory(daily: DataFrame, flights: DataFrame, households: DataFr
 def new_visitor_value(sessions: DataFrame, flights: DataFrame, follow_up_days: int = 60) -> DataFrame:
     """What the visitors first seen in each arm and phase went on to do, anywhere, in their first days."""
     figures = ("acquired", "returned", "buyers", "revenue")
-    days = arm_days(flights).join(_cohorts(sessions, follow_up_days), ["tv_region", "date"], "left")
+    days = arm_traffic(_cohorts(sessions, follow_up_days), flights)
     groups = days.groupBy("flight_id", "arm", "phase").agg(*(add_up(name).alias(name) for name in figures))
     return present(groups.withColumn("revenue_per_user", quotient("revenue", "acquired")))
 

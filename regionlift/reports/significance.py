@@ -13,8 +13,9 @@ from regionlift.operators.flights import (
     BASELINE_DAYS,
     FLIGHT,
     TEST,
-    arm_days,
+    arm_phases,
     comparison_cells,
+    during,
     in_arm,
     valid_flights,
 )
@@ -76,7 +77,7 @@ def uplift_interval(sessions: DataFrame, flights: DataFrame, z: float = Z_95) ->
     method), so a visitor who returns often weighs as one large observation, not many small ones.
     """
     cells = comparison_cells()
-    visits = identified(sessions).withColumnRenamed("dt", "date").join(arm_days(flights), ["tv_region", "date"])
+    visits = during(arm_phases(flights), identified(sessions).withColumnRenamed("dt", "date"), "inner")
     visitors = visits.groupBy("flight_id", "user_pseudo_id").agg(
         *(F.count_if(cell).alias(name) for name, cell in cells.items())
     )
@@ -113,15 +114,15 @@ def backtest(daily: DataFrame, flights: DataFrame, history: Period | None, weeks
     is the true uplift that this design would tell from that noise four times in five.
     """
     least_weeks = F.floor(F.datediff("end_date", "start_date") / 7).cast("int") + 1
-    trials = arm_days(flights).withColumn("weeks_back", F.explode(F.sequence(least_weeks, least_weeks + weeks - 1)))
+    trials = arm_phases(flights).withColumn("weeks_back", F.explode(F.sequence(least_weeks, least_weeks + weeks - 1)))
     shift = 7 * F.col("weeks_back")
     covered = F.lit(False)
     if history is not None:
         first, last = F.date_sub("start_date", shift + BASELINE_DAYS), F.date_sub("end_date", shift)
         covered = (first >= history.start) & (last <= history.end)
 
-    days = trials.where(covered).withColumn("date", F.date_sub("date", shift)).join(daily, ["tv_region", "date"])
-    spread = compare_arms(days, ["weeks_back"]).groupBy("flight_id").agg(
+    moved = trials.where(covered).withColumns({day: F.date_sub(day, shift) for day in ("first_day", "last_day")})
+    spread = compare_arms(during(moved, daily, "inner"), ["weeks_back"]).groupBy("flight_id").agg(
         F.count("uplift").alias("trials"), F.avg("uplift").alias("bias"), F.stddev_samp("uplift").alias("noise")
     )
     judged = valid_flights(flights).select("flight_id").join(spread, "flight_id", "left").fillna(0, ["trials"])

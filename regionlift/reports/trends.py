@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from regionlift.functions.dates import GRAINS, WEEKDAY_ALIGNED_YEAR, Period, buckets, each_day
+from regionlift.functions.dates import GRAINS, WEEKDAY_ALIGNED_YEAR, Period, buckets
 from regionlift.functions.numbers import growth, present
 from regionlift.operators.calendar import fill_calendar
-from regionlift.operators.flights import airings, valid_flights
+from regionlift.operators.flights import by_year
 from regionlift.operators.measures import MEASURES, add_up, daily_totals, measure, summarise, with_rates
 from regionlift.operators.territories import at_home
 from regionlift.runtime import materialize
@@ -103,15 +103,15 @@ def period_on_period(sessions: DataFrame, current: Period) -> DataFrame:
 def with_flights(sessions: DataFrame, flights: DataFrame, figures: Sequence[str] = _FIGURES) -> DataFrame:
     """Each home territory's daily figures, with the flights that run that day and those that air there."""
     daily = summarise(at_home(sessions), [F.col("dt").alias("date"), "tv_region"], figures)
-    flight_days = valid_flights(flights).select(each_day("start_date", "end_date").alias("date"))
-    running = flight_days.groupBy("date").agg(F.count("*").cast("int").alias("running_flights"))
-    airing = airings(flights).groupBy("date", "tv_region").agg(
-        F.count("*").cast("int").alias("airing_flights"),
-        F.min_by("flight_id", F.struct("start_date", "flight_id")).alias("first_flight_id"),
+    runs = (F.year("date") == F.col("year")) & F.col("date").between(F.col("start_date"), F.col("end_date"))
+    airs = F.array_contains("test_arm", F.col("tv_region"))
+    marked = daily.join(by_year(flights), runs, "left").groupBy(*daily.columns).agg(
+        F.count("flight_id").cast("int").alias("running_flights"),
+        F.count_if(airs).cast("int").alias("airing_flights"),
+        F.min(F.when(airs, F.struct("start_date", "flight_id")))["flight_id"].alias("first_flight_id"),
     )
-    marked = daily.join(running, "date", "left").join(airing, ["date", "tv_region"], "left")
     return present(
-        marked.fillna(0, ["running_flights", "airing_flights"]),
+        marked,
         "date",
         "tv_region",
         *figures,

@@ -1,8 +1,11 @@
 """Campaign verdicts on traffic whose true uplift is known."""
 
+from datetime import date
+
 import pytest
 
 from regionlift.functions.dates import Period
+from regionlift.operators.flights import aired_around, days_needed, with_on_air
 from regionlift.reports import campaigns, significance
 from tests.builders import ASHFORD, BURFORD, DAILY_SESSIONS, DAY, days_on, event, frame, sessions_of, tuples
 
@@ -72,3 +75,14 @@ def test_an_uplift_made_by_one_visitor_is_uncertain_and_goes_with_them(spark, fl
     robots = frame(spark, "user_pseudo_id string", [("robot",)])
     checked = significance.without_visitors(sessions, flights, robots)
     assert tuples(checked, "traffic", "uplift") == [("all", 3.0), ("ordinary", 0.0)]
+
+
+def test_an_open_ended_flight_costs_only_its_days_with_traffic(spark, daily):
+    endless = frame(spark, "flights", [(1, None, DAY, date.max, ["A"], ["B", "C"])])
+    closed = frame(spark, "flights", [(1, None, DAY, HISTORY.end, ["A"], ["B", "C"])])
+    assert campaigns.arm_traffic(daily, endless, after=28).count() == 3 * (28 + 21 + 1)
+    verdicts = [tuples(campaigns.uplift(daily, flight, ["sessions"])) for flight in (endless, closed)]
+    assert verdicts[0] == verdicts[1]
+    assert with_on_air(daily, endless).where("on_air").count() == 21
+    assert tuples(aired_around(endless, 28)) == [(1, "A")]
+    assert days_needed(endless, 28) == Period(days_on(-28), date.max)
