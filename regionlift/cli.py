@@ -131,13 +131,18 @@ def _relabel(spark: SparkSession, options: argparse.Namespace) -> None:
     log.info("Relabelled %d days.", len(days))
 
 
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Fold streamed and relabelled sessions into their days' files."""
+    log.info("Compacted %d days.", len(Warehouse(spark, options.warehouse).sessions.compact()))
+
+
 def _reconcile(spark: SparkSession, options: argparse.Namespace) -> int:
     """Show where the stored marts disagree, and exit with 1 if they do."""
     findings = Warehouse(spark, options.warehouse).reconciliation().where("NOT agree").orderBy("date", "tv_region")
     count = findings.count()
     log.info("The marts disagree on %d dates and territories.", count)
     if count:
-        findings.show(count, truncate=False)
+        findings.show(options.rows, truncate=False)
     return int(count > 0)
 
 
@@ -173,24 +178,23 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Follow a folder of arriving files."""
-    for query in _start_stream(spark, options):
-        query.awaitTermination()
+    _start_stream(spark, options).awaitTermination()
 
 
-def _start_stream(spark: SparkSession, options: argparse.Namespace) -> list[StreamingQuery]:
+def _start_stream(spark: SparkSession, options: argparse.Namespace) -> StreamingQuery:
     feed, root = Feed(options.feed, options.files_per_batch, options.interval), options.output
     if options.name == "sessions":
-        return [maintain_warehouse(feed, Warehouse(spark, root))]
+        return maintain_warehouse(feed, Warehouse(spark, root))
     if options.name == "deduplication":
-        return [DistinctExport(spark, root).follow(feed)]
+        return DistinctExport(spark, root).follow(feed)
     if options.name == "late-routing":
         return RoutedExport(spark, root).follow(feed)
     if options.data is None:
         raise ValueError(f"The {options.name} stream needs --data.")
     data = Dataset(spark, options.data)
     if options.name == "intraday":
-        return [HourlyResponse(spark, root).follow(feed, data.territory_map())]
-    return [apply_notices(feed, Warehouse(spark, root), lambda: data.table("restated_events"))]
+        return HourlyResponse(spark, root).follow(feed, data.territory_map())
+    return apply_notices(feed, Warehouse(spark, root), data.export, lambda: data.table("restated_events"))
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -258,7 +262,10 @@ def _parser() -> argparse.ArgumentParser:
     option("--period", required=True, help="days to check", **period)
 
     map_options(command("relabel", _relabel, ["data", "warehouse"]))
-    command("reconcile", _reconcile, ["warehouse"])
+    command("compact", _compact, ["warehouse"])
+
+    option = command("reconcile", _reconcile, ["warehouse"])
+    option("--rows", type=int, default=50, help="disagreements to show; the query mart_reconciliation has them all")
 
     option = command("copy", _copy, ["data", "store"])
     option("--period", required=True, help="days to copy", **period)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +21,7 @@ from regionlift.plans.warehouse import Warehouse
 from regionlift.sources.export import daily_shards, dated_in, open_shards
 from regionlift.sources.schemas import INPUT_TABLES
 from regionlift.sources.tables import PartitionedTable
+from regionlift.sources.upserts import UpsertTable
 
 
 @dataclass(frozen=True)
@@ -27,13 +29,14 @@ class Dataset:
     """The tables `<folder>/<name>.parquet`, each a file or a folder of files.
 
     With a `warehouse`, sessions and the map come from the tables stored there, which spares a report
-    the scan of the export. With a `period`, only those days' traffic is read.
+    the scan of the export. With a `period`, only those days' traffic is read, and that of the periods in `also`.
     """
 
     spark: SparkSession
     folder: str
     warehouse: str | None = None
     period: Period | None = None
+    also: tuple[Period, ...] = ()
 
     def table(self, name: str) -> DataFrame:
         return self.spark.read.schema(INPUT_TABLES[name]).parquet(self._path(name))
@@ -41,7 +44,7 @@ class Dataset:
     def export(self) -> DataFrame:
         """The nested rows of all shards, intraday ones included."""
         rows = self.table("web_events")
-        return rows if self.period is None else dated_in(rows, self.period)
+        return rows if self.period is None else dated_in(rows, self.period, *self.also)
 
     def shards(self, period: Period) -> DataFrame:
         """The nested rows of a range of daily shards, for the jobs that store days."""
@@ -102,5 +105,9 @@ class Dataset:
     def _stored(self) -> Warehouse:
         return Warehouse(self.spark, self.warehouse)
 
-    def _read(self, table: PartitionedTable) -> DataFrame:
-        return table.read() if self.period is None else table.read_range(self.period.start, self.period.end)
+    def _read(self, table: PartitionedTable | UpsertTable) -> DataFrame:
+        if self.period is None:
+            return table.read()
+        table.require()
+        days = map(date.fromisoformat, table.partitions())
+        return table.read(day for day in days if any(day in period for period in (self.period, *self.also)))

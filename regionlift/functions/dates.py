@@ -28,6 +28,9 @@ class Period:
         if self.end < self.start:
             raise ValueError(f"The period ends on {self.end}, before its start on {self.start}.")
 
+    def __contains__(self, day: date) -> bool:
+        return self.start <= day <= self.end
+
     @classmethod
     def before(cls, day: date) -> Period:
         return cls(date.min, day - timedelta(days=1))

@@ -72,6 +72,11 @@ def purchase_revenue(where: Column | None = None) -> Column:
     return rounded_total(purchase_amount() if where is None else F.when(where, purchase_amount()))
 
 
+def event_digest() -> Column:
+    """A hash of all that a flat event gives to its session. Sums of these change with any event, in any order."""
+    return F.hash(*SESSION_INPUTS, *map(F.isnull, SESSION_INPUTS)).cast("long")
+
+
 def content_fingerprint(export: DataFrame) -> Column:
     """Equal for exported rows that differ at most in `landed_at`.
 

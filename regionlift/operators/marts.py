@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -10,13 +10,21 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from regionlift.functions.numbers import present
+from regionlift.functions.numbers import AMOUNT_TYPE, present
 from regionlift.operators.channels import with_channel
 from regionlift.operators.measures import ALL, MEASURES, measures
 from regionlift.operators.sessions import roll_up
-from regionlift.operators.territories import with_territory
+from regionlift.operators.territories import ABROAD, HOME_COUNTRY, with_territory
 from regionlift.runtime import materialize
 
+# What a stored mart keeps beside its measures: the revenue before rounding, so that totals round once; the
+# sessions including those without a visitor, to tell when a row is empty; and the digest of its events.
+_BOOKKEEPING = {
+    "exact_revenue": (AMOUNT_TYPE, "sum(revenue)"),
+    "session_rows": ("bigint", "count(*)"),
+    "digest": ("bigint", "sum(digest)"),
+}
+
 
 @dataclass(frozen=True)
 class Mart:
@@ -26,19 +34,55 @@ class Mart:
     labels: tuple[str, ...]
     measures: tuple[str, ...]
     cluster_by: tuple[str, ...]
+    bookkeeping: tuple[str, ...] = tuple(_BOOKKEEPING)
+
+    @property
+    def columns(self) -> list[str]:
+        """The columns that readers see."""
+        return ["date", *self.labels, *self.measures]
 
     @property
     def schema(self) -> str:
         labels = [f"{name} string" for name in self.labels]
         figures = [f"{name} {'double' if name == 'revenue' else 'bigint'}" for name in self.measures]
-        return ", ".join(["date date", *labels, *figures])
+        kept = [f"{name} {_BOOKKEEPING[name][0]}" for name in self.bookkeeping]
+        return ", ".join(["date date", *labels, *figures, *kept])
 
     def aggregates(self) -> list[Column]:
         return list(measures(*self.measures))
 
     def build(self, sessions: DataFrame) -> DataFrame:
         """The mart's rows, from labelled sessions."""
-        return present(sessions.groupBy(F.col("dt").alias("date"), *self.labels).agg(*self.aggregates()))
+        return present(self.stored_form(sessions), *self.columns)
+
+    def stored_form(self, sessions: DataFrame) -> DataFrame:
+        """The mart's rows with their bookkeeping."""
+        groups = sessions.groupBy(F.col("dt").alias("date"), *self.labels)
+        return groups.agg(*self.aggregates(), *_bookkeeping(self.bookkeeping))
+
+    def revised(self, stored: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+        """Stored rows once the sessions `before` have become those `after`.
+
+        Both must hold all sessions that their visitors have on their days. Distinct users then add up too,
+        as no visitor is both among these and among the rest.
+        """
+        sums = [name for name in (*self.measures, *self.bookkeeping) if name != "revenue"]
+        withdrawn = self.stored_form(before).withColumns({name: -F.col(name) for name in sums})
+        parts = stored.unionByName(withdrawn).unionByName(self.stored_form(after))
+        rows = parts.groupBy("date", *self.labels).agg(*(F.sum(name).alias(name) for name in sums))
+        return rows.where("session_rows > 0").withColumn("revenue", F.round("exact_revenue", 2))
+
+    def as_traffic(self, stored: DataFrame) -> DataFrame:
+        """Stored rows under the column names of sessions, for reports that need only additive measures."""
+        names = {"date": "dt", "new_users": "is_new_user", "engaged_sessions": "engaged", "exact_revenue": "revenue"}
+        rows = stored.drop("users", "revenue").withColumnsRenamed(names)
+        if "country" in self.labels:
+            return rows
+        return rows.withColumn("country", F.when(F.col("tv_region") != ABROAD, HOME_COUNTRY))
+
+
+def _bookkeeping(names: Iterable[str]) -> list[Column]:
+    return [F.expr(_BOOKKEEPING[name][1]).alias(name) for name in names]
 
 
 LOCATION_MART = Mart("geo_daily", ("country", "region", "city", "tv_region"), MEASURES, ("tv_region", "city"))
@@ -62,21 +106,21 @@ def classify(events: DataFrame, territory_map: DataFrame) -> DataFrame:
 
 
 def build_each(sessions: DataFrame, marts: Sequence[Mart]) -> dict[Mart, DataFrame]:
-    """The rows of several marts. Each reads `sessions` for itself, so these should be stored."""
-    return {mart: mart.build(sessions) for mart in marts}
+    """The stored form of several marts. Each reads `sessions` for itself, so these should be stored."""
+    return {mart: mart.stored_form(sessions) for mart in marts}
 
 
 def build_together(sessions: DataFrame, marts: Sequence[Mart]) -> dict[Mart, DataFrame]:
-    """The rows of several marts of plain measures, from a single pass over `sessions`."""
+    """The stored form of several marts of plain measures, from a single pass over `sessions`."""
     labels = _labels_of(marts)
     groupings = [["date", *mart.labels] for mart in marts]
     groups = sessions.withColumnRenamed("dt", "date").groupingSets(groupings, "date", *labels)
-    rows = materialize(present(groups.agg(*measures(*MEASURES))))
+    rows = materialize(groups.agg(*measures(*MEASURES), *_bookkeeping(_BOOKKEEPING)))
 
     def own_rows(mart: Mart) -> DataFrame:
         # Sessions have no null labels, so a null marks a label that the row was not grouped by.
         is_own = reduce(and_, (F.col(name).isNotNull() == (name in mart.labels) for name in labels))
-        return rows.where(is_own).selectExpr("date", *mart.labels, *mart.measures)
+        return rows.where(is_own).selectExpr(*mart.columns, *mart.bookkeeping)
 
     return {mart: own_rows(mart) for mart in marts}
 
@@ -86,7 +130,7 @@ def _labels_of(marts: Sequence[Mart]) -> list[str]:
 
 
 def stack(contents: Mapping[Mart, DataFrame]) -> DataFrame:
-    """The rows of several marts in one table; labels that a mart lacks read `(all)`, measures null."""
+    """The stored form of several marts in one table; labels that a mart lacks read `(all)`, measures null."""
     labels = _labels_of(MARTS)
 
     def widened(mart: Mart, rows: DataFrame) -> DataFrame:

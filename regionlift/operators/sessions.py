@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from regionlift.functions.numbers import total
 from regionlift.functions.reuse import built_once
-from regionlift.operators.events import NOT_SET, is_named, is_purchase, purchase_amount
+from regionlift.operators.events import NOT_SET, event_digest, is_named, is_purchase, purchase_amount
 
 SESSION_KEY = ("dt", "session_id")
 LOCATION = ("country", "region", "city")
@@ -50,6 +50,7 @@ def _event_as_piece() -> dict[str, Column]:
         "transactions": is_purchase().cast("long"),
         "revenue": purchase_amount(),
         "n_events": F.lit(1),
+        "digest": event_digest(),
         "touched_at": F.col("event_timestamp"),
     }
 
@@ -92,6 +93,7 @@ def _merged_figures() -> tuple[Column, ...]:
         F.sum("transactions").alias("transactions"),
         total("revenue").alias("revenue"),
         F.sum("n_events").alias("n_events"),
+        F.sum("digest").alias("digest"),
         F.min(F.when(is_touch(), F.struct("touched_at", *TOUCH))).alias("touch"),
     )
 

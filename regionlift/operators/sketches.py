@@ -31,7 +31,7 @@ class SketchMart(Mart):
         return [*super().aggregates(), F.theta_sketch_agg(visitor, LOG_SKETCH_SIZE).alias("visitors")]
 
 
-VISITOR_SUMMARIES = SketchMart("visitor_summaries", ("tv_region",), ("sessions",), ("tv_region",))
+VISITOR_SUMMARIES = SketchMart("visitor_summaries", ("tv_region",), ("sessions",), ("tv_region",), bookkeeping=())
 
 
 def visitors_in(summaries: DataFrame, period: Period) -> DataFrame:

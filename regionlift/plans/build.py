@@ -63,7 +63,8 @@ def store_map(warehouse: Warehouse, territory_map: DataFrame) -> int:
 def backfill(warehouse: Warehouse, export: DataFrame, period: Period, keep_sessions: bool = True) -> None:
     """Replace the marts, and the sessions where they are kept, with those of the period's shards."""
     log.info("Backfilling %s to %s.", period.start, period.end)
-    warehouse.replace_all(_sessions(warehouse, dated_in(shards_in(export, period), period)), keep_sessions)
+    shards = shards_in(warehouse.as_restated(export), period)
+    warehouse.replace_all(sessions_from(warehouse, shards), keep_sessions)
 
 
 def refresh_window(today: date, days: int = REFRESH_DAYS) -> Period:
@@ -76,7 +77,8 @@ def refresh(warehouse: Warehouse, export: DataFrame, today: date, days: int = RE
     window = refresh_window(today, days)
     log.info("Refreshing from %s.", window.start)
     replaced = {*window.dates(), *(day for day in warehouse.stored_days() if day > today)}
-    warehouse.replace_days(_sessions(warehouse, dated_in(shards_in(export, window), window)), replaced)
+    shards = shards_in(warehouse.as_restated(export), window)
+    warehouse.replace_days(sessions_from(warehouse, dated_in(shards, window)), replaced)
 
 
 def scheduled_refresh(warehouse: Warehouse, export: DataFrame, run_date: date) -> None:
@@ -86,8 +88,9 @@ def scheduled_refresh(warehouse: Warehouse, export: DataFrame, run_date: date) -
 
 def rebuild_days(warehouse: Warehouse, export: DataFrame, days: Collection[date]) -> None:
     """Rebuild any days, such as old ones that got late rows, without touching those between them."""
-    warehouse.replace_days(_sessions(warehouse, shards_of(export, days)), days)
+    warehouse.replace_days(sessions_from(warehouse, shards_of(warehouse.as_restated(export), days)), days)
 
 
-def _sessions(warehouse: Warehouse, shards: DataFrame) -> DataFrame:
+def sessions_from(warehouse: Warehouse, shards: DataFrame) -> DataFrame:
+    """Exported rows as sessions, labelled by the warehouse's map."""
     return classify(flatten(shards), warehouse.territory_map.read())

@@ -17,22 +17,28 @@ from regionlift.sources.tables import distinct_values
 def relabel_history(warehouse: Warehouse, territory_map: DataFrame) -> list[date]:
     """Store a new map, relabel every day that it affects, and return those days.
 
-    The export is not read. Distinct users cannot be regrouped from mart rows, so the marts are built
-    again from the stored sessions.
+    The export is not read and no session file is rewritten: only the sessions that move are stored anew. A
+    place has one territory, so the location mart is relabelled from its own rows. The other marts merge
+    places, whose distinct users must be counted again from the sessions.
     """
-    store_map(warehouse, territory_map)
-    stored_map = warehouse.territory_map.read()
-
-    located = with_territory(warehouse.mart(LOCATION_MART).read(), stored_map, "new_tv_region")
-    days = distinct_values(located.where(F.col("new_tv_region") != F.col("tv_region")), "date")
+    places = warehouse.mart(LOCATION_MART)
+    days = distinct_values(_moved(places.read(), territory_map), "date")
     missing = sorted(set(map(str, days)) - set(warehouse.sessions.partitions()))
     if missing:
         raise FileNotFoundError(f"No sessions are stored for {', '.join(missing)}. Build them first.")
 
-    relabelled = with_territory(warehouse.sessions.read(days).drop("tv_region"), stored_map)
-    warehouse.sessions.replace_partitions(relabelled, days)
-    # The location mart is what shows a day to be outdated, so it changes last: a stopped run finds its
-    # unfinished days again.
-    warehouse.rebuild_marts(days, [mart for mart in warehouse.maintained_marts() if mart != LOCATION_MART])
-    warehouse.rebuild_marts(days, [LOCATION_MART])
+    store_map(warehouse, territory_map)
+    if days:
+        stored_map = warehouse.territory_map.read()
+        warehouse.sessions.upsert(_moved(warehouse.sessions.read(days), stored_map), days)
+        # The location mart is what shows a day to be outdated, so it changes last: a stopped run finds its
+        # unfinished days again.
+        warehouse.rebuild_marts(days, [mart for mart in warehouse.maintained_marts() if mart != LOCATION_MART])
+        warehouse.write_marts({LOCATION_MART: with_territory(places.read(days).drop("tv_region"), stored_map)}, days)
     return days
+
+
+def _moved(rows: DataFrame, territory_map: DataFrame) -> DataFrame:
+    """The rows that the map puts into another territory, with that territory."""
+    relabelled = with_territory(rows.withColumnRenamed("tv_region", "old_tv_region"), territory_map)
+    return relabelled.where(F.col("tv_region") != F.col("old_tv_region"))

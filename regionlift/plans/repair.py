@@ -2,50 +2,52 @@
 
 Rows that land after the refresh window, and restatements of old days, never reach the marts by
 themselves. This job finds them without being told, at a fraction of the cost of a backfill: the check
-reads a few narrow columns and shuffles one row per task and day.
+forms no sessions and shuffles one row per task and day.
 """
 
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regionlift.functions.dates import Period
-from regionlift.functions.numbers import total
-from regionlift.operators.events import flatten, is_purchase, purchase_amount
-from regionlift.operators.marts import build_each, classify
+from regionlift.operators.events import event_digest, flatten
+from regionlift.operators.marts import build_each
 from regionlift.operators.sessions import in_sessions
+from regionlift.plans.build import sessions_from
 from regionlift.plans.warehouse import Warehouse
-from regionlift.runtime import stage
+from regionlift.runtime import scratch
 from regionlift.sources.export import dated_in, dated_on, shards_in
 from regionlift.sources.tables import distinct_values
 
 
 def stale_days(warehouse: Warehouse, export: DataFrame, period: Period) -> list[date]:
-    """The days of `period` on which the stored sessions and the export differ in events, purchases or revenue.
+    """The days of `period` that some stored table was built for from other events than the export now has.
 
-    A restatement that changes only labels, such as a city, leaves these three equal and is not found.
+    Sessions and marts carry a digest of their events, so a change of a city or a source alone is found too.
     """
-    events = in_sessions(flatten(dated_in(shards_in(export, period), period)))
-    exported = events.groupBy("dt").agg(
-        F.struct(F.count("*"), F.count_if(is_purchase()), total(purchase_amount())).alias("exported")
-    )
-    stored = warehouse.sessions.read_range(period.start, period.end).groupBy("dt").agg(
-        F.struct(total("n_events"), total("transactions"), total("revenue")).alias("stored")
-    )
-    return distinct_values(exported.join(stored, "dt", "full").where("exported IS DISTINCT FROM stored"), "dt")
+    events = in_sessions(flatten(dated_in(shards_in(warehouse.as_restated(export), period), period)))
+    copies = [events.select(F.col("dt").alias("date"), event_digest().alias("digest"))]
+    copies += [warehouse.mart(mart).read().select("date", "digest") for mart in warehouse.marts]
+    if warehouse.sessions.exists():
+        copies.append(warehouse.sessions.read(period.dates()).select(F.col("dt").alias("date"), "digest"))
+
+    sums = (rows.where(period.holds("date")).groupBy("date").agg(F.sum("digest").alias("digest")) for rows in copies)
+    agreeing = reduce(DataFrame.union, sums).groupBy("date", "digest").count()
+    return distinct_values(agreeing.where(F.col("count") < len(copies)), "date")
 
 
 def repair_stale_days(warehouse: Warehouse, export: DataFrame, period: Period) -> list[date]:
     """Rebuild the stale days of `period` as a backfill of the period would, and return them."""
     days = stale_days(warehouse, export, period)
     if days:
-        events = flatten(dated_on(shards_in(export, period), days))
-        sessions = stage(classify(events, warehouse.territory_map.read()), "sessions")
-        # The stored sessions are what shows a day to be stale, so they change last: a stopped run finds
-        # its unfinished days again.
-        warehouse.write_marts(build_each(sessions, warehouse.maintained_marts()), days)
-        warehouse.sessions.replace_partitions(sessions, days)
+        with scratch(warehouse.spark, "repair") as keep:
+            sessions = keep(sessions_from(warehouse, dated_on(shards_in(warehouse.as_restated(export), period), days)))
+            # Visitor summaries carry no digest. The sessions change last, so a stopped run finds its days again.
+            warehouse.write_marts(build_each(sessions, warehouse.maintained_marts()), days)
+            if warehouse.sessions.exists():
+                warehouse.sessions.replace_partitions(sessions, days)
     return days

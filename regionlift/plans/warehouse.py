@@ -8,20 +8,23 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from regionlift.functions.numbers import AMOUNT_TYPE
 from regionlift.operators.marts import CHANNEL_MART, LOCATION_MART, MARTS, Mart, build_each, build_together, stack
+from regionlift.operators.restatements import announced_shards
 from regionlift.operators.sketches import VISITOR_SUMMARIES
 from regionlift.reports.mart_quality import reconcile
 from regionlift.runtime import side_by_side
 from regionlift.sources import folders, schemas
 from regionlift.sources.tables import PartitionedTable, Table
+from regionlift.sources.upserts import UpsertTable
 
 log = logging.getLogger(__name__)
 
 SESSIONS_SCHEMA = f"""
     dt date, session_id string, user_pseudo_id string, sid bigint, country string, region string, city string,
-    engaged int, is_new_user int, transactions bigint, revenue {AMOUNT_TYPE}, n_events bigint,
+    engaged int, is_new_user int, transactions bigint, revenue {AMOUNT_TYPE}, n_events bigint, digest bigint,
     touched_at bigint, src string, med string, gclid string, tv_region string, channel string
 """
 
@@ -32,7 +35,7 @@ class Warehouse:
 
     The export is read once for all marts, so they cannot disagree. Where sessions are kept, they are
     written first and the marts are built from the stored copy. A warehouse without them is cheaper and
-    holds nothing about single visitors, but can only be backfilled, refreshed and restated.
+    holds nothing about single visitors, but cannot be relabelled or streamed into.
     """
 
     spark: SparkSession
@@ -44,8 +47,27 @@ class Warehouse:
         return Table(self.spark, f"{self.root}/tv_region_map", schemas.TERRITORY_MAP)
 
     @property
-    def sessions(self) -> PartitionedTable:
-        return PartitionedTable(self.spark, f"{self.root}/sessions", SESSIONS_SCHEMA, "dt", ("tv_region",), large=True)
+    def sessions(self) -> UpsertTable:
+        base = PartitionedTable(self.spark, f"{self.root}/sessions", SESSIONS_SCHEMA, "dt", ("tv_region",), large=True)
+        return UpsertTable(base, f"{self.root}/session_updates", "session_id")
+
+    @property
+    def notice_log(self) -> PartitionedTable:
+        """The restatement notices that have been applied here."""
+        schema = "table_suffix string, notice_id bigint, batch bigint"
+        return PartitionedTable(self.spark, f"{self.root}/applied_notices", schema, "batch")
+
+    @property
+    def restated_shards(self) -> PartitionedTable:
+        """The rows that those notices put in place of the export's."""
+        return PartitionedTable(self.spark, f"{self.root}/restated_shards", schemas.EXPORT, "table_suffix", large=True)
+
+    def as_restated(self, export: DataFrame) -> DataFrame:
+        """The export under the applied notices. Every job that builds days reads this, so none undoes a notice."""
+        if not self.notice_log.exists():
+            return export
+        shards = announced_shards(self.notice_log.read())
+        return export.where(~F.col("table_suffix").isin(shards)).unionByName(self.restated_shards.read(shards))
 
     def mart(self, mart: Mart) -> PartitionedTable:
         return PartitionedTable(self.spark, f"{self.root}/{mart.name}", mart.schema, "date", mart.cluster_by)
@@ -68,12 +90,15 @@ class Warehouse:
         return {date.fromisoformat(value) for table in tables for value in table.partitions()}
 
     def register(self, namespace: str) -> None:
-        """Give the stored tables names for SQL, as views in a `namespace` that is created if absent."""
+        """Give the stored tables names for SQL, as views in a `namespace` that is created if absent.
+
+        The view of the sessions shows streamed and relabelled ones once they have been compacted.
+        """
         if not all(part.isidentifier() for part in namespace.split(".")):
             raise ValueError(f"{namespace!r} cannot name a namespace.")
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
-        filled = [table for table in (self.sessions, *map(self.mart, self.maintained_marts())) if table.partitions()]
-        for table in (self.territory_map, *filled):
+        by_day = (self.sessions.base, *map(self.mart, self.maintained_marts()))
+        for table in (self.territory_map, *(table for table in by_day if table.partitions())):
             name, columns = table.path.rpartition("/")[2], ", ".join(table.columns)
             files = folders.absolute(self.spark, table.path).replace("`", "``")
             self.spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{name} AS SELECT {columns} FROM parquet.`{files}`")

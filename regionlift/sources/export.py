@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from datetime import date, datetime
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,8 +30,9 @@ def daily_shards(export: DataFrame) -> DataFrame:
     return export.where(~is_intraday())
 
 
-def dated_in(export: DataFrame, period: Period) -> DataFrame:
-    return export.where(F.col("event_date").between(shard_name(period.start), shard_name(period.end)))
+def dated_in(export: DataFrame, *periods: Period) -> DataFrame:
+    ranges = (F.col("event_date").between(shard_name(period.start), shard_name(period.end)) for period in periods)
+    return export.where(reduce(or_, ranges))
 
 
 def dated_on(export: DataFrame, days: Iterable[date]) -> DataFrame:

@@ -103,6 +103,16 @@ class PartitionedTable(Table):
             inside = self._conform(rows).where(F.col(self.partition_by).cast("string").isin(sorted(wanted)))
             self._swap_in(inside, [path for value, path in self._folders().items() if value in wanted])
 
+    def append(self, rows: DataFrame) -> None:
+        """Add `rows` in new files. Unlike the other writes, doing this twice stores them twice."""
+        arranged = self._spread(self._conform(rows)).sortWithinPartitions(self.partition_by, *self.cluster_by)
+        arranged.write.mode("append").partitionBy(self.partition_by).parquet(self.path)
+
+    def clear(self, partitions: Iterable[object]) -> None:
+        """Leave those of `partitions` that hold rows with an empty file."""
+        if stored := self._folders().keys() & map(str, partitions):
+            self.replace_partitions(self._load([]), distinct_values(self.read(stored), self.partition_by))
+
     def _swap_in(self, rows: DataFrame, outdated: Collection[str]) -> None:
         """Write `rows`; each of the `outdated` partition folders that gets none is left with an empty file."""
         passed_over = folders.watch(self.spark, outdated)

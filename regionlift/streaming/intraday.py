@@ -18,7 +18,6 @@ from regionlift.sources.tables import PartitionedTable
 from regionlift.streaming.feed import Feed, progress_folder
 from regionlift.streaming.upsert import upsert
 
-_STATE_PARTITIONS = 4
 _KEY = ["hour_start", "tv_region"]
 _FIGURES = ["n_events", "session_starts", "purchases", "revenue"]
 _SCHEMA = """
@@ -33,6 +32,7 @@ class HourlyResponse:
 
     spark: SparkSession
     root: str
+    partitions: int = 4
 
     @property
     def table(self) -> PartitionedTable:
@@ -43,10 +43,11 @@ class HourlyResponse:
 
         The state is one row per hour and territory whatever the traffic, so it is kept without a
         watermark and no row is ever too late. Every batch writes a file per partition of the state,
-        so the stream runs in a session of its own, with few partitions.
+        so the stream runs in a session of its own, with few `partitions`. Raise them if the map is too
+        large to broadcast, as the events are then shuffled too.
         """
         session = self.spark.newSession()
-        session.conf.set("spark.sql.shuffle.partitions", _STATE_PARTITIONS)
+        session.conf.set("spark.sql.shuffle.partitions", self.partitions)
         events = flatten(feed.read(session, schemas.EXPORT).where(is_intraday())).dropna(subset="event_timestamp")
         hour = F.window(F.timestamp_micros("event_timestamp"), "1 hour").alias("hour")
         hours = with_territory(events, territory_map).groupBy(hour, "tv_region").agg(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,8 +23,8 @@ from regionlift.streaming.feed import Feed, progress_folder
 class RoutedExport:
     """The on-time and the late events under `root`, each partitioned by day.
 
-    Lateness depends only on the row, so the streams need neither state nor a shuffle, and Spark's
-    file sink makes every append happen exactly once.
+    Lateness depends only on the row, so the stream needs no state. A batch is read once and written in
+    one job, into subfolders of its own, so that a replay cannot double it.
     """
 
     spark: SparkSession
@@ -33,22 +33,27 @@ class RoutedExport:
 
     @property
     def on_time(self) -> Table:
-        return Table(self.spark, f"{self.root}/on_time_events", schemas.EXPORT)
+        return Table(self.spark, f"{self._folder}/route=on_time", schemas.EXPORT)
 
     @property
     def late(self) -> Table:
-        return Table(self.spark, f"{self.root}/late_events", schemas.EXPORT)
+        return Table(self.spark, f"{self._folder}/route=late", schemas.EXPORT)
 
-    def follow(self, feed: Feed) -> list[StreamingQuery]:
-        """Start one stream for each of the two tables."""
-        rows = daily_shards(feed.read(self.spark, schemas.EXPORT))
-        late = is_late(shard_day("event_date"), self.refresh_days)
+    @property
+    def _folder(self) -> str:
+        return f"{self.root}/routed_events"
+
+    def follow(self, feed: Feed) -> StreamingQuery:
+        """Start storing each arriving event of the daily shards in one of the two tables."""
 
-        def route(name: str, table: Table, condition: Column) -> StreamingQuery:
-            writer = rows.where(condition).writeStream.format("parquet").partitionBy("event_date")
-            return feed.start(writer.option("path", table.path), progress_folder(self.root, name))
+        def store(rows: DataFrame, batch_id: int) -> None:
+            route = F.when(is_late(shard_day("event_date"), self.refresh_days), "late").otherwise("on_time")
+            routed = rows.withColumns({"route": route, "batch": F.lit(batch_id)})
+            writer = routed.hint("rebalance", "route", "event_date").write.partitionBy("route", "event_date", "batch")
+            writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self._folder)
 
-        return [route("on_time", self.on_time, ~late), route("late", self.late, late)]
+        arriving = daily_shards(feed.read(self.spark, schemas.EXPORT))
+        return feed.start(arriving.writeStream.foreachBatch(store), progress_folder(self.root, "late_routing"))
 
     def daily_report(self) -> DataFrame:
         """Per day: its on-time and late rows, and whether the late ones would change the marts."""

@@ -10,33 +10,43 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from regionlift.functions.dates import shard_day
-from regionlift.operators.events import flatten
-from regionlift.operators.marts import Mart, classify
+from regionlift.operators.marts import Mart
 from regionlift.operators.restatements import latest_notices, replacement_rows
+from regionlift.plans.build import sessions_from
 from regionlift.plans.warehouse import Warehouse
 from regionlift.runtime import materialize
 from regionlift.sources import schemas
-from regionlift.sources.tables import PartitionedTable
+from regionlift.sources.export import daily_shards, dated_on, shards_of
+from regionlift.sources.tables import distinct_values
 from regionlift.streaming.feed import Feed, progress_folder
 
+Reader = Callable[[], DataFrame]
 
-def apply_notices(feed: Feed, warehouse: Warehouse, read_restated: Callable[[], DataFrame]) -> StreamingQuery:
-    """Replace each announced day with the rows of its notice, unless a higher notice got there first.
 
-    `read_restated` is called for every batch, since a notice's rows arrive with it.
+def apply_notices(feed: Feed, warehouse: Warehouse, read_export: Reader, read_restated: Reader) -> StreamingQuery:
+    """Replace each announced shard with the rows of its notice, unless a higher notice got there first.
+
+    The warehouse keeps those rows, so that later jobs build on them. The days rebuilt are the announced ones,
+    and any other that their old or new rows are dated on. Both readers are called for every batch.
     """
-    log = _notice_log(warehouse)
 
     def apply(notices: DataFrame, batch_id: int) -> None:
         applied = applied_notices(warehouse).withColumnRenamed("notice_id", "applied_id")
         # An equal id passes, so that a replayed batch does its work again rather than skip it.
         is_current = F.col("notice_id") >= F.coalesce("applied_id", "notice_id")
         winners = materialize(latest_notices(notices).join(applied, "table_suffix", "left").where(is_current))
-        ids = {date.fromisoformat(row.table_suffix): row.notice_id for row in winners.collect()}
+        ids = {row.table_suffix: row.notice_id for row in winners.collect()}
+
+        export, restated = daily_shards(read_export()), read_restated()
+        new_rows = replacement_rows(restated.where(F.col("notice_id").isin(list(ids.values()))), winners)
+        warehouse.restated_shards.replace_partitions(new_rows, ids)
+        warehouse.notice_log.replace_partitions(winners.withColumn("batch", F.lit(batch_id)), [batch_id])
 
-        rows = replacement_rows(read_restated().where(F.col("notice_id").isin(list(ids.values()))), winners)
-        warehouse.replace_days(classify(flatten(rows), warehouse.territory_map.read()), list(ids))
-        log.replace_partitions(winners.withColumn("batch", F.lit(batch_id)), [batch_id])
+        announced = set(map(date.fromisoformat, ids))
+        ever_applied = restated.join(shards_of(warehouse.notice_log.read(), announced), "notice_id", "left_semi")
+        versions = shards_of(export, announced).select("event_date").union(ever_applied.select("event_date"))
+        days = announced.union(map(date.fromisoformat, distinct_values(versions, "event_date")))
+        warehouse.replace_days(sessions_from(warehouse, dated_on(warehouse.as_restated(export), days)), days)
 
     notices = feed.read(warehouse.spark, schemas.NOTICES)
     return feed.start(notices.writeStream.foreachBatch(apply), progress_folder(warehouse.root, "restatements"))
@@ -44,16 +54,10 @@ def apply_notices(feed: Feed, warehouse: Warehouse, read_restated: Callable[[],
 
 def applied_notices(warehouse: Warehouse) -> DataFrame:
     """The highest notice applied to each shard, also where it emptied the day."""
-    return latest_notices(_notice_log(warehouse).read_or_empty())
+    return latest_notices(warehouse.notice_log.read_or_empty())
 
 
 def mart_with_notices(warehouse: Warehouse, mart: Mart) -> DataFrame:
     """A stored mart with the `notice_id` that each row's day was last restated by, if any."""
-    rows = warehouse.mart(mart).read()
     notices = applied_notices(warehouse).select(shard_day("table_suffix").alias("date"), "notice_id")
-    return rows.join(notices, "date", "left")
-
-
-def _notice_log(warehouse: Warehouse) -> PartitionedTable:
-    schema = "table_suffix string, notice_id bigint, batch bigint"
-    return PartitionedTable(warehouse.spark, f"{warehouse.root}/applied_notices", schema, "batch")
+    return warehouse.mart(mart).read().select(*mart.columns).join(notices, "date", "left")

@@ -2,37 +2,67 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from regionlift.operators.events import SESSION_INPUTS, flatten
-from regionlift.operators.marts import label
+from regionlift.operators.marts import Mart, label
 from regionlift.operators.sessions import merge_pieces, roll_up
 from regionlift.plans.warehouse import Warehouse
+from regionlift.runtime import side_by_side
 from regionlift.sources import schemas
 from regionlift.sources.export import daily_shards
+from regionlift.sources.tables import distinct_values
 from regionlift.streaming.feed import Feed, progress_folder
-from regionlift.streaming.upsert import upsert
+from regionlift.streaming.upsert import worked_out_once
 
 
 def maintain_warehouse(feed: Feed, warehouse: Warehouse) -> StreamingQuery:
-    """Fold every batch into the stored sessions, then rebuild the touched days of the warehouse's marts.
+    """Fold every batch into the stored sessions and marts.
 
-    An event may come weeks late and still change its session's city or first touch, so no watermark
-    could ever release streaming state. The session table is the state instead: a batch reads and
-    rewrites only the days it has events for. The warehouse needs its map, and the feed must hold
-    only rows that are not in its sessions yet.
+    An event may come weeks late and still change its session's city or first touch, so no watermark could
+    ever release streaming state. The session table is the state instead. A batch looks up its own visitors
+    there, writes only the sessions that it changes, and moves the marts by the difference. The warehouse
+    needs its map, and the feed must hold only rows that are not in its sessions yet.
     """
     if not warehouse.sessions.exists() and warehouse.stored_days():
         raise ValueError(f"{warehouse.root} has marts but no sessions to add to. Backfill it with its sessions first.")
     progress = progress_folder(warehouse.root, "sessions")
 
-    def merge(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        pieces = stored.select(*arrived.columns).unionByName(arrived)
-        return label(merge_pieces(pieces), warehouse.territory_map.read())
-
     def apply(events: DataFrame, batch_id: int) -> None:
-        warehouse.rebuild_marts(upsert(warehouse.sessions, roll_up(events), merge, progress, batch_id))
+        _fold_in(warehouse, events, progress, batch_id)
 
     events = flatten(daily_shards(feed.read(warehouse.spark, schemas.EXPORT))).select(*SESSION_INPUTS)
     return feed.start(events.writeStream.foreachBatch(apply), progress)
+
+
+def _fold_in(warehouse: Warehouse, events: DataFrame, progress: str, batch_id: int) -> None:
+    def once(name: str, rows: DataFrame) -> DataFrame:
+        return worked_out_once(warehouse.spark, f"{progress}/pending_{name}", batch_id, rows)
+
+    arrived = once("pieces", roll_up(events))
+    days = distinct_values(arrived, "dt")
+    if not days:
+        return
+
+    def sharing(rows: DataFrame, column: Column | str, how: str = "left_semi") -> DataFrame:
+        """The rows whose day and `column` occur in the batch. In a struct, nulls match too."""
+        key = F.struct("dt", column)
+        return rows.join(arrived.select(key.alias("arrived")), key == F.col("arrived"), how)
+
+    # Visitors whose ids differ only in closing dashes can spell the same session id, so they go together.
+    visitor = F.regexp_replace("user_pseudo_id", "-+$", "").alias("visitor")
+    before = once("visitors", sharing(warehouse.sessions.read(days), visitor))
+    pieces = sharing(before, "session_id").select(*arrived.columns).unionByName(arrived)
+    changed = once("changes", label(merge_pieces(pieces), warehouse.territory_map.read()))
+    after = sharing(before, "session_id", "left_anti").unionByName(changed)
+
+    def revise(mart: Mart) -> DataFrame:
+        return once(mart.name, mart.revised(warehouse.mart(mart).read(days), before, after))
+
+    revised = dict(zip(warehouse.marts, side_by_side(warehouse.spark, revise, warehouse.marts)))
+    warehouse.sessions.upsert(changed, days)
+    warehouse.write_marts(revised, days)
+    # Nothing can be taken out of a sketch.
+    warehouse.rebuild_marts(days, [mart for mart in warehouse.maintained_marts() if mart not in revised])

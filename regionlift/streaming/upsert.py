@@ -4,37 +4,36 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from regionlift.sources import folders
 from regionlift.sources.tables import PartitionedTable, Table, distinct_values
 
 
+def worked_out_once(spark: SparkSession, path: str, batch_id: int, rows: DataFrame) -> DataFrame:
+    """`rows` as they were when this batch first computed them.
+
+    After a stop Spark replays the last batch, which must not be merged into its own result. So what a batch
+    is to store is first written to `path` and marked. A replay that finds the mark only reads it.
+    """
+    pending, mark = Table(spark, path, rows.schema.toNullable().toDDL()), f"{path}/_BATCH_{batch_id}"
+    if not folders.exists(spark, mark):
+        pending.replace(rows)
+        folders.touch(spark, mark)
+    return pending.read()
+
+
 def upsert(
     table: PartitionedTable,
     changes: DataFrame,
     merge: Callable[[DataFrame, DataFrame], DataFrame],
     progress: str,
     batch_id: int,
-) -> list:
-    """Replace the partitions that `changes` touch with `merge(stored rows, changes)`, and return them.
-
-    After a stop Spark replays the last batch, which must not be merged into its own result. So the
-    merged rows are first written aside and marked with the batch. A replay that finds the mark only
-    copies them into the table again.
-    """
+) -> None:
+    """Replace the partitions that `changes` touch with `merge(stored rows, changes)`. For small partitions."""
     # The batch is read even on a replay, as a query with streaming state commits that state only then.
     arrived = Table(table.spark, f"{progress}/arrived", changes.schema.toDDL())
     arrived.replace(changes)
-
-    pending = Table(table.spark, f"{progress}/pending", table.schema)
-    mark = f"{pending.path}/_BATCH_{batch_id}"
-    if not folders.exists(table.spark, mark):
-        rows = arrived.read()
-        pending.replace(merge(table.read(distinct_values(rows, table.partition_by)), rows))
-        folders.touch(table.spark, mark)
-
-    merged = pending.read()
-    partitions = distinct_values(merged, table.partition_by)
-    table.replace_partitions(merged, partitions)
-    return partitions
+    partitions = distinct_values(arrived.read(), table.partition_by)
+    merged = merge(table.read(partitions), arrived.read())
+    table.replace_partitions(worked_out_once(table.spark, f"{progress}/pending", batch_id, merged), partitions)

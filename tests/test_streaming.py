@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from regionlift.functions.dates import Period
 from regionlift.operators.marts import CHANNEL_MART
 from regionlift.plans import build
+from regionlift.plans.repair import stale_days
 from regionlift.plans.warehouse import Warehouse
 from regionlift.streaming.deduplication import DistinctExport
 from regionlift.streaming.feed import Feed
@@ -55,13 +56,13 @@ def deliver(feed, rows, table="web_events"):
     pq.write_table(arrow_table(table, rows), Path(feed.folder, f"{uuid.uuid4().hex}.parquet"))
 
 
-@pytest.mark.parametrize("last_written", ["pending", "sessions", CHANNEL_MART.name])
+@pytest.mark.parametrize("last_written", ["pending_changes", "session_updates", CHANNEL_MART.name])
 def test_a_late_event_moves_its_session_exactly_once(spark, feed, warehouse, last_written):
     first = [event("purchase", at=9, touch=("x", "email", None), amount=3), event(day=days_on(-30), user=None)]
     late = [first[0], event(at=1, place=BURFORD, touch=("google", "organic", None)), event(user=None)]
     deliver(feed, [*first, event(sid=None), event(table_suffix=INTRADAY)])
     maintain_warehouse(feed, warehouse).awaitTermination()
-    untouched = data_files(f"{warehouse.sessions.path}/dt={days_on(-30)}")
+    untouched = data_files(f"{warehouse.sessions.updates_path}/dt={days_on(-30)}")
 
     deliver(feed, late)
     with stopped_after_writing(last_written):
@@ -70,7 +71,7 @@ def test_a_late_event_moves_its_session_exactly_once(spark, feed, warehouse, las
 
     assert_same_rows(warehouse.sessions.read(), sessions_of(spark, first + late))
     assert_marts_of(warehouse, first + late)
-    assert data_files(f"{warehouse.sessions.path}/dt={days_on(-30)}") == untouched
+    assert data_files(f"{warehouse.sessions.updates_path}/dt={days_on(-30)}") == untouched
 
 
 def test_a_running_stream_adds_to_a_backfill_and_passes_over_empty_batches(spark, feed, warehouse):
@@ -87,6 +88,45 @@ def test_a_running_stream_adds_to_a_backfill_and_passes_over_empty_batches(spark
     assert_marts_of(warehouse, [event(), event("purchase", amount=2)])
 
 
+def test_a_small_batch_writes_only_its_own_sessions_and_users_stay_exact(spark, feed, warehouse):
+    stored = [*(event(user=f"visitor {n}") for n in range(500)), event(sid=1), event(sid=2), event(user=None)]
+    build.backfill(warehouse, export(spark, stored), Period(DAY, DAY))
+    base_files = data_files(warehouse.sessions.base.path)
+    late = [event(sid=2, place=BURFORD), event(sid=3), event("purchase", user=None, place=BURFORD, amount=0.005)]
+    deliver(feed, late)
+    maintain_warehouse(feed, warehouse).awaitTermination()
+
+    assert warehouse.sessions.updates.read().count() == 3
+    assert data_files(warehouse.sessions.base.path) == base_files
+    assert_marts_of(warehouse, stored + late)
+    assert stale_days(warehouse, export(spark, stored + late), Period(DAY, DAY)) == []
+
+    assert warehouse.sessions.compact() == [DAY]
+    assert warehouse.sessions.updates.read().isEmpty()
+    assert_same_rows(warehouse.sessions.base.read(), sessions_of(spark, stored + late))
+
+
+def run_notices(feed, warehouse, original, restated):
+    tables = export(warehouse.spark, original), frame(warehouse.spark, "restated_events", restated)
+    apply_notices(feed, warehouse, lambda: tables[0], lambda: tables[1]).awaitTermination()
+
+
+def test_a_restatement_reaches_the_dates_of_its_rows_and_outlives_later_jobs(spark, feed, warehouse):
+    shard, period = f"{DAY:%Y%m%d}", Period(DAY, days_on(1))
+    next_day, stray = event(day=days_on(1)), event(day=days_on(1), user="bo", table_suffix=shard)
+    original, restated = [event("purchase", amount=100), stray, next_day], [event("purchase", amount=5, notice_id=7)]
+    source = export(spark, original)
+    build.backfill(warehouse, source, period)
+    deliver(feed, [(7, shard, moment(DAY), None)], "restatement_notices")
+    run_notices(feed, warehouse, original, restated)
+    assert stale_days(warehouse, source, period) == []
+
+    build.scheduled_refresh(warehouse, source, days_on(3))
+    assert_marts_of(warehouse, [*restated, next_day])
+    build.rebuild_days(warehouse, source, [DAY])
+    assert_marts_of(warehouse, [*restated, next_day])
+
+
 def test_a_superseded_notice_changes_nothing_even_on_an_emptied_day(spark, feed, warehouse):
     original = [event(day=days_on(offset)) for offset in range(3)]
     build.backfill(warehouse, export(spark, original), Period(DAY, days_on(2)))
@@ -98,7 +138,7 @@ def test_a_superseded_notice_changes_nothing_even_on_an_emptied_day(spark, feed,
         deliver(feed, notices, "restatement_notices")
 
     def run():
-        apply_notices(feed, warehouse, lambda: frame(spark, "restated_events", restated)).awaitTermination()
+        run_notices(feed, warehouse, original, restated)
 
     announce(2, 3)
     run()
@@ -136,14 +176,15 @@ def test_events_after_the_last_covering_run_are_set_aside(spark, feed, tmp_path)
     routed = RoutedExport(spark, str(tmp_path / "routed"))
 
     def run():
-        for query in routed.follow(feed):
-            query.awaitTermination()
+        routed.follow(feed).awaitTermination()
         return tuples(routed.daily_report().drop("last_late_at"))
 
     deliver(feed, [event(landed_at=last_run - timedelta(microseconds=1)), event(table_suffix=INTRADAY)])
     assert run() == [(DAY, 1, 0, 0.0, False)]
     deliver(feed, [event("purchase", amount=7, landed_at=last_run)])
     deliver(feed, [event(day=days_on(1), sid=None, landed_at=moment(days_on(20)))])
+    with stopped_after_writing("routed_events"):
+        run()
     assert run() == run() == [(DAY, 1, 1, 7.0, True), (days_on(1), 0, 1, 0.0, False)]
     assert routed.days_to_rebuild() == [DAY]
     assert routed.days_to_rebuild(landed_since=moment(days_on(5))) == []

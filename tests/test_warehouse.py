@@ -124,15 +124,16 @@ def test_a_refresh_needs_a_stored_map(spark, tmp_path):
         build.refresh(Warehouse(spark, str(tmp_path)), export(spark, HISTORY), DAY)
 
 
-@pytest.mark.parametrize("table", ["sessions", CHANNEL_MART.name, LOCATION_MART.name])
+@pytest.mark.parametrize("table", ["session_updates", CHANNEL_MART.name, LOCATION_MART.name])
 def test_relabelling_rewrites_only_affected_days_and_survives_a_stop(spark, warehouse, table):
-    unaffected = files_of(warehouse, days_on(-7), days_on(-1))
+    unaffected, session_files = files_of(warehouse, days_on(-7), days_on(-1)), data_files(warehouse.sessions.base.path)
     with stopped_before_writing(table):
         relabel_history(warehouse, city_map(spark, BURFORD_MOVED))
     assert relabel_history(warehouse, city_map(spark, BURFORD_MOVED)) == [days_on(-6), days_on(-2)]
     assert_marts_of(warehouse, HISTORY, BURFORD_MOVED)
     assert relabel_history(warehouse, city_map(spark, BURFORD_MOVED)) == []
     assert files_of(warehouse, days_on(-7), days_on(-1)) == unaffected
+    assert data_files(warehouse.sessions.base.path) == session_files
 
 
 @pytest.mark.parametrize("keep_sessions", [False])
@@ -140,8 +141,7 @@ def test_jobs_that_need_stored_sessions_refuse_to_work_without_them(spark, wareh
     build.refresh(warehouse, export(spark, HISTORY), DAY)
     with pytest.raises(FileNotFoundError, match="2025-06-04, 2025-06-08"):
         relabel_history(warehouse, city_map(spark, BURFORD_MOVED))
-    with pytest.raises(FileNotFoundError, match="sessions"):
-        repair_stale_days(warehouse, export(spark, []), Period(days_on(-7), DAY))
+    assert tuples(warehouse.territory_map.read()) == CITY_MAP
     with pytest.raises(ValueError, match="no sessions"):
         maintain_warehouse(Feed(str(tmp_path)), warehouse)
     assert_marts_of(warehouse, HISTORY)
@@ -159,6 +159,17 @@ def test_repair_finds_late_corrected_and_withdrawn_days_and_survives_a_stop(spar
     assert stale_days(warehouse, source, period) == []
 
 
+@pytest.mark.parametrize("keep_sessions", [True, False])
+def test_repair_finds_changed_labels_and_a_mart_that_a_stopped_job_left_behind(spark, warehouse):
+    moved, retagged = event(day=days_on(-7), place=DALE), event(day=days_on(-6), touch=("x", None, None))
+    rows = [moved, retagged, *HISTORY[2:], event("purchase", days_on(-1), amount=50)]
+    with stopped_before_writing(CHANNEL_MART.name):
+        build.refresh(warehouse, export(spark, rows), DAY)
+    repaired = repair_stale_days(warehouse, export(spark, rows), Period(days_on(-7), DAY))
+    assert repaired == [days_on(-7), days_on(-6), days_on(-1)]
+    assert_marts_of(warehouse, rows)
+
+
 def test_stored_visitor_summaries_are_kept_current(spark, warehouse):
     summaries = warehouse.mart(VISITOR_SUMMARIES)
     summaries.replace(VISITOR_SUMMARIES.build(warehouse.sessions.read()))
