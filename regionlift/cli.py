@@ -14,12 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from regionlift.dataset import Dataset
-from regionlift.functions.dates import Period, shard_name
+from regionlift.functions.dates import COMPARISONS, Period, shard_name
 from regionlift.operators.arrivals import REFRESH_DAYS
 from regionlift.operators.measures import MEASURES, RATES
 from regionlift.operators.territories import apply_edits, build_map
 from regionlift.plans import build
-from regionlift.plans.dashboard import COMPARISONS
 from regionlift.plans.flight_exchange import FlightBook
 from regionlift.plans.relabel import relabel_history
 from regionlift.plans.repair import repair_stale_days

@@ -6,13 +6,14 @@ from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from regionlift.functions.dates import Period
 from regionlift.operators.calendar import span
 from regionlift.operators.channels import with_channel
 from regionlift.operators.events import flatten
-from regionlift.operators.marts import CHANNEL_MART, classify
-from regionlift.operators.measures import add_up, daily_totals
+from regionlift.operators.marts import CHANNEL_MART, LOCATION_MART, Mart, classify
+from regionlift.operators.measures import ADDITIVE, daily_totals, summarise
 from regionlift.operators.sessions import roll_up
 from regionlift.operators.sketches import VISITOR_SUMMARIES
 from regionlift.operators.territories import apply_edits, build_map
@@ -28,7 +29,7 @@ from regionlift.sources.upserts import UpsertTable
 class Dataset:
     """The tables `<folder>/<name>.parquet`, each a file or a folder of files.
 
-    With a `warehouse`, sessions and the map come from the tables stored there, which spares a report
+    With a `warehouse`, marts, sessions and the map come from the tables stored there, which spares a report
     the scan of the export. With a `period`, only those days' traffic is read, and that of the periods in `also`.
     """
 
@@ -65,17 +66,28 @@ class Dataset:
             return self._read(self._stored.sessions)
         return classify(self.events(), self.territory_map()) if territories else with_channel(roll_up(self.events()))
 
+    def mart(self, mart: Mart) -> DataFrame:
+        if self.warehouse:
+            return self._read(self._stored.mart(mart)).select(*mart.columns)
+        return mart.build(self.sessions())
+
+    def traffic(self, labels_of: Mart = LOCATION_MART, metric: str = "sessions") -> DataFrame:
+        """The least that a report by a mart's labels can start from: that mart if it is stored, else sessions.
+
+        Distinct users do not add up, so that `metric` always needs the sessions.
+        """
+        if self.warehouse and metric in ADDITIVE:
+            return labels_of.traffic(self._read(self._stored.mart(labels_of)))
+        return self.sessions()
+
     def daily_totals(self) -> DataFrame:
-        """The additive measures per date and territory, from sessions because the marts round revenue."""
-        return daily_totals(self.sessions(), "tv_region")
+        """The additive measures per date and territory, with revenue not yet rounded."""
+        return daily_totals(self.traffic(), "tv_region")
 
     def daily_sessions(self, by_channel: bool = False) -> DataFrame:
         """The sessions per date and territory. With a warehouse, this reads only its small channel mart."""
         labels = ["tv_region", "channel"] if by_channel else ["tv_region"]
-        if self.warehouse:
-            mart = self._read(self._stored.mart(CHANNEL_MART))
-            return mart.groupBy("date", *labels).agg(add_up("sessions").alias("sessions"))
-        return daily_totals(self.sessions(), *labels).select("date", *labels, "sessions")
+        return summarise(self.traffic(CHANNEL_MART), [F.col("dt").alias("date"), *labels], ["sessions"])
 
     def visitor_summaries(self) -> DataFrame:
         """A sketch of the visitors per date and territory: the stored ones, if the warehouse keeps any."""

@@ -57,14 +57,19 @@ class Period:
         """The range 52 weeks earlier, so that weekdays line up."""
         return self.moved_back(WEEKDAY_ALIGNED_YEAR)
 
-    def through(self, other: Period) -> Period:
-        """The shortest range that covers both."""
-        return Period(min(self.start, other.start), max(self.end, other.end))
-
     def holds(self, day: Column | str) -> Column:
         return column(day).between(self.start, self.end)
 
 
+COMPARISONS = {"previous": Period.previous, "year_ago": Period.year_ago}
+
+
+def compared_with(period: Period, comparison: str) -> Period:
+    if comparison not in COMPARISONS:
+        raise ValueError(f"Unknown comparison {comparison!r}; choose from {', '.join(COMPARISONS)}.")
+    return COMPARISONS[comparison](period)
+
+
 def monday_of(day: date) -> date:
     return day - timedelta(days=day.weekday())
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from regionlift.functions.numbers import AMOUNT_TYPE, present
 from regionlift.operators.channels import with_channel
-from regionlift.operators.measures import ALL, MEASURES, measures
+from regionlift.operators.measures import ALL, MEASURES, as_traffic, measures
 from regionlift.operators.sessions import roll_up
 from regionlift.operators.territories import ABROAD, HOME_COUNTRY, with_territory
 from regionlift.runtime import materialize
@@ -72,10 +72,9 @@ class Mart:
         rows = parts.groupBy("date", *self.labels).agg(*(F.sum(name).alias(name) for name in sums))
         return rows.where("session_rows > 0").withColumn("revenue", F.round("exact_revenue", 2))
 
-    def as_traffic(self, stored: DataFrame) -> DataFrame:
-        """Stored rows under the column names of sessions, for reports that need only additive measures."""
-        names = {"date": "dt", "new_users": "is_new_user", "engaged_sessions": "engaged", "exact_revenue": "revenue"}
-        rows = stored.drop("users", "revenue").withColumnsRenamed(names)
+    def traffic(self, stored: DataFrame) -> DataFrame:
+        """Stored rows in the form in which reports on additive measures take them in place of sessions."""
+        rows = as_traffic(stored.drop("users").withColumn("revenue", F.col("exact_revenue")))
         if "country" in self.labels:
             return rows
         return rows.withColumn("country", F.when(F.col("tv_region") != ABROAD, HOME_COUNTRY))

@@ -48,9 +48,14 @@ def measures(*names: str) -> tuple[Column, ...]:
     return tuple(measure(name).alias(name) for name in names)
 
 
-def summarise(sessions: DataFrame, by: Sequence[Column | str], names: Sequence[str] = MEASURES) -> DataFrame:
+def measure_of(traffic: DataFrame, name: str, where: Column | None = None) -> Column:
+    """`measure` over `traffic`, which is either sessions or rows that each total several, counted in `sessions`."""
+    return add_up(name, where) if name == "sessions" and name in traffic.columns else measure(name, where)
+
+
+def summarise(traffic: DataFrame, by: Sequence[Column | str], names: Sequence[str] = MEASURES) -> DataFrame:
     """One row per group that has a session, with the named measures."""
-    return sessions.groupBy(*by).agg(*measures(*names))
+    return traffic.groupBy(*by).agg(*(measure_of(traffic, name).alias(name) for name in names))
 
 
 def with_rates(measured: DataFrame, names: Sequence[str] = tuple(RATES)) -> DataFrame:
@@ -64,10 +69,15 @@ def daily_totals(sessions: DataFrame, *labels: str) -> DataFrame:
     Per territory this has as many rows as days times territories at any volume of traffic, so
     the calendars, windows and flight ranges of the reports work on it and not on sessions.
     """
-    counts = measures(*(name for name in ADDITIVE if name != "revenue"))
+    counts = (measure_of(sessions, name).alias(name) for name in ADDITIVE if name != "revenue")
     return sessions.groupBy(F.col("dt").alias("date"), *labels).agg(*counts, total("revenue").alias("revenue"))
 
 
+def as_traffic(totals: DataFrame) -> DataFrame:
+    """Rows of `daily_totals` under the column names of sessions, for reports that need only additive measures."""
+    return totals.withColumnsRenamed({"date": "dt", "new_users": "is_new_user", "engaged_sessions": "engaged"})
+
+
 def add_up(name: str, where: Column | None = None) -> Column:
     """An additive measure as an aggregate over rows of `daily_totals`."""
     value = F.col(name) if where is None else F.when(where, F.col(name))

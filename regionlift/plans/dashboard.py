@@ -8,23 +8,26 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from regionlift.functions.dates import Period
-from regionlift.operators.calendar import span
-from regionlift.operators.flights import running_in
-from regionlift.operators.measures import ADDITIVE, MEASURES, daily_totals
+from regionlift.dataset import Dataset
+from regionlift.functions.dates import Period, compared_with
+from regionlift.operators.flights import days_needed, running_in
+from regionlift.operators.measures import ADDITIVE, ALL, MEASURES, as_traffic, daily_totals
+from regionlift.operators.sessions import LOCATION, SESSION_FIGURES
 from regionlift.reports import campaigns, channels, cities, maps, territories, trends
-from regionlift.runtime import side_by_side, stage
+from regionlift.runtime import Stager, scratch, side_by_side
 from regionlift.sources import folders
 from regionlift.sources.csv_files import write_csv
 from regionlift.sources.tables import Table
 
-COMPARISONS = {"previous": Period.previous, "year_ago": Period.year_ago}
+# The metric that a view shows, which is `(all)` if it has every one that applies, and how to compute it.
+View = tuple[str, Callable[[], DataFrame]]
+
 _MANIFEST = """
     tab string, view string, period_start date, period_end date, metric string, comparison string, n_rows bigint
 """
@@ -41,60 +44,67 @@ class Selection:
     def __post_init__(self) -> None:
         if self.metric not in MEASURES:
             raise ValueError(f"Unknown metric {self.metric!r}; choose from {', '.join(MEASURES)}.")
-        if self.comparison not in COMPARISONS:
-            raise ValueError(f"Unknown comparison {self.comparison!r}; choose from {', '.join(COMPARISONS)}.")
+        compared_with(self.period, self.comparison)
 
     @property
     def earlier(self) -> Period:
-        return COMPARISONS[self.comparison](self.period)
-
-
-def tabs(
-    sessions: DataFrame,
-    territory_map: DataFrame,
-    flights: DataFrame,
-    households: DataFrame,
-    stores: DataFrame,
-    selection: Selection,
-) -> dict[str, dict[str, Callable[[], DataFrame]]]:
-    """How to compute each view of each tab. `sessions` should be a stored table, as every view reads it."""
+        return compared_with(self.period, self.comparison)
+
+
+def tabs(data: Dataset, selection: Selection, keep: Stager) -> dict[str, dict[str, View]]:
+    """The views of each tab. Only the period, its comparison and the days around its flights are read.
+
+    Views that count distinct users read the sessions. All others share one table of daily totals.
+    """
     period, earlier, metric = selection.period, selection.earlier, selection.metric
-    now = sessions.where(period.holds("dt"))
-    both = sessions.where(period.holds("dt") | earlier.holds("dt"))
+    territory_map, households, stores = data.territory_map(), data.households(), data.table("stores")
     # Flights that touch the period are judged on their own baselines and aftermaths, wherever these lie.
-    shown = running_in(flights, period)
-    daily = stage(daily_totals(sessions, "tv_region"), "daily-totals")
-    lifted = [metric] if metric in ADDITIVE else ["sessions"]
+    shown = running_in(data.flights(), period)
+    around_flights = days_needed(shown, max(campaigns.CARRYOVER_DAYS)) or period
+
+    labels = (*LOCATION, "tv_region", "channel")
+    sessions = replace(data, period=period, also=(earlier, around_flights)).sessions()
+    if not data.warehouse:
+        sessions = keep(sessions.select("dt", "user_pseudo_id", *labels, *SESSION_FIGURES))
+    totals = as_traffic(keep(daily_totals(sessions, *labels)))
+    daily = daily_totals(totals, "tv_region")
+
+    in_period, compared = period.holds("dt"), period.holds("dt") | earlier.holds("dt")
+    visits, periods = sessions.where(in_period), {"current": period, selection.comparison: earlier}
+    both = (totals if metric in ADDITIVE else sessions).where(compared)
+    now = both.where(in_period)
+    # Uplift needs a measure that adds up over days.
+    lifted = metric if metric in ADDITIVE else "sessions"
     return {
         "overview": {
-            "kpis": lambda: territories.headline(both, {"current": period, selection.comparison: earlier}),
-            "league": lambda: territories.league(now, territory_map, households, metric),
-            "monthly_share": lambda: territories.monthly_share(now),
-            "top_cities": lambda: cities.best_places(now, metric),
+            "kpis": (ALL, lambda: territories.headline(sessions.where(compared), periods)),
+            "league": (metric, lambda: territories.league(now, territory_map, households, metric)),
+            "monthly_share": (metric, lambda: territories.monthly_share(now, metric)),
+            "top_cities": (metric, lambda: cities.best_places(now, metric)),
         },
         "trends": {
-            "by_territory": lambda: trends.by_territory(now),
-            "by_nation": lambda: trends.by_nation(now),
-            "comparison": lambda: trends.compared_series(both, period, earlier, metric),
-            "on_air": lambda: trends.with_flights(now, shown, [metric]),
+            "by_territory": (ALL, lambda: trends.by_territory(visits)),
+            "by_nation": (ALL, lambda: trends.by_nation(visits)),
+            "comparison": (metric, lambda: trends.compared_series(both, period, earlier, metric)),
+            "on_air": (metric, lambda: trends.with_flights(now, shown, [metric])),
         },
         "tv_regions": {
-            "metrics": lambda: territories.metrics_table(now),
-            "household_index": lambda: territories.household_index(now, territory_map, households),
+            "metrics": (ALL, lambda: territories.metrics_table(visits)),
+            "household_index": (ALL, lambda: territories.household_index(visits, territory_map, households)),
         },
         "cities": {
-            "table": lambda: cities.table(now, metric),
-            "movers": lambda: cities.movers(both, period, earlier, [metric]),
+            "table": (metric, lambda: cities.table(visits, metric)),
+            "movers": (metric, lambda: cities.movers(both, period, earlier, [metric])),
         },
-        "map": {"points": lambda: maps.points(now, territory_map, stores, [metric])},
+        "map": {"points": (metric, lambda: maps.points(now, territory_map, stores, [metric]))},
         "channel_mix": {
-            "weekly": lambda: channels.weekly_mix(now, [metric]),
-            "halo": lambda: channels.halo(both, earlier, period),
+            "weekly": (metric, lambda: channels.weekly_mix(now, [metric])),
+            "halo": ("sessions", lambda: channels.halo(totals.where(compared), earlier, period)),
         },
         "campaign_impact": {
-            "uplift": lambda: campaigns.uplift(daily, shown),
-            "indexed_series": lambda: campaigns.indexed_series(daily, shown),
-            "carryover": lambda: campaigns.carryover(daily, shown, span(daily, "date"), lifted),
+            "uplift": (ALL, lambda: campaigns.uplift(daily, shown)),
+            "indexed_series": (lifted, lambda: campaigns.indexed_series(daily, shown, [lifted])),
+            "carryover": (lifted, lambda: campaigns.carryover(daily, shown, data.history(), [lifted])),
         },
     }
 
@@ -125,28 +135,18 @@ class Release:
         return self.spark.read.parquet(f"{self.path}/{tab}/{view}")
 
 
-def publish(
-    sessions: DataFrame,
-    territory_map: DataFrame,
-    flights: DataFrame,
-    households: DataFrame,
-    stores: DataFrame,
-    selection: Selection,
-    folder: str,
-    with_csv: bool = False,
-) -> Release:
+def publish(data: Dataset, selection: Selection, folder: str, with_csv: bool = False) -> Release:
     """Write every view as Parquet, and on request as CSV too, into a new release in `folder`.
 
-    All views read the files that `sessions` listed when it was opened. Should a refresh replace some
+    All views read the session files that were listed at the start. Should a refresh replace some
     meanwhile, the release fails and stays unsealed rather than mix two states.
     """
-    spark = sessions.sparkSession
+    spark = data.spark
     release = Release(spark, f"{folder}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}")
-    layout = tabs(sessions, territory_map, flights, households, stores, selection)
 
-    def write(name: tuple[str, str]) -> dict:
-        tab, view = name
-        rows, path = layout[tab][view](), f"{release.path}/{tab}/{view}"
+    def write(entry: tuple[str, str, View]) -> dict:
+        tab, view, (metric, compute) = entry
+        rows, path = compute(), f"{release.path}/{tab}/{view}"
         rows.hint("rebalance").write.parquet(path)
         written = spark.read.schema(rows.schema).parquet(path)
         if with_csv:
@@ -156,12 +156,14 @@ def publish(
             "view": view,
             "period_start": selection.period.start,
             "period_end": selection.period.end,
-            "metric": selection.metric,
+            "metric": metric,
             "comparison": selection.comparison,
             "n_rows": written.count(),
         }
 
-    entries = side_by_side(spark, write, [(tab, view) for tab, views in layout.items() for view in views])
+    with scratch(spark, "dashboard-input") as keep:
+        layout = tabs(data, selection, keep)
+        entries = side_by_side(spark, write, [(tab, *view) for tab, views in layout.items() for view in views.items()])
     release.manifest.replace(spark.createDataFrame(pa.Table.from_pylist(entries)).coalesce(1))
     folders.touch(spark, release.seal)
     return release

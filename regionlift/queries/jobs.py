@@ -21,7 +21,7 @@ from regionlift.plans.restate import apply_restatements
 from regionlift.plans.warehouse import Warehouse
 from regionlift.queries.defaults import REPORTING_PERIOD, TODAY
 from regionlift.reports import cities
-from regionlift.runtime import new_folder, stage
+from regionlift.runtime import new_folder
 from regionlift.sources import export
 from regionlift.sources.csv_files import read_csv, write_csv
 from regionlift.sources.tables import PartitionedTable
@@ -112,7 +112,7 @@ def agency_csv_export(
     period: Period | None = None,
 ) -> DataFrame:
     """Export cities by month as CSV for a media agency, and read the files back."""
-    view = cities.by_month(Dataset(spark, data_dir, warehouse, period).sessions())
+    view = cities.by_month(Dataset(spark, data_dir, warehouse, period).traffic())
     return read_csv(spark, write_csv(view, output or new_folder(spark, "csv"), "cities_by_month"), view.schema)
 
 
@@ -127,11 +127,8 @@ def dashboard_extracts(
     with_csv: bool = False,
 ) -> DataFrame:
     """Publish the views of all seven dashboard tabs as one release, and return its manifest."""
-    selection = dashboard.Selection(period, metric, comparison)
-    data = Dataset(spark, data_dir, warehouse)
-    sessions = data.sessions() if warehouse else stage(data.sessions(), "sessions")
-    inputs = (sessions, data.territory_map(), data.flights(), data.households(), data.table("stores"))
-    return dashboard.publish(*inputs, selection, output or new_folder(spark, "dashboard"), with_csv).manifest.read()
+    data, selection = Dataset(spark, data_dir, warehouse), dashboard.Selection(period, metric, comparison)
+    return dashboard.publish(data, selection, output or new_folder(spark, "dashboard"), with_csv).manifest.read()
 
 
 def _warehouse(spark: SparkSession, root: str | None) -> Warehouse:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from regionlift.dataset import Dataset
-from regionlift.functions.dates import Period
+from regionlift.functions.dates import Period, compared_with
 from regionlift.operators.territories import PLACE
 from regionlift.queries.defaults import REPORTING_PERIOD
 from regionlift.reports import cities, maps, orders, territories
@@ -28,7 +28,7 @@ def territory_league(
 ) -> DataFrame:
     """Home territories ranked by a measure, with share and per-household index."""
     data = Dataset(spark, data_dir, warehouse, period)
-    return territories.league(data.sessions(), data.territory_map(), data.households(), metric)
+    return territories.league(data.traffic(metric=metric), data.territory_map(), data.households(), metric)
 
 
 def household_index(
@@ -43,7 +43,7 @@ def territory_share(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, period: Period | None = None
 ) -> DataFrame:
     """Each territory's monthly share of home sessions and revenue."""
-    return territories.monthly_share(Dataset(spark, data_dir, warehouse, period).sessions())
+    return territories.monthly_share(Dataset(spark, data_dir, warehouse, period).traffic())
 
 
 def territory_metrics(
@@ -76,7 +76,7 @@ def top_cities(
     metric: str = "revenue",
 ) -> DataFrame:
     """The ten leading cities of each territory and of the home market."""
-    return cities.best_places(Dataset(spark, data_dir, warehouse, period).sessions(), metric)
+    return cities.best_places(Dataset(spark, data_dir, warehouse, period).traffic(metric=metric), metric)
 
 
 def city_table(
@@ -105,11 +105,15 @@ def city_search(
 
 
 def city_movers(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None, period: Period = REPORTING_PERIOD
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str | None = None,
+    period: Period = REPORTING_PERIOD,
+    comparison: str = "previous",
 ) -> DataFrame:
-    """The cities that gained and lost most against the previous period."""
-    sessions = Dataset(spark, data_dir, warehouse, period.through(period.previous())).sessions()
-    return cities.movers(sessions, period, period.previous())
+    """The cities that gained and lost most against the previous period or the year before."""
+    earlier = compared_with(period, comparison)
+    return cities.movers(Dataset(spark, data_dir, warehouse, period, (earlier,)).traffic(), period, earlier)
 
 
 def map_points(
@@ -117,7 +121,7 @@ def map_points(
 ) -> DataFrame:
     """City bubbles and store markers for the map."""
     data = Dataset(spark, data_dir, warehouse, period)
-    return maps.points(data.sessions(), data.territory_map(), data.table("stores"))
+    return maps.points(data.traffic(), data.territory_map(), data.table("stores"))
 
 
 def map_bubble_clusters(

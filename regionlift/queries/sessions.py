@@ -45,11 +45,11 @@ def geo_daily(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, period: Period | None = None
 ) -> DataFrame:
     """The location mart: the measures per day, country, region, city and territory."""
-    return LOCATION_MART.build(Dataset(spark, data_dir, warehouse, period).sessions())
+    return Dataset(spark, data_dir, warehouse, period).mart(LOCATION_MART)
 
 
 def geo_channel_daily(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, period: Period | None = None
 ) -> DataFrame:
     """The channel mart: the measures per day, territory and marketing channel."""
-    return CHANNEL_MART.build(Dataset(spark, data_dir, warehouse, period).sessions())
+    return Dataset(spark, data_dir, warehouse, period).mart(CHANNEL_MART)

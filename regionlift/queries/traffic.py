@@ -7,8 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from regionlift.dataset import Dataset
-from regionlift.functions.dates import Period
+from regionlift.functions.dates import Period, compared_with
 from regionlift.models import attribution, forecast, propensity
+from regionlift.operators.marts import CHANNEL_MART
 from regionlift.operators.sessions import SESSION_KEY
 from regionlift.queries.defaults import FORECAST_START, HALO_BASELINE, REPORTING_PERIOD
 from regionlift.reports import anomalies, channels, trends, visitors
@@ -30,15 +31,14 @@ def trend_by_nation(
 
 def trend_yoy(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Each territory's sessions and revenue beside those of a year before."""
-    return trends.year_on_year(Dataset(spark, data_dir, warehouse).sessions())
+    return trends.year_on_year(Dataset(spark, data_dir, warehouse).traffic())
 
 
 def trend_pop(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, period: Period = REPORTING_PERIOD
 ) -> DataFrame:
     """Each day of a period beside the matching day of the period before, with running totals."""
-    sessions = Dataset(spark, data_dir, warehouse, period.through(period.previous())).sessions()
-    return trends.period_on_period(sessions, period)
+    return trends.period_on_period(Dataset(spark, data_dir, warehouse, period, (period.previous(),)).traffic(), period)
 
 
 def trend_comparison(
@@ -47,10 +47,12 @@ def trend_comparison(
     warehouse: str | None = None,
     period: Period = REPORTING_PERIOD,
     metric: str = "users",
+    comparison: str = "year_ago",
 ) -> DataFrame:
-    """Any one measure, distinct users too, by day, week and month against the same days a year before."""
-    sessions = Dataset(spark, data_dir, warehouse, period.through(period.year_ago())).sessions()
-    return trends.compared_series(sessions, period, period.year_ago(), metric)
+    """Any one measure, distinct users too, by day, week and month, with its growth over an earlier period."""
+    earlier = compared_with(period, comparison)
+    traffic = Dataset(spark, data_dir, warehouse, period, (earlier,)).traffic(metric=metric)
+    return trends.compared_series(traffic, period, earlier, metric)
 
 
 def flight_overlay(
@@ -58,7 +60,7 @@ def flight_overlay(
 ) -> DataFrame:
     """Each territory's daily figures, marked on air or not."""
     data = Dataset(spark, data_dir, warehouse, period)
-    return trends.with_flights(data.sessions(), data.flights())
+    return trends.with_flights(data.traffic(), data.flights())
 
 
 def territory_anomaly_days(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -79,14 +81,14 @@ def channel_mix_weekly(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, period: Period | None = None
 ) -> DataFrame:
     """The weekly split of each territory's sessions and revenue over the channels."""
-    return channels.weekly_mix(Dataset(spark, data_dir, warehouse, period).sessions())
+    return channels.weekly_mix(Dataset(spark, data_dir, warehouse, period).traffic(CHANNEL_MART))
 
 
 def halo_index(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, baseline: Period = HALO_BASELINE
 ) -> DataFrame:
     """Weekly Direct and Organic Search sessions per territory, indexed to a baseline."""
-    return channels.halo(Dataset(spark, data_dir, warehouse).sessions(), baseline)
+    return channels.halo(Dataset(spark, data_dir, warehouse).traffic(CHANNEL_MART), baseline)
 
 
 def source_medium_audit(

@@ -11,7 +11,7 @@ from regionlift.functions.dates import Period, bucket, monday_of
 from regionlift.functions.numbers import present, quotient
 from regionlift.operators.calendar import fill_calendar, span
 from regionlift.operators.channels import HALO_CHANNELS, with_rulebook_channel
-from regionlift.operators.measures import measure, summarise
+from regionlift.operators.measures import measure_of, summarise
 from regionlift.operators.shares import with_group_totals, with_shares
 from regionlift.operators.territories import at_home
 from regionlift.runtime import materialize
@@ -34,8 +34,8 @@ def halo(sessions: DataFrame, baseline: Period, shown: Period | None = None) ->
         at_home(sessions)
         .groupBy("tv_region", bucket("week", "dt").alias("week"))
         .agg(
-            measure("sessions", in_halo & is_shown).alias("halo_sessions"),
-            measure("sessions", in_halo & baseline.holds("dt")).alias("in_baseline"),
+            measure_of(sessions, "sessions", in_halo & is_shown).alias("halo_sessions"),
+            measure_of(sessions, "sessions", in_halo & baseline.holds("dt")).alias("in_baseline"),
         )
     )
     means = weekly.groupBy("tv_region").agg((F.sum("in_baseline") / (baseline.days / 7)).alias("baseline_mean"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from regionlift.functions.dates import Period, bucket
 from regionlift.functions.numbers import present, quotient
-from regionlift.operators.measures import ALL, MEASURES, RATES, measure, summarise, with_rates
+from regionlift.operators.measures import ALL, MEASURES, RATES, measure_of, summarise, with_rates
 from regionlift.operators.ordering import top, top_per_group
 from regionlift.operators.shares import share_name, with_group_totals
 from regionlift.operators.territories import PLACE, in_places
@@ -63,8 +63,8 @@ def movers(
     pairs = [
         F.struct(
             F.lit(name).alias("metric"),
-            measure(name, now).cast("decimal(36,2)").alias("current_value"),
-            measure(name, before).cast("decimal(36,2)").alias("previous_value"),
+            measure_of(sessions, name, now).cast("decimal(36,2)").alias("current_value"),
+            measure_of(sessions, name, before).cast("decimal(36,2)").alias("previous_value"),
         )
         for name in metrics
     ]

@@ -68,13 +68,13 @@ def household_index(sessions: DataFrame, territory_map: DataFrame, households: D
     )
 
 
-def monthly_share(sessions: DataFrame) -> DataFrame:
-    """Each territory's share of the month's home sessions and revenue, and its rank by revenue."""
-    figures = ["sessions", "revenue"]
+def monthly_share(sessions: DataFrame, metric: str = "revenue") -> DataFrame:
+    """Each territory's share of the month's home sessions and of a measure, and its rank by that measure."""
+    figures = list(dict.fromkeys(["sessions", metric]))
     measured = summarise(at_home(sessions), [bucket("month", "dt").alias("month"), "tv_region"], figures)
     month = Window.partitionBy("month")
-    rank = F.rank().over(month.orderBy(F.desc("revenue")))
-    return present(with_shares(measured, month, figures).withColumn("revenue_rank", rank))
+    rank = F.rank().over(month.orderBy(F.desc(metric)))
+    return present(with_shares(measured, month, figures).withColumn(f"{metric}_rank", rank))
 
 
 def metrics_table(sessions: DataFrame) -> DataFrame:

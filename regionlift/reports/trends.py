@@ -11,7 +11,7 @@ from regionlift.functions.dates import GRAINS, WEEKDAY_ALIGNED_YEAR, Period, buc
 from regionlift.functions.numbers import growth, present
 from regionlift.operators.calendar import fill_calendar
 from regionlift.operators.flights import by_year
-from regionlift.operators.measures import MEASURES, add_up, daily_totals, measure, summarise, with_rates
+from regionlift.operators.measures import MEASURES, add_up, daily_totals, measure_of, summarise, with_rates
 from regionlift.operators.territories import at_home
 from regionlift.runtime import materialize
 
@@ -68,8 +68,8 @@ def overlay(
     moved = sessions.select("*", lags.alias("is_prior", "lag")).withColumn("date", F.date_add("dt", "lag"))
     aligned = moved.where(current.holds("date")).select("*", buckets("date", grains))
     return aligned.groupBy("grain", "bucket", "tv_region").agg(
-        *(measure(name, ~F.col("is_prior")).alias(name) for name in figures),
-        *(measure(name, F.col("is_prior")).alias(f"prior_{name}") for name in figures),
+        *(measure_of(sessions, name, ~F.col("is_prior")).alias(name) for name in figures),
+        *(measure_of(sessions, name, F.col("is_prior")).alias(f"prior_{name}") for name in figures),
     )
 
 

@@ -6,16 +6,26 @@ import pytest
 
 from regionlift.dataset import Dataset
 from regionlift.functions.dates import Period
+from regionlift.operators.flights import running_in
+from regionlift.operators.measures import daily_totals
 from regionlift.plans.build import store_map
 from regionlift.plans.dashboard import Release, Selection
 from regionlift.plans.warehouse import Warehouse
-from regionlift.queries import campaigns, catalogue, definitions, jobs, markets
+from regionlift.queries import campaigns, catalogue, definitions, jobs, markets, traffic
+from regionlift.reports import channels, cities, maps, territories, trends
+from regionlift.reports.campaigns import carryover, indexed_series, uplift
+from regionlift.runtime import side_by_side
 from regionlift.sources.csv_files import read_csv
 from tests.builders import tuples
 from tests.comparing import assert_matches_statement, assert_same_rows, sql_rows
+from tests.overlapping import started_together
 
 TABS = {"overview", "trends", "tv_regions", "cities", "map", "channel_mix", "campaign_impact"}
 JUNE = Period(date(2025, 6, 1), date(2025, 6, 30))
+SERVED_BY_MARTS = """
+    geo_daily geo_channel_daily territory_league territory_share top_cities map_points trend_yoy trend_pop
+    flight_overlay channel_mix_weekly halo_index campaign_uplift campaign_carryover agency_csv_export
+""".split()
 
 
 @pytest.fixture(scope="module")
@@ -29,8 +39,8 @@ def warehouse(spark, awkward_dir, tmp_path_factory):
 @pytest.mark.parametrize(
     ("name", "table"),
     [
-        ("campaign_uplift", "sessions"),
-        ("city_movers", "sessions"),
+        ("campaign_uplift", "geo_daily"),
+        ("city_movers", "geo_daily"),
         ("map_edit_impact", "sessions"),
         ("rulebook_reclassification", "sessions"),
         ("store_catchment", "sessions"),
@@ -40,11 +50,35 @@ def warehouse(spark, awkward_dir, tmp_path_factory):
 )
 def test_a_report_on_the_warehouse_is_the_same_without_reading_the_export(spark, awkward_dir, warehouse, name, table):
     result = catalogue()[name](spark, awkward_dir, warehouse)
-    large_tables = ("web_events", "sessions", "geo_channel_daily")
+    large_tables = ("web_events", "sessions", "geo_daily", "geo_channel_daily")
     assert {large for large in large_tables for file in result.inputFiles() if f"/{large}" in file} == {table}
     assert_matches_statement(result, definitions.statements()[name], awkward_dir)
 
 
+@pytest.fixture(scope="module")
+def from_the_marts(request, spark, awkward_dir, tmp_path_factory):
+    data, stored = Dataset(spark, awkward_dir), Warehouse(spark, str(tmp_path_factory.mktemp("marts")))
+    store_map(stored, data.territory_map())
+    stored.replace_all(data.sessions(), keep_sessions=False)
+
+    def check(name, folder):
+        assert_matches_statement(catalogue()[name](spark, folder, stored.root), definitions.statements()[name], folder)
+
+    yield from started_together(request, check)
+
+
+@pytest.mark.parametrize("folder", ["awkward_dir"])
+@pytest.mark.parametrize("name", SERVED_BY_MARTS)
+def test_additive_reports_need_only_the_two_marts(from_the_marts, name, folder):
+    from_the_marts[name, folder].result()
+
+
+def test_a_comparison_opens_no_day_between_its_two_periods(spark, awkward_dir, warehouse):
+    files = traffic.trend_comparison(spark, awkward_dir, warehouse, JUNE).inputFiles()
+    opened = {file.split("/dt=")[1][:7] for file in files}
+    assert "2025-06" in opened and opened <= {"2024-06", "2024-07", "2025-06"}
+
+
 def test_a_period_narrows_a_report_and_the_days_that_it_opens(spark, awkward_dir, warehouse):
     june = "FROM (SELECT tv_region, {measures} FROM labelled WHERE dt BETWEEN '2025-06-01' AND '2025-06-30' GROUP BY 1)"
     for source in (None, warehouse):
@@ -73,8 +107,11 @@ def test_a_release_holds_all_tabs_for_one_selection(spark, awkward_dir, warehous
 
     assert {entry.tab for entry in manifest} == TABS
     for entry in manifest:
-        assert entry[2:6] == (JUNE.start, JUNE.end, "users", "year_ago")
-        assert entry.n_rows == release.view(entry.tab, entry.view).count() > 0
+        assert (entry.period_start, entry.period_end, entry.comparison) == (JUNE.start, JUNE.end, "year_ago")
+        content = release.view(entry.tab, entry.view).toArrow().to_pydict()
+        assert entry.n_rows == len(next(iter(content.values()))) > 0
+        assert entry.metric == "(all)" or any(entry.metric in name for name in [*content, *content.get("metric", [])])
+    assert {entry.view for entry in manifest if entry.metric == "sessions"} == {"halo", "indexed_series", "carryover"}
 
     def home_users(period, by="NULL"):
         days = f"dt BETWEEN '{period.start}' AND '{period.end}'"
@@ -94,8 +131,39 @@ def test_a_release_holds_all_tabs_for_one_selection(spark, awkward_dir, warehous
     ):
         assert dict(tuples(view.where(at_home), "tv_region", "users")) == per_territory
 
-    cities = release.view("cities", "table")
-    assert_same_rows(read_csv(spark, f"{release.path}/csv/cities/table", cities.schema), cities)
+    table = release.view("cities", "table")
+    assert_same_rows(read_csv(spark, f"{release.path}/csv/cities/table", table.schema), table)
+
+
+def test_every_view_equals_its_report_over_all_sessions(spark, awkward_dir, warehouse, tmp_path):
+    jobs.dashboard_extracts(spark, awkward_dir, None, str(tmp_path), JUNE, "transactions")
+    release, data = Release.latest(spark, str(tmp_path)), Dataset(spark, awkward_dir, warehouse)
+    sessions, cities_map, homes = data.sessions(), data.territory_map(), data.households()
+    now, may, metric = sessions.where(JUNE.holds("dt")), JUNE.previous(), "transactions"
+    daily, flights = daily_totals(sessions, "tv_region"), running_in(data.flights(), JUNE)
+    expected = {
+        "kpis": territories.headline(sessions, {"current": JUNE, "previous": may}),
+        "league": territories.league(now, cities_map, homes, metric),
+        "monthly_share": territories.monthly_share(now, metric),
+        "top_cities": cities.best_places(now, metric),
+        "by_territory": trends.by_territory(now),
+        "by_nation": trends.by_nation(now),
+        "comparison": trends.compared_series(sessions, JUNE, may, metric),
+        "on_air": trends.with_flights(now, flights, [metric]),
+        "metrics": territories.metrics_table(now),
+        "household_index": territories.household_index(now, cities_map, homes),
+        "table": cities.table(now, metric),
+        "movers": cities.movers(sessions, JUNE, may, [metric]),
+        "points": maps.points(now, cities_map, data.table("stores"), [metric]),
+        "weekly": channels.weekly_mix(now, [metric]),
+        "halo": channels.halo(sessions.where(Period(may.start, JUNE.end).holds("dt")), may, JUNE),
+        "uplift": uplift(daily, flights),
+        "indexed_series": indexed_series(daily, flights, [metric]),
+        "carryover": carryover(daily, flights, data.history(), [metric]),
+    }
+    entries = release.manifest.read().collect()
+    assert {entry.view for entry in entries} == expected.keys()
+    side_by_side(spark, lambda it: assert_same_rows(release.view(it.tab, it.view), expected[it.view]), entries)
 
 
 def test_a_folder_without_a_sealed_release_has_no_latest(spark, tmp_path):
