@@ -88,7 +88,7 @@ def day_by_day(phases: DataFrame) -> DataFrame:
 
 def days_needed(flights: DataFrame, after: int) -> Period | None:
     """From the earliest baseline of the valid flights to `after` days past the latest one's end."""
-    first = F.greatest(F.date_sub("start_date", BASELINE_DAYS), F.lit(date.min))
+    first = F.greatest(F.date_sub("start_date", BASELINE_DAYS), F.lit(date.min.isoformat()).cast("date"))
     last = F.least(F.date_add("end_date", after), F.lit(date.max))
     return span(valid_flights(flights).select(F.explode(F.array(first, last)).alias("date")), "date")
 
