@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from regionlift.dataset import Dataset
-from regionlift.functions.dates import COMPARISONS, Period, shard_name
+from regionlift.functions.dates import COMPARISONS, GRAINS, Period, shard_name
 from regionlift.operators.arrivals import REFRESH_DAYS
 from regionlift.operators.measures import MEASURES, RATES
 from regionlift.operators.territories import apply_edits, build_map
@@ -23,8 +23,10 @@ from regionlift.plans.flight_exchange import FlightBook
 from regionlift.plans.relabel import relabel_history
 from regionlift.plans.repair import repair_stale_days
 from regionlift.plans.restate import apply_restatements
+from regionlift.plans.top_up import TopUp
 from regionlift.plans.warehouse import Warehouse
 from regionlift.queries import catalogue, jobs
+from regionlift.reports.trends import DIMENSIONS
 from regionlift.runtime import build_session
 from regionlift.sources import flight_files
 from regionlift.sources.csv_files import read_csv, write_csv
@@ -44,6 +46,7 @@ Handler = Callable[[SparkSession, argparse.Namespace], int | None]
 # Options of `query` that are passed on, under the same name, to the queries that take them.
 _QUERY_OPTIONS = (
     "warehouse", "output", "period", "baseline", "today", "start", "metric", "comparison", "sort_by", "search",
+    "dimension", "grain",
 )
 
 
@@ -107,6 +110,12 @@ def _scheduled(spark: SparkSession, options: argparse.Namespace) -> None:
     build.scheduled_refresh(Warehouse(spark, options.warehouse), export, options.run_date)
 
 
+def _top_up(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Fill the days that have no daily shard yet from the intraday feed, and finalise those that now have one."""
+    days = TopUp(Warehouse(spark, options.warehouse)).run(Dataset(spark, options.data).export(), options.moment)
+    log.info("Topped up %d days: %s", len(days), " ".join(map(str, days)))
+
+
 def _repair(spark: SparkSession, options: argparse.Namespace) -> None:
     """Find the days whose events have changed since they were built, and rebuild those."""
     period = Period(*options.period)
@@ -252,6 +261,9 @@ def _parser() -> argparse.ArgumentParser:
     option = command("scheduled", _scheduled, ["data", "warehouse"], ["store"])
     option("--run-date", default=today, help="default: today in UTC", **day)
 
+    option = command("top-up", _top_up, ["data", "warehouse"])
+    option("--moment", type=_utc_moment, default=datetime.now(timezone.utc), metavar="TIME", help="default: now")
+
     option = command("rebuild", _rebuild, ["data", "warehouse"], ["store"])
     option("days", nargs="*", **day)
     option("--late-events", metavar="FOLDER", help="also the days for which late-routing has set events aside there")
@@ -293,7 +305,9 @@ def _parser() -> argparse.ArgumentParser:
     option("--baseline", **period)
     option("--today", **day)
     option("--start", help="first day that a model predicts", **day)
-    option("--metric", choices=MEASURES)
+    option("--metric", choices=[*MEASURES, *RATES], help="only trend_explorer takes a rate")
+    option("--dimension", choices=DIMENSIONS)
+    option("--grain", choices=GRAINS)
     option("--comparison", choices=COMPARISONS)
     option("--sort-by", choices=[*MEASURES, *RATES])
     option("--search", help="text that a city's name must contain")

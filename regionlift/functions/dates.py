@@ -70,6 +70,11 @@ def compared_with(period: Period, comparison: str) -> Period:
     return COMPARISONS[comparison](period)
 
 
+def comparisons_of(period: Period, only: str | None = None) -> dict[str, Period]:
+    """The earlier periods by name: `only` the one named, or else all."""
+    return {name: compared_with(period, name) for name in ([only] if only else COMPARISONS)}
+
+
 def monday_of(day: date) -> date:
     return day - timedelta(days=day.weekday())
 

@@ -13,7 +13,7 @@ from regionlift.models.synthetic_control import control_weights
 from regionlift.operators import sketches
 from regionlift.operators.flights import days_needed, running_in
 from regionlift.operators.segments import daily_segment_sessions
-from regionlift.reports import campaigns, planning, significance, visitors
+from regionlift.reports import campaigns, planning, significance, spend, visitors
 from regionlift.runtime import stage
 
 
@@ -69,6 +69,14 @@ def campaign_territory_uplift(
     return campaigns.uplift_by_territory(data.daily_sessions(), flights, data.households())
 
 
+def campaign_return_on_spend(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, period: Period | None = None
+) -> DataFrame:
+    """Incremental sessions and revenue per pound of airtime, by flight and test territory."""
+    data, flights = _flights_in(period, Dataset(spark, data_dir, warehouse))
+    return spend.return_on_spend(data.daily_totals(), flights, data.table("flight_spend"))
+
+
 def campaign_new_user_value(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """How the visitors first seen during each flight return and spend, against control and baseline."""
     data = Dataset(spark, data_dir, warehouse)

@@ -10,9 +10,10 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from regionlift.dataset import Dataset
-from regionlift.functions.dates import Period
+from regionlift.functions.dates import Period, comparisons_of
 from regionlift.functions.numbers import present
 from regionlift.operators import sketches
+from regionlift.operators.marts import MARTS
 from regionlift.operators.sessions import LOCATION, SESSION_FIGURES, SESSION_KEY, TOUCH
 from regionlift.plans import build, dashboard
 from regionlift.plans.flight_exchange import FlightBook
@@ -20,7 +21,7 @@ from regionlift.plans.ingest import ExtractStore
 from regionlift.plans.restate import apply_restatements
 from regionlift.plans.warehouse import Warehouse
 from regionlift.queries.defaults import REPORTING_PERIOD, TODAY
-from regionlift.reports import cities
+from regionlift.reports import cities, mart_tables
 from regionlift.runtime import new_folder
 from regionlift.sources import export
 from regionlift.sources.csv_files import read_csv, write_csv
@@ -57,6 +58,25 @@ def mart_reconciliation(spark: SparkSession, data_dir: str, warehouse: str | Non
     return stored.reconciliation()
 
 
+def mart_reports(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str | None = None,
+    period: Period = Period(REPORTING_PERIOD.start, TODAY - timedelta(days=1)),
+    comparison: str | None = None,
+) -> DataFrame:
+    """Territory, city and channel gainers and decliners from the two marts alone; without any, backfill first."""
+    stored, earlier = _warehouse(spark, warehouse), comparisons_of(period, comparison)
+    if warehouse is None:
+        data = Dataset(spark, data_dir)
+        build.run(stored, data.shards, data.territory_map, TODAY, keep_sessions=False)
+    days = [day for wanted in (period, *earlier.values()) for day in wanted.dates()]
+    tables = [stored.mart(mart) for mart in MARTS]
+    for table in tables:
+        table.require()
+    return mart_tables.gainers_and_decliners(*(table.read(days) for table in tables), period, earlier)
+
+
 def approx_period_users(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Visitors per week, month and quarter from a stored sketch per day and territory.
 

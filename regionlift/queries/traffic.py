@@ -7,12 +7,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from regionlift.dataset import Dataset
-from regionlift.functions.dates import Period, compared_with
+from regionlift.functions.dates import GRAINS, Period, compared_with, comparisons_of
 from regionlift.models import attribution, forecast, propensity
 from regionlift.operators.marts import CHANNEL_MART
 from regionlift.operators.sessions import SESSION_KEY
 from regionlift.queries.defaults import FORECAST_START, HALO_BASELINE, REPORTING_PERIOD
-from regionlift.reports import anomalies, channels, trends, visitors
+from regionlift.reports import anomalies, channels, funnel, trends, visitors
 
 
 def trend_by_territory(
@@ -55,6 +55,34 @@ def trend_comparison(
     return trends.compared_series(traffic, period, earlier, metric)
 
 
+def trend_explorer(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str | None = None,
+    period: Period = REPORTING_PERIOD,
+    comparison: str | None = None,
+    dimension: str | None = None,
+    grain: str | None = None,
+    metric: str | None = None,
+) -> DataFrame:
+    """Any measure or rate by day, week or month, per territory or nation, against an earlier period.
+
+    A choice that is left open gives all its options.
+    """
+    earlier = comparisons_of(period, comparison)
+    metrics = [metric] if metric else trends.METRICS
+    data = Dataset(spark, data_dir, warehouse, period, tuple(earlier.values()))
+    traffic = data.sessions() if "users" in metrics else data.traffic()
+    dimensions = [dimension] if dimension else trends.DIMENSIONS
+    return trends.explore(traffic, period, earlier, dimensions, [grain] if grain else GRAINS, metrics)
+
+
+def territory_funnel(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
+    """Where each territory's sessions drop out between viewing an item and buying, on air and off."""
+    data = Dataset(spark, data_dir, period=period)
+    return funnel.by_territory(data.events(), data.territory_map(), data.flights())
+
+
 def flight_overlay(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, period: Period | None = None
 ) -> DataFrame:

@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regionlift.functions.dates import GRAINS, WEEKDAY_ALIGNED_YEAR, Period, buckets
 from regionlift.functions.numbers import growth, present
-from regionlift.operators.calendar import fill_calendar
+from regionlift.operators.calendar import dates_of, fill_calendar
 from regionlift.operators.flights import by_year
-from regionlift.operators.measures import MEASURES, add_up, daily_totals, measure_of, summarise, with_rates
-from regionlift.operators.territories import at_home
+from regionlift.operators.measures import MEASURES, RATES, add_up, daily_totals, measure_of, summarise, with_rates
+from regionlift.operators.territories import at_home, is_home
 from regionlift.runtime import materialize
 
+DIMENSIONS = ("tv_region", "nation")
+METRICS = (*MEASURES, *RATES)
 _FIGURES = ("sessions", "revenue")
 
 
@@ -79,6 +81,47 @@ def compared_series(sessions: DataFrame, current: Period, comparison: Period, me
     return present(paired.withColumn(f"{metric}_growth", growth(metric, f"prior_{metric}")))
 
 
+def explore(
+    traffic: DataFrame,
+    current: Period,
+    comparisons: Mapping[str, Period],
+    dimensions: Sequence[str] = DIMENSIONS,
+    grains: Sequence[str] = GRAINS,
+    metrics: Sequence[str] = METRICS,
+) -> DataFrame:
+    """Any measures and rates per territory or nation, each bucket's `value` beside its `prior_value`.
+
+    A label that has a session in `current` or in a comparison gets every bucket under that comparison. The
+    current period is measured once, however many equally long comparisons there are.
+    """
+    lags = {"": 0} | {name: (current.start - earlier.start).days for name, earlier in comparisons.items()}
+    sides = F.explode(F.map_from_arrays(F.lit(list(lags)), F.lit(list(lags.values())))).alias("side", "lag")
+    moved = traffic.select("*", sides).withColumn("date", F.date_add("dt", "lag")).where(current.holds("date"))
+    labels = {"tv_region": F.col("tv_region"), "nation": F.when(is_home(), F.col("region"))}
+    label = F.explode(F.map_from_arrays(F.lit(list(dimensions)), F.array(*(labels[name] for name in dimensions))))
+    spread = moved.select("*", label.alias("dimension", "label")).dropna(subset="label")
+
+    cell = ["dimension", "label", "grain", "bucket"]
+    needed = list(dict.fromkeys(part for name in metrics for part in RATES.get(name, [name])))
+    measured = materialize(summarise(spread.select("*", buckets("date", grains)), ["side", *cell], needed))
+    is_current = F.col("side") == ""
+    shown_in = F.explode(F.when(is_current, F.lit(list(comparisons))).otherwise(F.array("side")))
+    known = with_rates(measured, [name for name in metrics if name in RATES]).withColumn("comparison", shown_in)
+    days = known.select("comparison", "dimension", "label").distinct().withColumn("date", dates_of(current))
+    complete = known.unionByName(days.select("*", buckets("date", grains)), allowMissingColumns=True)
+
+    def values(name: str) -> Column:
+        def where(chosen: Column) -> Column:
+            found = F.max(F.when(chosen, F.col(name))).cast("double")
+            return found if name in RATES else F.coalesce(found, F.lit(0.0))
+
+        pair = where(is_current).alias("value"), where(~is_current).alias("prior_value")
+        return F.struct(F.lit(name).alias("metric"), *pair)
+
+    paired = complete.groupBy("comparison", *cell).agg(F.array(*map(values, metrics)).alias("values"))
+    return paired.select("comparison", *cell, F.inline("values"))
+
+
 def period_on_period(sessions: DataFrame, current: Period) -> DataFrame:
     """Every day of a period beside the matching day of the one before, with running session totals."""
     paired = overlay(at_home(sessions), current, current.previous(), _FIGURES, ["day"])

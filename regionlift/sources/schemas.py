@@ -33,6 +33,7 @@ INPUT_TABLES = {
     "tv_households": "tv_region string, households bigint",
     "stores": "store_id bigint, store_name string, lat double, lng double",
     "flights": FLIGHTS,
+    "flight_spend": "spend_id bigint, flight_id bigint, tv_region string, date date, spend double, impacts bigint",
     "flight_files": "file_id bigint, exported_at timestamp, body string",
     "channel_rulebook": """
         rule_no bigint, channel string, mediums array<string>, source_words array<string>, needs_gclid boolean

@@ -22,16 +22,22 @@ def spark(tmp_path_factory):
     return session
 
 
+def sample_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables sf0.01 and sf0.1.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """Generated tables of realistic shape."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir():
     """Ten times the visitors, for tests of a model's accuracy."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

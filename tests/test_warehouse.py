@@ -11,6 +11,7 @@ from regionlift.operators.sketches import VISITOR_SUMMARIES, visitors_in
 from regionlift.plans import build
 from regionlift.plans.relabel import relabel_history
 from regionlift.plans.repair import repair_stale_days, stale_days
+from regionlift.plans.top_up import TopUp
 from regionlift.plans.warehouse import Warehouse
 from regionlift.streaming.feed import Feed
 from regionlift.streaming.sessions import maintain_warehouse
@@ -180,3 +181,23 @@ def test_stored_visitor_summaries_are_kept_current(spark, warehouse):
         ("B", 2, 2),
         ("UK - Other", 1, 1),
     ]
+
+
+@pytest.mark.parametrize("keep_sessions", [False])
+def test_intraday_rows_stand_in_until_the_daily_shard_lands(spark, warehouse):
+    live = event("purchase", amount=1, table_suffix="intraday_20250610", landed_at=moment(DAY, 13))
+    too_late = event("purchase", days_on(-1), amount=9, landed_at=moment(DAY, 12))
+    source, top_up = export(spark, [*HISTORY, live, too_late, event("purchase", amount=2)]), TopUp(warehouse)
+
+    def latest_days():
+        rows = top_up.stacked_marts().where(f"mart = 'geo_channel_daily' AND date >= '{days_on(-1)}'")
+        return sorted(tuples(rows, "date", "revenue", "provisional"))
+
+    assert top_up.run(source, moment(DAY, 18)) == [DAY]
+    assert latest_days() == [(days_on(-1), 0.0, False), (DAY, 1.0, True)]
+    with stopped_before_writing(CHANNEL_MART.name):
+        top_up.run(source, moment(days_on(1), 18))
+    assert latest_days()[1] == (DAY, 1.0, True)
+    assert top_up.run(source, moment(days_on(1), 18)) == [DAY]
+    assert top_up.run(source, moment(days_on(1), 18)) == []
+    assert latest_days() == [(days_on(-1), 0.0, False), (DAY, 2.0, False)]
