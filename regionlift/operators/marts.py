@@ -53,7 +53,7 @@ class Mart:
 
     def build(self, sessions: DataFrame) -> DataFrame:
         """The mart's rows, from labelled sessions."""
-        return present(self.stored_form(sessions), *self.columns)
+        return present(self.stored_form(sessions).drop(*self.bookkeeping))
 
     def stored_form(self, sessions: DataFrame) -> DataFrame:
         """The mart's rows with their bookkeeping."""
