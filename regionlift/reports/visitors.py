@@ -12,7 +12,8 @@ from regionlift.functions.numbers import quotient, total
 from regionlift.operators.calendar import fill_calendar, span
 from regionlift.operators.marts import classify
 from regionlift.operators.measures import ALL, summarise
-from regionlift.runtime import materialize, stage
+from regionlift.operators.sessions import identified
+from regionlift.runtime import materialize, scratch, stage
 
 # Up to this many visitors are broadcast, as hashes of 8 bytes each.
 BROADCAST_VISITORS = 2_000_000
@@ -66,16 +67,16 @@ def rolling(sessions: DataFrame, lengths: Sequence[int] = (1, 7, 28)) -> DataFra
 
 def heavy_activity(events: DataFrame, daily_events: int = 50, share: float = 0.01) -> DataFrame:
     """Visitors with at least `daily_events` events on one day or more than `share` of all events."""
-    all_events = F.lit(events.count())
-    per_day = events.dropna(subset="user_pseudo_id").groupBy("user_pseudo_id", "dt").count()
-    activity = per_day.groupBy("user_pseudo_id").agg(
-        F.sum("count").alias("n_events"),
-        quotient(F.sum("count"), all_events).alias("event_share"),
-        F.count("*").alias("active_days"),
-        F.max("count").alias("peak_day_events"),
+    per_visitor = events.groupBy("user_pseudo_id", "dt").count().groupBy("user_pseudo_id").agg(
+        F.sum("count").alias("n_events"), F.count("*").alias("active_days"), F.max("count").alias("peak_day_events")
     )
-    is_heavy = (F.col("peak_day_events") >= daily_events) | (F.col("event_share") > share)
-    return stage(activity.where(is_heavy), "heavy-visitors")
+    # Events without a visitor form one more row, so the total needs no second pass over the export.
+    with scratch(events.sparkSession, "visitor-activity") as keep:
+        activity = keep(per_visitor)
+        event_share = quotient("n_events", F.lit(activity.agg(total("n_events")).first()[0])).alias("event_share")
+        known = identified(activity).select("user_pseudo_id", "n_events", event_share, "active_days", "peak_day_events")
+        is_heavy = (F.col("peak_day_events") >= daily_events) | (F.col("event_share") > share)
+        return stage(known.where(is_heavy), "heavy-visitors")
 
 
 def heavy(events: DataFrame, territory_map: DataFrame, broadcast_limit: int = BROADCAST_VISITORS) -> DataFrame:
