@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +32,10 @@ _K_MEANS_STEPS = 8
 
 @dataclass(frozen=True)
 class IndexSettings:
-    """`max_training_rows` bounds the sample that centroids are fitted on, and with it the number of lists."""
+    """`max_training_rows` bounds the sample that centroids are fitted on, and with it the number of lists.
+
+    Shards have at most `shard_rows` vectors, and fewer where that many would leave cores without one.
+    """
 
     max_training_rows: int = 32_768
     training_rows_per_list: int = 8
@@ -140,6 +143,8 @@ class VectorIndex:
         count, dimensions = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
         sample = as_matrix(_sample(rows, count, settings.max_training_rows)["vector"], dimensions or 1)
         lists = max(min(2 * math.isqrt(count), len(sample) // settings.training_rows_per_list), 1)
+        per_core = max(math.ceil(count / vectors.sparkSession.sparkContext.defaultParallelism), settings.page_rows)
+        settings = replace(settings, shard_rows=min(settings.shard_rows, per_core))
         quantiser = Quantiser.fit(sample, lists, settings)
 
         @F.arrow_udf("int")
