@@ -234,7 +234,7 @@ def _decoder(token_bytes: pa.Array) -> Callable[[bytes | None], str]:
 class BytePairCodec:
     """Encodes and decodes columns as the tokenizers library does with the same file.
 
-    The file is read on the driver and its tables, whose size the vocabulary fixes, are broadcast. Nothing is
+    The file is read once and its tables, whose size the vocabulary fixes, are broadcast. Nothing is
     shuffled, and a row's result depends on no other row or column.
     """
 

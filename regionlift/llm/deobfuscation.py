@@ -7,6 +7,7 @@ Ordinary words have no second reading worth a search, so a vectorised pass picks
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 import numpy as np
@@ -26,7 +27,7 @@ SEPARATORS = ".-_*~/\u00ad\u200b\u200c\u200d"
 
 # The channel's costs, in nats.
 STAND_IN_COST = 1.0
-LITERAL_IN_WORD_COST = 5.0
+LITERAL_IN_WORD_COST = 8.0
 SEPARATOR_COST = 1.0
 REPEAT_COST = 5.0
 FURTHER_REPEAT_COST = 0.5
@@ -34,6 +35,8 @@ BEAM = 20.0
 
 _LETTER, _STAND_IN, _WORD_END, _SEPARATOR, _SPACE = (1 << bit for bit in range(5))
 _MARGIN = " " * 6
+_GAP_BETWEEN_LONE_LETTERS = re.compile(rf"(?<=\b\w)[ {re.escape(SEPARATORS)}]\w\b")
+_STAND_IN_WITHIN_WORD = re.compile(f"[0-9$]|[{re.escape(''.join(STAND_INS))}][a-z]")
 
 
 def _trait_table(symbols: np.ndarray) -> np.ndarray:
@@ -131,15 +134,19 @@ class Restorer:
 
 def lattice(stretch: str) -> list[list[tuple[str, float]]]:
     """For each character, its possible readings and their costs. The empty reading deletes it."""
-    columns = []
-    for i, character in enumerate(stretch):
-        in_word = character.isdigit() or (character in STAND_INS and "a" <= stretch[i + 1 : i + 2] <= "z")
-        readings = [(character, LITERAL_IN_WORD_COST if in_word else 0.0)]
-        readings += [(letter, STAND_IN_COST) for letter in STAND_INS.get(character, "")]
-        if character in SEPARATORS or character == " ":
-            readings.append(("", SEPARATOR_COST))
-        elif stretch.endswith(character, 0, i):
-            in_long_run = character * 3 in stretch[max(i - 2, 0) : i + 2]
-            readings.append(("", FURTHER_REPEAT_COST if in_long_run else REPEAT_COST))
-        columns.append(readings)
-    return columns
+    return [_readings(stretch, i) for i in range(len(stretch))]
+
+
+def _readings(stretch: str, i: int) -> list[tuple[str, float]]:
+    character = stretch[i]
+    if _GAP_BETWEEN_LONE_LETTERS.match(stretch, i):
+        # Where letters stand apart anyway, a gap more likely lies within the word than ends it.
+        as_it_is, deleted = SEPARATOR_COST, [("", 0.0)]
+    elif character in SEPARATORS or character == " ":
+        as_it_is, deleted = 0.0, [("", SEPARATOR_COST)]
+    else:
+        cost = FURTHER_REPEAT_COST if character * 3 in stretch[max(i - 2, 0) : i + 2] else REPEAT_COST
+        as_it_is, deleted = 0.0, [("", cost)] if stretch.endswith(character, 0, i) else []
+    if _STAND_IN_WITHIN_WORD.match(stretch, i):
+        as_it_is = LITERAL_IN_WORD_COST
+    return [(character, as_it_is), *((letter, STAND_IN_COST) for letter in STAND_INS.get(character, "")), *deleted]

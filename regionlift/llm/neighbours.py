@@ -4,7 +4,7 @@ Every vector joins the list of its nearest centroid. The lists are laid end to e
 equal size, so a huge list is split and small ones share a task. A query visits the shards of its nearest
 lists, where `dimension_scan` compares it. How many lists to probe is measured against brute force.
 
-The driver holds only the training sample, the centroids and one count per list, all bounded by the settings.
+Only the samples for training and calibration and one count per list are collected, all bounded by the settings.
 """
 
 from __future__ import annotations

@@ -6,7 +6,7 @@ has claimed, which is what best fit would choose one piece at a time. A prefix s
 every row its depth among the brackets, so rivals for a gap are settled by rank without ever meeting. Gaps
 are then updated, and the pieces that found none wait for the next round. About six rounds place them all.
 
-Only a histogram of sizes, bounded by the capacity, reaches the driver. Every round is written to the shared
+Only a histogram of sizes, bounded by the capacity, is ever collected. Every round is written to the shared
 folder, so a lost executor costs at most part of one round.
 """
 

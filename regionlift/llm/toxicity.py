@@ -117,8 +117,8 @@ def fit_toxicity(
 def _fit_lexicon(examples: DataFrame) -> Lexicon:
     """Grow the lexicon in rounds: Spark finds the features that best explain the errors, and all are refitted.
 
-    The many words of one much-copied text may fill a round, but they are explained by the next. The driver
-    holds one label per example and, for each candidate feature, the examples that have it.
+    The many words of one much-copied text may fill a round, but they are explained by the next. What is
+    collected is one label per example and, for each candidate feature, the examples that have it.
     """
     known = examples.select("example", "toxic", "size").toArrow().sort_by("example")
     ids = known["example"].to_numpy()

@@ -45,7 +45,8 @@ def test_uneven_lengths_and_a_vector_that_is_a_third_of_all(spark):
     matrix[::3] = 4 * matrix[0]
     vectors = table(spark, list(enumerate(matrix.tolist())), VECTORS)
     index = VectorIndex.build(vectors, settings=IndexSettings(block_dimensions=8, page_rows=16, shard_rows=100))
-    assert max(row[1] for row in index.pages.selectExpr("shard", "size(ids) n").groupBy("shard").sum("n").collect()) < 150
+    shard_sizes = index.pages.selectExpr("shard", "size(ids) n").groupBy("shard").sum("n").collect()
+    assert max(size for _, size in shard_sizes) < 150
 
     asked = vectors.where("vec_id % 10 = 0")
     found = index.search(asked, 5, settings=SearchSettings(queries_per_task=40))

@@ -28,6 +28,7 @@ DISGUISES = {
     "stuupid": "stupid",
     "w0rthle$$": "worthless",
     "id*ot": "idiot",
+    "w o r t h l e s s": "worthless",
     "1 d 1 0 t": "idiot",
     "ｌｏｓｅｒ": "loser",
     "lоsеr": "loser",
