@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from regionlift.runtime import materialize
+from regionlift.runtime import materialize, shuffle_partitions
 
 
 def top(rows: DataFrame, order: Sequence[Column | str], limit: int) -> DataFrame:
@@ -66,5 +66,5 @@ def in_sequence(
         },
     }
     # Hashing the block numbers would put several blocks in one task. `carried` has one row per task.
-    one_per_task = blocks.repartitionById(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "_block")
+    one_per_task = blocks.repartitionById(shuffle_partitions(rows.sparkSession), "_block")
     return one_per_task.join(F.broadcast(carried), "_block").withColumns(shifted).drop("_block", "_offset")
