@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from regionlift.llm.dimension_scan import Scan, Vectors, as_matrix, column_blocks, critical_shares, directions
 from regionlift.llm.expressions import lookup_table
+from regionlift.llm.sampling import sample_by_id
 from regionlift.operators.ordering import top_per_group
 from regionlift.runtime import Stager, scratch, stage
 
@@ -100,12 +101,6 @@ def _usable(vectors: DataFrame, vector_id: str, vector: str) -> DataFrame:
     return rows.where(F.isnotnull("id") & finite & F.exists("vector", lambda component: component != 0))
 
 
-def _sample(rows: DataFrame, count: int, limit: int) -> pa.Table:
-    """At most `limit` of `count` rows, by a hash of their id. The filter spares most rows the sort."""
-    draw = F.pmod(F.xxhash64("id", F.lit("sample")), F.lit(max(count, 1)))
-    return rows.where(draw < limit).orderBy(draw, "id", "vector").limit(limit).toArrow()
-
-
 def _read_pages(pages: pa.Table | pa.RecordBatch) -> Iterator[tuple[int, Vectors]]:
     for number, ids, originals, blocks in zip(*(pages[name] for name in ("list", "ids", "originals", "blocks"))):
         matrix = np.frombuffer(originals.as_py()).reshape(len(ids), -1)
@@ -141,7 +136,7 @@ class VectorIndex:
     ) -> VectorIndex:
         rows = _usable(vectors, vector_id, vector)
         count, dimensions = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
-        sample = as_matrix(_sample(rows, count, settings.max_training_rows)["vector"], dimensions or 1)
+        sample = as_matrix(sample_by_id(rows, count, settings.max_training_rows).toArrow()["vector"], dimensions or 1)
         lists = max(min(2 * math.isqrt(count), len(sample) // settings.training_rows_per_list), 1)
         per_core = max(math.ceil(count / vectors.sparkSession.sparkContext.defaultParallelism), settings.page_rows)
         settings = replace(settings, shard_rows=min(settings.shard_rows, per_core))
@@ -197,7 +192,7 @@ class VectorIndex:
     ) -> float:
         """The share of the true `k` nearest that `found` holds, for up to 1,024 of the queries."""
         asked = _usable(queries, vector_id, vector)
-        truth = self._brute_force(_sample(asked, asked.count(), _ROWS_AT_ONCE), k)
+        truth = self._brute_force(sample_by_id(asked, asked.count(), _ROWS_AT_ONCE).toArrow(), k)
         hits = found.select("query_id", "vec_id", F.lit(1).alias("hit")).distinct()
         share = truth.join(hits, ["query_id", "vec_id"], "left").agg(F.avg(F.coalesce("hit", F.lit(0)))).first()[0]
         return 1.0 if share is None else share
@@ -216,7 +211,7 @@ class VectorIndex:
         return _ranked(self.pages.mapInArrow(scan_all, _FOUND), k)
 
     def _probes_needed(self, asked: DataFrame, k: int, settings: SearchSettings) -> int:
-        sample = _sample(asked, asked.count(), settings.calibration_queries).sort_by("id")
+        sample = sample_by_id(asked, asked.count(), settings.calibration_queries).toArrow().sort_by("id")
         members = self.pages.select("list", F.explode("ids").alias("vec_id"))
         truth = members.join(F.broadcast(self._brute_force(sample, k)), "vec_id")
         homes = truth.select("query_id", "vec_id", "list").distinct().toArrow()

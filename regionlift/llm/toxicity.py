@@ -23,6 +23,7 @@ from regionlift.llm.batches import per_value
 from regionlift.llm.character_model import fit_character_model
 from regionlift.llm.deobfuscation import Restorer
 from regionlift.llm.expressions import or_empty
+from regionlift.llm.sampling import sample_by_id
 from regionlift.runtime import scratch
 
 THRESHOLD = 0.5
@@ -104,7 +105,7 @@ def fit_toxicity(
     spark = docs.sparkSession
     characters = spark.sparkContext.broadcast(fit_character_model(docs, text))
     known = labels.select(F.col(doc_id).alias("id"), F.col(label).cast("boolean").alias("toxic")).dropna()
-    sample = known.groupBy("id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("id")).limit(max_examples)
+    sample = sample_by_id(known.groupBy("id").agg(F.max("toxic").alias("toxic")), known.count(), max_examples)
     labelled = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(F.broadcast(sample), "id")
     spread = labelled.repartition(spark.sparkContext.defaultParallelism, "id")
     single = spread.groupBy("id", "toxic").agg(F.max("text").alias("text"))
