@@ -24,7 +24,7 @@ def component_roots(edges: DataFrame, keep: Stager = partial(stage, purpose="lin
     )
     links = keep(links.distinct())
     while not _only_stars(links):
-        links = keep(_small_star(_large_star(links)))
+        links = keep(_small_star(_large_star(links, keep)))
     return links
 
 
@@ -32,9 +32,13 @@ def _least_neighbours(links: DataFrame) -> DataFrame:
     return links.groupBy("node").agg(F.min("root").alias("least"))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
-    """Move each link from its lower end to that end's own least neighbour."""
-    lower_ends = _least_neighbours(links).withColumnRenamed("node", "root")
+def _large_star(links: DataFrame, keep: Stager) -> DataFrame:
+    """Move each link from its lower end to that end's own least neighbour.
+
+    A huge component's links all end at one root. Spark splits that key only if neither side is an aggregate,
+    so the least neighbours are written first.
+    """
+    lower_ends = keep(_least_neighbours(links).withColumnRenamed("node", "root"))
     return links.join(lower_ends, "root", "left").select("node", F.coalesce("least", "root").alias("root"))
 
 
