@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from regionlift.dataset import Dataset
 from regionlift.functions.dates import Period, compared_with
+from regionlift.operators.marts import classify
 from regionlift.operators.territories import PLACE
 from regionlift.queries.defaults import REPORTING_PERIOD
 from regionlift.reports import cities, maps, orders, territories
@@ -65,7 +66,9 @@ def approx_order_value_quantiles(
 ) -> DataFrame:
     """Median and high order values per territory and channel."""
     data = Dataset(spark, data_dir, warehouse, period)
-    return orders.value_quantiles(data.events(), data.sessions())
+    events = data.events()
+    sessions = data.sessions() if warehouse else classify(orders.around_purchases(events), data.territory_map())
+    return orders.value_quantiles(events, sessions)
 
 
 def top_cities(

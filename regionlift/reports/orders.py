@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from regionlift.functions.numbers import present
 from regionlift.operators.events import NOT_SET, is_purchase, purchase_amount
 from regionlift.operators.measures import ALL
+from regionlift.operators.membership import probably_among
 from regionlift.operators.sessions import in_sessions
 
 # The quantile summaries have a rank error of at most 1 in this many.
@@ -19,6 +20,13 @@ def _purchases(events: DataFrame) -> DataFrame:
     return in_sessions(events.where(is_purchase())).withColumn("amount", purchase_amount())
 
 
+def around_purchases(events: DataFrame) -> DataFrame:
+    """Every event of the sessions that hold a purchase, and few others, so that only these need be rolled up."""
+    # Visitors that differ by a last hyphen can spell the same session id.
+    visitor = F.rtrim("user_pseudo_id", F.lit("-"))
+    return probably_among(events, events.where(is_purchase()), "dt", visitor)
+
+
 def value_quantiles(events: DataFrame, sessions: DataFrame) -> DataFrame:
     """Median and high order values per territory and channel, and per territory over all channels."""
     orders = _purchases(events).select("dt", "session_id", F.col("amount").cast("double")).dropna(subset="amount")

@@ -8,6 +8,7 @@ import pytest
 
 from regionlift.operators import combinations as choosing
 from regionlift.operators.components import component_roots
+from regionlift.operators.membership import probably_among
 from regionlift.operators.ordering import in_sequence
 from regionlift.operators.proximity import with_cluster, with_nearest
 from tests.builders import frame, tuples
@@ -72,6 +73,15 @@ def test_components_follow_long_chains_rings_and_hubs(spark):
     assert sorted(tuples(component_roots(frame(spark, "a bigint, b bigint", edges)))) == sorted(wanted)
 
 
+@pytest.mark.parametrize("words, most", [(1 << 21, 105), (2, 1001)])
+def test_a_bitmap_of_any_size_lets_every_wanted_key_through(spark, words, most):
+    keys = [(None,), *((n,) for n in range(1000))]
+    rows, wanted = (frame(spark, "id bigint", chosen) for chosen in (keys, keys[::10]))
+    passed = {(row.id,) for row in probably_among(rows, wanted, "id", words=words).collect()}
+    assert passed >= set(keys[::10]) and len(passed) <= most
+    assert probably_among(rows, wanted.limit(0), "id", words=words).isEmpty()
+
+
 def test_clusters_equal_those_of_all_pairs(spark):
     points = [*scattered(240, seed=4), (240, 10.0, 10.0), (241, 10.0, 10.0), (242, -30.0, 5.0)]
     near = [(a[0], b[0]) for a, b in itertools.combinations(points, 2) if kilometres(a, b) <= 8]
