@@ -1,8 +1,18 @@
 """Validation of JSON values against schemas that are themselves data, as a Column expression.
 
-It knows the keywords type, enum, const, required, properties, additionalProperties, items, minimum, maximum,
-minLength, maxLength, minItems and maxItems, and the schemas true and false. Others are ignored. A value is
-walked level by level, to any depth.
+It knows the schemas true and false, and these keywords:
+
+- any value: type, enum, const, allOf, anyOf, oneOf, and $ref within the same schema
+- numbers: minimum, maximum, exclusiveMinimum, exclusiveMaximum, multipleOf
+- texts: minLength, maxLength
+- arrays: items, prefixItems, minItems, maxItems, uniqueItems
+- objects: required, properties, additionalProperties, minProperties, maxProperties
+
+Others are ignored, among them pattern, since one that Java cannot compile would stop the job. An ignored keyword
+may be all that tells two alternatives apart, so oneOf is read as anyOf.
+
+A value is walked level by level, to any depth. Each fault is noted with the trail of alternatives under which it
+was met, and in the end counts only if the other alternatives failed too.
 """
 
 from __future__ import annotations
@@ -14,43 +24,80 @@ from regionlift.llm.expressions import let
 
 # The type of a JSON value by its first character. All others are numbers.
 _TYPES = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
-_MEMBERS = "map<string, variant>"
+_MEMBERS, _ELEMENTS = "map<string, variant>", "array<variant>"
+_TRAIL = "array<struct<fault string, choice bigint, options int, option int>>"
 
 
-def _node(path: Column, value: Column, schema: Column) -> Column:
-    return F.struct(path.alias("path"), value.alias("value"), F.to_json(value).alias("json"), schema.alias("schema"))
+def _node(path: Column, value: Column, schema: Column, trail: Column) -> Column:
+    """A value to be held against a schema. `seen` will list the schemas that led there for this same value."""
+    fields = {"path": path, "value": value, "json": F.to_json(value), "schema": schema, "trail": trail}
+    return F.struct(*(part.alias(name) for name, part in fields.items()), F.array().cast("array<bigint>").alias("seen"))
 
 
 def _keyword(node: Column, name: str, data_type: str = "variant") -> Column:
     return F.try_variant_get(node["schema"], f"$.{name}", data_type)
 
 
-def _faults(node: Column) -> Column:
-    """What is wrong with a value itself, apart from its members."""
+def _number(node: Column, name: str, data_type: str = "double") -> Column:
+    return F.to_json(_keyword(node, name)).try_cast(data_type)
+
+
+def _fault(node: Column, rule: str) -> Column:
+    return F.concat(node["path"], F.lit(f": {rule}"))
+
+
+def _joined(*arrays: Column) -> Column:
+    return F.concat(*(F.coalesce(array, F.array()) for array in arrays))
+
+
+def _extended(trail: Column, fault: Column, choice: Column, options: Column, option: Column) -> Column:
+    """The trail into one `option` of a `choice`, which is a `fault` if all its `options` fail."""
+    step = F.struct(fault.alias("fault"), choice.alias("choice"), options.alias("options"), option.alias("option"))
+    return F.concat(trail, F.array(step))
+
+
+def _shortened(trail: Column) -> Column:
+    return F.slice(trail, 1, F.size(trail) - 1)
+
+
+def _failures(node: Column) -> Column:
+    """What is wrong with a value itself, apart from its members. Each is a choice whose only option fails."""
     types = F.create_map(*(F.lit(word) for pair in _TYPES.items() for word in pair))
     kind = F.coalesce(F.try_element_at(types, F.substring(node["json"], 1, 1)), F.lit("number"))
-    number = F.when(kind == "number", node["json"].try_cast("double"))
+    numeral = F.when(kind == "number", node["json"])
+    number = numeral.try_cast("double")
+    elements, names = node["value"].try_cast(_ELEMENTS), F.map_keys(node["value"].try_cast(_MEMBERS))
     allowed = F.coalesce(_keyword(node, "type", "array<string>"), F.array(_keyword(node, "type", "string")))
     whole = F.coalesce(number % 1 == 0, F.lit(False))
-    options = F.transform(_keyword(node, "enum", "array<variant>"), lambda option: F.to_json(option))
+
+    def as_json(values: Column) -> Column:
+        return F.transform(values, lambda value: F.to_json(value))
+
+    repeats = F.array_size(elements) - F.array_size(F.array_distinct(as_json(elements)))
     broken = {
         "unexpected": F.to_json(node["schema"]) == "false",
         "type": ~(F.array_contains(allowed, kind) | (whole & F.array_contains(allowed, "integer"))),
-        "enum": ~F.array_contains(options, node["json"]),
+        "enum": ~F.array_contains(as_json(_keyword(node, "enum", _ELEMENTS)), node["json"]),
         "const": F.to_json(_keyword(node, "const")) != node["json"],
+        "exclusiveMinimum": _number(node, "exclusiveMinimum") >= number,
+        "exclusiveMaximum": _number(node, "exclusiveMaximum") <= number,
+        "multipleOf": F.try_mod(numeral.try_cast("decimal(38,18)"), _number(node, "multipleOf", "decimal(38,18)")) != 0,
+        "uniqueItems": F.when(_keyword(node, "uniqueItems", "boolean"), repeats > 0),
     }
     bounded = {
         ("minimum", "maximum"): number,
         ("minLength", "maxLength"): F.when(kind == "string", F.length(node["value"].try_cast("string"))),
-        ("minItems", "maxItems"): F.array_size(node["value"].try_cast("array<variant>")),
+        ("minItems", "maxItems"): F.array_size(elements),
+        ("minProperties", "maxProperties"): F.array_size(names),
     }
     for (least, most), amount in bounded.items():
-        broken |= {least: amount < _keyword(node, least, "double"), most: amount > _keyword(node, most, "double")}
+        broken |= {least: _number(node, least) > amount, most: _number(node, most) < amount}
 
-    own = F.array(*(F.when(test, F.concat(node["path"], F.lit(f": {rule}"))) for rule, test in broken.items()))
-    absent = F.array_except(_keyword(node, "required", "array<string>"), F.map_keys(node["value"].try_cast(_MEMBERS)))
+    own = F.array(*(F.when(test, _fault(node, rule)) for rule, test in broken.items()))
+    absent = F.array_except(_keyword(node, "required", "array<string>"), names)
     missing = F.transform(absent, lambda name: F.concat(node["path"], F.lit("."), name, F.lit(": required")))
-    return F.filter(F.concat(own, F.coalesce(missing, F.array())), lambda fault: fault.isNotNull())
+    faults = F.filter(_joined(own, missing), lambda fault: fault.isNotNull())
+    return F.transform(faults, lambda fault: _extended(node["trail"], fault, F.lit(0).cast("long"), F.lit(1), F.lit(0)))
 
 
 def _children(node: Column) -> Column:
@@ -58,15 +105,78 @@ def _children(node: Column) -> Column:
 
     def member(entry: Column) -> Column:
         declared = F.try_element_at(_keyword(node, "properties", _MEMBERS), entry["key"])
-        schema = F.coalesce(declared, _keyword(node, "additionalProperties"))
-        return _node(F.concat_ws(".", node["path"], entry["key"]), entry["value"], schema)
+        # A name that a pattern may declare cannot be called additional.
+        additional = F.when(F.isnull(_keyword(node, "patternProperties")), _keyword(node, "additionalProperties"))
+        path = F.concat_ws(".", node["path"], entry["key"])
+        return _node(path, entry["value"], F.coalesce(declared, additional), node["trail"])
 
     def element(value: Column, i: Column) -> Column:
-        return _node(F.format_string("%s[%d]", node["path"], i), value, _keyword(node, "items"))
+        schema = F.coalesce(F.get(_keyword(node, "prefixItems", _ELEMENTS), i), _keyword(node, "items"))
+        return _node(F.format_string("%s[%d]", node["path"], i), value, schema, node["trail"])
 
     members = F.transform(F.map_entries(node["value"].try_cast(_MEMBERS)), member)
-    elements = F.transform(node["value"].try_cast("array<variant>"), element)
-    return F.filter(F.coalesce(members, elements, F.array()), lambda child: child["schema"].isNotNull())
+    elements = F.transform(node["value"].try_cast(_ELEMENTS), element)
+    return F.filter(F.coalesce(members, elements), lambda child: child["schema"].isNotNull())
+
+
+def _referred(root: Column, reference: Column) -> Column:
+    """The part of a schema that a reference such as `#/$defs/name` points at, or else null."""
+
+    def enter(part: Column, name: Column) -> Column:
+        unescaped = F.replace(F.replace(name, F.lit("~1"), F.lit("/")), F.lit("~0"), F.lit("~"))
+        return F.try_element_at(part.try_cast(_MEMBERS), unescaped)
+
+    names = F.when(reference.rlike("^#(/|$)"), F.regexp_extract_all(reference, F.lit("/([^/]*)")))
+    return F.aggregate(names, root, enter)
+
+
+def _subschemas(node: Column, root: Column) -> Column:
+    """The same value under each schema that its own combines or refers to. Circular references are cut."""
+
+    def under(schema: Column, trail: Column) -> Column:
+        seen = F.concat(F.array(F.xxhash64(F.to_json(schema))), node["seen"])
+        return node.withField("schema", schema).withField("trail", trail).withField("seen", seen)
+
+    def alternatives(rule: str) -> Column:
+        def of(schemas: Column) -> Column:
+            choice = _fault(node, rule), F.xxhash64(node["json"], F.to_json(schemas)), F.size(schemas)
+            return F.transform(schemas, lambda schema, i: under(schema, _extended(node["trail"], *choice, i)))
+
+        return let(_keyword(node, rule, _ELEMENTS), of)
+
+    binding = _joined(_keyword(node, "allOf", _ELEMENTS), F.array(_referred(root, _keyword(node, "$ref", "string"))))
+    required = F.transform(F.filter(binding, lambda it: it.isNotNull()), lambda it: under(it, node["trail"]))
+    applying = _joined(required, alternatives("anyOf"), alternatives("oneOf"))
+    return F.filter(applying, lambda it: ~F.array_contains(node["seen"], it["seen"][0]))
+
+
+def _exhausted(trails: Column) -> Column:
+    """Of equally long trails that ended in failure, one for each choice that has no option left."""
+
+    def among(ordered: Column) -> Column:
+        def begins_full_run(trail: Column, i: Column) -> Column:
+            step = F.element_at(trail, -1)
+            last = _extended(_shortened(trail), step["fault"], step["choice"], step["options"], step["options"] - 1)
+            return (step["option"] == 0) & (F.get(ordered, i + step["options"] - 1) == last)
+
+        return F.filter(ordered, begins_full_run)
+
+    def once_each(ordered: Column) -> Column:
+        return F.filter(ordered, lambda trail, i: ~trail.eqNullSafe(F.get(ordered, i - 1)))
+
+    return let(let(F.sort_array(trails), once_each), among)
+
+
+def _settled(failed: Column) -> Column:
+    """The faults that no alternative avoids. From the innermost outwards, an exhausted choice fails its option."""
+
+    def lift(trails: Column, depth: Column) -> Column:
+        lost = _exhausted(F.filter(trails, lambda trail: F.size(trail) == depth))
+        return F.concat(F.filter(trails, lambda trail: F.size(trail) < depth), F.transform(lost, _shortened))
+
+    deepest = F.greatest(F.array_max(F.transform(failed, lambda trail: F.size(trail))), F.lit(2))
+    outermost = _exhausted(F.aggregate(F.sequence(deepest, F.lit(2)), failed, lift))
+    return F.array_distinct(F.transform(outermost, lambda trail: trail[0]["fault"]))
 
 
 def violations(value: Column, schema: Column, exempt: str = "(?!)") -> Column:
@@ -75,18 +185,22 @@ def violations(value: Column, schema: Column, exempt: str = "(?!)") -> Column:
     Values whose JSON text matches the pattern `exempt` may stand wherever any value is allowed.
     """
 
-    def state(pending: Column, faults: Column) -> Column:
-        return F.struct(pending.alias("pending"), faults.alias("faults"))
+    def state(pending: Column, failed: Column) -> Column:
+        return F.struct(pending.alias("pending"), failed.alias("failed"))
 
-    def descend(now: Column, _: Column) -> Column:
-        judged = F.filter(now["pending"], lambda it: ~it["json"].rlike(exempt) | (F.to_json(it["schema"]) == "false"))
-        faults = F.concat(now["faults"], F.flatten(F.transform(judged, _faults)))
-        deeper = state(F.flatten(F.transform(now["pending"], _children)), faults)
-        return F.when(F.size(now["pending"]) > 0, deeper).otherwise(now)
+    def is_judged(node: Column) -> Column:
+        return ~node["json"].rlike(exempt) | (F.to_json(node["schema"]) == "false")
 
     def walk(root: Column) -> Column:
-        levels = F.sequence(F.lit(0), F.regexp_count(root["json"], F.lit(r"[\[{]")))
-        start = state(F.array(root), F.array().cast("array<string>"))
-        return F.aggregate(levels, start, descend, lambda last: F.sort_array(last["faults"]))
-
-    return F.coalesce(let(_node(F.lit("$"), value, schema), walk), F.array())
+        def advance(now: Column, _: Column) -> Column:
+            failed = F.concat(now["failed"], F.flatten(F.transform(F.filter(now["pending"], is_judged), _failures)))
+            further = F.transform(now["pending"], lambda it: _joined(_children(it), _subschemas(it, root["schema"])))
+            return F.when(F.size(now["pending"]) > 0, state(F.flatten(further), failed)).otherwise(now)
+
+        levels = F.regexp_count(root["json"], F.lit(r"[\[{]")) + 1
+        detours = F.regexp_count(F.to_json(root["schema"]), F.lit(r'"(\$ref|allOf|anyOf|oneOf)":')) + 1
+        start = state(F.array(root), F.array().cast(f"array<{_TRAIL}>"))
+        return F.aggregate(F.sequence(F.lit(1), levels * (detours + 1)), start, advance, lambda end: end["failed"])
+
+    failed = let(_node(F.lit("$"), value, schema, F.array().cast(_TRAIL)), walk)
+    return F.coalesce(let(failed, _settled), F.array())
