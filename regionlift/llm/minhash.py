@@ -11,6 +11,7 @@ import xxhash
 _SHINGLES_AT_ONCE = 512
 _COLUMNS_AT_ONCE = 4096
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+_ROUNDING_SLACK = 1e-6
 
 
 def shingle_set(text: str, words: int) -> np.ndarray:
@@ -81,3 +82,17 @@ def jaccard(sets: Sequence[np.ndarray], left: np.ndarray, right: np.ndarray) ->
         overlaps += holds[left_sets] @ holds[right_sets].T
     both = overlaps[left_rows, right_rows]
     return both / (sizes[left] + sizes[right] - both)
+
+
+def around_centre(sets: Sequence[np.ndarray], threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles that most of `sets` have, and which sets lie so near this centre that any two such are linked.
+
+    If two sets lack m and m' of the centre's c shingles and have e and e' others, their similarity is at least
+    (c - m - m') / (c + e + e'). That reaches the threshold t if each has m + t e <= (1 - t) c / 2.
+    """
+    sizes = np.array([len(shingles) for shingles in sets])
+    distinct, places, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    central = 2 * holders > len(sets)
+    centre, held = distinct[central], np.add.reduceat(central[places], np.cumsum(sizes) - sizes, dtype=np.int64)
+    distances = len(centre) - held + threshold * (sizes - held)
+    return centre, distances + _ROUNDING_SLACK <= (1 - threshold) * len(centre) / 2

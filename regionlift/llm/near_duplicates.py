@@ -3,10 +3,12 @@
 1. Documents with the same shingle set are collapsed, so any number of copies costs as much as one.
 2. The sets' band hashes are shuffled to find the buckets that hold more than one.
 3. The sets in those buckets are dealt into blocks of bounded size, with likely partners side by side.
-4. Each two blocks that share a bucket form a tile. One task takes a tile's pairs that agree in a band and
-   verifies them on the full sets. It returns a count and one link per set, never the pairs themselves.
+4. Where near copies fill many blocks, one pass over them finds their cores: sets that are proved to be all
+   linked to each other or, if only classes are wanted, to be in one class. Each core gets blocks of its own.
+5. Each two blocks that share a bucket, but no core, form a tile. One task takes a tile's pairs that agree in a band
+   and verifies them on the full sets. It returns a count and one link per set, never the pairs themselves.
 
-Every pair belongs to exactly one tile however many bands it agrees in, and no bucket is ever cut short.
+Every pair belongs to one core or one tile however many bands it agrees in, and no bucket is ever cut short.
 Joined sides are written first, so that Spark broadcasts those that are small and splits skewed keys otherwise.
 """
 
@@ -17,16 +19,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regionlift.llm.batches import per_value
 from regionlift.llm.expressions import or_empty
-from regionlift.llm.minhash import Banding, jaccard, set_digest, shingle_set
+from regionlift.llm.minhash import Banding, around_centre, jaccard, set_digest, shingle_set
 from regionlift.operators.components import component_roots
+from regionlift.operators.membership import probably_among
 from regionlift.runtime import Stager, scratch, stage
 
-_FILTER_WORDS = 1 << 21
+# Among fewer blocks than this, looking for a core costs more than the tiles that it could spare.
+_CROWD_BLOCKS = 3
+_BLOCKS_PER_PARENT = 32
 
 
 @dataclass(frozen=True)
@@ -46,6 +51,10 @@ class Similarity:
     def banding(self) -> Banding:
         return Banding(self.threshold, self.recall, self.max_hashes)
 
+    def share(self) -> Column:
+        """How much of a block a set takes up, by its number of `shingles`."""
+        return F.greatest(F.col("shingles") / self.block_shingles, F.lit(1 / self.block_sets))
+
 
 def _signatures(docs: DataFrame, similarity: Similarity) -> DataFrame:
     banding = similarity.banding()
@@ -72,47 +81,55 @@ def _shared_buckets(sets: DataFrame, keep: Stager) -> DataFrame:
     return members.drop("anchor").join(keep(buckets.where(F.col("members") > 1).drop("members")), "bucket")
 
 
-def _blocks(sets: DataFrame, shared: DataFrame, similarity: Similarity, keep: Stager) -> DataFrame:
-    """The sets that have any partner, each in a `block` of sets with the same least anchor."""
-    anchors = shared.groupBy("key").agg(F.min("anchor").alias("anchor"))
-    anchored = keep(sets.drop("buckets").join(anchors, "key"))
-    share = F.greatest(F.col("shingles") / similarity.block_shingles, F.lit(1 / similarity.block_sets))
-    splits = keep(anchored.groupBy("anchor").agg(F.ceil(F.sum(share)).alias("parts")).where(F.col("parts") > 1))
-    part = F.pmod(F.xxhash64("digest"), F.coalesce("parts", F.lit(1)))
-    block = F.xxhash64("anchor", part).alias("block")
-    return anchored.join(splits, "anchor", "left").select("key", "id", "digest", "copies", block)
+def _candidates(sets: DataFrame, shared: DataFrame) -> DataFrame:
+    """The sets that have any partner, each with the least `anchor` of its buckets."""
+    return sets.drop("buckets").join(shared.groupBy("key").agg(F.min("anchor").alias("anchor")), "key")
 
 
-def _tiles(shared: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Each two blocks `low` <= `high` that share a bucket, with one row for each `block` of the two."""
-    touched = shared.join(blocks, "key").select("bucket", "block").distinct()
-    pairs = touched.toDF("bucket", "low").join(touched.toDF("bucket", "high"), "bucket")
-    tiles = pairs.where(F.col("low") <= F.col("high")).select("low", "high").distinct()
-    return tiles.withColumn("block", F.explode(F.array_distinct(F.array("low", "high"))))
+def _in_blocks(candidates: DataFrame, similarity: Similarity, keep: Stager) -> DataFrame:
+    """Each candidate with its `block`, which is one `part` of the `parts` that its anchor's sets are split into."""
+    needs = candidates.groupBy("anchor").agg(F.ceil(F.sum(similarity.share())).alias("parts"))
+    split = candidates.join(keep(needs.where(F.col("parts") > 1)), "anchor", "left").fillna({"parts": 1})
+    parted = split.withColumn("part", F.pmod(F.xxhash64("digest"), "parts"))
+    return keep(parted.withColumn("block", F.xxhash64("anchor", "part")))
 
 
-def _probably_among(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The documents whose id is in `wanted`, and by chance some more, so that the other texts are never shuffled.
+def _tiles(shared: DataFrame, blocks: DataFrame, keep: Stager) -> DataFrame:
+    """Each two blocks `low` and `high` that share a bucket but no core, and each block outside the cores with itself.
 
-    The test is a bitmap of at most `_FILTER_WORDS` words. The fuller it gets, the more it merely lets through.
+    The blocks of a core make one `unit`, and a block is joined to other units only, so their pairs never arise.
     """
-    word = F.pmod(F.xxhash64("id"), F.lit(_FILTER_WORDS))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash("id"), F.lit(64)))
-    bitmap = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
-    return docs.join(F.broadcast(bitmap), (word == F.col("word")) & (bit.bitwiseAND(F.col("bits")) != 0), "left_semi")
+    unit = F.when(F.isnull("core"), F.col("block")).otherwise(F.col("anchor")).alias("unit")
+    touched = keep(shared.join(blocks.select("key", unit, "block"), "key").select("bucket", "unit", "block").distinct())
+    units = touched.select("bucket", "unit").distinct()
+    facing = touched.toDF("bucket", "own", "low").join(units, "bucket").where(F.col("own") < F.col("unit"))
+    across = facing.join(touched.toDF("bucket", "unit", "high"), ["bucket", "unit"]).select("low", "high")
+    return keep(across.union(blocks.where(F.isnull("core")).select("block", "block")).distinct())
 
 
-def _tile_verifier(similarity: Similarity) -> Callable[[pa.Table], pa.Table]:
-    banding = similarity.banding()
+def _with_texts(blocks: DataFrame, docs: DataFrame) -> DataFrame:
+    """The sets with their `text`. Hardly any of the other documents' texts are shuffled."""
+    return probably_among(docs, blocks, "id").join(blocks.select("key", "id", "digest", "copies", "block"), "id")
+
 
-    def verify(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("id")
-        sets = [shingle_set(text, similarity.shingle_words) for text in tile["text"].to_pylist()]
-        # Texts were fetched by id, which may have brought repeats, or other texts under the same id.
-        digests = tile["digest"].to_pylist()
-        rows = sorted({digest: i for i, digest in enumerate(digests) if digest == set_digest(sets[i])}.values())
-        tile, sets = tile.take(rows), [sets[i] for i in rows]
+def _shingled(rows: pa.Table, similarity: Similarity) -> tuple[pa.Table, list[np.ndarray]]:
+    """The rows of `_with_texts` in the order of their ids, and their shingle sets.
+
+    Fetching by id may have brought repeats, or other texts under the same id. Those are left out.
+    """
+    rows = rows.sort_by("id")
+    sets = [shingle_set(text, similarity.shingle_words) for text in rows["text"].to_pylist()]
+    digests = rows["digest"].to_pylist()
+    meant = sorted({digest: i for i, digest in enumerate(digests) if digest == set_digest(sets[i])}.values())
+    return rows.take(meant), [sets[i] for i in meant]
 
+
+def _verified(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Per tile and linked set: its `key`, its id `a`, the least id `b` that it reaches there, and its `links` there."""
+    banding = similarity.banding()
+
+    def verify(rows: pa.Table) -> pa.Table:
+        tile, sets = _shingled(rows, similarity)
         buckets = np.array([banding.buckets(shingles) for shingles in sets])
         low, high = (np.flatnonzero(tile["block"].to_numpy() == tile[side][0].as_py()) for side in ("low", "high"))
         collide = (buckets[low, None] == buckets[None, high]).any(axis=2)
@@ -125,7 +142,10 @@ def _tile_verifier(similarity: Similarity) -> Callable[[pa.Table], pa.Table]:
         least = tile["id"].take(_least_reachable(len(sets), ends, others))
         return pa.table({"key": tile["key"], "a": tile["id"], "b": least, "links": links}).filter(links > 0)
 
-    return verify
+    id_type = texts.schema["id"].dataType.simpleString()
+    sides = tiles.withColumn("block", F.explode(F.array_distinct(F.array("low", "high"))))
+    filled = texts.join(sides, "block").groupBy("low", "high")
+    return filled.applyInArrow(verify, f"key long, a {id_type}, b {id_type}, links long")
 
 
 def _least_reachable(nodes: int, ends: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -137,25 +157,58 @@ def _least_reachable(nodes: int, ends: np.ndarray, others: np.ndarray) -> np.nda
     return least
 
 
-def near_duplicate_classes(
-    docs: DataFrame, text: str = "text", doc_id: str = "doc_id", similarity: Similarity = Similarity()
-) -> DataFrame:
-    """For each row its `doc_id`, `class_id` and `n_links`.
+def _all_linked_cores(crowds: DataFrame, docs: DataFrame, similarity: Similarity, keep: Stager) -> DataFrame:
+    """The `key` of each set that lies near the centre of its block, with that centre's digest as its `core`.
 
-    `n_links` counts the other rows whose whole text is at least as similar as the threshold, copies included.
-    `class_id` is the least id that a chain of links leads to. Texts without words, null ones too, are copies
-    of each other, and so are repeated rows. Rows without an id are left out, and other columns are ignored.
+    Blocks of variants of one text all find that text as their centre, and so join one core without meeting.
     """
+
+    def core_of(rows: pa.Table) -> pa.Table:
+        block, sets = _shingled(rows, similarity)
+        centre, near = around_centre(sets, similarity.threshold)
+        return pa.table({"key": block["key"], "core": [set_digest(centre)] * len(block)}).filter(near)
+
+    return keep(_with_texts(crowds, docs).groupBy("block").applyInArrow(core_of, "key long, core binary"))
+
+
+def _connected_cores(crowds: DataFrame, docs: DataFrame, similarity: Similarity, keep: Stager) -> DataFrame:
+    """The `key` of each set that is linked along a tree over its crowd's blocks. Its `core` is the least id reached."""
+    parent = F.xxhash64("anchor", F.floor(F.col("part") / _BLOCKS_PER_PARENT))
+    tree = keep(crowds.select(parent.alias("low"), F.col("block").alias("high")).distinct())
+    found = keep(_verified(tree, _with_texts(crowds, docs), similarity))
+    linked = found.select("key", F.col("a").alias("node")).distinct().join(component_roots(found, keep), "node", "left")
+    return keep(linked.select("key", F.coalesce("root", "node").alias("core")))
+
+
+def _regrouped(candidates: DataFrame, cores: DataFrame, similarity: Similarity, keep: Stager) -> DataFrame:
+    """The candidates. Those whose `core` fills a block get its `least` id, its `members` and an anchor of its own."""
+    figures = F.min("id").alias("least"), F.sum("copies").alias("members"), F.sum(similarity.share()).alias("blocks")
+    large = candidates.join(cores, "key").groupBy("core").agg(*figures).where(F.col("blocks") >= 1).drop("blocks")
+    anchor = F.when(F.isnull("core"), F.col("anchor")).otherwise(F.xxhash64("core"))
+    return candidates.join(cores.join(keep(large), "core"), "key", "left").withColumn("anchor", anchor)
+
+
+def _links_within_cores(blocks: DataFrame) -> DataFrame:
+    """Rows like those of `_verified`, for the links of each set to the rest of its core."""
+    links = (F.col("members") - F.col("copies")).alias("links")
+    return blocks.dropna(subset="core").select("key", F.col("id").alias("a"), F.col("least").alias("b"), links)
+
+
+def _classes(docs: DataFrame, text: str, doc_id: str, similarity: Similarity, count_links: bool) -> DataFrame:
     docs = docs.select(F.col(doc_id).alias("id"), or_empty(text).alias("text")).dropna(subset="id")
-    id_type = docs.schema["id"].dataType.simpleString()
+    find_cores = _all_linked_cores if count_links else _connected_cores
     with scratch(docs.sparkSession, "near-duplicates") as keep:
         signatures = keep(_signatures(docs, similarity))
         sets = keep(_distinct_sets(signatures))
         shared = keep(_shared_buckets(sets, keep))
-        blocks = keep(_blocks(sets, shared, similarity, keep))
-        texts = _probably_among(docs, blocks).join(blocks, "id")
-        tiles = texts.join(_tiles(shared, blocks), "block").groupBy("low", "high")
-        found = keep(tiles.applyInArrow(_tile_verifier(similarity), f"key long, a {id_type}, b {id_type}, links long"))
+        candidates = keep(_candidates(sets, shared))
+        no_core = dict.fromkeys(["core", "least", "members"], F.lit(None))
+        blocks = _in_blocks(candidates, similarity, keep).withColumns(no_core)
+        if not (crowds := blocks.where(F.col("parts") >= _CROWD_BLOCKS)).isEmpty():
+            cores = find_cores(crowds, docs, similarity, keep)
+            blocks = _in_blocks(keep(_regrouped(candidates, cores, similarity, keep)), similarity, keep)
+        across = _verified(_tiles(shared, blocks, keep), _with_texts(blocks, docs), similarity)
+        found = keep(across).unionByName(_links_within_cores(blocks))
 
         links = found.groupBy("key").agg(F.sum("links").alias("links"))
         roots = component_roots(found, keep).withColumnRenamed("node", "id")
@@ -167,7 +220,19 @@ def near_duplicate_classes(
             F.coalesce("root", "id").alias("class_id"),
             F.coalesce("links", F.lit(0)).alias("n_links"),
         )
-        return stage(result, "classes")
+        return stage(result if count_links else result.drop("n_links"), "classes")
+
+
+def near_duplicate_classes(
+    docs: DataFrame, text: str = "text", doc_id: str = "doc_id", similarity: Similarity = Similarity()
+) -> DataFrame:
+    """For each row its `doc_id`, `class_id` and `n_links`.
+
+    `n_links` counts the other rows whose whole text is at least as similar as the threshold, copies included.
+    `class_id` is the least id that a chain of links leads to. Texts without words, null ones too, are copies
+    of each other, and so are repeated rows. Rows without an id are left out, and other columns are ignored.
+    """
+    return _classes(docs, text, doc_id, similarity, count_links=True)
 
 
 def drop_near_duplicates(
@@ -177,7 +242,7 @@ def drop_near_duplicates(
 
     Of rows that share that id, one with the least text stays. Rows without an id all stay.
     """
-    classes = near_duplicate_classes(docs, text, doc_id, similarity)
+    classes = _classes(docs, text, doc_id, similarity, count_links=False)
     surplus = classes.where(F.col("doc_id") != F.col("class_id")).select(F.col("doc_id").alias("id"))
     named = docs.where(F.isnotnull(doc_id)).select(F.col(doc_id).alias("id"), F.struct("*").alias("row"))
     turn = F.row_number().over(Window.partitionBy("id").orderBy(F.col("row")[text]))

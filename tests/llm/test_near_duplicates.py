@@ -5,8 +5,8 @@ import random
 import numpy as np
 import pytest
 
-from regionlift.llm import queries, statements
-from regionlift.llm.minhash import Banding, shingle_set
+from regionlift.llm import near_duplicates, queries, statements
+from regionlift.llm.minhash import Banding, around_centre, jaccard, shingle_set
 from regionlift.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
 from tests.comparing import assert_same_table
 from tests.llm.corpora import ODD_TEXTS, documents, prose, run_on_documents, table, with_clashing_columns
@@ -48,6 +48,52 @@ def test_links_and_classes_equal_brute_force_however_groups_are_split(spark, tex
     assert sorted(map(tuple, near_duplicate_classes(docs, similarity=similarity).collect())) == all_pairs(texts)
 
 
+def test_dropping_keeps_the_least_of_each_class_when_groups_fill_many_blocks(spark, texts):
+    kept = drop_near_duplicates(documents(spark, texts), similarity=Similarity(block_sets=3, block_shingles=10_000))
+    assert sorted(row.doc_id for row in kept.collect()) == sorted({least for _, least, _ in all_pairs(texts)})
+
+
+@pytest.fixture
+def tiles_verified(monkeypatch):
+    counts, verified = [], near_duplicates._verified
+
+    def counting(tiles, *others):
+        counts.append(tiles.count())
+        return verified(tiles, *others)
+
+    monkeypatch.setattr(near_duplicates, "_verified", counting)
+    return counts
+
+
+def variants(count, words, edits):
+    draw, base = random.Random(count), prose(4, words)
+    places = (draw.sample(range(words), draw.choice(edits)) for _ in range(count))
+    return [" ".join(f"edit{n}" if i in at else word for i, word in enumerate(base)) for n, at in enumerate(places)]
+
+
+def test_links_among_close_variants_are_counted_without_comparing_them(spark, tiles_verified):
+    docs = documents(spark, variants(1000, 150, edits=[1]) * 2)
+    found = near_duplicate_classes(docs, similarity=Similarity(block_sets=25))
+    assert {(row.class_id, row.n_links) for row in found.collect()} == {(0, 1999)}
+    assert tiles_verified == [0]
+
+
+def test_one_class_of_loose_variants_takes_one_tile_per_block(spark, tiles_verified):
+    # Each variant is linked to the unedited text, but hardly any two variants to each other.
+    texts = [f"{text} end{i}" for i, text in enumerate(variants(1000, 150, edits=[0, 2]))]
+    kept = drop_near_duplicates(documents(spark, texts), similarity=Similarity(block_sets=32))
+    assert [row.doc_id for row in kept.collect()] == [0]
+    assert tiles_verified == [32, 0]
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.8, 0.9])
+def test_all_sets_around_a_centre_are_linked(threshold):
+    sets = [shingle_set(text, 5) for text in variants(300, 200, edits=range(8))]
+    near = np.flatnonzero(around_centre(sets, threshold)[1])
+    assert 0 < len(near) < len(sets)
+    assert jaccard(sets, np.repeat(near, len(near)), np.tile(near, len(near))).min() >= threshold
+
+
 def test_the_query_matches_its_statement(spark, sample_dir):
     expected = run_on_documents(statements.NEAR_DUPLICATES, sample_dir)
     assert_same_table(queries.near_duplicates(spark, sample_dir).toArrow(), expected)
