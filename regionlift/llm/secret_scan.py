@@ -108,3 +108,10 @@ def find_secrets(text: Column | str, thresholds: Mapping[Stratum, float]) -> Col
 
     random_tokens = per_value(F.when(text.rlike(_CANDIDATE), text).otherwise(""), lambda: random_in, spans.SPANS)
     return spans.in_order(F.concat(*(known(kind, *form) for kind, form in KNOWN_FORMS.items()), random_tokens))
+
+
+def mask_secrets(docs: DataFrame, thresholds: Mapping[Stratum, float], text: str = "text") -> DataFrame:
+    """`docs` with a mark such as `<ACCESS>` in place of each secret. Null texts and other columns stay unchanged."""
+    found = docs.select(F.struct("*").alias("row"), find_secrets(text, thresholds).alias("found"))
+    masked = F.col("row").withField(text, spans.masked(F.col("row")[text], F.col("found")))
+    return found.select(masked.alias("row")).select("row.*")
