@@ -7,6 +7,9 @@ empty one, and an empty table passes through every stage. Each operator's docstr
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +18,9 @@ from regionlift.llm.boilerplate import drop_boilerplate
 from regionlift.llm.near_duplicates import drop_near_duplicates
 from regionlift.llm.personal_data import mask_personal_data
 from regionlift.llm.queries import packing_plan, toxicity_model
-from regionlift.llm.tables import read_documents
-from regionlift.runtime import scratch, stage
+from regionlift.llm.stage_store import StageStore
+from regionlift.llm.tables import read_documents, read_table
+from regionlift.runtime import build_session, scratch, stage
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -68,3 +72,30 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, apply in filters:
             docs = keep(apply(spark, docs, sf_dir))
         return stage(last(spark, docs, sf_dir), last_name)
+
+
+def run_into(spark: SparkSession, sf_dir: str, output: str) -> dict[str, DataFrame]:
+    """Like `run`, but every stage's result stays under `output`, and is returned by the stage's name.
+
+    A run that was stopped, even by the loss of the whole cluster, goes on after its last finished stage.
+    """
+    docs, results = read_documents(spark, sf_dir), {}
+    store = StageStore.for_inputs(output, docs, read_table(spark, sf_dir, "labels"))
+    for name, apply in STAGES:
+        finished = store.read(name)
+        docs = results[name] = store.write(name, apply(spark, docs, sf_dir)) if finished is None else finished
+    return results
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Clean a corpus and plan its training sequences. Run again to resume.")
+    parser.add_argument("corpus", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="the folder that keeps the result of every stage")
+    parser.add_argument("--cores", type=int, help="run on this machine instead of a cluster")
+    options = parser.parse_args(arguments)
+    for name, rows in run_into(build_session(options.cores), options.corpus, options.output).items():
+        print(f"{name}: {rows.count()} rows")
+
+
+if __name__ == "__main__":
+    main()
