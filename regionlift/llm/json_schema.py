@@ -2,17 +2,17 @@
 
 It knows the schemas true and false, and these keywords:
 
-- any value: type, enum, const, allOf, anyOf, oneOf, and $ref within the same schema
+- any value: type, enum, const, allOf, anyOf, oneOf, not, if, then, else, and $ref within the same schema
 - numbers: minimum, maximum, exclusiveMinimum, exclusiveMaximum, multipleOf
 - texts: minLength, maxLength
 - arrays: items, prefixItems, minItems, maxItems, uniqueItems
 - objects: required, properties, additionalProperties, minProperties, maxProperties
 
-Others are ignored, among them pattern, since one that Java cannot compile would stop the job. An ignored keyword
-may be all that tells two alternatives apart, so oneOf is read as anyOf.
+Others are ignored, among them pattern, since one that Java cannot compile would stop the job. A value may then pass
+a subschema that it should fail, so under a schema with such keywords it is never blamed for passing too many.
 
-A value is walked level by level, to any depth. Each fault is noted with the trail of alternatives under which it
-was met, and in the end counts only if the other alternatives failed too.
+A value is walked level by level, to any depth. Each fault is noted with the trail of options under which it was
+met, and in the end each choice is judged by how many of its options failed.
 """
 
 from __future__ import annotations
@@ -25,7 +25,15 @@ from regionlift.llm.expressions import let
 # The type of a JSON value by its first character. All others are numbers.
 _TYPES = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
 _MEMBERS, _ELEMENTS = "map<string, variant>", "array<variant>"
-_TRAIL = "array<struct<fault string, choice bigint, options int, option int>>"
+# One step for each choice on the way: the `fewest` and `most` of its options that may fail, and the `option` taken.
+_TRAIL = "array<struct<fault string, choice bigint, fewest int, most int, option int>>"
+# Options count from 1. The marker before them always fails, so that a choice is judged even if nothing else does.
+_MARKER, _BEYOND_ALL_OPTIONS = 0, 2**31 - 1
+# The keywords and references that restrict a value but are not applied here.
+_NOT_APPLIED = (
+    r'"(pattern|format|\$dynamicRef)":"|"\$ref":"(?!#"|#/(\$defs|definitions)/)'
+    r'|"(patternProperties|propertyNames|contains|additionalItems|dependen\w+|unevaluated\w+)":'
+)
 
 
 def _node(path: Column, value: Column, schema: Column, trail: Column) -> Column:
@@ -42,17 +50,20 @@ def _number(node: Column, name: str, data_type: str = "double") -> Column:
     return F.to_json(_keyword(node, name)).try_cast(data_type)
 
 
-def _fault(node: Column, rule: str) -> Column:
-    return F.concat(node["path"], F.lit(f": {rule}"))
+def _fault(node: Column, rule: Column | str) -> Column:
+    return F.concat(node["path"], F.lit(": "), F.lit(rule))
 
 
 def _joined(*arrays: Column) -> Column:
     return F.concat(*(F.coalesce(array, F.array()) for array in arrays))
 
 
-def _extended(trail: Column, fault: Column, choice: Column, options: Column, option: Column) -> Column:
-    """The trail into one `option` of a `choice`, which is a `fault` if all its `options` fail."""
-    step = F.struct(fault.alias("fault"), choice.alias("choice"), options.alias("options"), option.alias("option"))
+def _step(fault: Column, choice: Column, fewest: Column | int, most: Column | int, option: Column | int) -> Column:
+    fields = {"fault": fault, "choice": choice, "fewest": fewest, "most": most, "option": option}
+    return F.struct(*(F.lit(part).alias(name) for name, part in fields.items()))
+
+
+def _extended(trail: Column, step: Column) -> Column:
     return F.concat(trail, F.array(step))
 
 
@@ -61,7 +72,7 @@ def _shortened(trail: Column) -> Column:
 
 
 def _failures(node: Column) -> Column:
-    """What is wrong with a value itself, apart from its members. Each is a choice whose only option fails."""
+    """What is wrong with a value itself, apart from its members. Each is a choice that nothing can satisfy."""
     types = F.create_map(*(F.lit(word) for pair in _TYPES.items() for word in pair))
     kind = F.coalesce(F.try_element_at(types, F.substring(node["json"], 1, 1)), F.lit("number"))
     numeral = F.when(kind == "number", node["json"])
@@ -97,7 +108,7 @@ def _failures(node: Column) -> Column:
     absent = F.array_except(_keyword(node, "required", "array<string>"), names)
     missing = F.transform(absent, lambda name: F.concat(node["path"], F.lit("."), name, F.lit(": required")))
     faults = F.filter(_joined(own, missing), lambda fault: fault.isNotNull())
-    return F.transform(faults, lambda fault: _extended(node["trail"], fault, F.lit(0).cast("long"), F.lit(1), F.lit(0)))
+    return F.transform(faults, lambda it: _extended(node["trail"], _step(it, F.lit(0).cast("long"), 1, 0, _MARKER)))
 
 
 def _children(node: Column) -> Column:
@@ -130,36 +141,69 @@ def _referred(root: Column, reference: Column) -> Column:
     return F.aggregate(names, root, enter)
 
 
-def _subschemas(node: Column, root: Column) -> Column:
-    """The same value under each schema that its own combines or refers to. Circular references are cut."""
+def _choices(node: Column) -> Column:
+    """Each `rule` of a node that weighs some `schemas`, with the `fewest` and `most` that its value may pass."""
+    condition, any_of = _keyword(node, "if"), _keyword(node, "anyOf", _ELEMENTS)
+    unmet = F.parse_json(F.concat(F.lit('{"not":'), F.to_json(condition), F.lit("}")))
+    rules = [
+        ("anyOf", any_of, 1, F.size(any_of)),
+        ("oneOf", _keyword(node, "oneOf", _ELEMENTS), 1, 1),
+        ("not", F.array(_keyword(node, "not")), 0, 0),
+        ("then", F.array(unmet, _keyword(node, "then")), 1, 2),
+        ("else", F.array(condition, _keyword(node, "else")), 1, 2),
+    ]
+
+    def as_struct(rule: tuple) -> Column:
+        return F.struct(*(F.lit(part).alias(name) for name, part in zip(("rule", "schemas", "fewest", "most"), rule)))
+
+    def is_stated(choice: Column) -> Column:
+        return (F.size(choice["schemas"]) > 0) & F.forall(choice["schemas"], lambda schema: schema.isNotNull())
+
+    return F.filter(F.array(*map(as_struct, rules)), is_stated)
+
+
+def _subschemas(node: Column, root: Column, doubtful: Column) -> Column:
+    """The same value under each schema that its own combines or refers to. Circular references are cut.
+
+    Where it is `doubtful` that what passes is really valid, no choice demands that any of its options fail.
+    """
 
     def under(schema: Column, trail: Column) -> Column:
         seen = F.concat(F.array(F.xxhash64(F.to_json(schema))), node["seen"])
         return node.withField("schema", schema).withField("trail", trail).withField("seen", seen)
 
-    def alternatives(rule: str) -> Column:
-        def of(schemas: Column) -> Column:
-            choice = _fault(node, rule), F.xxhash64(node["json"], F.to_json(schemas)), F.size(schemas)
-            return F.transform(schemas, lambda schema, i: under(schema, _extended(node["trail"], *choice, i)))
+    def options(choice: Column) -> Column:
+        schemas = choice["schemas"]
+        fewest, most = (F.size(schemas) - choice[passing] for passing in ("most", "fewest"))
+        identity = F.xxhash64(node["json"], F.to_json(schemas))
+        marker = _step(_fault(node, choice["rule"]), identity, F.when(doubtful, 0).otherwise(fewest), most, _MARKER)
+
+        def numbered(step: Column) -> Column:
+            marked = F.concat(F.array(F.parse_json(F.lit("false"))), schemas)
+            return F.transform(marked, lambda it, i: under(it, _extended(node["trail"], step.withField("option", i))))
 
-        return let(_keyword(node, rule, _ELEMENTS), of)
+        return let(marker, numbered)
 
     binding = _joined(_keyword(node, "allOf", _ELEMENTS), F.array(_referred(root, _keyword(node, "$ref", "string"))))
     required = F.transform(F.filter(binding, lambda it: it.isNotNull()), lambda it: under(it, node["trail"]))
-    applying = _joined(required, alternatives("anyOf"), alternatives("oneOf"))
+    applying = _joined(required, F.flatten(F.transform(_choices(node), options)))
     return F.filter(applying, lambda it: ~F.array_contains(node["seen"], it["seen"][0]))
 
 
-def _exhausted(trails: Column) -> Column:
-    """Of equally long trails that ended in failure, one for each choice that has no option left."""
+def _broken(trails: Column) -> Column:
+    """Of equally long trails that ended in failure, one for each choice with too few or too many of them."""
 
     def among(ordered: Column) -> Column:
-        def begins_full_run(trail: Column, i: Column) -> Column:
+        def marks_broken_choice(trail: Column, i: Column) -> Column:
             step = F.element_at(trail, -1)
-            last = _extended(_shortened(trail), step["fault"], step["choice"], step["options"], step["options"] - 1)
-            return (step["option"] == 0) & (F.get(ordered, i + step["options"] - 1) == last)
+            end = _extended(_shortened(trail), step.withField("option", F.lit(_BEYOND_ALL_OPTIONS)))
 
-        return F.filter(ordered, begins_full_run)
+            def at_least(failures: Column) -> Column:
+                return F.coalesce(F.get(ordered, i + failures) < end, F.lit(False))
+
+            return (step["option"] == _MARKER) & (~at_least(step["fewest"]) | at_least(step["most"] + 1))
+
+        return F.filter(ordered, marks_broken_choice)
 
     def once_each(ordered: Column) -> Column:
         return F.filter(ordered, lambda trail, i: ~trail.eqNullSafe(F.get(ordered, i - 1)))
@@ -168,37 +212,41 @@ def _exhausted(trails: Column) -> Column:
 
 
 def _settled(failed: Column) -> Column:
-    """The faults that no alternative avoids. From the innermost outwards, an exhausted choice fails its option."""
+    """The faults that no alternative avoids. From the innermost outwards, a broken choice fails its option."""
 
     def lift(trails: Column, depth: Column) -> Column:
-        lost = _exhausted(F.filter(trails, lambda trail: F.size(trail) == depth))
+        lost = _broken(F.filter(trails, lambda trail: F.size(trail) == depth))
         return F.concat(F.filter(trails, lambda trail: F.size(trail) < depth), F.transform(lost, _shortened))
 
     deepest = F.greatest(F.array_max(F.transform(failed, lambda trail: F.size(trail))), F.lit(2))
-    outermost = _exhausted(F.aggregate(F.sequence(deepest, F.lit(2)), failed, lift))
+    outermost = _broken(F.aggregate(F.sequence(deepest, F.lit(2)), failed, lift))
     return F.array_distinct(F.transform(outermost, lambda trail: trail[0]["fault"]))
 
 
 def violations(value: Column, schema: Column, exempt: str = "(?!)") -> Column:
     """Every `path: keyword` that a variant breaks, sorted. A null value or schema gives none.
 
-    Values whose JSON text matches the pattern `exempt` may stand wherever any value is allowed.
+    Values whose whole JSON text matches the pattern `exempt` may stand wherever any value is allowed.
     """
 
     def state(pending: Column, failed: Column) -> Column:
         return F.struct(pending.alias("pending"), failed.alias("failed"))
 
     def is_judged(node: Column) -> Column:
-        return ~node["json"].rlike(exempt) | (F.to_json(node["schema"]) == "false")
+        return ~node["json"].rlike(rf"\A(?:{exempt})\z") | (F.to_json(node["schema"]) == "false")
 
     def walk(root: Column) -> Column:
+        def successors(node: Column) -> Column:
+            doubtful = node["json"].rlike(exempt) | F.to_json(root["schema"]).rlike(_NOT_APPLIED)
+            return _joined(_children(node), _subschemas(node, root["schema"], doubtful))
+
         def advance(now: Column, _: Column) -> Column:
             failed = F.concat(now["failed"], F.flatten(F.transform(F.filter(now["pending"], is_judged), _failures)))
-            further = F.transform(now["pending"], lambda it: _joined(_children(it), _subschemas(it, root["schema"])))
-            return F.when(F.size(now["pending"]) > 0, state(F.flatten(further), failed)).otherwise(now)
+            further = F.flatten(F.transform(now["pending"], successors))
+            return F.when(F.size(now["pending"]) > 0, state(further, failed)).otherwise(now)
 
         levels = F.regexp_count(root["json"], F.lit(r"[\[{]")) + 1
-        detours = F.regexp_count(F.to_json(root["schema"]), F.lit(r'"(\$ref|allOf|anyOf|oneOf)":')) + 1
+        detours = F.regexp_count(F.to_json(root["schema"]), F.lit(r'"(\$ref|allOf|anyOf|oneOf|not|if|then|else)":')) + 1
         start = state(F.array(root), F.array().cast(f"array<{_TRAIL}>"))
         return F.aggregate(F.sequence(F.lit(1), levels * (detours + 1)), start, advance, lambda end: end["failed"])
 

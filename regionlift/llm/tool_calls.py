@@ -85,7 +85,7 @@ def _argument_problems(items: DataFrame, tools: DataFrame, keep: Stager) -> Data
     schemas = keep(tools.groupBy(F.col("name").alias("tool")).agg(or_empty(F.min("parameters")).alias("schema")))
     calls = items.dropna(subset="tool").join(schemas, "tool", "left")
     # What a reference will resolve to is not known, so it may stand for a value of any type.
-    broken = violations(F.try_parse_json("arguments"), F.try_parse_json("schema"), exempt=rf'\A"{_REFERENCE}"\z')
+    broken = violations(F.try_parse_json("arguments"), F.try_parse_json("schema"), exempt=f'"{_REFERENCE}"')
     return _remark(calls, F.explode(F.when(F.isnull("schema"), F.lit(["unknown_tool"])).otherwise(broken)))
 
 

@@ -25,9 +25,18 @@ def faults_of(value, schema, definitions, path="$"):
     if isinstance(schema, bool):
         return set() if schema else {f"{path}: unexpected"}
     faults = {f"{path}: {rule}" for rule, holds in RULES.items() if rule in schema and not holds(value, schema[rule])}
-    for rule in schema.keys() & {"anyOf", "oneOf"}:
-        if all(faults_of(value, option, definitions, path) for option in schema[rule]):
-            faults.add(f"{path}: {rule}")
+
+    def passes(option):
+        return not faults_of(value, option, definitions, path)
+
+    choices = {
+        "anyOf": lambda options: any(map(passes, options)),
+        "oneOf": lambda options: sum(map(passes, options)) == 1,
+        "not": lambda option: not passes(option),
+    }
+    if "if" in schema:
+        choices["then" if passes(schema["if"]) else "else"] = passes
+    faults |= {f"{path}: {rule}" for rule, holds in choices.items() if rule in schema and not holds(schema[rule])}
     parts = [(value, part, path) for part in schema.get("allOf", [])]
     if "$ref" in schema:
         parts.append((value, definitions[schema["$ref"].removeprefix("#/$defs/")], path))
@@ -54,21 +63,25 @@ def random_schema(draw, depth, names):
     schema = dict(draw.sample(list(keywords.items()), draw.randint(0, 2)))
     if names and draw.random() < 0.2:
         schema["$ref"] = f"#/$defs/{draw.choice(names)}"
-    for rule in draw.sample(["allOf", "anyOf", "oneOf", "prefixItems", "items", "additionalProperties"], min(depth, 2)):
+    of_several, of_one = ["allOf", "anyOf", "oneOf", "prefixItems"], ["items", "additionalProperties", "not", "if"]
+    rules = draw.sample(of_several + of_one, min(depth, 2))
+    if "if" in rules:
+        rules += draw.sample(["then", "else"], draw.randint(1, 2))
+    for rule in rules:
         parts = [random_schema(draw, depth - 1, names) for _ in range(draw.randint(1, 3))]
-        schema[rule] = parts[0] if rule in ("items", "additionalProperties") else parts
+        schema[rule] = parts if rule in of_several else parts[0]
     return schema
 
 
-def validated(spark, cases):
+def validated(spark, cases, **settings):
     rows = [(i, json.dumps(value), json.dumps(schema)) for i, (value, schema) in enumerate(cases)]
-    found = violations(F.parse_json("text"), F.parse_json("schema"))
+    found = violations(F.parse_json("text"), F.parse_json("schema"), **settings)
     return values(table(spark, rows, "doc_id long, text string, schema string"), found)
 
 
 def test_random_schemas_agree_with_recursion(spark):
     draw, cases, expected = random.Random(2), [], []
-    for _ in range(1500):
+    for _ in range(2000):
         definitions = {name: random_schema(draw, 1, "") for name in "xy"}
         value, schema = random_value(draw, 3), {"allOf": [random_schema(draw, 3, "xy")], "$defs": definitions}
         cases.append((value, schema))
@@ -90,3 +103,21 @@ def test_recursive_circular_and_unreadable_schemas(spark):
         ([None] * 5000 + [1], {"items": {"anyOf": [{"type": "string"}, {"type": "null"}]}}, ["$[5000]: anyOf"]),
     ]
     assert validated(spark, [case[:2] for case in cases]) == [case[2] for case in cases]
+
+
+def test_passing_too_many_is_no_fault_where_a_rule_or_a_value_is_unknown(spark):
+    either = {"oneOf": [{"type": "integer"}, {"minimum": 2}]}
+    no_numbers = {"not": {"items": {"type": "integer"}}}
+    cases = [
+        (1, either, []),
+        (3, either, ["$: oneOf"]),
+        ("?", either, []),
+        ([1], no_numbers, ["$: not"]),
+        ([1, "?"], no_numbers, []),
+        (["? and more"], {"items": {"type": "integer"}}, ["$[0]: type"]),
+        ("a", {"oneOf": [{"pattern": "^a"}, {"pattern": "^b"}]}, []),
+        (1, {"oneOf": [{"type": "string", "pattern": "^a"}, {"type": "null"}]}, ["$: oneOf"]),
+        (1, {"if": {"$ref": "other.json"}, "then": False}, []),
+        (1, {"then": False, "else": False}, []),
+    ]
+    assert validated(spark, [case[:2] for case in cases], exempt=r'"\?"') == [case[2] for case in cases]
