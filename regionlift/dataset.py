@@ -19,7 +19,8 @@ from regionlift.operators.sketches import VISITOR_SUMMARIES
 from regionlift.operators.territories import apply_edits, build_map
 from regionlift.plans.flight_exchange import FlightBook
 from regionlift.plans.warehouse import Warehouse
-from regionlift.sources.export import daily_shards, dated_in, open_shards
+from regionlift.runtime import stage
+from regionlift.sources.export import daily_shards, dated_in, dated_outside, open_shards
 from regionlift.sources.schemas import INPUT_TABLES
 from regionlift.sources.tables import PartitionedTable
 from regionlift.sources.upserts import UpsertTable
@@ -60,6 +61,20 @@ class Dataset:
         whole = replace(self, period=None)
         return span(whole.daily_sessions(), "date") if self.warehouse else span(whole.events(), "dt")
 
+    def with_history(self, daily: DataFrame) -> tuple[DataFrame, Period | None]:
+        """Some figures by `date`, and the `history` without a second pass over the export.
+
+        The figures are computed first. Only events outside their dates can lengthen the history, so the search
+        for these skips all other row groups.
+        """
+        if self.warehouse:
+            return daily, self.history()
+        daily = stage(daily, "daily-figures")
+        if (known := span(daily, "date")) is None:
+            return daily, self.history()
+        beyond = flatten(daily_shards(dated_outside(self.table("web_events"), known)))
+        return daily, span(daily.select("date").union(beyond.select("dt")), "date")
+
     def sessions(self, territories: bool = True) -> DataFrame:
         """Sessions with their channel and, unless the caller has no use for it, their territory."""
         if self.warehouse:

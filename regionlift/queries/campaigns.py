@@ -44,7 +44,8 @@ def campaign_carryover(
 ) -> DataFrame:
     """The uplift left in the one, two and four weeks after each flight."""
     data, flights = _flights_in(period, Dataset(spark, data_dir, warehouse))
-    return campaigns.carryover(data.daily_totals(), flights, data.history())
+    daily, history = data.with_history(data.daily_totals())
+    return campaigns.carryover(daily, flights, history)
 
 
 def campaign_channel_uplift(
@@ -102,7 +103,8 @@ def campaign_uplift_interval(
 def campaign_backtest(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """The noise that each flight's arms showed in earlier weeks, and so the least uplift it could detect."""
     data = Dataset(spark, data_dir, warehouse)
-    return significance.backtest(data.daily_sessions(), data.flights(), data.history())
+    daily, history = data.with_history(data.daily_sessions())
+    return significance.backtest(daily, data.flights(), history)
 
 
 def campaign_robot_check(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -138,7 +140,8 @@ def synthetic_control(
 def carryover_decay_fit(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """The lift of being on air and how fast it fades, learned from all flights together."""
     data = Dataset(spark, data_dir, warehouse)
-    return decay.fit_decay(data.daily_sessions(), data.territory_map(), data.flights(), data.history())
+    daily, history = data.with_history(data.daily_sessions())
+    return decay.fit_decay(daily, data.territory_map(), data.flights(), history)
 
 
 def control_matching(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:

@@ -94,7 +94,8 @@ def flight_overlay(
 def territory_anomaly_days(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Days on which a territory's traffic is far from usual for the weekday."""
     data = Dataset(spark, data_dir, warehouse)
-    return anomalies.unusual_days(data.daily_sessions(), data.territory_map(), data.flights(), data.history())
+    daily, history = data.with_history(data.daily_sessions())
+    return anomalies.unusual_days(daily, data.territory_map(), data.flights(), history)
 
 
 def territory_forecast(

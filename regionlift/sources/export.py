@@ -35,6 +35,10 @@ def dated_in(export: DataFrame, *periods: Period) -> DataFrame:
     return export.where(reduce(or_, ranges))
 
 
+def dated_outside(export: DataFrame, period: Period) -> DataFrame:
+    return export.where(~F.col("event_date").between(shard_name(period.start), shard_name(period.end)))
+
+
 def dated_on(export: DataFrame, days: Iterable[date]) -> DataFrame:
     return export.where(F.col("event_date").isin([shard_name(day) for day in days]))
 

@@ -7,14 +7,15 @@ from urllib.parse import urlparse
 
 import pytest
 
+from regionlift import dataset
 from regionlift.dataset import Dataset
 from regionlift.functions.dates import Period
-from regionlift.operators import channels
+from regionlift.operators import calendar, channels
 from regionlift.queries import catalogue, definitions, markets, sessions, traffic
 from regionlift.reports import visitors
 from regionlift.runtime import SHARED_FOLDER_SETTING, materialize, shared_folder, side_by_side, stage
 from regionlift.sources.export import shards_in
-from tests.builders import DAY, days_on
+from tests.builders import DAY, days_on, event, write_tables
 from tests.comparing import assert_matches_statement, physical_plan
 
 
@@ -42,6 +43,22 @@ def test_a_window_of_shards_reaches_the_scan(spark, sample_dir, configure):
     assert "GreaterThanOrEqual(table_suffix,20250610), LessThanOrEqual(table_suffix,20250614)" in plan
 
 
+def test_the_history_is_looked_for_only_outside_the_days_with_sessions(spark, tmp_path, configure, monkeypatch):
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    plans = []
+
+    def noting(rows, day):
+        plans.append(physical_plan(rows))
+        return calendar.span(rows, day)
+
+    monkeypatch.setattr(dataset, "span", noting)
+    rows = [event(day=days_on(-3), sid=None), event(), event(day=days_on(4)), event(day=days_on(6), sid=None)]
+    data = Dataset(spark, write_tables(tmp_path, web_events=rows))
+    assert data.with_history(data.daily_sessions())[1] == Period(days_on(-3), days_on(6))
+    (pushed,) = re.findall(r"web_events.*PushedFilters: (.*)", "\n".join(plans))
+    assert "Or(LessThan(event_date,20250610),GreaterThan(event_date,20250614))" in pushed
+
+
 def test_rankings_are_cut_before_they_are_shuffled(spark, sample_dir):
     assert "TakeOrderedAndProject(limit=400" in physical_plan(markets.city_table(spark, sample_dir))
     assert re.search("WindowGroupLimit.*Partial", physical_plan(markets.city_movers(spark, sample_dir)))
