@@ -3,12 +3,18 @@
 The lexicon is a sparse logistic model over the words and word stems that a text contains. Its weights are
 never negative, so harmless words cannot outweigh an insult. Only the sheer length of a text counts in its
 favour, since a long one holds more chance matches.
+
+Insults come in company, so a plain fit would learn only as many as it needs to explain the examples. Each toxic
+example is therefore also shown with some of its features hidden, which makes every insult stand on its own. See
+Wager et al., "Altitude Training: Strong Bounds for Single-Layer Dropout" (2014). Copies and near copies of one text
+share the weight of one example, or all its innocent words would look like evidence.
 """
 
 from __future__ import annotations
 
 import math
 import re
+import zlib
 from collections.abc import Callable, Mapping, Set
 from dataclasses import dataclass
 from typing import Any
@@ -16,13 +22,14 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regionlift.llm.batches import per_value
 from regionlift.llm.character_model import fit_character_model
 from regionlift.llm.deobfuscation import Restorer
 from regionlift.llm.expressions import or_empty
+from regionlift.llm.minhash import Banding, shingle_set
 from regionlift.llm.sampling import sample_by_id
 from regionlift.runtime import scratch
 
@@ -30,11 +37,16 @@ THRESHOLD = 0.5
 MAX_EXAMPLES = 30_000
 STEM_LENGTHS = (3, 4, 5)
 GROWTH_ROUNDS, FEATURES_PER_ROUND = 3, 500
-LASSO, RIDGE = 0.5, 0.02
+LASSO, RIDGE = 0.2, 0.3
+THINNED_VIEWS, HIDDEN_SHARE = 5, 0.4
 
 _WORD = re.compile(r"[^\W\d_]+")
 _USUAL_FEATURES = 1000
+_SHINGLE_WORDS, _NEAR_COPIES = 5, Banding(threshold=0.8, recall=0.99, max_hashes=64)
 _SETTLED_ERROR = 0.01
+_CONTINUITY = 0.5
+# A feature pays the plain penalties at this score statistic, less if it stands out more, and more down to the floor.
+_NOTABLE_STATISTIC, _STATISTIC_FLOOR = 3.0, 0.5
 _MAX_SWEEPS, _TOLERANCE = 100, 0.01
 
 
@@ -109,21 +121,32 @@ def fit_toxicity(
     labelled = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(F.broadcast(sample), "id")
     spread = labelled.repartition(spark.sparkContext.defaultParallelism, "id")
     single = spread.groupBy("id", "toxic").agg(F.max("text").alias("text"))
-    features = _of_restored("text", characters, lambda restored: list(features_of(restored)), "array<string>")
-    examples = single.select(F.xxhash64("id").alias("example"), "toxic", features.alias("features"))
+    described = _of_restored("text", characters, _describe, "struct<features array<string>, buckets array<long>>")
+    examples = single.select(F.xxhash64("id").alias("example"), "toxic", described.alias("described"))
+    flat = examples.select("example", "toxic", "described.*").withColumn("size", F.size("features"))
     with scratch(spark, "toxicity") as keep:
-        return ToxicityModel(characters, _fit_lexicon(keep(examples.withColumn("size", F.size("features")))))
+        return ToxicityModel(characters, _fit_lexicon(keep(flat)))
+
+
+def _describe(restored: str) -> tuple[list[str], np.ndarray]:
+    return list(features_of(restored)), _NEAR_COPIES.buckets(shingle_set(restored, _SHINGLE_WORDS))
+
+
+def _weighed(examples: DataFrame) -> DataFrame:
+    """Each example's `share` of a full weight, by the most examples with its label that it meets in one bucket."""
+    members = examples.select("example", "toxic", "size", F.explode("buckets").alias("bucket"))
+    counted = members.withColumn("copies", F.count("*").over(Window.partitionBy("bucket", "toxic")))
+    return counted.groupBy("example", "toxic", "size").agg((1 / F.max("copies")).alias("share"))
 
 
 def _fit_lexicon(examples: DataFrame) -> Lexicon:
     """Grow the lexicon in rounds: Spark finds the features that best explain the errors, and all are refitted.
 
-    The many words of one much-copied text may fill a round, but they are explained by the next. What is
-    collected is one label per example and, for each candidate feature, the examples that have it.
+    What is collected is one short row per example and, for each candidate feature, the examples that have it.
     """
-    known = examples.select("example", "toxic", "size").toArrow().sort_by("example")
-    ids = known["example"].to_numpy()
-    fit = _Regression(known["toxic"].to_numpy(), np.log1p(known["size"].to_numpy() / _USUAL_FEATURES))
+    known = _weighed(examples).toArrow().sort_by("example")
+    ids, toxic, sizes, shares = (known[name].to_numpy() for name in ("example", "toxic", "size", "share"))
+    fit = _Regression(toxic, np.log1p(sizes / _USUAL_FEATURES), shares)
     for _ in range(GROWTH_ROUNDS):
         candidates = _best_explanations(examples, ids, fit)
         if not candidates:
@@ -135,15 +158,16 @@ def _fit_lexicon(examples: DataFrame) -> Lexicon:
 def _best_explanations(examples: DataFrame, ids: np.ndarray, fit: _Regression) -> dict[str, np.ndarray]:
     """The features with the highest score statistic under the present fit, each with the examples that have it."""
     spark, chances = examples.sparkSession, fit.chances()
-    errors = pa.table({"example": ids, "error": fit.targets - chances, "variance": chances * (1 - chances)})
+    figures = {"error": fit.targets - chances, "variance": chances * (1 - chances), "share": fit.shares}
+    errors = pa.table({"example": ids, **figures})
     unsettled = spark.createDataFrame(errors).where(F.abs("error") > _SETTLED_ERROR * bool(fit.weights))
 
     def by_feature(rows: DataFrame) -> DataFrame:
         return rows.withColumn("feature", F.explode("features"))
 
     sums = by_feature(examples.join(F.broadcast(unsettled), "example")).groupBy("feature")
-    pulls = sums.agg(F.sum("error").alias("pull"), F.sum("variance").alias("variance"))
-    statistic = F.round((F.col("pull") - LASSO) / F.sqrt(F.col("variance") + 1), 6)
+    pulls = sums.agg(*(F.sum(F.col("share") * F.col(name)).alias(name) for name in ("error", "variance")))
+    statistic = F.round((F.col("error") - _CONTINUITY) / F.sqrt(F.col("variance") + 1), 6)
     best = pulls.where(statistic > 0).orderBy(F.desc(statistic), "feature").limit(FEATURES_PER_ROUND)
 
     present = by_feature(examples).join(F.broadcast(best.select("feature")), "feature")
@@ -151,44 +175,75 @@ def _best_explanations(examples: DataFrame, ids: np.ndarray, fit: _Regression) -
     return {name.as_py(): rows.values.to_numpy() for name, rows in zip(holders["feature"], holders["examples"])}
 
 
+@dataclass(frozen=True)
+class _Feature:
+    """The views that show a feature, and the factor on its penalties."""
+
+    views: np.ndarray
+    cost: float
+
+
 class _Regression:
-    """Logistic regression with non-negative, elastic-net weights on binary features, by coordinate descent."""
+    """Logistic regression with non-negative, adaptive elastic-net weights on binary features, by coordinate descent.
+
+    It is fitted on views: first every example whole, then the toxic ones thinned. An example's views share its weight.
+    """
 
-    def __init__(self, toxic: np.ndarray, lengths: np.ndarray):
-        self.targets = toxic.astype(float)
+    def __init__(self, toxic: np.ndarray, lengths: np.ndarray, shares: np.ndarray):
+        self.targets, self.shares = toxic.astype(float), shares
         self.weights: dict[str, float] = {}
-        self._holders: dict[str, np.ndarray] = {}
-        self._design = np.column_stack([np.ones(len(lengths)), lengths])
-        self._prior = np.array([math.log((toxic.sum() + 1) / (len(toxic) - toxic.sum() + 10)), 0.0])
+        self._features: dict[str, _Feature] = {}
+        self._toxic_rows = np.flatnonzero(toxic)
+        shown = np.append(np.arange(len(toxic)), np.repeat(self._toxic_rows, THINNED_VIEWS))
+        self._labels = self.targets[shown]
+        self._view_shares = shares[shown] / (1 + THINNED_VIEWS * self._labels)
+        self._design = np.column_stack([np.ones(len(shown)), lengths[shown]])
+        self._prior = np.array([math.log((shares @ self.targets + 1) / (shares @ (1 - self.targets) + 10)), 0.0])
         self.baseline = self._prior.copy()
         self._margins = self._design @ self.baseline
 
     def chances(self) -> np.ndarray:
-        return _logistic(self._margins)
+        """What the present fit makes of each whole example."""
+        return _logistic(self._margins[: len(self.targets)])
 
     def extend(self, holders: Mapping[str, np.ndarray]) -> None:
-        """Refit with more features, given by the rows that have each, and forget those that get no weight."""
-        self._holders |= holders
+        """Refit with more features, given by the examples that have each, and forget those that get no weight."""
+        self._features |= {name: self._feature(name, rows) for name, rows in holders.items()}
+        strongest_first = sorted(self._features, key=lambda name: (self._features[name].cost, name))
         for _ in range(_MAX_SWEEPS):
-            moves = [self._step_feature(feature, rows) for feature, rows in self._holders.items()]
+            moves = list(map(self._step_feature, strongest_first))
             if max(self._step_baseline(), *moves) < _TOLERANCE:
                 break
-        self.weights = {feature: weight for feature, weight in self.weights.items() if weight > 0}
-        self._holders = {feature: self._holders[feature] for feature in self.weights}
-
-    def _step_feature(self, feature: str, rows: np.ndarray) -> float:
-        weight, chances = self.weights.get(feature, 0.0), _logistic(self._margins[rows])
-        slope = (self.targets[rows] - chances).sum() - LASSO - RIDGE * weight
-        step = float(max(min(slope / (chances @ (1 - chances) + RIDGE), 1.0), -1.0, -weight))
-        self.weights[feature] = weight + step
-        self._margins[rows] += step
+        self.weights = {name: weight for name, weight in self.weights.items() if weight > 0}
+        self._features = {name: self._features[name] for name in self.weights}
+
+    def _feature(self, name: str, rows: np.ndarray) -> _Feature:
+        toxic_ranks = np.searchsorted(self._toxic_rows, rows[self.targets[rows] > 0])
+        thinned = len(self.targets) + THINNED_VIEWS * toxic_ranks[:, None] + np.arange(THINNED_VIEWS)
+        visible = np.random.default_rng(zlib.crc32(name.encode())).random(thinned.shape) >= HIDDEN_SHARE
+        rate, shares = _logistic(self._prior[0]), self.shares[rows]
+        excess = shares @ (self.targets[rows] - rate) - _CONTINUITY
+        statistic = excess / math.sqrt(shares.sum() * rate * (1 - rate) + 1)
+        return _Feature(np.append(rows, thinned[visible]), _NOTABLE_STATISTIC / max(statistic, _STATISTIC_FLOOR))
+
+    def _errors_and_variances(self, views: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray]:
+        shares, chances = self._view_shares[views], _logistic(self._margins[views])
+        return shares * (self._labels[views] - chances), shares * chances * (1 - chances)
+
+    def _step_feature(self, name: str) -> float:
+        feature, weight = self._features[name], self.weights.get(name, 0.0)
+        errors, variances = self._errors_and_variances(feature.views)
+        slope = errors.sum() - feature.cost * (LASSO + RIDGE * weight)
+        step = float(max(min(slope / (variances.sum() + feature.cost * RIDGE), 1.0), -1.0, -weight))
+        if step:
+            self.weights[name] = weight + step
+            self._margins[feature.views] += step
         return abs(step)
 
     def _step_baseline(self) -> float:
-        chances = self.chances()
-        slope = self._design.T @ (self.targets - chances) - (self.baseline - self._prior)
-        curvature = self._design.T * (chances * (1 - chances)) @ self._design + np.eye(2)
-        step = np.linalg.solve(curvature, slope)
+        errors, variances = self._errors_and_variances(slice(None))
+        slope = self._design.T @ errors - (self.baseline - self._prior)
+        step = np.linalg.solve(self._design.T * variances @ self._design + np.eye(2), slope)
         step /= max(np.abs(step).max(), 1.0)
         self.baseline += step
         self._margins += self._design @ step

@@ -83,6 +83,17 @@ def test_insults_at_the_end_of_a_very_long_text_count(spark, model):
     assert clean < THRESHOLD <= toxic
 
 
+def test_each_insult_counts_on_its_own_and_the_rest_of_a_much_varied_text_does_not(spark):
+    draw = random.Random(12)
+    texts = [" ".join(prose(i, 60) + (draw.sample(INSULTS, 2) if i % 5 == 0 else [])) for i in range(1000)]
+    texts += [" ".join([*prose(5000, 1000), "fool", *prose(5001 + i, 20)]) for i in range(100)]
+    labels = table(spark, [(i, int(i % 5 == 0 or i >= 1000)) for i in range(len(texts))], LABELS)
+    lone = [" ".join([*prose(2000 + i, 60), insult]) for i, insult in enumerate(INSULTS)]
+    clean = [" ".join(prose(3000 + i, 300)) for i in range(50)]
+    scores = values(documents(spark, lone + clean), fit_toxicity(documents(spark, texts), labels).score("text"))
+    assert max(scores[len(lone) :]) < THRESHOLD <= min(scores[: len(lone)])
+
+
 def test_accuracy_on_held_out_labels(spark, large_sample_dir):
     labels = {row["doc_id"]: row["toxic"] for row in pq.read_table(f"{large_sample_dir}/labels.parquet").to_pylist()}
     rows = queries.toxicity_scores(spark, large_sample_dir).collect()
@@ -90,7 +101,7 @@ def test_accuracy_on_held_out_labels(spark, large_sample_dir):
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in rows)
     pairs = [(labels[row.doc_id], row.predicted) for row in rows if row.held_out and row.doc_id in labels]
     hits, misses, false_alarms = map(pairs.count, [(1, 1), (1, 0), (0, 1)])
-    assert hits / (hits + misses) >= 0.85 and hits / (hits + false_alarms) >= 0.93, (hits, misses, false_alarms)
+    assert hits / (hits + misses) >= 0.9 and hits / (hits + false_alarms) >= 0.93, (hits, misses, false_alarms)
 
 
 def test_odd_rows_and_odd_labels(spark):
