@@ -240,11 +240,18 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """`docs` with all their columns, but only the one with the least id of each class.
 
-    Of rows that share that id, one with the least text stays. Rows without an id all stay.
+    Of rows that share that id, one with the least text stays. Rows without an id all stay. The texts are
+    shuffled only if the ids to drop are too many to broadcast.
     """
     classes = _classes(docs, text, doc_id, similarity, count_links=False)
-    surplus = classes.where(F.col("doc_id") != F.col("class_id")).select(F.col("doc_id").alias("id"))
-    named = docs.where(F.isnotnull(doc_id)).select(F.col(doc_id).alias("id"), F.struct("*").alias("row"))
-    turn = F.row_number().over(Window.partitionBy("id").orderBy(F.col("row")[text]))
-    firsts = named.join(surplus, "id", "left_anti").withColumn("turn", turn).where(F.col("turn") == 1)
-    return firsts.select("row.*").union(docs.where(F.isnull(doc_id)))
+    verdicts = classes.groupBy(F.col("doc_id").alias("id")).agg(
+        F.bool_or(F.col("doc_id") != F.col("class_id")).alias("surplus"), (F.count("*") > 1).alias("repeated")
+    )
+    listed = stage(verdicts.where(F.col("surplus") | F.col("repeated")), "surplus-ids")
+    rows = docs.select(F.col(doc_id).alias("id"), F.struct("*").alias("row"))
+    kept = rows.join(listed, "id", "left_anti")
+    if not (contested := listed.where(~F.col("surplus"))).isEmpty():
+        # Inside a struct, a null text is the least rather than ignored.
+        least = F.min_by("row", F.struct(F.col("row")[text])).alias("row")
+        kept = kept.unionByName(rows.join(contested, "id", "left_semi").groupBy("id").agg(least))
+    return kept.select("row.*")

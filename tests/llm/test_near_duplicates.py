@@ -8,7 +8,7 @@ import pytest
 from regionlift.llm import near_duplicates, queries, statements
 from regionlift.llm.minhash import Banding, around_centre, jaccard, shingle_set
 from regionlift.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
-from tests.comparing import assert_same_table
+from tests.comparing import assert_same_table, physical_plan
 from tests.llm.corpora import ODD_TEXTS, documents, prose, run_on_documents, table, with_clashing_columns
 
 
@@ -125,5 +125,19 @@ def test_one_row_of_each_class_stays(spark):
     assert sorted((row[:2] for row in kept.collect()), key=str) == expected
 
 
+def test_dropping_a_few_copies_shuffles_no_text(spark):
+    docs = spark.range(50).selectExpr("id AS doc_id", "concat('text ', id % 40) AS text")
+    kept = drop_near_duplicates(docs)
+    assert "hashpartitioning" not in physical_plan(kept)
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(40))
+
+
+def test_the_rows_of_a_hot_id_are_combined_before_they_are_shuffled(spark):
+    docs = spark.range(300).selectExpr("least(id, 5) AS doc_id", "nullif(concat('text ', id), 'text 77') AS text")
+    kept = drop_near_duplicates(docs)
+    assert "partial_min_by" in physical_plan(kept)
+    assert sorted(map(tuple, kept.collect())) == [*((i, f"text {i}") for i in range(5)), (5, None)]
+
+
 def test_an_empty_table(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
