@@ -42,7 +42,7 @@ class DistinctExport:
     def follow(self, feed: Feed) -> StreamingQuery:
         """Start storing each arriving event of the daily shards that is not stored yet."""
         rows = daily_shards(feed.read(self.spark, schemas.EXPORT))
-        return feed.start(rows.writeStream.foreachBatch(self._add), progress_folder(self.root, "deduplication"))
+        return feed.start_batches(rows, self._add, progress_folder(self.root, "deduplication"))
 
     def daily_report(self) -> DataFrame:
         """Per day: the rows received, the events kept, and the purchases and revenue among those."""

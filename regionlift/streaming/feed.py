@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from regionlift.task_sizes import limit_task_size, widen_shuffles
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -32,6 +35,18 @@ class Feed:
         trigger = {"availableNow": True} if self.interval is None else {"processingTime": self.interval}
         return writer.option("checkpointLocation", f"{progress}/checkpoint").trigger(**trigger).start()
 
+    def start_batches(self, rows: DataFrame, apply: Callable[[DataFrame, int], None], progress: str) -> StreamingQuery:
+        """Like `start`, with a function of each batch and its id. A backlog of any size is worked in small tasks."""
+
+        def apply_in_small_tasks(batch: DataFrame, batch_id: int) -> None:
+            # A batch belongs to the stream's copy of the session, and the tables that it meets to the original.
+            for session in (batch.sparkSession, rows.sparkSession):
+                widen_shuffles(session, batch.rdd.getNumPartitions())
+            apply(batch, batch_id)
+
+        limit_task_size(rows.sparkSession)
+        return self.start(rows.writeStream.foreachBatch(apply_in_small_tasks), progress)
+
 
 def progress_folder(root: str, stream: str) -> str:
     """Where a stream that writes under `root` remembers how far it has come."""
