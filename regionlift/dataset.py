@@ -20,7 +20,7 @@ from regionlift.operators.territories import apply_edits, build_map
 from regionlift.plans.flight_exchange import FlightBook
 from regionlift.plans.warehouse import Warehouse
 from regionlift.runtime import stage
-from regionlift.sources.export import daily_shards, dated_in, dated_outside, open_shards
+from regionlift.sources.export import daily_shards, dated_in, dated_outside, open_export, open_shards
 from regionlift.sources.schemas import INPUT_TABLES
 from regionlift.sources.tables import PartitionedTable
 from regionlift.sources.upserts import UpsertTable
@@ -41,6 +41,8 @@ class Dataset:
     also: tuple[Period, ...] = ()
 
     def table(self, name: str) -> DataFrame:
+        if name == "web_events":
+            return open_export(self.spark, self._path(name))
         return self.spark.read.schema(INPUT_TABLES[name]).parquet(self._path(name))
 
     def export(self) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from regionlift.functions.dates import Period, shard_day, shard_name
 from regionlift.sources import folders, schemas
 from regionlift.sources.tables import PartitionedTable
+from regionlift.task_sizes import in_small_tasks
 
 INTRADAY_PREFIX = "intraday_"
 
@@ -59,11 +60,16 @@ def landed_before(export: DataFrame, moment: datetime) -> DataFrame:
     return export.where(F.col("landed_at") < moment)
 
 
+def open_export(spark: SparkSession, path: str) -> DataFrame:
+    """All rows of the export at `path`, in tasks of bounded size."""
+    return in_small_tasks(spark.read.schema(schemas.EXPORT).parquet(path))
+
+
 def open_shards(spark: SparkSession, path: str, period: Period) -> DataFrame:
     """The period's daily shards of the export at `path`. If each has a folder, the others are not even listed."""
     if next(folders.children(spark, path), "").startswith("table_suffix="):
         return read_window(_by_shard(spark, path), period)
-    return shards_in(spark.read.schema(schemas.EXPORT).parquet(path), period)
+    return shards_in(open_export(spark, path), period)
 
 
 def shard_store(spark: SparkSession, root: str) -> PartitionedTable:
