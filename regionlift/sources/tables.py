@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from regionlift.runtime import side_by_side
 from regionlift.sources import folders
+from regionlift.task_sizes import in_small_tasks
 
 
 @dataclass(frozen=True)
@@ -47,10 +48,13 @@ class Table:
         _overwriting(self._conform(rows), "static").parquet(folders.replaceable(self.spark, self.path, ".parquet"))
 
     def _load(self, paths: list[str]) -> DataFrame:
+        return self._scan(paths).selectExpr(*self.columns)
+
+    def _scan(self, paths: list[str]) -> DataFrame:
         reader = self.spark.read.schema(self.schema)
         if paths:
             reader = reader.option("basePath", self.path)
-        return reader.parquet(*paths).selectExpr(*self.columns)
+        return reader.parquet(*paths)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """Match columns by name, never by position, and give them their declared types."""
@@ -66,7 +70,8 @@ class PartitionedTable(Table):
     leaves the old rows in place and no partition is ever half written.
 
     `large` says that a partition grows with traffic. Adaptive execution then spreads a busy day over
-    as many tasks and files as its size asks for; otherwise each partition is a single file.
+    as many tasks and files as its size asks for, and it is read in small tasks; otherwise each partition
+    is a single file.
     """
 
     partition_by: str
@@ -113,6 +118,10 @@ class PartitionedTable(Table):
         if stored := self._folders().keys() & map(str, partitions):
             self.replace_partitions(self._load([]), distinct_values(self.read(stored), self.partition_by))
 
+    def _scan(self, paths: list[str]) -> DataFrame:
+        scan = super()._scan(paths)
+        return in_small_tasks(scan) if self.large else scan
+
     def _swap_in(self, rows: DataFrame, outdated: Collection[str]) -> None:
         """Write `rows`; each of the `outdated` partition folders that gets none is left with an empty file."""
         passed_over = folders.watch(self.spark, outdated)

@@ -4,8 +4,9 @@ import pytest
 
 from regionlift.dataset import Dataset
 from regionlift.functions.dates import Period
+from regionlift.plans.warehouse import Warehouse
 from regionlift.runtime import shuffle_partitions
-from tests.builders import DAY, tuples
+from tests.builders import DAY, days_on, event, sessions_of, tuples
 from tests.task_sizes import ROWS_PER_FILE, rows_of_largest_task, with_tiny_tasks, write_export
 
 
@@ -35,3 +36,10 @@ def test_stricter_settings_are_kept(spark, tmp_path):
         session.conf.set(setting, value)
     Dataset(session, str(tmp_path)).export()
     assert {setting: session.conf.get(setting) for setting in stricter} == stricter
+
+
+def test_stored_sessions_are_read_in_small_tasks(spark, tmp_path):
+    rows = [event(day=days_on(day), user=f"visitor {n}") for day in range(20) for n in range(ROWS_PER_FILE)]
+    Warehouse(spark, str(tmp_path)).sessions.replace(sessions_of(spark, rows))
+    stored = Warehouse(with_tiny_tasks(spark), str(tmp_path)).sessions.read()
+    assert (rows_of_largest_task(stored), stored.count()) == (ROWS_PER_FILE, len(rows))
