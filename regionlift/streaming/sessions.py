@@ -34,7 +34,7 @@ def maintain_warehouse(feed: Feed, warehouse: Warehouse) -> StreamingQuery:
         _fold_in(warehouse, events, progress, batch_id)
 
     events = flatten(daily_shards(feed.read(warehouse.spark, schemas.EXPORT))).select(*SESSION_INPUTS)
-    return feed.start(events.writeStream.foreachBatch(apply), progress)
+    return feed.start_batches(events, apply, progress)
 
 
 def _fold_in(warehouse: Warehouse, events: DataFrame, progress: str, batch_id: int) -> None:

@@ -1,9 +1,11 @@
 """A stream works through a backlog in more tasks, not in larger ones."""
 
+from regionlift.plans.warehouse import Warehouse
 from regionlift.runtime import shuffle_partitions
+from regionlift.streaming import sessions
 from regionlift.streaming.deduplication import DistinctExport
 from regionlift.streaming.feed import Feed
-from tests.builders import DAY, tuples
+from tests.builders import DAY, city_map, tuples
 from tests.task_sizes import ROWS_PER_FILE, rows_of_largest_task, with_tiny_tasks, write_export
 
 
@@ -20,3 +22,19 @@ def test_copies_are_found_across_the_small_tasks_of_one_batch(spark, tmp_path):
     copy.follow(Feed(str(tmp_path / "feed"))).awaitTermination()
     assert seen == [(ROWS_PER_FILE, True)]
     assert tuples(copy.daily_report()) == [(DAY, len(sent), ROWS_PER_FILE, 0, 0.0)]
+
+
+def test_sessions_are_rolled_up_across_the_small_tasks_of_one_batch(spark, tmp_path, monkeypatch):
+    seen, roll_up = [], sessions.roll_up
+
+    def watched(events):
+        seen.append(rows_of_largest_task(events))
+        return roll_up(events)
+
+    monkeypatch.setattr(sessions, "roll_up", watched)
+    write_export(tmp_path / "feed", 20)
+    warehouse = Warehouse(with_tiny_tasks(spark), str(tmp_path / "warehouse"), marts=())
+    warehouse.territory_map.replace(city_map(spark))
+    sessions.maintain_warehouse(Feed(str(tmp_path / "feed")), warehouse).awaitTermination()
+    assert seen == [ROWS_PER_FILE]
+    assert tuples(warehouse.sessions.read(), "n_events") == [(20,)] * ROWS_PER_FILE
