@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regionlift.llm import toxicity
+from regionlift.llm.batches import limit_arrow_batches
 from regionlift.llm.boilerplate import drop_boilerplate
 from regionlift.llm.near_duplicates import drop_near_duplicates
 from regionlift.llm.personal_data import mask_personal_data
@@ -31,6 +32,7 @@ def _remeasured(docs: DataFrame) -> DataFrame:
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the model of the folder's labelled documents finds toxic."""
+    limit_arrow_batches(spark)
     score = toxicity_model(spark, sf_dir).score("text")
     return docs.select(DOCUMENT_COLUMNS).where(score < toxicity.THRESHOLD)
 
@@ -42,6 +44,7 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each group of copies and near copies."""
+    limit_arrow_batches(spark)
     return drop_near_duplicates(docs.select(DOCUMENT_COLUMNS))
 
 
@@ -52,6 +55,7 @@ def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise the documents, and give each piece its place in a training sequence."""
+    limit_arrow_batches(spark)
     return packing_plan(docs)
 
 

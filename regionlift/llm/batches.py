@@ -2,26 +2,54 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator
-from itertools import pairwise
+from itertools import chain, pairwise
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from regionlift.task_sizes import tighten
+
 BatchFunction = Callable[[pa.Array], Iterable[pa.Array]]
 
 SLICE_BYTES = 1 << 20
 # The more text is looked at together, the fewer of its words are new.
 WORD_BATCH_BYTES = 32 << 20
+ARROW_BATCH_BYTES = 8 << 20
 _ROWS_AT_ONCE = 256
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have the session hand texts to Python in small batches. Both sides hold copies of one outside the JVM's heap."""
+    tighten(spark, "spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system. A worker outlives its task, and would keep the most that it ever used."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
+def releasing(function: Callable[[pa.Table], pa.Table]) -> Callable[[pa.Table], pa.Table]:
+    """A function of a group's rows, followed by `release_memory`."""
+
+    def apply(rows: pa.Table) -> pa.Table:
+        result = function(rows)
+        release_memory()
+        return result
+
+    return apply
+
+
 def slices(batch: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """A text or binary array in parts of about `size` bytes. No value is ever cut."""
     ends = np.cumsum(pc.binary_length(batch).fill_null(0).to_numpy())
@@ -37,11 +65,9 @@ def per_batch(values: Column | str, prepare: Callable[[], BatchFunction], return
 
     @F.arrow_udf(returns)
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        function = prepare()
-        for batch in batches:
-            yield from function(batch)
-        # The worker lives on, and its next task may need the memory for something other than Arrow.
-        pa.default_memory_pool().release_unused()
+        # No name is left holding the function or the last batch, so their memory is released too.
+        yield from chain.from_iterable(map(prepare(), batches))
+        release_memory()
 
     return apply(values)
 

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from regionlift.llm.batches import per_value
+from regionlift.llm.batches import per_value, releasing
 from regionlift.llm.expressions import or_empty
 from regionlift.llm.minhash import Banding, around_centre, jaccard, set_digest, shingle_set
 from regionlift.operators.components import component_roots
@@ -145,7 +145,7 @@ def _verified(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
     id_type = texts.schema["id"].dataType.simpleString()
     sides = tiles.withColumn("block", F.explode(F.array_distinct(F.array("low", "high"))))
     filled = texts.join(sides, "block").groupBy("low", "high")
-    return filled.applyInArrow(verify, f"key long, a {id_type}, b {id_type}, links long")
+    return filled.applyInArrow(releasing(verify), f"key long, a {id_type}, b {id_type}, links long")
 
 
 def _least_reachable(nodes: int, ends: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -168,7 +168,7 @@ def _all_linked_cores(crowds: DataFrame, docs: DataFrame, similarity: Similarity
         centre, near = around_centre(sets, similarity.threshold)
         return pa.table({"key": block["key"], "core": [set_digest(centre)] * len(block)}).filter(near)
 
-    return keep(_with_texts(crowds, docs).groupBy("block").applyInArrow(core_of, "key long, core binary"))
+    return keep(_with_texts(crowds, docs).groupBy("block").applyInArrow(releasing(core_of), "key long, core binary"))
 
 
 def _connected_cores(crowds: DataFrame, docs: DataFrame, similarity: Similarity, keep: Stager) -> DataFrame:
