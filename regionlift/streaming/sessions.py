@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from datetime import date
+from functools import partial
+from operator import call
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -41,28 +46,38 @@ def _fold_in(warehouse: Warehouse, events: DataFrame, progress: str, batch_id: i
     def once(name: str, rows: DataFrame) -> DataFrame:
         return worked_out_once(warehouse.spark, f"{progress}/pending_{name}", batch_id, rows)
 
-    arrived = once("pieces", roll_up(events))
+    territory_map, rolled_up = warehouse.territory_map.read(), roll_up(events)
+    arrived = once("pieces", label(rolled_up, territory_map))
     days = distinct_values(arrived, "dt")
     if not days:
         return
+    stored_days = set(warehouse.sessions.partitions())
+    on_stored_days = arrived.where(_is_on(day for day in days if str(day) in stored_days))
 
     def sharing(rows: DataFrame, column: Column | str, how: str = "left_semi") -> DataFrame:
-        """The rows whose day and `column` occur in the batch. In a struct, nulls match too."""
+        """The stored rows whose day and `column` occur in the batch. In a struct, nulls match too."""
         key = F.struct("dt", column)
-        return rows.join(arrived.select(key.alias("arrived")), key == F.col("arrived"), how)
+        return rows.join(on_stored_days.select(key.alias("arrived")), key == F.col("arrived"), how)
 
     # Visitors whose ids differ only in closing dashes can spell the same session id, so they go together.
     visitor = F.regexp_replace("user_pseudo_id", "-+$", "").alias("visitor")
     before = once("visitors", sharing(warehouse.sessions.read(days), visitor))
-    pieces = sharing(before, "session_id").select(*arrived.columns).unionByName(arrived)
-    changed = once("changes", label(merge_pieces(pieces), warehouse.territory_map.read()))
+    # On a day when none of the batch's visitors has a stored session, its pieces are whole sessions already.
+    returning = arrived.where(_is_on(distinct_values(before, "dt")))
+    pieces = sharing(before, "session_id").unionByName(returning).select(*rolled_up.columns)
+    merged = once("changes", label(merge_pieces(pieces), territory_map))
+    changed = merged.unionByName(arrived.where(~_is_on(distinct_values(merged, "dt"))))
     after = sharing(before, "session_id", "left_anti").unionByName(changed)
 
     def revise(mart: Mart) -> DataFrame:
         return once(mart.name, mart.revised(warehouse.mart(mart).read(days), before, after))
 
-    revised = dict(zip(warehouse.marts, side_by_side(warehouse.spark, revise, warehouse.marts)))
-    warehouse.sessions.upsert(changed, days)
+    jobs = [*(partial(revise, mart) for mart in warehouse.marts), partial(warehouse.sessions.upsert, changed, days)]
+    revised = dict(zip(warehouse.marts, side_by_side(warehouse.spark, call, jobs)))
     warehouse.write_marts(revised, days)
     # Nothing can be taken out of a sketch.
     warehouse.rebuild_marts(days, [mart for mart in warehouse.maintained_marts() if mart not in revised])
+
+
+def _is_on(days: Iterable[date]) -> Column:
+    return F.col("dt").isNotNull() & F.col("dt").isin(list(days))

@@ -14,7 +14,7 @@ from regionlift.plans import build
 from regionlift.plans.repair import stale_days
 from regionlift.plans.warehouse import Warehouse
 from regionlift.streaming.deduplication import DistinctExport
-from regionlift.streaming.feed import Feed
+from regionlift.streaming.feed import Feed, progress_folder
 from regionlift.streaming.intraday import HourlyResponse
 from regionlift.streaming.late_routing import RoutedExport
 from regionlift.streaming.restatements import apply_notices, mart_with_notices
@@ -106,6 +106,21 @@ def test_a_small_batch_writes_only_its_own_sessions_and_users_stay_exact(spark,
     assert_same_rows(warehouse.sessions.base.read(), sessions_of(spark, stored + late))
 
 
+def test_sessions_of_a_new_day_are_not_merged_a_second_time(spark, feed, warehouse):
+    stored = [event()]
+    build.backfill(warehouse, export(spark, stored), Period(DAY, DAY))
+    batch = [event("purchase", amount=2), *(event(day=days_on(1), user=user) for user in ("ann", "bo", None))]
+    deliver(feed, batch)
+    with stopped_after_writing("session_updates"):
+        maintain_warehouse(feed, warehouse).awaitTermination()
+    maintain_warehouse(feed, warehouse).awaitTermination()
+
+    merged = spark.read.parquet(f"{progress_folder(warehouse.root, 'sessions')}/pending_changes")
+    assert tuples(merged, "dt", "n_events") == [(DAY, 2)]
+    assert_same_rows(warehouse.sessions.read(), sessions_of(spark, stored + batch))
+    assert_marts_of(warehouse, stored + batch)
+
+
 def run_notices(feed, warehouse, original, restated):
     tables = export(warehouse.spark, original), frame(warehouse.spark, "restated_events", restated)
     apply_notices(feed, warehouse, lambda: tables[0], lambda: tables[1]).awaitTermination()
