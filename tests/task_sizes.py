@@ -1,14 +1,20 @@
 """Tiny tasks over inputs of many files, to see how work is divided."""
 
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tests.builders import arrow_table, event
+from regionlift.functions.dates import shard_name
+from regionlift.operators import sessions
+from regionlift.sources.schemas import INPUT_TABLES
+from tests.builders import ASHFORD, BURFORD, CITY_MAP, DAY, arrow_table, days_on, event, moment
 
 ROWS_PER_FILE = 10
+RECENT_DAY = date(2025, 6, 28)
 
 
 def with_tiny_tasks(spark: SparkSession) -> SparkSession:
@@ -29,3 +35,42 @@ def write_export(folder: Path, files: int) -> list[dict]:
 
 def rows_of_largest_task(rows: DataFrame) -> int:
     return rows.select(F.spark_partition_id().alias("task")).groupBy("task").count().agg(F.max("count")).first()[0]
+
+
+def busy_site() -> dict[str, list]:
+    """Tables in which every session has an event in each of eight files, on old, recent and restated days."""
+
+    def traffic(day: date, **fields: object) -> list[dict]:
+        places = enumerate([ASHFORD, BURFORD] * (ROWS_PER_FILE // 2))
+        return [event(day=day, user=f"visitor {n}", place=place, **fields) for n, place in places] * 8
+
+    return {
+        "web_events": [row for day in (date(2025, 3, 10), days_on(-1), DAY, RECENT_DAY) for row in traffic(day)],
+        "restated_events": traffic(RECENT_DAY, name="purchase", amount=2.5, notice_id=1),
+        "restatement_notices": [(1, shard_name(RECENT_DAY), moment(date(2025, 6, 29), 12), "orders added")],
+        "city_territories": [(line, *entry) for line, entry in enumerate(CITY_MAP, 1)],
+        "map_edits": [(1, "North", "Burford", "C", 52.0, 0.0)],
+        "flights": [(1, "June", DAY, days_on(6), ["A"], ["B"])],
+    }
+
+
+def write_small_files(folder: Path, **tables: list) -> str:
+    """Like `write_tables`, with each table as a folder of small files."""
+    for name in INPUT_TABLES:
+        rows, parts = arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet"
+        parts.mkdir(parents=True)
+        for start in range(0, max(len(rows), 1), ROWS_PER_FILE):
+            pq.write_table(rows.slice(start, ROWS_PER_FILE), parts / f"{start}.parquet")
+    return str(folder)
+
+
+def watch_roll_ups(monkeypatch: pytest.MonkeyPatch) -> list[int]:
+    """A list that gains, for every roll-up to sessions, the most events that one of its tasks sorts."""
+    largest, merge_pieces = [], sessions.merge_pieces
+
+    def watched(pieces, *extras):
+        largest.append(rows_of_largest_task(pieces) or 0)
+        return merge_pieces(pieces, *extras)
+
+    monkeypatch.setattr(sessions, "merge_pieces", watched)
+    return largest
