@@ -24,6 +24,7 @@ from regionlift.sources.export import daily_shards, dated_in, dated_outside, ope
 from regionlift.sources.schemas import INPUT_TABLES
 from regionlift.sources.tables import PartitionedTable
 from regionlift.sources.upserts import UpsertTable
+from regionlift.task_sizes import in_small_tasks
 
 
 @dataclass(frozen=True)
@@ -43,7 +44,8 @@ class Dataset:
     def table(self, name: str) -> DataFrame:
         if name == "web_events":
             return open_export(self.spark, self._path(name))
-        return self.spark.read.schema(INPUT_TABLES[name]).parquet(self._path(name))
+        scan = self.spark.read.schema(INPUT_TABLES[name]).parquet(self._path(name))
+        return in_small_tasks(scan) if name == "restated_events" else scan
 
     def export(self) -> DataFrame:
         """The nested rows of all shards, intraday ones included."""

@@ -7,7 +7,7 @@ from regionlift.functions.dates import Period
 from regionlift.plans.warehouse import Warehouse
 from regionlift.runtime import shuffle_partitions
 from tests.builders import DAY, days_on, event, sessions_of, tuples
-from tests.task_sizes import ROWS_PER_FILE, rows_of_largest_task, with_tiny_tasks, write_export
+from tests.task_sizes import ROWS_PER_FILE, rows_of_largest_task, with_tiny_tasks, write_export, write_small_files
 
 
 @pytest.mark.parametrize("files", [10, 30])
@@ -43,3 +43,11 @@ def test_stored_sessions_are_read_in_small_tasks(spark, tmp_path):
     Warehouse(spark, str(tmp_path)).sessions.replace(sessions_of(spark, rows))
     stored = Warehouse(with_tiny_tasks(spark), str(tmp_path)).sessions.read()
     assert (rows_of_largest_task(stored), stored.count()) == (ROWS_PER_FILE, len(rows))
+
+
+def test_restated_events_are_read_in_small_tasks_beside_a_small_export(spark, tmp_path):
+    rows = [event(user=f"visitor {n}", notice_id=1) for n in range(20 * ROWS_PER_FILE)]
+    data = Dataset(with_tiny_tasks(spark), write_small_files(tmp_path, web_events=[event()], restated_events=rows))
+    data.export()
+    restated = data.table("restated_events")
+    assert (rows_of_largest_task(restated), restated.count()) == (ROWS_PER_FILE, len(rows))
