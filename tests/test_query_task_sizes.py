@@ -10,6 +10,7 @@ from tests.task_sizes import ROWS_PER_FILE, busy_site, watch_roll_ups, with_tiny
 STATEMENTS = definitions.statements()
 QUERIES = [
     "campaign_predicted_orders",
+    "full_backfill",
 ]
 
 
