@@ -11,6 +11,7 @@ STATEMENTS = definitions.statements()
 QUERIES = [
     "campaign_predicted_orders",
     "full_backfill",
+    "mart_reports",
 ]
 
 
