@@ -12,6 +12,7 @@ QUERIES = [
     "campaign_predicted_orders",
     "full_backfill",
     "mart_reports",
+    "purchase_propensity",
 ]
 
 
