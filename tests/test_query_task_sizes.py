@@ -13,6 +13,7 @@ QUERIES = [
     "full_backfill",
     "mart_reports",
     "purchase_propensity",
+    "session_rollup",
 ]
 
 
