@@ -15,6 +15,7 @@ QUERIES = [
     "purchase_propensity",
     "session_rollup",
     "geo_channel_daily",
+    "halo_index",
 ]
 
 
