@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from regionlift.runtime import side_by_side
 from regionlift.sources import folders
-from regionlift.task_sizes import in_small_tasks
+from regionlift.task_sizes import in_small_tasks, writing_tasks
 
 
 @dataclass(frozen=True)
@@ -106,7 +106,7 @@ class PartitionedTable(Table):
         wanted = set(map(str, partitions))
         if wanted:
             inside = self._conform(rows).where(F.col(self.partition_by).cast("string").isin(sorted(wanted)))
-            self._swap_in(inside, [path for value, path in self._folders().items() if value in wanted])
+            self._swap_in(inside, [path for value, path in self._folders().items() if value in wanted], len(wanted))
 
     def append(self, rows: DataFrame) -> None:
         """Add `rows` in new files. Unlike the other writes, doing this twice stores them twice."""
@@ -122,10 +122,10 @@ class PartitionedTable(Table):
         scan = super()._scan(paths)
         return in_small_tasks(scan) if self.large else scan
 
-    def _swap_in(self, rows: DataFrame, outdated: Collection[str]) -> None:
+    def _swap_in(self, rows: DataFrame, outdated: Collection[str], most_folders: int | None = None) -> None:
         """Write `rows`; each of the `outdated` partition folders that gets none is left with an empty file."""
         passed_over = folders.watch(self.spark, outdated)
-        arranged = self._spread(rows).sortWithinPartitions(self.partition_by, *self.cluster_by)
+        arranged = self._spread(rows, most_folders).sortWithinPartitions(self.partition_by, *self.cluster_by)
         _overwriting(arranged, "dynamic").partitionBy(self.partition_by).parquet(self.path)
         side_by_side(self.spark, self._write_empty, passed_over())
 
@@ -137,10 +137,10 @@ class PartitionedTable(Table):
         names = [name for name in folders.children(self.spark, self.path) if name.startswith(prefix)]
         return {unquote(name.removeprefix(prefix)): f"{self.path}/{name}" for name in names}
 
-    def _spread(self, rows: DataFrame) -> DataFrame:
+    def _spread(self, rows: DataFrame, most_folders: int | None = None) -> DataFrame:
         if self.large:
             return rows.hint("rebalance", self.partition_by)
-        return rows.repartition(self.spark.sparkContext.defaultParallelism, self.partition_by)
+        return rows.repartition(writing_tasks(self.spark, most_folders), self.partition_by)
 
 
 @dataclass(frozen=True)

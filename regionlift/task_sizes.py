@@ -56,6 +56,15 @@ def widen_shuffles(spark: SparkSession, scan_tasks: int) -> None:
         spark.conf.set(adaptive if spark.conf.get(adaptive, None) else "spark.sql.shuffle.partitions", partitions)
 
 
+def writing_tasks(spark: SparkSession, most_folders: int | None = None) -> int:
+    """How many tasks share a write of one file per folder: one per core, and more as shuffles widen.
+
+    A task sorts all the folders that it writes. Where their number is known, a few do not get the full width.
+    """
+    width = shuffle_partitions(spark)
+    return max(spark.sparkContext.defaultParallelism, min(width, most_folders or width))
+
+
 def _task_bytes(spark: SparkSession) -> int:
     return _in_bytes(spark, spark.conf.get(TASK_SIZE_SETTING, DEFAULT_TASK_SIZE))
 

@@ -1,12 +1,17 @@
 """More traffic makes more tasks, not larger ones."""
 
+from collections import Counter
+from pathlib import Path
+
 import pytest
 
 from regionlift.dataset import Dataset
 from regionlift.functions.dates import Period
+from regionlift.plans import build
 from regionlift.plans.warehouse import Warehouse
 from regionlift.runtime import shuffle_partitions
-from tests.builders import DAY, days_on, event, sessions_of, tuples
+from tests.builders import DAY, HOME, city_map, days_on, event, sessions_of, tuples
+from tests.comparing import assert_marts_of, data_files
 from tests.task_sizes import ROWS_PER_FILE, rows_of_largest_task, with_tiny_tasks, write_export, write_small_files
 
 
@@ -51,3 +56,27 @@ def test_restated_events_are_read_in_small_tasks_beside_a_small_export(spark, tm
     data.export()
     restated = data.table("restated_events")
     assert (rows_of_largest_task(restated), restated.count()) == (ROWS_PER_FILE, len(rows))
+
+
+@pytest.mark.parametrize("days", [20, 60])
+@pytest.mark.parametrize("refresh_only", [False, True])
+def test_a_task_writes_no_more_days_of_a_mart_when_the_export_grows(spark, tmp_path, days, refresh_only):
+    rows = [
+        event(day=days_on(day), user=f"visitor {n}", place=(HOME, "North", f"town {n}"))
+        for day in range(-days, 0)
+        for n in range(ROWS_PER_FILE)
+    ]
+    data = Dataset(with_tiny_tasks(spark), write_small_files(tmp_path, web_events=rows))
+    warehouse = Warehouse(data.spark, str(tmp_path / "warehouse"))
+    build.store_map(warehouse, city_map(data.spark))
+    if refresh_only:
+        build.refresh(warehouse, data.export(), DAY, days)
+    else:
+        build.backfill(warehouse, data.export(), Period(days_on(-days), DAY), keep_sessions=False)
+
+    assert_marts_of(warehouse, rows)
+    for mart in warehouse.marts:
+        # Spark numbers a file by the task that wrote it. Days are dealt by hash, so a few may share a task.
+        days_by_task = Counter(Path(file).name.split("-")[1] for file in data_files(warehouse.mart(mart).path))
+        assert days_by_task.total() == days
+        assert max(days_by_task.values()) <= 4
