stream_event_dedup: shuffle each arriving event once

Symptom: Deduplicating a 0.08 GB export wrote and read 1,659 MB of shuffle data.
Evidence: Whole nested rows moved twice, first by fingerprint and then by day for the write: 450 MB and 431 MB in the largest batch, each time with a fingerprint that does not compress.
Fix: Cut the days into equal tasks by their row counts and a hash of the timestamp, then fingerprint, drop copies and write inside those tasks. Only one row per day is broadcast. A day flooded with one timestamp keeps the two shuffles, so its copies still shrink where they are read.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2369 -> 2536 s, shuffle 16.51 -> 5.19 GB, spill 0.00 -> 0.00 GB, read 3.54 -> 3.47 GB, longest task 8 -> 13 s, peak JVM execution memory of a task 278 -> 243 MB; at 6 GB of input CPU 10167 -> 10346 s, shuffle 98.84 -> 31.98 GB, spill 0.00 -> 0.00 GB, read 20.23 -> 20.48 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 487 -> 243 MB; with hot keys, at 1 GB of input CPU 1964 -> 2343 s, shuffle 16.38 -> 5.24 GB, spill 0.00 -> 0.00 GB, read 3.54 -> 3.46 GB, longest task 7 -> 12 s, peak JVM execution memory of a task 278 -> 243 MB.

@@ -147,9 +147,13 @@ class PartitionedTable(Table):
 class GrowingTable(PartitionedTable):
     """A partitioned table that grows by named batches. Its schema must have a `batch` column."""
 
-    def add(self, rows: DataFrame, batch: object) -> None:
-        """Store `rows` in their own subfolders, so that writing a batch again cannot double it."""
-        spread = self._spread(self._conform(rows.withColumn("batch", F.lit(batch))))
+    def add(self, rows: DataFrame, batch: object, *, already_spread: bool = False) -> None:
+        """Store `rows` in their own subfolders, so that writing a batch again cannot double it.
+
+        Rows that are `already_spread`, with few partitions in each task, are written without another shuffle.
+        """
+        conformed = self._conform(rows.withColumn("batch", F.lit(batch)))
+        spread = conformed if already_spread else self._spread(conformed)
         arranged = spread.sortWithinPartitions(self.partition_by, "batch", *self.cluster_by)
         _overwriting(arranged, "dynamic").partitionBy(self.partition_by, "batch").parquet(self.path)
 

@@ -10,11 +10,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from regionlift.functions.dates import shard_day
 from regionlift.functions.numbers import present
+from regionlift.operators.day_layout import TASK, count_by_day, lay_out_days
 from regionlift.operators.events import content_fingerprint, flatten, is_purchase, purchase_revenue
 from regionlift.sources import schemas
 from regionlift.sources.export import daily_shards
 from regionlift.sources.tables import GrowingTable, PartitionedTable, distinct_values
 from regionlift.streaming.feed import Feed, progress_folder
+from regionlift.streaming.upsert import worked_out_once
+
+# Roughly what a row takes in a shuffle. These size the tasks, and no result depends on them.
+_EVENT_BYTES = 256
+_FINGERPRINT_BYTES = 32
 
 
 @dataclass(frozen=True)
@@ -55,14 +61,29 @@ class DistinctExport:
         return present(received.agg(F.sum("rows_in").alias("rows_in")).join(kept, "dt"))
 
     def _add(self, rows: DataFrame, batch_id: int) -> None:
-        counts = rows.groupBy("event_date").agg(F.count("*").alias("rows_in"))
+        progress = progress_folder(self.root, "deduplication")
+        counts = worked_out_once(self.spark, f"{progress}/pending_counts", batch_id, count_by_day(rows))
         self.received.replace_partitions(counts.withColumn("batch", F.lit(batch_id)), [batch_id])
         days = distinct_values(self.received.read([batch_id]), "event_date")
 
-        first_copies = rows.groupBy(content_fingerprint(rows).alias("fingerprint")).agg(
-            F.min_by(F.struct(*rows.columns), "landed_at").alias("copy")
-        )
         # A replayed batch ignores what it wrote itself, and so writes the same again.
         earlier = self.events.read(days).where(F.col("batch") < batch_id)
-        unseen = first_copies.join(earlier, "fingerprint", "left_anti")
-        self.events.add(unseen.select("fingerprint", "copy.*"), batch_id)
+        layout = lay_out_days(self.spark, (counts, _EVENT_BYTES), (count_by_day(earlier), _FINGERPRINT_BYTES))
+        # Copies share their day and timestamp, so one shuffle serves to find them and to write each day together.
+        unseen = _unseen(layout.deal(rows), layout.deal(earlier), TASK)
+        if layout.left_out:
+            # Grouping before any other shuffle shrinks a flood of copies in the tasks that read it.
+            others = _unseen(layout.others(rows), layout.others(earlier))
+            unseen = unseen.unionByName(others.hint("rebalance", "event_date"))
+        self.events.add(unseen, batch_id, already_spread=True)
+
+
+def _unseen(rows: DataFrame, earlier: DataFrame, *dealt_by: str) -> DataFrame:
+    """The first copy of each event that `earlier` lacks. Rows that are `dealt_by` added columns stay where they are."""
+    exported = rows.drop(*dealt_by)
+    first_copies = rows.groupBy(content_fingerprint(exported).alias("fingerprint"), *dealt_by).agg(
+        F.min_by(F.struct(*exported.columns), "landed_at").alias("copy")
+    )
+    # The copies are sorted already. A broadcast join would run before the grouping, and fingerprint each row twice.
+    unseen = first_copies.join(earlier.hint("merge"), ["fingerprint", *dealt_by], "left_anti")
+    return unseen.select("fingerprint", "copy.*")

@@ -65,6 +65,11 @@ def writing_tasks(spark: SparkSession, most_folders: int | None = None) -> int:
     return max(spark.sparkContext.defaultParallelism, min(width, most_folders or width))
 
 
+def shuffled_task_bytes(spark: SparkSession) -> int:
+    """How many bytes a task should read from a shuffle: the task size, or the session's own if that is smaller."""
+    return min(_task_bytes(spark), _in_bytes(spark, spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")))
+
+
 def _task_bytes(spark: SparkSession) -> int:
     return _in_bytes(spark, spark.conf.get(TASK_SIZE_SETTING, DEFAULT_TASK_SIZE))
 
