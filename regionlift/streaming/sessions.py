@@ -20,7 +20,7 @@ from regionlift.sources import schemas
 from regionlift.sources.export import daily_shards
 from regionlift.sources.tables import distinct_values
 from regionlift.streaming.feed import Feed, progress_folder
-from regionlift.streaming.upsert import worked_out_once
+from regionlift.streaming.upsert import worked_out_once, worked_out_with_values
 
 
 def maintain_warehouse(feed: Feed, warehouse: Warehouse) -> StreamingQuery:
@@ -47,10 +47,33 @@ def _fold_in(warehouse: Warehouse, events: DataFrame, progress: str, batch_id: i
         return worked_out_once(warehouse.spark, f"{progress}/pending_{name}", batch_id, rows)
 
     territory_map, rolled_up = warehouse.territory_map.read(), roll_up(events)
-    arrived = once("pieces", label(rolled_up, territory_map))
-    days = distinct_values(arrived, "dt")
+    labelled = label(rolled_up, territory_map)
+    arrived, days = worked_out_with_values(warehouse.spark, f"{progress}/pending_pieces", batch_id, labelled, "dt")
     if not days:
         return
+    before = once("visitors", _look_up(warehouse, arrived, days))
+    if returning_days := distinct_values(before, "dt"):
+        # On a day when none of the batch's visitors has a stored session, its pieces are whole sessions already.
+        returning, untouched = _is_on(returning_days), F.col("untouched").eqNullSafe(True)
+        pieces = before.where(~untouched).drop("untouched").unionByName(arrived.where(returning))
+        merged = once("changes", label(merge_pieces(pieces.select(*rolled_up.columns)), territory_map))
+        changed = merged.unionByName(arrived.where(~returning))
+        after = before.where(untouched).drop("untouched").unionByName(changed)
+    else:
+        before, changed, after = before.limit(0), arrived, arrived
+
+    def revise(mart: Mart) -> DataFrame:
+        return once(mart.name, mart.revised(warehouse.mart(mart).read(days), before, after))
+
+    jobs = [*(partial(revise, mart) for mart in warehouse.marts), partial(warehouse.sessions.upsert, changed, days)]
+    revised = dict(zip(warehouse.marts, side_by_side(warehouse.spark, call, jobs)))
+    warehouse.write_marts(revised, days)
+    # Nothing can be taken out of a sketch.
+    warehouse.rebuild_marts(days, [mart for mart in warehouse.maintained_marts() if mart not in revised])
+
+
+def _look_up(warehouse: Warehouse, arrived: DataFrame, days: list[date]) -> DataFrame:
+    """The stored sessions of the batch's visitors on their days. Those that it adds nothing to are `untouched`."""
     stored_days = set(warehouse.sessions.partitions())
     on_stored_days = arrived.where(_is_on(day for day in days if str(day) in stored_days))
 
@@ -61,22 +84,9 @@ def _fold_in(warehouse: Warehouse, events: DataFrame, progress: str, batch_id: i
 
     # Visitors whose ids differ only in closing dashes can spell the same session id, so they go together.
     visitor = F.regexp_replace("user_pseudo_id", "-+$", "").alias("visitor")
-    before = once("visitors", sharing(warehouse.sessions.read(days), visitor))
-    # On a day when none of the batch's visitors has a stored session, its pieces are whole sessions already.
-    returning = arrived.where(_is_on(distinct_values(before, "dt")))
-    pieces = sharing(before, "session_id").unionByName(returning).select(*rolled_up.columns)
-    merged = once("changes", label(merge_pieces(pieces), territory_map))
-    changed = merged.unionByName(arrived.where(~_is_on(distinct_values(merged, "dt"))))
-    after = sharing(before, "session_id", "left_anti").unionByName(changed)
-
-    def revise(mart: Mart) -> DataFrame:
-        return once(mart.name, mart.revised(warehouse.mart(mart).read(days), before, after))
-
-    jobs = [*(partial(revise, mart) for mart in warehouse.marts), partial(warehouse.sessions.upsert, changed, days)]
-    revised = dict(zip(warehouse.marts, side_by_side(warehouse.spark, call, jobs)))
-    warehouse.write_marts(revised, days)
-    # Nothing can be taken out of a sketch.
-    warehouse.rebuild_marts(days, [mart for mart in warehouse.maintained_marts() if mart not in revised])
+    of_visitors = sharing(warehouse.sessions.read(days), visitor)
+    # The batch has one piece per day and session id, so this join repeats no row.
+    return sharing(of_visitors, "session_id", "left").withColumn("untouched", F.isnull("arrived")).drop("arrived")
 
 
 def _is_on(days: Iterable[date]) -> Column:

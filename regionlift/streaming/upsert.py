@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from regionlift.sources import folders
 from regionlift.sources.tables import PartitionedTable, Table, distinct_values
@@ -16,13 +17,29 @@ def worked_out_once(spark: SparkSession, path: str, batch_id: int, rows: DataFra
     After a stop Spark replays the last batch, which must not be merged into its own result. So what a batch
     is to store is first written to `path` and marked. A replay that finds the mark only reads it.
     """
-    pending, mark = Table(spark, path, rows.schema.toNullable().toDDL()), f"{path}/_BATCH_{batch_id}"
+    pending, mark = Table(spark, path, rows.schema.toNullable().toDDL()), _mark(path, batch_id)
     if not folders.exists(spark, mark):
         pending.replace(rows)
         folders.touch(spark, mark)
     return pending.read()
 
 
+def worked_out_with_values(
+    spark: SparkSession, path: str, batch_id: int, rows: DataFrame, name: str
+) -> tuple[DataFrame, list]:
+    """`worked_out_once`, and the `distinct_values` of one column. Only a replay has to read the rows for those."""
+    if folders.exists(spark, _mark(path, batch_id)):
+        pending = worked_out_once(spark, path, batch_id, rows)
+        return pending, distinct_values(pending, name)
+    written = Observation()
+    pending = worked_out_once(spark, path, batch_id, rows.observe(written, F.collect_set(name).alias(name)))
+    return pending, sorted(written.get[name])
+
+
+def _mark(path: str, batch_id: int) -> str:
+    return f"{path}/_BATCH_{batch_id}"
+
+
 def upsert(
     table: PartitionedTable,
     changes: DataFrame,
