@@ -72,5 +72,11 @@ class UpsertTable:
             return rows
         names, updates = [self.base.partition_by, self.key], self.updates.read(partitions)
         newest = top_per_group(updates, names, [F.desc("revision")], 1).select(*rows.columns)
-        replaced = updates.select(F.struct(*names).alias("replaced"))
+        # Updates have nothing to replace in a partition that the base lacks, such as a day that was only streamed.
+        in_base = sorted(set(partitions).intersection(self.base.partitions()))
+        if not in_base:
+            return rows.unionByName(newest)
+        partition = F.col(self.base.partition_by).cast("string")
+        replacing = updates.where(partition.isNull() | partition.isin(in_base))
+        replaced = replacing.select(F.struct(*names).alias("replaced"))
         return rows.join(replaced, F.struct(*names) == F.col("replaced"), "left_anti").unionByName(newest)

@@ -73,7 +73,7 @@ def _fold_in(warehouse: Warehouse, events: DataFrame, progress: str, batch_id: i
 
 
 def _look_up(warehouse: Warehouse, arrived: DataFrame, days: list[date]) -> DataFrame:
-    """The stored sessions of the batch's visitors on their days. Those that it adds nothing to are `untouched`."""
+    """The stored sessions that the batch adds to and, marked `untouched`, those that the marts need beside them."""
     stored_days = set(warehouse.sessions.partitions())
     on_stored_days = arrived.where(_is_on(day for day in days if str(day) in stored_days))
 
@@ -82,9 +82,13 @@ def _look_up(warehouse: Warehouse, arrived: DataFrame, days: list[date]) -> Data
         key = F.struct("dt", column)
         return rows.join(on_stored_days.select(key.alias("arrived")), key == F.col("arrived"), how)
 
+    stored = warehouse.sessions.read(days)
+    if not warehouse.marts:
+        # Only a mart's distinct users depend on a visitor's other sessions of the day.
+        return sharing(stored, "session_id").withColumn("untouched", F.lit(False))
     # Visitors whose ids differ only in closing dashes can spell the same session id, so they go together.
     visitor = F.regexp_replace("user_pseudo_id", "-+$", "").alias("visitor")
-    of_visitors = sharing(warehouse.sessions.read(days), visitor)
+    of_visitors = sharing(stored, visitor)
     # The batch has one piece per day and session id, so this join repeats no row.
     return sharing(of_visitors, "session_id", "left").withColumn("untouched", F.isnull("arrived")).drop("arrived")
 

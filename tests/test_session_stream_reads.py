@@ -1,16 +1,15 @@
 """The session stream does not go back to rows for what it has learnt from them already."""
 
-import pytest
-
 from regionlift.functions.dates import Period
 from regionlift.operators.marts import MARTS, stack
 from regionlift.plans import build
 from regionlift.plans.warehouse import Warehouse
-from regionlift.sources.tables import distinct_values
+from regionlift.sources.tables import PartitionedTable, distinct_values
+from regionlift.sources.upserts import UpsertTable
 from regionlift.streaming import sessions, upsert
-from regionlift.streaming.feed import Feed
-from tests.builders import BURFORD, DAY, city_map, days_on, event, export, sessions_of, tuples
-from tests.comparing import assert_marts_of, assert_same_rows
+from regionlift.streaming.feed import Feed, progress_folder
+from tests.builders import BURFORD, DAY, city_map, days_on, event, export, frame, sessions_of, tuples
+from tests.comparing import assert_marts_of, assert_same_rows, physical_plan
 from tests.stopping import stopped_after_writing
 from tests.writes import watch_writes
 
@@ -81,3 +80,35 @@ def test_a_batch_of_new_visitors_needs_no_merge_even_when_replayed(spark, tmp_pa
     assert "pending_changes" not in plans
     assert_same_rows(warehouse.sessions.read(), sessions_of(spark, stored + batch))
     assert_marts_of(warehouse, stored + batch)
+
+
+def test_days_that_were_only_streamed_are_read_without_a_join(spark, tmp_path):
+    stored, batch = [event()], [event(day=days_on(1)), event(day=days_on(1), user=None)]
+    warehouse = backfilled(spark, tmp_path, stored, marts=())
+    stream(warehouse, batch)
+    stream(warehouse, batch)
+
+    assert "Join" not in physical_plan(warehouse.sessions.read())
+    assert_same_rows(warehouse.sessions.read(), sessions_of(spark, stored + batch + batch))
+
+
+def test_without_marts_only_sessions_with_new_events_are_looked_up(spark, tmp_path):
+    stored = [event(user=None), event(user=""), event(user="a", sid=-1), event(user="a", sid=2)]
+    moved = [event(user=None, sid=5, place=BURFORD), event(user="a-", sid=1, place=BURFORD)]
+    batch = [*moved, *moved, event(user="", sid=2), event(sid=None), event(day=days_on(1))]
+    warehouse = backfilled(spark, tmp_path, stored, marts=())
+    with stopped_after_writing("session_updates"):
+        stream(warehouse, batch)
+    stream(warehouse)
+
+    looked_up = spark.read.parquet(f"{progress_folder(warehouse.root, 'sessions')}/pending_visitors")
+    assert tuples(looked_up, "session_id") == [("a--1",), (None,)]
+    assert_same_rows(warehouse.sessions.read(), sessions_of(spark, stored + batch))
+
+
+def test_an_update_replaces_a_stored_row_without_a_partition_or_key(spark, tmp_path):
+    schema = "shard string, id string, n bigint"
+    table = UpsertTable(PartitionedTable(spark, f"{tmp_path}/base", schema, "shard"), f"{tmp_path}/updates", "id")
+    table.replace(frame(spark, schema, [(None, None, 1), ("a", None, 1), ("a", "x", 1)]))
+    table.upsert(frame(spark, schema, [(None, None, 2), ("a", None, 2), ("b", "x", 2)]), ["a", "b"])
+    assert tuples(table.read()) == [("a", "x", 1), ("a", None, 2), ("b", "x", 2), (None, None, 2)]
