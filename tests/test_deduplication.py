@@ -48,6 +48,8 @@ def file_sizes(events: GrowingTable) -> list[tuple[str, int]]:
 
 
 def test_arriving_events_and_stored_fingerprints_are_each_shuffled_once(copy, send, monkeypatch):
+    # Stored fingerprints are too many to broadcast on any real site.
+    copy.spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     rows = [event(at=second) for second in range(8)]
     send(rows[:5])
     plans = watch_writes(monkeypatch)
